@@ -34,8 +34,10 @@ def json_records(body: Column, path: str, fields: str) -> Column:
     again element by element.
     """
     record = f"struct<{fields}>"
-    one_by_one = F.transform(
+    # The text keeps numbers as they were written; the variant tells an object from a string.
+    one_by_one = F.zip_with(
+        json_at(body, path, "array<string>"),
         json_at(body, path, "array<variant>"),
-        lambda element: F.from_json(F.to_json(element), record),
+        lambda text, value: F.when(F.to_json(value).startswith("{"), F.from_json(text, record)),
     )
     return F.coalesce(json_at(body, path, f"array<{record}>"), one_by_one)

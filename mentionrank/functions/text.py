@@ -47,34 +47,36 @@ def remove_stop_words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS
     and punctuation protects a word: ``dr`` goes, ``dr.`` stays. Keys already sent to the counting
     service were formed this way, so it must not be tidied up.
     """
+    if not stop_words:
+        return F.lower(text)
 
     # Capitals cannot occur in lower-cased text, which makes A and Z safe marks for its ends.
+    start, end, space = F.lit("A"), F.lit("Z"), F.lit(" ")
+
     def without(marked: Column, word: Column) -> Column:
-        for found, kept in ((" %s ", " "), (" %sZ", "Z"), ("A%s ", "A"), ("  ", " ")):
-            marked = F.replace(marked, F.format_string(found, word), F.lit(kept))
-        return marked
+        marked = F.replace(marked, F.concat(space, word, space), space)
+        marked = F.replace(marked, F.concat(space, word, end), end)
+        marked = F.replace(marked, F.concat(start, word, space), start)
+        return F.replace(marked, F.lit("  "), space)
 
-    if not stop_words:
-        return F.lower(text)
     words = F.split(F.lit("\n".join(stop_words).lower()), "\n")
-    marked = F.aggregate(words, F.concat(F.lit("A"), F.lower(text), F.lit("Z")), without)
-    return F.btrim(marked, F.lit("AZ"))
+    return F.btrim(F.aggregate(words, F.concat(start, F.lower(text), end), without), F.lit("AZ"))
 
 
 def normalize_text(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Reduce text to lower-case words between single spaces, without asides or stop words.
 
     Stop words are removed both before and after the asides. The order of those passes shows only
-    where stop words stand next to each other or alone, so all other text takes a single pass.
+    where a stop word is followed by another or by nothing, so all other text takes a single pass.
     """
-    bare = strip_bracketed(F.lower(text))
+    bare = F.concat(F.lit(" "), strip_bracketed(F.lower(text)), F.lit(" "))
     if stop_words:
-        stop = "(?:" + "|".join(re.escape(word.lower()) for word in stop_words) + ")(?![^ ])"
-        order_matters = bare.rlike(rf"(?<![^ ]){stop} +{stop}|\A *{stop} *\z")
+        stop = " (?:" + "|".join(re.escape(word.lower()) for word in stop_words) + ")(?= )"
+        order_matters = bare.rlike(rf"{stop} *(?:{stop}|\z)")
         stepwise = remove_stop_words(
             strip_bracketed(remove_stop_words(text, stop_words)), stop_words
         )
-        at_once = F.regexp_replace(bare, f"(?<![^ ]){stop}", "")
+        at_once = F.regexp_replace(bare, stop, "")
         bare = F.when(order_matters, stepwise).otherwise(at_once)
     return F.trim(F.regexp_replace(bare, f"{OTHER_CHARACTER}+", " "))
 

@@ -1,0 +1,85 @@
+"""Spectral clustering of a bounded list of items by the baskets they share.
+
+One distributed pass over all baskets sums up how often any two items occur together. The size of
+that matrix depends on the list alone, so it can be decomposed in memory however many baskets
+there are.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MOST_ITEMS = 2048
+
+# Added to each count that is divided by, so that rare items and small baskets are not over-trusted.
+_ITEM_PRIOR = 5
+_BASKET_PRIOR = 2
+
+
+def cluster_items(
+    pairs: DataFrame, basket: str, item: str, items: Sequence[str], clusters: int
+) -> DataFrame:
+    """The ``cluster`` of each of ``items``, learned from distinct ``(basket, item)`` pairs."""
+    if len(items) > MOST_ITEMS:
+        raise ValueError(f"at most {MOST_ITEMS} items can be clustered, not {len(items)}")
+
+    def per_item(name: str, values: np.ndarray) -> DataFrame:
+        table = pa.table({item: pa.array(items, pa.string()), name: pa.array(values, pa.int32())})
+        return F.broadcast(pairs.sparkSession.createDataFrame(table))
+
+    numbers = np.arange(len(items))
+    if len(items) <= clusters:
+        return per_item("cluster", numbers)
+    baskets = pairs.join(per_item("number", numbers), item).groupBy(basket)
+    together = _co_occurrence(baskets.agg(F.collect_list("number").alias("items")), len(items))
+    return per_item("cluster", _spectral_clusters(together, clusters))
+
+
+def _co_occurrence(baskets: DataFrame, size: int) -> np.ndarray:
+    """Shared baskets of any two items, large baskets weighing less; the diagonal counts baskets."""
+    prior = _BASKET_PRIOR
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, occurrences = np.zeros((size, size)), np.zeros(size)
+        for batch in batches:
+            for held in batch["items"].to_numpy(zero_copy_only=False):
+                total[held[:, None], held] += 1 / (len(held) + prior)
+                occurrences[held] += 1
+        np.fill_diagonal(total, occurrences)
+        rows = pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * size, total.ravel())
+        yield pa.record_batch({"row": np.arange(size), "sums": rows}).filter(occurrences > 0)
+
+    summed = (
+        baskets.select("items")
+        .mapInArrow(partial_sums, "row bigint, sums array<double>")
+        .groupBy("row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
+        .toArrow()
+    )
+    matrix = np.zeros((size, size))
+    for row, sums in zip(summed["row"].to_numpy(), summed["sums"].to_numpy(), strict=True):
+        matrix[row] = sums
+    return matrix
+
+
+def _spectral_clusters(together: np.ndarray, clusters: int, steps: int = 20) -> np.ndarray:
+    """Cluster by direction among the leading eigenvectors, starting from the most distinct items."""
+    scale = np.sqrt(together.diagonal() + _ITEM_PRIOR)
+    affinity = (together - np.diag(together.diagonal())) / np.outer(scale, scale)
+    points = np.linalg.eigh(affinity)[1][:, -clusters:]
+
+    centres, unexplained = np.zeros((clusters, clusters)), points.copy()
+    for cluster in range(clusters):
+        pivot = np.linalg.norm(unexplained, axis=1).argmax()
+        centres[cluster], direction = points[pivot], unexplained[pivot].copy()
+        unexplained -= np.outer(unexplained @ direction, direction) / (direction @ direction)
+    for _ in range(steps):
+        lengths = np.linalg.norm(centres, axis=1) + 1e-12
+        nearest = (points @ centres.T / lengths).argmax(axis=1)
+        centres = np.eye(clusters)[nearest].T @ points
+    return nearest

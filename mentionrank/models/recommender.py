@@ -6,18 +6,16 @@ clustering). An account belongs to the shelf that holds most of its books, each
 books by how many of its accounts mention them, and an account reads down its shelf's list.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.ordering import running, top_per_key
 from mentionrank.session import materialize
 
 SHELVES = 24
-# The books that shelves are learned from. Their correlation matrix is all that is collected.
+# How many books the shelves are learned from. Any book can be recommended.
 LANDMARKS = 1024
 
 # The shelf that every account also belongs to, and falls back on.
@@ -32,9 +30,10 @@ def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) ->
     pairs = materialize(pairs)
     by_reach = pairs.groupBy("query").count().orderBy(F.desc("count"), "query")
     widest = [row.query for row in by_reach.take(max(LANDMARKS, best_known))]
-    readers = materialize(_shelve_accounts(pairs, _shelve_books(pairs, widest[:LANDMARKS])))
+    shelved = cluster_items(pairs, "author_id", "query", widest[:LANDMARKS], SHELVES)
+    readers = materialize(_shelve_accounts(pairs, shelved.withColumnRenamed("cluster", "shelf")))
 
-    candidates = pairs.join(by_reach.limit(best_known), "query", "left_anti")
+    candidates = pairs.where(~F.col("query").isin(widest[:best_known]))
     votes = lookup(candidates, readers, ["author_id"]).groupBy("shelf", "query").count()
     lists = running(
         votes.withColumn("place", F.lit(1)), ["shelf"], [F.desc("count"), "query"], "place", F.sum
@@ -52,42 +51,11 @@ def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) ->
     return best.select("author_id", "rank", "query")
 
 
-def _shelve_books(pairs: DataFrame, landmarks: list[str]) -> DataFrame:
-    """``(query, shelf)`` for the landmark books."""
-    spark = pairs.sparkSession
-    shelves = [0] * len(landmarks)
-    known = spark.createDataFrame([(query,) for query in landmarks], "query string")
-    libraries = materialize(
-        pairs.join(F.broadcast(known), "query")
-        .groupBy("author_id")
-        .agg(F.collect_list("query").alias("books"))
-    )
-    if len(landmarks) > SHELVES and len(libraries.take(2)) > 1:
-        counter = CountVectorizerModel.from_vocabulary(landmarks, "books", "held")
-        # At unit length, an account that names everything weighs no more than any other.
-        tastes = Normalizer(inputCol="held", outputCol="taste").transform(counter.transform(libraries))
-        (correlation,) = Correlation.corr(tastes, "taste").first()
-        shelves = _spectral_clusters(correlation.toArray(), SHELVES).tolist()
-    return spark.createDataFrame(list(zip(landmarks, shelves, strict=True)), "query string, shelf int")
-
-
-def _spectral_clusters(correlation: np.ndarray, clusters: int, steps: int = 20) -> np.ndarray:
-    """Cluster by direction in the space of the leading eigenvectors."""
-    _, vectors = np.linalg.eigh(np.nan_to_num(correlation))
-    points = vectors[:, -clusters:]
-    centres = points[:clusters]
-    for _ in range(steps):
-        directions = centres / (np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12)
-        nearest = (points @ directions.T).argmax(axis=1)
-        centres = np.eye(clusters)[nearest].T @ points
-    return nearest
-
-
 def _shelve_accounts(pairs: DataFrame, shelved: DataFrame) -> DataFrame:
     """Each account with its number of ``books``, once for its own ``shelf`` and once for everyone's."""
     fullest = F.max(F.when(F.isnotnull("shelf"), F.struct("count", "shelf")))["shelf"]
     return (
-        pairs.join(F.broadcast(shelved), "query", "left")
+        pairs.join(shelved, "query", "left")
         .groupBy("author_id", "shelf")
         .count()
         .groupBy("author_id")

@@ -1,25 +1,22 @@
-"""The themes in which books are talked about, by latent Dirichlet allocation.
+"""The themes in which books are talked about.
 
-A book's document is what posts say around its mentions, without the words of its own key.
+A book's *context* is what posts say around its mentions, without the words of its own key. A theme
+is a cluster of words that stand in the contexts of the same books, and a book's mix is the share
+of each theme in its context.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.functions.keys import query_words
 from mentionrank.functions.text import word_set
+from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import match_posts
 from mentionrank.session import materialize
 
-TOPIC_MIX = "query string, topic int, share double, top_words string"
-
-_WORDS_SHOWN = 8
-_DOCUMENTS_PER_STEP = 2000
+_WORDS_SHOWN = 6
 
 
 def context_words(posts: DataFrame, index: WordIndex) -> DataFrame:
@@ -41,55 +38,49 @@ def context_words(posts: DataFrame, index: WordIndex) -> DataFrame:
     )
 
 
-def telling_words(contexts: DataFrame, size: int, min_books: int) -> list[str]:
-    """The ``size`` words that cling most to particular books, among those used for ``min_books``.
+def telling_words(contexts: DataFrame, size: int, cling: float, min_books: int) -> list[str]:
+    """The ``size`` most widespread words among those that ``cling`` to particular books.
 
-    Two uses of a filler word, in whatever language, fall on the same book no more often than any
-    two words do. Two uses of a word that carries a theme do.
+    A word's cling is its rate in the books it is used for, over its rate in the average book. It
+    is near 1 for filler in any language, and near k for a word that belongs to one of k themes.
     """
-    uses = F.col("uses")
-    lengths = contexts.groupBy("query").agg(F.sum(uses).alias("length"))
-    overall_rate = F.sum(uses) / F.first("total")
-    rate_in_own_books = F.sum(uses * (uses - 1) / F.col("length")) / F.sum(uses)
+    uses, rate = F.col("uses"), F.col("uses") / F.col("length")
+    lengths = materialize(contexts.groupBy("query").agg(F.sum(uses).alias("length")))
+    in_own_books = F.sum(rate * (uses - 1)) / F.sum(uses)
+    in_average_book = F.sum(rate) / max(lengths.count(), 1)
     ranked = (
         lookup(contexts, lengths, ["query"])
-        .withColumn("total", contexts.agg(F.sum(uses)).scalar())
         .groupBy("word")
-        .agg(
-            F.count_if(uses > 1).alias("books"), (rate_in_own_books / overall_rate).alias("cling")
-        )
-        .where((F.col("books") >= min_books) & (F.col("cling") > 2))
+        .agg(F.count_if(uses > 1).alias("books"), (in_own_books / in_average_book).alias("cling"))
+        .where((F.col("books") >= min_books) & (F.col("cling") >= cling))
         .orderBy(F.desc("books"), "word")
     )
     return [row.word for row in ranked.take(size)]
 
 
 def topic_mixes(
-    contexts: DataFrame, topics: int = 12, vocabulary_size: int = 2000, min_books: int = 2
+    contexts: DataFrame, topics: int = 16, vocabulary_size: int = 1024, min_books: int = 3
 ) -> DataFrame:
-    """Each book's ``share`` in each ``topic``, with the ``top_words`` that describe the topic."""
-    spark = contexts.sparkSession
+    """Each book's ``share`` in the topics it has any part in, with the topic's ``top_words``.
+
+    Books without a telling word in their context have no rows.
+    """
     contexts = materialize(contexts)
-    vocabulary = telling_words(contexts, vocabulary_size, min_books)
-    if not vocabulary:
-        return spark.createDataFrame([], TOPIC_MIX)
+    vocabulary = telling_words(contexts, vocabulary_size, topics / 2, min_books)
+    themes = cluster_items(contexts, "query", "word", vocabulary, topics)
+    themed = contexts.join(themes.withColumnRenamed("cluster", "topic"), "word")
 
-    # Counts are damped, which bounds a document and keeps bestsellers from owning every topic.
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    documents = (
-        contexts.where(F.col("word").isin(vocabulary))
-        .groupBy("query")
-        .agg(F.flatten(F.collect_list(damped)).alias("words"))
+    commonest = F.sort_array(F.collect_list(F.struct(-F.col("count"), "word")))["word"]
+    descriptions = (
+        themed.groupBy("topic", "word")
+        .count()
+        .groupBy("topic")
+        .agg(F.array_join(F.slice(commonest, 1, _WORDS_SHOWN), " ").alias("top_words"))
+    )
+    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("query"))
+    return (
+        themed.groupBy("query", "topic")
+        .agg(F.sum("uses").alias("uses"))
+        .join(F.broadcast(descriptions), "topic")
+        .select("query", "topic", "uses", share.alias("share"), "top_words")
     )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(counter.transform(documents).drop("words"))
-
-    rate = min(1.0, _DOCUMENTS_PER_STEP / documents.count())
-    model = LDA(k=topics, maxIter=20, subsamplingRate=rate, learningOffset=1, seed=0).fit(documents)
-    top_words = [
-        " ".join(vocabulary[word] for word in topic.termIndices)
-        for topic in sorted(model.describeTopics(_WORDS_SHOWN).collect())
-    ]
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    mixes = model.transform(documents).select("query", shares)
-    return mixes.withColumn("top_words", F.lit(top_words)[F.col("topic")])

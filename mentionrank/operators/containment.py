@@ -88,12 +88,7 @@ class WordIndex:
             candidates = self._probes(worded).join(F.broadcast(self._filed()), "_probe")
         else:
             candidates = lookup(worded, self._shuffled_candidates(worded, text_id), [text_id])
-
-        # Looking for the second word first spares most candidates the comparison of whole sets.
-        second = F.coalesce(F.get("key_words", 1), _anchor())
-        missing = F.array_except("key_words", "text_words")
-        contained = F.when(F.array_contains("text_words", second), F.size(missing) == 0)
-        return candidates.where(contained).select(*texts.columns, *self.keys.columns)
+        return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
 
     def _filed(self) -> DataFrame:
         """Each key under the probes that find it: its anchor, and if crowded its first two words."""
@@ -170,6 +165,18 @@ def _anchor() -> Column:
     return F.get("key_words", 0)
 
 
+def _holds_all_words() -> Column:
+    """The full check. Word-by-word tests stop early, and spare short keys a comparison of sets.
+
+    Inside CASE, no null test is inferred from it that would split the text a second time.
+    """
+    tests = [f"array_contains(text_words, get(key_words, {at})) IS NOT FALSE" for at in range(1, 8)]
+    return F.expr(
+        f"CASE WHEN {' AND '.join(tests)} AND array_contains(text_words, get(key_words, 0)) "
+        "THEN size(key_words) <= 8 OR size(array_except(key_words, text_words)) = 0 END"
+    )
+
+
 def _salt(text_id: str) -> Column:
     return F.hash(text_id).bitwiseAND(0x7FFFFFFF)
 

@@ -61,7 +61,7 @@ def reconcile(counts: DataFrame, posts: DataFrame) -> DataFrame:
         running(timeline, ["query"], order, "posts", F.sum)
         .dropna(subset="sign")
         .groupBy(*period)
-        .agg(F.sum(F.col("sign") * F.col("posts")).alias("post_count"))
+        .agg(F.greatest(F.sum(F.col("sign") * F.col("posts")), F.lit(0)).alias("post_count"))
         .withColumn("difference", F.col("service_count") - F.col("post_count"))
     )
 

@@ -61,7 +61,7 @@ def recommend_books(
     return recommender.recommend(found.select("author_id", "query").distinct())
 
 
-def reception_topics(spark: SparkSession, input_dir: str, themes: int = 12) -> DataFrame:
+def reception_topics(spark: SparkSession, input_dir: str, themes: int = 16) -> DataFrame:
     """Learn the themes in which people talk about books, and each mentioned book's mix of them."""
     inputs = Inputs(spark, input_dir)
     index = index_keys(views.catalog(inputs).select("query"))

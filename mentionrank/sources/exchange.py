@@ -1,5 +1,7 @@
 """Formats for other tools: gzip JSON lines, CSV, and named tables for SQL."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
 }
 
+# Sessions of one application share their catalog.
+_CATALOG_LOCK = threading.Lock()
+
 
 def read_json_lines(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     """Read the ``.gz`` files of JSON lines in a folder, ignoring whatever else lies there."""
@@ -33,11 +38,12 @@ def register_table(
     An external table of that name gives way, and its files stay. Anything else of that name is an
     error, because dropping a managed table would destroy its data.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    return spark.catalog.createTable(name, folder, source, **options)
+    with _CATALOG_LOCK:
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} already exists and is not an external table")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+        return spark.catalog.createTable(name, folder, source, **options)
 
 
 class JsonExports(Snapshots):
