@@ -26,6 +26,12 @@ def json_at(body: Column, path: str, data_type: str) -> Column:
     return value
 
 
+def variant_as(value: Column, data_type: str) -> Column:
+    """A variant as an integer or array type if JSON wrote it as one. A cast would take "12" too."""
+    written_as = "ARRAY" if data_type.startswith("array") else "BIGINT"
+    return F.when(F.schema_of_variant(value).startswith(written_as), value.try_cast(data_type))
+
+
 def json_records(body: Column, path: str, fields: str) -> Column:
     """The JSON array at ``path`` as structs with the DDL ``fields``; null if it is no array.
 

@@ -10,8 +10,9 @@ HOUR = timedelta(hours=1)
 STAMP_FORMAT = "yyyyMMddHHmmss"
 
 _ISO_DAY = r"\d{4}-\d{2}-\d{2}"
-_ISO_CLOCK = r"[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_ISO_MINUTE = r"[T ]\d{2}:\d{2}"
+_ISO_SECOND = r":\d{2}(?:\.\d+)?"
+_ISO_ZONE = r"Z|[+-]\d{2}(?::?\d{2})?"
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
@@ -51,9 +52,10 @@ def format_utc(time: Column | str, pattern: str) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read an ISO 8601 time, taking UTC where it names no zone; null if it is anything else."""
-    zoned = (
-        F.when(text.rlike(rf"\A{_ISO_DAY}{_ISO_CLOCK}{_ISO_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_ISO_DAY}{_ISO_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_ISO_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return zoned.try_cast("timestamp")
+    complete = rf"\A{_ISO_DAY}{_ISO_MINUTE}{_ISO_SECOND}(?:{_ISO_ZONE})\z"
+    shortened = rf"\A({_ISO_DAY})(?:({_ISO_MINUTE})({_ISO_SECOND})?({_ISO_ZONE})?)?\z"
+    parts = [
+        F.regexp_replace(F.regexp_extract(text, shortened, group), r"\A\z", omitted)
+        for group, omitted in enumerate(("no day", "T00:00", ":00", "Z"), 1)
+    ]
+    return F.when(text.rlike(complete), text).otherwise(F.concat(*parts)).try_cast("timestamp")

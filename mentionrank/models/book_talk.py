@@ -1,18 +1,19 @@
 """Tell posts about books from posts that merely hold a book's words.
 
-The model is a logistic regression on hashed words and word pairs. It is trained on all labelled
+The model is a logistic regression on hashed words. It is trained on all labelled
 posts by Spark ML, and its size is fixed however large the vocabulary grows.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.text import WORD_CHARACTER
 from mentionrank.operators.joins import lookup
+from mentionrank.session import materialize
 
 HELD_OUT_ONE_IN = 5
 
@@ -34,10 +35,8 @@ def with_labels(posts: DataFrame, labels: DataFrame, how: str = "inner") -> Data
 def _with_features(posts: DataFrame) -> DataFrame:
     text = F.lower(F.coalesce("text", F.lit("")))
     worded = posts.withColumn("_words", F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0))
-    paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(worded)
-    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_terms", outputCol="features")
-    hashed = hashing.transform(paired.withColumn("_terms", F.concat("_words", "_pairs")))
-    return hashed.select(*posts.columns, "features")
+    hashing = HashingTF(numFeatures=_FEATURES, binary=True, inputCol="_words", outputCol="features")
+    return hashing.transform(worded).drop("_words")
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
@@ -59,7 +58,7 @@ def score(model: LogisticRegressionModel, posts: DataFrame) -> DataFrame:
 
 def held_out_quality(model: LogisticRegressionModel, labelled: DataFrame) -> DataFrame:
     """One row: the number of held-out ``posts``, and the ``accuracy`` and ``auc`` on them."""
-    scored = score(model, labelled.where("role = 'held_out'"))
+    scored = materialize(score(model, labelled.where("role = 'held_out'")).drop("text"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
     right = (F.col("is_book") == (F.col("label") == 1)).cast("double")
     return scored.agg(

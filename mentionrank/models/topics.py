@@ -5,6 +5,8 @@ is a cluster of words that stand in the contexts of the same books, and a book's
 of each theme in its context.
 """
 
+from statistics import median
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,19 +45,22 @@ def telling_words(contexts: DataFrame, size: int, cling: float, min_books: int)
 
     A word's cling is its rate in the books it is used for, over its rate in the average book. It
     is near 1 for filler in any language, and near k for a word that belongs to one of k themes.
+    Where themes are faint, the clingier half of the words is taken all the same.
     """
     uses, rate = F.col("uses"), F.col("uses") / F.col("length")
     lengths = materialize(contexts.groupBy("query").agg(F.sum(uses).alias("length")))
     in_own_books = F.sum(rate * (uses - 1)) / F.sum(uses)
     in_average_book = F.sum(rate) / max(lengths.count(), 1)
-    ranked = (
+    widespread = (
         lookup(contexts, lengths, ["query"])
         .groupBy("word")
         .agg(F.count_if(uses > 1).alias("books"), (in_own_books / in_average_book).alias("cling"))
-        .where((F.col("books") >= min_books) & (F.col("cling") >= cling))
+        .where(F.col("books") >= min_books)
         .orderBy(F.desc("books"), "word")
+        .take(4 * size)
     )
-    return [row.word for row in ranked.take(size)]
+    enough = min(cling, median([row.cling for row in widespread] or [cling]))
+    return [row.word for row in widespread if row.cling >= enough][:size]
 
 
 def topic_mixes(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.functions.books import author_tokens, join_authors, search_text, short_title
 from mentionrank.functions.keys import encode_query, sorted_words
+from mentionrank.operators.joins import lookup
 from mentionrank.operators.ordering import Order, first_per_key
 from mentionrank.session import materialize
 
@@ -81,7 +82,7 @@ def clean_catalog(books: DataFrame, order: Order = ARRIVAL, per: Sequence[str] =
     return select_catalog(with_search_keys(books), order, per)
 
 
-def judge_records(books: DataFrame) -> DataFrame:
+def with_verdicts(books: DataFrame) -> DataFrame:
     """Every record with its ``query`` and a ``verdict``: ``kept``, or why it is not in the catalog."""
     checked = materialize(
         with_search_keys(books).select(
@@ -100,6 +101,27 @@ def judge_records(books: DataFrame) -> DataFrame:
     )
 
 
+def exclude_queries(rows: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The rows whose ``query`` is not among those of ``excluded``."""
+    return lookup(rows, excluded.select("query"), ["query"], "left_anti")
+
+
+def untracked_keys(keys: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``keys`` that the catalog of the ``keyed`` records lacks, each with the ``reason``."""
+    known = (
+        keyed.dropna(subset="words")
+        .groupBy("query", key_fault().alias("fault"))
+        .agg(F.bool_or(metadata_fault().isNull()).alias("complete"))
+    )
+    reason = F.coalesce(
+        "fault",
+        F.when(F.col("complete"), "author_only").when(~F.col("complete"), "incomplete_metadata"),
+        F.lit("unknown_book"),
+    )
+    missing = exclude_queries(keys, select_catalog(keyed))
+    return missing.join(known, "query", "left").select(*keys.columns, reason.alias("reason"))
+
+
 def merge_catalogs(cumulative: DataFrame, catalogs: DataFrame) -> DataFrame:
     """Fold the catalogs of runs not merged before into the cumulative one.
 

@@ -20,7 +20,7 @@ from mentionrank.session import materialize
 def star_edges(members: DataFrame, link: list[str], node: str) -> DataFrame:
     """Edges ``(a, b)`` that connect the nodes sharing a link: one per node, not one per pair."""
     hubs = (
-        members.groupBy(*link)
+        members.groupBy(F.xxhash64(*link), *link)
         .agg(F.min(node).alias("a"), F.max(node).alias("last"))
         .where(F.col("a") != F.col("last"))
     )

@@ -18,6 +18,8 @@ from mentionrank.functions.keys import query_words
 from mentionrank.operators.components import connected_components, star_edges
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
+from mentionrank.operators.mentions import mention_sets, set_members
+from mentionrank.session import materialize
 
 
 def correct_years(
@@ -64,16 +66,35 @@ def edition_spans(records: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def nested_keys(catalog: DataFrame) -> DataFrame:
-    """Pairs of keys in which the narrow one holds every word of the broad one."""
-    broad, narrow = F.col("broad_query"), F.col("narrow_query")
-    index = WordIndex.build(catalog.select(F.col("query").alias("broad_query")), query_words(broad))
+def nested_keys(index: WordIndex) -> DataFrame:
+    """Pairs of indexed keys in which the narrow one holds every word of the broad one."""
+    broad, narrow = F.col("query"), F.col("narrow_query")
     texts = index.keys.select(broad.alias("narrow_query"))
     extra = F.size(query_words(narrow)) - F.size(query_words(broad))
     return (
         index.match(texts, "narrow_query", query_words(narrow))
         .where(broad != narrow)
-        .select(broad, narrow, extra.alias("extra_words"))
+        .select(broad.alias("broad_query"), narrow, extra.alias("extra_words"))
+    )
+
+
+def own_mentions(posts: DataFrame, index: WordIndex) -> DataFrame:
+    """Each mentioned key's ``mentions``, and its ``own_mentions`` that no narrower key explains."""
+    members = set_members(materialize(mention_sets(posts, index)))
+    broader = nested_keys(index).where("extra_words > 0").withColumnRenamed("narrow_query", "query")
+    borrowed = (
+        lookup(members, broader, ["query"])
+        .select(F.col("broad_query").alias("query"), "set_id", "posts")
+        .distinct()
+        .groupBy("query")
+        .agg(F.sum("posts").alias("borrowed"))
+    )
+    own = F.col("mentions") - F.coalesce("borrowed", F.lit(0))
+    return (
+        members.groupBy("query")
+        .agg(F.sum("posts").alias("mentions"))
+        .join(borrowed, "query", "left")
+        .select("query", "mentions", own.alias("own_mentions"))
     )
 
 
@@ -83,18 +104,18 @@ def cluster_works(catalog: DataFrame, records: DataFrame) -> DataFrame:
     Keys are linked by a title with a first name, a title with a surname, or an ISBN among the
     ``(isbn, query)`` of ``records``. Links are followed through chains of any length.
     """
-    title = display_title("title_short")
-    name_links = [
-        F.when(name.isNotNull(), F.array(F.lit(kind), title, name))
-        for kind, name in author_name_keys(display_author("author_text")).items()
-    ]
-    by_name = catalog.select("query", F.explode(F.array(*name_links)).alias("link"))
-    by_isbn = lookup(records.dropna(subset="isbn"), catalog, ["query"], "left_semi").select(
-        "query", F.array(F.lit("isbn"), "isbn").alias("link")
+    names = author_name_keys("author")
+    by_name = (
+        catalog.withColumns({"author": display_author("author_text")})
+        .withColumns({"title": display_title("title_short"), **names})
+        .unpivot(["query", "title"], list(names), "kind", "value")
+    )
+    by_isbn = lookup(records, catalog, ["query"], "left_semi").selectExpr(
+        "query", "'' AS title", "'isbn' AS kind", "isbn AS value"
     )
-    links = by_name.dropna().unionByName(by_isbn)
+    links = materialize(by_name.unionByName(by_isbn)).dropna()
 
-    members = connected_components(star_edges(links, ["link"], "query"))
+    members = connected_components(star_edges(links, ["kind", "title", "value"], "query"))
     works = members.groupBy("component").agg(
         F.min("node").alias("work_query"), F.count("*").alias("work_size")
     )

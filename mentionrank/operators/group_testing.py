@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from mentionrank.defaults import BOARD_SIZE, PACKS_KEPT
 from mentionrank.functions.arrays import scan
-from mentionrank.functions.keys import pack_keys
+from mentionrank.functions.keys import KEY_SEPARATOR, pack_keys
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import index_keys, mention_sets, set_members
+from mentionrank.operators.metadata import union_batches
 from mentionrank.operators.ordering import top_per_key
 from mentionrank.session import materialize
 
+# A key in more groups than this is counted apart from them.
+WIDELY_PACKED = 64
+
 
 def keys_of_packs(packs: DataFrame, *per: str) -> DataFrame:
     """The distinct keys that the packs hold, for each value of the ``per`` columns."""
@@ -29,23 +33,43 @@ def pack_mention_sets(posts: DataFrame, packs: DataFrame) -> DataFrame:
     return mention_sets(posts, index_keys(keys_of_packs(packs)))
 
 
-def _count_groups(members: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-    """Posts that mention any ``query`` of a group, which the other columns of ``members`` name."""
-    group = [column for column in members.columns if column != "query"]
-    return (
-        lookup(members, set_members(sets), ["query"])
-        .select(*group, "set_id", "posts")
-        .unionByName(members.select(*group, F.lit(0).alias("posts")), allowMissingColumns=True)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.sum("posts").alias(name))
-    )
+def _hits(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each group of ``members``, which its columns other than ``query`` name, with each set it meets."""
+    return lookup(members, set_members(sets), ["query"]).drop("query").distinct()
+
 
+def _count_groups(members: DataFrame, sets: DataFrame, name: str, widely_packed: int) -> DataFrame:
+    """The posts that mention any ``query`` of each group.
 
-def count_packs(packs: DataFrame, sets: DataFrame) -> DataFrame:
+    A key in very many groups would meet each of its sets that many times. Such keys form a group's
+    *core*. Each distinct core is counted once, and a group adds the sets that its core does not meet.
+    """
+    group = [column for column in members.columns if column != "query"]
+    common = members.groupBy("query").count().where(F.col("count") > widely_packed).select("query")
+    if common.isEmpty():
+        parts = [_hits(members, sets)]
+    else:
+        members, sets = materialize(members), materialize(sets)
+        cores = materialize(
+            lookup(members, common, ["query"], "left_semi")
+            .groupBy(*group)
+            .agg(F.concat_ws(KEY_SEPARATOR, F.sort_array(F.collect_set("query"))).alias("core"))
+        )
+        core_keys = F.explode(F.split("core", KEY_SEPARATOR))
+        core_hits = _hits(cores.select("core").distinct().withColumn("query", core_keys), sets)
+        others = lookup(members, common, ["query"], "left_anti").join(cores, group, "left")
+        parts = [
+            lookup(cores, core_hits.groupBy("core").agg(F.sum("posts").alias("posts")), ["core"]),
+            lookup(_hits(others, sets), core_hits, ["core", "set_id"], "left_anti"),
+        ]
+    every_group = members.withColumn("posts", F.lit(0))
+    return union_batches(every_group, *parts).groupBy(*group).agg(F.sum("posts").alias(name))
+
+
+def count_packs(packs: DataFrame, sets: DataFrame, widely_packed: int = WIDELY_PACKED) -> DataFrame:
     """Each pack's ``pack_count``: the posts that mention at least one of its keys."""
     members = packs.select("message_id", F.explode_outer(pack_keys("request_url")).alias("query"))
-    return _count_groups(members, sets, "pack_count")
+    return _count_groups(members, sets, "pack_count", widely_packed)
 
 
 def best_packs(
@@ -118,13 +142,12 @@ def halve_busy_packs(packs: DataFrame, sets: DataFrame, busy: int = 10) -> DataF
         .select("message_id", "size", F.posexplode("keys").alias("position", "query"))
         .select("message_id", "query", spans.alias("spans"))
         .select("*", F.posexplode_outer("spans").alias("depth", "span"))
-        .withColumn("parent", F.get("spans", F.col("depth") - 1))
-        .drop("spans")
+        .withColumn("parent", F.get("spans", F.col("depth") - 1).first_pos)
+        .select("message_id", "span.*", "depth", "parent", "query")
     )
-    groups = materialize(_count_groups(members, sets, "post_count"))
+    groups = materialize(_count_groups(materialize(members), sets, "post_count", WIDELY_PACKED))
     split = groups.where(F.col("post_count") >= busy).select(
-        "message_id", F.col("span").alias("parent")
+        "message_id", (F.col("depth") + 1).alias("depth"), F.col("first_pos").alias("parent")
     )
-    halves = groups.join(split, ["message_id", "parent"], "left_semi")
-    reached = groups.where("depth = 0").unionByName(halves)
-    return reached.select("message_id", "span.*", "depth", "post_count")
+    halves = groups.join(split, ["message_id", "depth", "parent"], "left_semi")
+    return groups.where("depth = 0").unionByName(halves).drop("parent")

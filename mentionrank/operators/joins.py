@@ -16,4 +16,4 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *on], how).drop("_key_hash")

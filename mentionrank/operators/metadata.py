@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionrank.functions.payloads import is_complete_json, json_at
+from mentionrank.functions.numbers import quotient
+from mentionrank.functions.payloads import is_complete_json, json_at, variant_as
 from mentionrank.operators.ordering import first_per_key
 from mentionrank.sources.schemas import BOOK
 
@@ -52,13 +53,23 @@ def _with_cells(rows: Column, name: str, data_type: str) -> Column:
     """Add one column's cells to a map from row label to row."""
 
     def add(_: Column, row: Column, cell: Column) -> Column:
-        typed = cell if data_type == "string" else json_at(F.to_json(cell), "", data_type)
-        return row.withField(name, typed)
+        return row.withField(name, cell if data_type == "string" else variant_as(cell, data_type))
 
     cells = F.coalesce(F.col("cells")[name], F.create_map())
     return F.map_filter(F.map_zip_with(rows, cells, add), lambda _, row: row.isNotNull())
 
 
+def format_frame_files(books: DataFrame, rows_per_file: int) -> DataFrame:
+    """The inverse of ``parse_frame_files``: a ``body`` for each range of the unique ``row_no``."""
+    rows = F.sort_array(F.collect_list(F.struct("row_no", *BOOK)))
+    columns = [F.map_from_arrays("rows.row_no", f"rows.{name}").alias(name) for name in BOOK]
+    return (
+        books.groupBy(quotient(F.col("row_no"), rows_per_file))
+        .agg(rows.alias("rows"))
+        .select(F.to_json(F.struct(*columns)).alias("body"))
+    )
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Stack tables by column name. Columns that a table lacks are null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

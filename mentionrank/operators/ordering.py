@@ -21,8 +21,10 @@ def top_per_key(
     ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
     """
     if not keys:
-        frame = frame.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rank = F.row_number().over(Window.orderBy(*order))
+        return frame.orderBy(*order).limit(k).withColumn(name, rank)
+    # Sorting by a hash first spares comparing long keys, such as URLs, that all begin alike.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return frame.withColumn(name, rank).where(F.col(name) <= k)
 
 

@@ -14,7 +14,7 @@ from mentionrank.functions.times import shifted
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.ordering import running
 from mentionrank.operators.packing import batch_columns
-from mentionrank.operators.replies import OK, TOO_MANY_REQUESTS
+from mentionrank.operators.replies import OK, TOO_MANY_REQUESTS, request_totals
 
 STAGES = ("pack", "book")
 
@@ -36,6 +36,12 @@ def explode_packs(packs: DataFrame) -> DataFrame:
     )
 
 
+def landed_totals(messages: DataFrame, replies: DataFrame, stage: str) -> DataFrame:
+    """The ``request_totals`` of the requests that were queued in one stage."""
+    queued = messages.where(F.col("stage") == stage).select(*_REPLY_KEY).distinct()
+    return request_totals(replies).join(queued, _REPLY_KEY)
+
+
 def request_states(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """Each request with ``sent_at``, its ``attempts``, ``last_status`` and whether it is ``answered``."""
     requests = messages.groupBy("run_id", "stage", "request_url").agg(

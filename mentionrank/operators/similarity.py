@@ -19,7 +19,7 @@ from mentionrank.session import materialize
 
 TILE_SIZE = 2048
 
-_BITMAP = [f"bits_{word}" for word in range(4)]
+_BITMAP = [f"bits_{word}" for word in range(8)]
 # Roughly the chance that two unrelated keys agree on one MinHash.
 _BACKGROUND_SIMILARITY = 1 / 8
 
@@ -39,36 +39,36 @@ def similar_keys(
     often. Bands get longer as the keys get more, so that chance collisions stay about linear.
     """
     keys = materialize(keys.select("query"))
-    count = keys.count()
-    rows = max(4, ceil(log(count + 1) / -log(_BACKGROUND_SIMILARITY)))
+    rows = max(4, ceil(log(keys.count() + 1) / -log(_BACKGROUND_SIMILARITY)))
     bands = ceil(log(miss) / log(1 - min(threshold, 0.99) ** rows))
 
-    tasks = max(min(keys.sparkSession.sparkContext.defaultParallelism, count // 1000), count >> 17)
     hashed = F.transform(key_trigrams("query"), lambda gram: F.xxhash64(gram))
     sketches = materialize(
-        keys.repartition(tasks + 1, "query")
-        .select("query", _sketch(bands, rows)(hashed).alias("sketch"))
-        .select("query", "sketch.*")
+        keys.withColumn("sketch", _sketch(bands, rows)(hashed)).select(
+            F.monotonically_increasing_id().alias("id"), "query", "sketch.*"
+        )
     )
-    a, b = key_trigrams("query_a"), key_trigrams("query_b")
-    jaccard = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
-    # Generating the column keeps the filter on it from being pushed into the join.
-    measured = _candidates(sketches, threshold, tile_size).withColumn(
-        "similarity", F.explode(F.array(jaccard))
+    shared = F.size(F.array_intersect(key_trigrams("query_a"), key_trigrams("query_b")))
+    similarity = F.expr("shared / (size_a + size_b - shared)").alias("similarity")
+    # A generated column is computed once, whereas a filter would repeat a projected one.
+    return (
+        _candidates(sketches, threshold, tile_size)
+        .withColumn("shared", F.explode(F.array(shared)))
+        .select("query_a", "query_b", similarity)
+        .where(F.col("similarity") >= threshold)
     )
-    return measured.where(F.col("similarity") >= threshold)
 
 
 def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Distinct bucket mates whose bitmaps are close enough. Large buckets are joined in tiles."""
-    members = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    members = sketches.select("id", F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
         .count()
         .where("count > 1")
         .select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    tiled = materialize(lookup(members, shared, ["bucket"]))
+    tiled = materialize(lookup(members, shared, ["bucket"]).join(sketches.drop("buckets"), "id"))
 
     def side(name: str, other: str) -> DataFrame:
         return tiled.select(
@@ -85,7 +85,7 @@ def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFr
         side("a", "b")
         .join(side("b", "a"), ["bucket", "tile_a", "tile_b"])
         .where(f"{differing} <= {allowed} AND query_a < query_b")
-        .select("query_a", "query_b")
+        .select("query_a", "query_b", "size_a", "size_b")
         .distinct()
     )
 
@@ -102,7 +102,8 @@ def _sketch(bands: int, rows: int):
         filled = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[filled]
 
-        multipliers = np.random.default_rng(0).integers(0, 1 << 63, (bands, rows), np.uint64) * 2 + 1
+        # Multiplying by an odd number permutes the 64-bit hashes.
+        multipliers = np.random.default_rng(0).integers(0, 1 << 64, (bands, rows), np.uint64) | 1
         buckets = np.zeros((len(starts), bands), np.uint64)
         for band in range(bands):
             for multiplier in multipliers[band]:

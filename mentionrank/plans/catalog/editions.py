@@ -25,7 +25,7 @@ def earliest_edition_years(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def overlapping_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find keys that also count another book's mentions, because that key has all their words."""
-    return editions.nested_keys(views.catalog(Inputs(spark, input_dir)))
+    return editions.nested_keys(views.catalog_index(Inputs(spark, input_dir)))
 
 
 def near_duplicate_keys(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -37,10 +37,10 @@ def validate_book_records(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
 ) -> DataFrame:
     """Say for every metadata record why it is or is not in the catalog, and quarantine the rest."""
-    judged = catalog.judge_records(Inputs(spark, input_dir).spread("raw_books"))
-    rejected = judged.where("verdict != 'kept'")
+    records = catalog.with_verdicts(Inputs(spark, input_dir).spread("raw_books"))
+    rejected = records.where("verdict != 'kept'")
     Lake(spark, lake_dir).rejected_books.publish(rejected, checked_stamp(run_stamp))
-    return judged.select("src_ord", "query", "verdict")
+    return records.select("src_ord", "query", "verdict")
 
 
 def merge_catalog_runs(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionrank.operators import metadata
+from mentionrank.operators.catalog import ARRIVAL
+from mentionrank.operators.ordering import number_rows
 from mentionrank.operators.replies import metadata_records
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
@@ -31,6 +33,24 @@ def read_frame_snapshots(
     return metadata.parse_frame_files(files)
 
 
+def export_frame_snapshots(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    rows_per_file: int = 2000,
+) -> DataFrame:
+    """Store the looked-up metadata as column-wise JSON files, and return what they read back as.
+
+    This is the layout of earlier runs' files, and the one that pandas reads by default. Rows are
+    labelled in order of arrival, counting on from file to file.
+    """
+    books = number_rows(Inputs(spark, input_dir).read("raw_books").drop("synopsis"), ARRIVAL, "row_no")
+    bodies = metadata.format_frame_files(books, rows_per_file)
+    files = Lake(spark, lake_dir).metadata_files.write(bodies, checked_stamp(run_stamp))
+    return metadata.parse_frame_files(files).drop("path")
+
+
 def parse_metadata_responses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flatten the landed bulk lookup replies into typed book records."""
     return metadata_records(Inputs(spark, input_dir).read("api_responses"))

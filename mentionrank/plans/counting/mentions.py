@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.defaults import AS_OF, WEEK_END
 from mentionrank.operators import counts, mentions
+from mentionrank.operators.catalog import untracked_keys
+from mentionrank.operators.editions import own_mentions
 from mentionrank.plans import views
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
@@ -17,8 +19,24 @@ LATEST_COUNTS_TABLE = "mentionrank_latest_counts"
 def match_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair every post with each catalog book whose search words it holds in full."""
     inputs = Inputs(spark, input_dir)
-    index = mentions.index_keys(views.catalog(inputs).select("query"))
-    return mentions.find_mentions(inputs.spread("posts"), index, "created_at")
+    return mentions.find_mentions(inputs.spread("posts"), views.catalog_index(inputs), "created_at")
+
+
+def hourly_mention_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count every catalog book's mentions per UTC hour, as the service's time buckets would."""
+    return mentions.bucket_mentions(match_mentions(spark, input_dir))
+
+
+def own_mention_counts(
+    spark: SparkSession, input_dir: str, week_end: datetime = WEEK_END
+) -> DataFrame:
+    """Show how many of a book's weekly mentions are its own, and not those of a longer title.
+
+    Every post about Dune Messiah also holds all the words of Dune, and so inflates its count.
+    """
+    inputs = Inputs(spark, input_dir)
+    posts = mentions.posts_of_week(inputs.spread("posts"), week_end)
+    return own_mentions(posts, views.catalog_index(inputs))
 
 
 def weekly_mention_counts(
@@ -47,6 +65,13 @@ def publish_latest_counts(
     return export.register(LATEST_COUNTS_TABLE)
 
 
+def untracked_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the newest counts that match no catalog book, and why: requests that were wasted."""
+    inputs = Inputs(spark, input_dir)
+    counted = views.latest_counts(inputs).dropna(subset="query").select("query", "total_count")
+    return untracked_keys(counted, views.keyed_records(inputs))
+
+
 def mentions_since_watermark(
     spark: SparkSession, input_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentionrank.defaults import WEEK_END
+from mentionrank.functions.keys import query_from_url
 from mentionrank.operators import discovery, leaderboard, request_queue
 from mentionrank.operators.catalog import clean_catalog
 from mentionrank.operators.mentions import weekly_counts
+from mentionrank.operators.ordering import newest_run
 from mentionrank.plans import views
 from mentionrank.plans.counting.mentions import publish_latest_counts
 from mentionrank.session import together
@@ -72,7 +74,13 @@ def crawl_to_leaderboard(
         stamp, lambda: weekly_counts(inputs.spread("posts"), catalog.select("query"), week_end)
     )
     books = leaderboard.counted_books(counts.where("total_count > 0"), catalog)
-    return _serve_board(lake, lake.boards.resume(stamp, lambda: views.ranked(inputs, books)), stamp)
+    board, *_ = together(
+        spark,
+        lambda: lake.boards.resume(stamp, lambda: views.ranked(inputs, books)),
+        lambda: lake.served_catalog.publish(catalog, stamp),
+        lambda: lake.watermarks.publish(counts, stamp),
+    )
+    return _serve_board(lake, board, stamp)
 
 
 def leaderboard_from_posts(
@@ -85,6 +93,16 @@ def leaderboard_from_posts(
     return views.ranked(inputs, books).select(*BOARD)
 
 
+def leaderboard_from_replies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rank books by the newest run's single-book replies, even while that run is still landing."""
+    inputs = Inputs(spark, input_dir)
+    messages = newest_run(inputs.read("count_requests"))
+    totals = request_queue.landed_totals(messages, inputs.spread("api_responses"), "book")
+    counts = totals.withColumn("query", query_from_url("request_url"))
+    books = leaderboard.counted_books(counts, views.catalog(inputs))
+    return views.ranked(inputs, books).select(*BOARD)
+
+
 def join_counts_to_books(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,6 @@ from mentionrank.operators import packing, request_queue
 from mentionrank.operators.catalog import ARRIVAL
 from mentionrank.operators.group_testing import best_packs
 from mentionrank.operators.ordering import newest_run
-from mentionrank.operators.replies import request_totals
 from mentionrank.plans import views
 from mentionrank.session import materialize, together
 from mentionrank.sources.datasets import checked_stamp
@@ -44,10 +43,9 @@ def select_top_packs(
 ) -> DataFrame:
     """Rank each run's packs by their landed counts, and queue the books of the best ``keep``."""
     inputs = Inputs(spark, input_dir)
-    request = ["run_id", "request_url"]
-    packs = inputs.read("count_requests").where("stage = 'pack'").select(*request).distinct()
-    totals = request_totals(inputs.spread("api_responses"))
-    counted = totals.join(packs, request).withColumnRenamed("total_count", "pack_count")
+    messages, replies = inputs.read("count_requests"), inputs.spread("api_responses")
+    totals = request_queue.landed_totals(messages, replies, "pack")
+    counted = totals.withColumnRenamed("total_count", "pack_count")
     kept = best_packs(counted, keep, tie="request_url", per=["run_id"])
     kept = materialize(kept.select("run_id", "rank", "request_url", "pack_count"))
     singles = request_queue.explode_packs(kept).select(*BOOK_REQUEST).distinct()

@@ -27,6 +27,11 @@ def catalog(inputs: Inputs) -> DataFrame:
     return clean_catalog(inputs.spread("raw_books")).select(*CATALOG)
 
 
+def catalog_index(inputs: Inputs) -> WordIndex:
+    """The catalog's keys, ready for matching."""
+    return index_keys(catalog(inputs).select("query"))
+
+
 def keyed_records(inputs: Inputs) -> DataFrame:
     """All records with their search key, normalised once for jobs that also need the catalog."""
     keyed = with_search_keys(inputs.spread("raw_books"))

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.ml.util import MLWritable
@@ -23,7 +23,7 @@ def checked_stamp(run_stamp: str | None) -> str:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet files with a declared schema."""
+    """A folder with a declared schema: Parquet, unless ``_save`` and ``_load`` say otherwise."""
 
     spark: SparkSession
     path: str
@@ -37,15 +37,18 @@ class Dataset:
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
         return frame.select(*self.schema).write.option(marker, "true")
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders).select(*self.schema)
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.parquet(folder)
+
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).parquet(folder).select(*self.schema)
 
 
 class Journal(Dataset):
     """A table that is only ever added to."""
 
     def append(self, frame: DataFrame) -> None:
-        self._writer(frame).mode("append").parquet(self.path)
+        self._save(self._writer(frame).mode("append"), self.path)
 
     def read(self) -> DataFrame:
         return self._load(self.path) if files.is_folder(self.spark, self.path) else self.empty()
@@ -71,11 +74,13 @@ class Snapshots(Dataset):
 
     def read_all(self) -> DataFrame:
         """Every run's rows, with their ``run_stamp``."""
-        return Journal(self.spark, self.path, {**self.schema, "run_stamp": "string"}).read()
+        stamped = replace(self, schema={**self.schema, "run_stamp": "string"})
+        exists = files.is_folder(self.spark, self.path)
+        return stamped._load(self.path) if exists else stamped.empty()
 
     def write(self, frame: DataFrame, run_stamp: str) -> DataFrame:
         """Store one run's rows and return them as stored."""
-        self._writer(frame).mode("overwrite").parquet(self.folder(run_stamp))
+        self._save(self._writer(frame).mode("overwrite"), self.folder(run_stamp))
         return self.read(run_stamp)
 
     def write_runs(self, frame: DataFrame, run_column: str, under: Sequence[str] = ()) -> None:
@@ -85,7 +90,7 @@ class Snapshots(Dataset):
         """
         stamped = frame.select(*self.schema, frame[run_column].alias("run_stamp"))
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*under, "run_stamp").parquet(self.path)
+        self._save(writer.partitionBy(*under, "run_stamp"), self.path)
 
     def resume(self, run_stamp: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The run's snapshot, computed only if no earlier attempt finished writing it."""
@@ -143,7 +148,7 @@ class Published(Dataset):
     def publish(self, frame: DataFrame, label: str) -> DataFrame:
         """Replace the table by ``frame`` and return it as stored."""
         folder = self._next_folder(label)
-        self._save(frame, folder)
+        self._save(self._writer(frame).partitionBy(list(self.partition_by)), folder)
         return self._load(folder)
 
     def clear(self, label: str) -> None:
@@ -151,9 +156,6 @@ class Published(Dataset):
         if self.current():
             self.publish(self.empty(), label)
 
-    def _save(self, frame: DataFrame, folder: str) -> None:
-        self._writer(frame).partitionBy(list(self.partition_by)).parquet(folder)
-
     def _next_folder(self, label: str) -> str:
         names = self._names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
@@ -170,7 +172,7 @@ class PublishedModel(Published):
         """Publish a model. The report is written last and so marks the version as complete."""
         folder = self._next_folder(label)
         model.save(f"{folder}/_model")
-        self._writer(quality).mode("append").parquet(folder)
+        self._save(self._writer(quality).mode("append"), folder)
         return self._load(folder)
 
     def model_folder(self, version: Version | None = None) -> str:

@@ -1,8 +1,8 @@
-"""Formats for other tools: gzip JSON lines, CSV, and named tables for SQL."""
+"""Formats for other tools: gzip JSON lines, whole-file JSON, CSV, and named tables for SQL."""
 
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mentionrank.sources.datasets import Published, Snapshots
@@ -30,6 +30,15 @@ def read_json_lines(spark: SparkSession, folder: str, schema: Schema) -> DataFra
     return spark.read.schema(ddl(schema)).option("pathGlobFilter", "*.gz").json(folder)
 
 
+def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """A file, or each file of a folder, as one row of ``path``, ``modified_at`` and ``body``."""
+    return spark.read.text(location, wholetext=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modified_at",
+        "value AS body",
+    )
+
+
 def register_table(
     spark: SparkSession, name: str, folder: str, source: str, **options: str
 ) -> DataFrame:
@@ -49,12 +58,21 @@ def register_table(
 class JsonExports(Snapshots):
     """Snapshots kept as gzip JSON lines."""
 
-    def write(self, frame: DataFrame, run_stamp: str) -> DataFrame:
-        self._writer(frame).mode("overwrite").json(self.folder(run_stamp), compression="gzip")
-        return self.read(run_stamp)
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.json(folder, compression="gzip")
+
+    def _load(self, folder: str) -> DataFrame:
+        return read_json_lines(self.spark, folder, self.schema)
+
+
+class FileExports(Snapshots):
+    """Snapshots in which each row's ``body`` is a file of its own. They read back as whole files."""
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.option("maxRecordsPerFile", 1).text(folder)
 
-    def read(self, run_stamp: str) -> DataFrame:
-        return read_json_lines(self.spark, self.folder(run_stamp), self.schema)
+    def _load(self, folder: str) -> DataFrame:
+        return read_whole_files(self.spark, folder)
 
 
 class PublishedCsv(Published):
@@ -69,8 +87,8 @@ class PublishedCsv(Published):
         table = register_table(self.spark, name, folder, "csv", inferSchema="true", **CSV_OPTIONS)
         return table.select(*[F.col(column).cast(kind) for column, kind in self.schema.items()])
 
-    def _save(self, frame: DataFrame, folder: str) -> None:
-        self._writer(frame).options(**CSV_OPTIONS).csv(folder)
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.options(**CSV_OPTIONS).csv(folder)
 
-    def _load(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).options(**CSV_OPTIONS).csv(list(folders))
+    def _load(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.schema)).options(**CSV_OPTIONS).csv(folder)

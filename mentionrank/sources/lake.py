@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from mentionrank.session import new_folder
 from mentionrank.sources import schemas
 from mentionrank.sources.datasets import Journal, Published, PublishedModel, Snapshots
-from mentionrank.sources.exchange import JsonExports, PublishedCsv
+from mentionrank.sources.exchange import FileExports, JsonExports, PublishedCsv
 
 
 class Lake:
@@ -26,6 +26,7 @@ class Lake:
         self.product_pages = at(Snapshots, "extracted/product_pages", schemas.PAGE_CAPTURE)
         self.isbns = at(JsonExports, "extracted/isbns", {"isbn": "string"})
         self.metadata = at(Snapshots, "extracted/metadata", schemas.BOOK_RECORD)
+        self.metadata_files = at(FileExports, "extracted/metadata_files", {"body": "string"})
         self.master = at(Published, "extracted/master", {**schemas.BOOK, "outcome": "string"})
         self.latest_pack_counts = at(Published, "extracted/latest_pack_counts", schemas.PACK_COUNT)
         self.latest_book_counts = at(Published, "extracted/latest_book_counts", schemas.BOOK_COUNT)

@@ -69,7 +69,7 @@ def mention_stream(
     return drop_copies(relayed, ["post_id", "query"], run.pace.lateness)
 
 
-def judge_posts(posts: DataFrame) -> DataFrame:
+def check_posts(posts: DataFrame) -> DataFrame:
     """Add ``verdict``, the UTC ``post_day`` of writing, and ``delay_ms`` until it was collected."""
     verdict = F.when(F.isnull("created_at"), "no_time").when(is_blank("text"), "no_text")
     delay = quotient(F.unix_micros("received_at") - F.unix_micros("created_at"), 1000)
@@ -90,14 +90,14 @@ def stream_ingest_posts(
         quarantine = Snapshots(spark, f"{run.folder}/quarantine", _LANDED_POST)
 
         def land(batch: DataFrame, batch_id: int) -> None:
-            judged = judge_posts(batch).withColumn("batch", F.lit(batch_id)).persist()
+            checked = check_posts(batch).withColumn("batch", F.lit(batch_id)).persist()
             try:
-                quarantine.write(judged.where("verdict != 'ok'"), str(batch_id))
+                quarantine.write(checked.where("verdict != 'ok'"), str(batch_id))
                 # Ranges give a busy day several tasks and a quiet day a single file.
-                valid = judged.where("verdict = 'ok'").repartitionByRange("post_day", "post_id")
+                valid = checked.where("verdict = 'ok'").repartitionByRange("post_day", "post_id")
                 daily.write_runs(valid, "batch", under=["post_day"])
             finally:
-                judged.unpersist()
+                checked.unpersist()
 
         run.start("land", drop_copies(run.source("posts"), ["post_id"], pace.lateness), land)
     landed = daily.read_all().union(quarantine.read_all())

@@ -1,11 +1,13 @@
 """Starting, pacing and resuming the queries of one streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mentionrank.session import is_local
 from mentionrank.sources.datasets import Published
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
@@ -88,15 +90,24 @@ class StreamRun:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        # A query copies the settings as it starts, so the caller's session can have its own back.
-        conf = self.spark.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every state partition is a database of its own; one machine has no use for 200.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _defaults(self.spark, settings):
             self._queries.append(writer.start())
-        finally:
-            for key in unset:
-                conf.unset(key)
         if not interval:
             self._queries[-1].awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Fill in unset settings for a moment. A query copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

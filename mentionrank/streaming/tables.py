@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.operators.ordering import Order, first_per_key
 from mentionrank.sources import files
-from mentionrank.sources.datasets import Published, Snapshots, Version
+from mentionrank.sources.datasets import Journal, Published, Version
 from mentionrank.sources.schemas import Schema
 
 
@@ -30,7 +30,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         base = self._base.current()
         changes = self._changes(base)
-        changes.write(rows, str(batch_id))
+        changes.append(rows)
         if (batch_id + 1) % self.batches_between_checks == 0:
             base_size = files.size_in_bytes(self.spark, base.folder) if base else 0
             if files.size_in_bytes(self.spark, changes.path, stop_at=base_size) >= base_size:
@@ -42,9 +42,9 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         base = self._base.current()
-        rows = self._changes(base).read_all().select(*self.schema)
+        rows = self._changes(base).read()
         return self.best_rows(rows.union(self._base.read(base)) if base else rows)
 
-    def _changes(self, base: Version | None) -> Snapshots:
+    def _changes(self, base: Version | None) -> Journal:
         since = base.name if base else "start"
-        return Snapshots(self.spark, f"{self.path}/changes/{since}", self.schema)
+        return Journal(self.spark, f"{self.path}/changes/{since}", self.schema)

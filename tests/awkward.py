@@ -13,11 +13,11 @@ from tests.brute_force import search_key
 from tests.helpers import utc
 
 # The last two sort differently by code point and by UTF-16 unit.
-WORDS = "sea salt Rain owl or OR night Brontë bronte brontë 日本 _x x² 1984 of ｚ 𝒳y".split()
+WORDS = "sea salt Rain owl or OR night Brontë bronte bronte\u0308 日本 _x x² 1984 of ｚ 𝒳y".split()
 FILLERS = ["the", "The", "a", "a a a a", "Dr", "Dr.", "jr", "(note)", "<b>", "(two\nlines)", "("]
-GAPS = [" "] * 12 + ["  ", ": ", ", ", "-", "\n", "\r", " ", "\t", " "]
+GAPS = [" "] * 12 + ["  ", ": ", ", ", "-", "\n", "\r", "\u00a0", "\t", "\u2028"]
 NAMES = [
-    *("Ann Lee", "Lee, Ann", "A. Lee", "Ann B. Lee", "Ann Lee", "Bo Li", "Li, Bo, Jr"),
+    *("Ann Lee", "Lee, Ann", "A. Lee", "Ann B. Lee", "Ann\u00a0Lee", "Bo Li", "Li, Bo, Jr"),
     *("Mono", "J.K. Row", "Cy Ax", "Ax, Cy", "Cy Lee", "Acme (Press)", "X QV", " Di  Fo ", "Ed Fo"),
 ]
 DATES = ["1999", "2001-05", "1925-01-01", "1900", "2024", "2025", "0950", "c1987", "", "١٩٩٩", None]
@@ -78,7 +78,7 @@ def _book(rng) -> dict:
     authors = rng.choices(NAMES, k=rng.choice([1, 1, 1, 1, 2]))
     special = ["It", " It (Reissue)", "1984", "", "the", authors[0], "Lee", "long sea " * 50]
     if rng.random() < 0.08:
-        authors = rng.choice([None, [], [None], [" \u0085 "], [None, "Ann Lee"]])
+        authors = rng.choice([None, [], [None], ["\u00a0\u0085 "], [None, "Ann Lee"]])
     return {
         "publisher": rng.choice(["P", "", None]),
         "title": _maybe(rng, rng.choice(special) if rng.random() < 0.2 else _phrase(rng, 3), 0.02),
@@ -112,7 +112,8 @@ def _posts(rng, keys: list[str]) -> list[dict]:
     def text() -> str:
         named = [key.replace("%20", rng.choice(GAPS)) for key in rng.choices(keys[:150], k=2)]
         figure = f"{rng.choice(NAMES)} on stage"
-        return rng.choice([named[0], named[0].upper(), "".join(named), figure, figure, " \n", ""])
+        praise = f"{named[0].upper()} {rng.choice(['so good', 'too long'])}"
+        return rng.choice([named[0], praise, "".join(named), figure, figure, "\u00a0\n", ""])
 
     rows = [
         {
@@ -161,7 +162,7 @@ def _damaged(rng, value) -> str:
 
 
 def _mistyped_book(rng) -> dict:
-    odd = ["12", '["Ann Lee"]', 12, 12.5, 3_000_000_000, True, None, ["x", 7, None], {"k": [1]}]
+    odd = ["12", '["Ann Lee"]', 12, 12.0, 3_000_000_000, True, None, ["x", 7, None], {"k": [1]}]
     book = {name: value for name, value in _book(rng).items() if rng.random() < 0.95}
     return {name: rng.choice(odd) if rng.random() < 0.08 else book[name] for name in book}
 
@@ -224,7 +225,7 @@ def _replies(rng, messages: list[dict]) -> list[dict]:
     def body(kind: str) -> str:
         if kind == "counts":
             lines = [_damaged(rng, data(bucket)) for _ in range(rng.randint(1, 3))]
-            return rng.choice(["\n", "\r\n", "\n\n", " \n"]).join(lines)
+            return rng.choice(["\n", "\r\n", "\n\n", "\u00a0\n"]).join(lines)
         if kind == "metadata":
             return _damaged(rng, data(lambda: _mistyped_book(rng)))
         users = [{"id": rng.choice(["1", "2", None]), "username": _maybe(rng, n, 0.2)} for n in "abc"]

@@ -5,7 +5,7 @@ import pytest
 
 from mentionrank.session import build_session
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import AS_IF_LARGE, session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +15,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # Lets the many short-lived sessions share their compiled code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
@@ -26,6 +29,11 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large(spark):
+    return session_with(spark, AS_IF_LARGE)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

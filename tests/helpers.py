@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.definitions import sql_definition
+from mentionrank.operators.containment import BROADCAST_BYTES, CROWDED_ANCHOR
 from mentionrank.sources.schemas import INPUTS
 
 _ARROW_TYPES = {
@@ -21,6 +22,15 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# Makes small tables take the paths of large ones: many partitions, and nothing broadcast.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_BYTES: "0",
+    CROWDED_ANCHOR: "8",
+}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

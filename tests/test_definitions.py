@@ -7,43 +7,47 @@ import pytest
 
 from mentionrank.definitions import has_definition
 from mentionrank.jobs import JOBS
-from tests.helpers import assert_same_rows, defined_result
+from tests.helpers import AS_IF_LARGE, assert_same_rows, defined_result, session_with
 
-SELF_CONTAINED = [
-    name for name, job in JOBS.items() if "transport" not in inspect.signature(job).parameters
-]
-FOLDERS = ("small_dir", "awkward_dir", "empty_dir")
+OFFLINE = [name for name in JOBS if "transport" not in inspect.signature(JOBS[name]).parameters]
+
+# The fixture that gives each case its input folder, and the settings it runs with.
+CASES = {
+    "realistic": ("small_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "as_if_large": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected jobs, started side by side: one at a time would leave most cores idle."""
 
-    def run(name, input_dir):
-        return JOBS[name](spark.newSession(), input_dir).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["folder"])
-        )
-        for case in cases
-    }
+    def run(name, input_dir, settings):
+        return JOBS[name](session_with(spark, settings), input_dir).toArrow()
+
+    pool, started = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, case = item.callspec.params["name"], item.callspec.params["case"]
+            folder, settings = CASES[case]
+            started[name, case] = pool.submit(run, name, request.getfixturevalue(folder), settings)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", [name for name in SELF_CONTAINED if has_definition(name)])
-def test_job_matches_its_definition(request, results, name, folder):
-    actual = results[name, folder].result()
-    expected = defined_result(name, request.getfixturevalue(folder))
+@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("name", [name for name in OFFLINE if has_definition(name)])
+def test_job_matches_its_definition(request, results, name, case):
+    actual = results[name, case].result()
+    expected = defined_result(name, request.getfixturevalue(CASES[case][0]))
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
-    assert len(actual) > 0 or folder == "empty_dir"
+    assert len(actual) > 0 or case == "empty"
 
 
-@pytest.mark.parametrize("folder", FOLDERS[1:])
-@pytest.mark.parametrize("name", [name for name in SELF_CONTAINED if not has_definition(name)])
-def test_job_without_definition_bears_odd_input(results, name, folder):
-    assert (len(results[name, folder].result()) == 0) == (folder == "empty_dir")
+@pytest.mark.parametrize("case", ["as_if_large", "empty"])
+@pytest.mark.parametrize("name", [name for name in OFFLINE if not has_definition(name)])
+def test_job_without_definition_bears_odd_input(results, name, case):
+    assert (len(results[name, case].result()) == 0) == (case == "empty")
