@@ -69,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="the folder that holds the input tables")
-        command.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+        command.add_argument("--output", help="write the result to this new folder")
         for option in _options(job):
             _add_option(command, option)
     return parser

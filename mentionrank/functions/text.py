@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mentionrank.functions.arrays import let
+
 # Articles, honorifics and name suffixes, in the order in which they are removed.
 STOP_WORDS = tuple("a an the dr mr mrs prof msgr rev rt sr jr phd lcsw esq".split())
 
@@ -69,15 +71,17 @@ def normalize_text(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -
     Stop words are removed both before and after the asides. The order of those passes shows only
     where a stop word is followed by another or by nothing, so all other text takes a single pass.
     """
+    stop = " (?:" + "|".join(re.escape(word.lower()) for word in stop_words) + ")(?= )"
+
+    def without_stop_words(padded: Column) -> Column:
+        first_pass = strip_bracketed(remove_stop_words(text, stop_words))
+        order_matters = padded.rlike(rf"{stop} *(?:{stop}|\z)")
+        at_once = F.regexp_replace(padded, stop, "")
+        return F.when(order_matters, remove_stop_words(first_pass, stop_words)).otherwise(at_once)
+
     bare = F.concat(F.lit(" "), strip_bracketed(F.lower(text)), F.lit(" "))
     if stop_words:
-        stop = " (?:" + "|".join(re.escape(word.lower()) for word in stop_words) + ")(?= )"
-        order_matters = bare.rlike(rf"{stop} *(?:{stop}|\z)")
-        stepwise = remove_stop_words(
-            strip_bracketed(remove_stop_words(text, stop_words)), stop_words
-        )
-        at_once = F.regexp_replace(bare, stop, "")
-        bare = F.when(order_matters, stepwise).otherwise(at_once)
+        bare = let(bare, without_stop_words)
     return F.trim(F.regexp_replace(bare, f"{OTHER_CHARACTER}+", " "))
 
 

@@ -1,4 +1,4 @@
-"""All jobs by name: the functions of ``plans`` and ``streaming`` that take ``(spark, input_dir)``."""
+"""All jobs by name: the functions in ``plans`` and ``streaming`` of ``(spark, input_dir)``."""
 
 import inspect
 import pkgutil
@@ -15,7 +15,8 @@ def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(import_module(found.name)).items():
                 defined_here = inspect.isfunction(member) and member.__module__ == found.name
-                if defined_here and inspect.getfullargspec(member).args[:2] == ["spark", "input_dir"]:
+                arguments = inspect.getfullargspec(member).args if defined_here else []
+                if arguments[:2] == ["spark", "input_dir"]:
                     yield name, member
 
 

@@ -50,7 +50,7 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, posts: DataFrame) -> DataFrame:
-    """Add ``score``, the probability that a post is about books, and ``is_book``. Works on streams."""
+    """Add ``score``, the probability that a post is about books, and ``is_book``."""
     probability = vector_to_array("probability")[1].alias("score")
     scored = model.transform(_with_features(posts)).select(*posts.columns, probability)
     return scored.withColumn("is_book", F.col("score") >= 0.5)

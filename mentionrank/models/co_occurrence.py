@@ -68,7 +68,7 @@ def _co_occurrence(baskets: DataFrame, size: int) -> np.ndarray:
 
 
 def _spectral_clusters(together: np.ndarray, clusters: int, steps: int = 20) -> np.ndarray:
-    """Cluster by direction among the leading eigenvectors, starting from the most distinct items."""
+    """Cluster by direction among the leading eigenvectors, from the most distinct items."""
     scale = np.sqrt(together.diagonal() + _ITEM_PRIOR)
     affinity = (together - np.diag(together.diagonal())) / np.outer(scale, scale)
     points = np.linalg.eigh(affinity)[1][:, -clusters:]

@@ -52,7 +52,7 @@ def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) ->
 
 
 def _shelve_accounts(pairs: DataFrame, shelved: DataFrame) -> DataFrame:
-    """Each account with its number of ``books``, once for its own ``shelf`` and once for everyone's."""
+    """Each account with its number of ``books``, on its own ``shelf`` and on everyone's."""
     fullest = F.max(F.when(F.isnotnull("shelf"), F.struct("count", "shelf")))["shelf"]
     return (
         pairs.join(shelved, "query", "left")

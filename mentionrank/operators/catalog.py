@@ -83,7 +83,7 @@ def clean_catalog(books: DataFrame, order: Order = ARRIVAL, per: Sequence[str] =
 
 
 def with_verdicts(books: DataFrame) -> DataFrame:
-    """Every record with its ``query`` and a ``verdict``: ``kept``, or why it is not in the catalog."""
+    """Every record with its ``query`` and a ``verdict``: ``kept``, or why it was dropped."""
     checked = materialize(
         with_search_keys(books).select(
             *books.columns,

@@ -87,11 +87,12 @@ class WordIndex:
         if self.fits_broadcast:
             candidates = self._probes(worded).join(F.broadcast(self._filed()), "_probe")
         else:
-            candidates = lookup(worded, self._shuffled_candidates(worded, text_id), [text_id])
+            likely = self._shuffled_candidates(worded, text_id)
+            candidates = lookup(worded, likely.hint("merge"), [text_id])
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
 
     def _filed(self) -> DataFrame:
-        """Each key under the probes that find it: its anchor, and if crowded its first two words."""
+        """Each key under its anchor and, if that is crowded, under its first two words too."""
         entries = self.entries.where(F.size("key_words") > 0).withColumn("_word", _anchor())
         if self.crowded is None:
             return entries.withColumn("_probe", F.xxhash64("_word")).drop("_word")
@@ -143,7 +144,7 @@ class WordIndex:
             .drop("_ways")
         )
         return (
-            probes.join(salted, ["_probe", "_salt"])
+            probes.join(salted.hint("merge"), ["_probe", "_salt"])
             .where(F.col("_held").bitwiseAND(F.col("_needed")) == F.col("_needed"))
             .select(text_id, *self.entries.columns)
             .distinct()

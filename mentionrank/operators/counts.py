@@ -28,7 +28,7 @@ def latest_counts(counts: DataFrame, endpoint: str = COUNTS_URL) -> DataFrame:
 
 
 def watermarks(latest: DataFrame) -> DataFrame:
-    """Each key of ``latest_counts`` with its ``watermark``: the time the batch has counted up to."""
+    """Each key of ``latest_counts`` with its ``watermark``: where the batch stopped counting."""
     return latest.dropna(subset="query").select("query", F.col("end_date").alias("watermark"))
 
 
@@ -69,9 +69,9 @@ def reconcile(counts: DataFrame, posts: DataFrame) -> DataFrame:
 def sudden_rises(
     counts: DataFrame, at_least: int = 10, factor: int = 3, history: int = 2
 ) -> DataFrame:
-    """Readings of ``at_least`` that are ``factor`` times the mean of ``history`` or more earlier ones.
+    """Readings of ``at_least`` that are ``factor`` times the mean of the key's earlier ones.
 
-    The window holds one row per run.
+    There must be ``history`` or more of those. The window holds one row per run.
     """
     earlier = (
         Window.partitionBy("query").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,7 +94,9 @@ def sudden_rises(
     )
 
 
-def count_quantiles(counts: DataFrame, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def count_quantiles(
+    counts: DataFrame, percents: Sequence[int], accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of each run's readings, off by at most ``1 / accuracy`` of them in rank."""
     estimates = F.percentile_approx("total_count", [p / 100 for p in percents], accuracy)
     return (

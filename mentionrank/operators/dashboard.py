@@ -32,7 +32,7 @@ POSTS_SHOWN = 13
 
 
 def live_board(board: DataFrame, posts: DataFrame, as_of: datetime) -> DataFrame:
-    """The board with the mentions since each book's ``watermark`` added, re-ranked and annotated."""
+    """The board plus the mentions since each book's ``watermark``, re-ranked and annotated."""
     counted = count_since_watermark(posts, board, as_of)
     updated = F.col("delta") > 0
     since = format_utc("watermark", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
@@ -43,7 +43,7 @@ def live_board(board: DataFrame, posts: DataFrame, as_of: datetime) -> DataFrame
 
 
 def add_deltas(board: DataFrame) -> DataFrame:
-    """Re-rank by batch mentions plus ``delta``. Deltas are cumulative, so repeating this is safe."""
+    """Re-rank by batch mentions plus ``delta``. Deltas are cumulative, never increments."""
     batch = board.withColumnsRenamed({"rank": "batch_rank", "mentions": "batch_mentions"})
     return rank_books(batch.withColumn("mentions", F.col("batch_mentions") + F.col("delta")))
 
@@ -56,7 +56,7 @@ def year_totals(board: DataFrame) -> DataFrame:
 
 
 def year_band_totals(board: DataFrame, current_year: int, width: int = BAND_YEARS) -> DataFrame:
-    """Mentions per band ``lo < year <= hi``. Empty bands show 0; years outside all count nowhere."""
+    """Mentions per band ``lo < year <= hi``. Empty bands show 0; other years count nowhere."""
     edges = [ANTIQUITY, *range(FIRST_MODERN_YEAR, current_year, width), current_year]
     pairs = ", ".join(f"struct({lo} AS lo, {hi} AS hi)" for lo, hi in pairwise(edges))
     bands, year = F.expr(f"array({pairs})"), F.col("year")
@@ -71,7 +71,7 @@ def year_band_totals(board: DataFrame, current_year: int, width: int = BAND_YEAR
 
 
 def author_totals(board: DataFrame, per_page: int = AUTHORS_PER_PAGE) -> DataFrame:
-    """Authors ranked by mentions, on near-equal chart pages of at least ``per_page``, larger first."""
+    """Authors ranked by mentions, on near-equal pages of at least ``per_page``, larger first."""
     ranking = Window.orderBy(F.desc("mentions"), "author")
     everyone = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     authors, before = F.col("authors"), F.col("rank") - 1

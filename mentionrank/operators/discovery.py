@@ -88,7 +88,8 @@ def isbn_churn(index: DataFrame, shop: str = SHOP_URL) -> DataFrame:
         F.max(F.struct("last_seen", "isbns")).alias("nearest"),
     )
     in_order = Window.orderBy("crawl")
-    kept = F.when(F.col("nearest.last_seen") == F.lag("crawl").over(in_order), F.col("nearest.isbns"))
+    nearest = F.col("nearest")
+    kept = F.when(nearest.last_seen == F.lag("crawl").over(in_order), nearest.isbns)
     lost = F.lag("isbns", 1, 0).over(in_order) - F.coalesce(kept, F.lit(0))
     return crawls.withColumn("lost_isbns", lost).drop("nearest")
 

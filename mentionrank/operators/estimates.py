@@ -1,4 +1,4 @@
-"""Mention statistics from sketches and samples, for when exact ones cost more than they are worth."""
+"""Mention statistics from sketches and samples, for when exact ones cost too much."""
 
 from math import ceil
 

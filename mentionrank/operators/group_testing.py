@@ -34,7 +34,7 @@ def pack_mention_sets(posts: DataFrame, packs: DataFrame) -> DataFrame:
 
 
 def _hits(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each group of ``members``, which its columns other than ``query`` name, with each set it meets."""
+    """Each group with each set it meets. The columns other than ``query`` name the group."""
     return lookup(members, set_members(sets), ["query"]).drop("query").distinct()
 
 
@@ -42,7 +42,7 @@ def _count_groups(members: DataFrame, sets: DataFrame, name: str, widely_packed:
     """The posts that mention any ``query`` of each group.
 
     A key in very many groups would meet each of its sets that many times. Such keys form a group's
-    *core*. Each distinct core is counted once, and a group adds the sets that its core does not meet.
+    *core*. Each distinct core is counted once, and a group adds the sets its core does not meet.
     """
     group = [column for column in members.columns if column != "query"]
     common = members.groupBy("query").count().where(F.col("count") > widely_packed).select("query")
@@ -82,7 +82,7 @@ def best_packs(
 def recall_by_cut_off(
     packs: DataFrame, sets: DataFrame, cut_offs: Sequence[int], top: int = BOARD_SIZE
 ) -> DataFrame:
-    """For each number of kept packs, the requests it costs and the share of the true top it finds."""
+    """Per number of kept packs, the requests it costs and the share of the true top it finds."""
     sets = materialize(sets)
     kept = materialize(best_packs(count_packs(packs, sets), max(cut_offs)))
     opened = (

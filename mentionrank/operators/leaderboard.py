@@ -65,7 +65,7 @@ def top_books(books: DataFrame, size: int = BOARD_SIZE, per: Sequence[str] = ())
 
 
 def rank_books(board: DataFrame) -> DataFrame:
-    """Renumber ``rank`` after mentions changed. Only for boards, which ``top_books`` has bounded."""
+    """Renumber ``rank`` after mentions changed. Only for boards, whose size is bounded."""
     return board.withColumn("rank", F.row_number().over(Window.orderBy(*by_mentions())))
 
 

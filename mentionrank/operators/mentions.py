@@ -27,7 +27,7 @@ def match_posts(posts: DataFrame, index: WordIndex) -> DataFrame:
 
 
 def find_mentions(posts: DataFrame, index: WordIndex, *columns: Column | str) -> DataFrame:
-    """One row per post and key it mentions: ``post_id``, ``query`` and the ``columns`` asked for."""
+    """One row per post and key it mentions: ``post_id``, ``query`` and further ``columns``."""
     return match_posts(posts, index).select("post_id", "query", *columns).distinct()
 
 

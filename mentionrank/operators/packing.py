@@ -85,7 +85,8 @@ def _effect(widths: Column, place: Callable[[Column, Column], Column], capacity:
         longest = F.element_at(F.filter(options, lambda split: fill + split.lead < capacity), -1)
         return F.coalesce(longest.after_rest, fill + longest.lead)
 
-    return let(splits, lambda options: F.transform(_fills(capacity), lambda f: entered_at(f, options)))
+    fills = _fills(capacity)
+    return let(splits, lambda options: F.transform(fills, lambda fill: entered_at(fill, options)))
 
 
 def _cursors(effects: DataFrame, blocks: int, capacity: int, fan_in: int) -> DataFrame:

@@ -103,7 +103,7 @@ def request_totals(replies: DataFrame) -> DataFrame:
 
 
 def first_search_hits(replies: DataFrame) -> DataFrame:
-    """The first post of each search reply, with the username that the same reply gives its author."""
+    """The first post of each search reply, with its author's username from the same reply."""
     body, post = F.col("body"), F.col("post")
     first_post = F.explode(F.slice(_data(body, _POST_FIELDS), 1, 1)).alias("post")
     users = json_records(body, "includes.users", _USER_FIELDS)

@@ -43,7 +43,7 @@ def landed_totals(messages: DataFrame, replies: DataFrame, stage: str) -> DataFr
 
 
 def request_states(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each request with ``sent_at``, its ``attempts``, ``last_status`` and whether it is ``answered``."""
+    """Each request with ``sent_at``, ``attempts``, ``last_status`` and ``answered``."""
     requests = messages.groupBy("run_id", "stage", "request_url").agg(
         F.min("sent_at").alias("sent_at")
     )
@@ -87,14 +87,14 @@ def due_requests(messages: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def acknowledge(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each message once, with its request's ``outcome``; it is ``acknowledged`` if that is final."""
+    """Each message once, with its request's ``outcome``; ``acknowledged`` if that is final."""
     states = request_states(messages, replies).drop("sent_at").withColumn("outcome", _outcome())
     settled = lookup(messages.distinct(), states, ["stage", *_REPLY_KEY])
     return settled.withColumn("acknowledged", F.col("outcome") != "retry")
 
 
 def plan_retries(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """The unanswered requests with their ``action``; retries get a place in the queue, oldest first."""
+    """The unanswered requests with their ``action``; retries are queued oldest first."""
     retry = _outcome() == "retry"
     unanswered = request_states(messages, replies).where(~F.col("answered"))
     queued = running(
@@ -118,7 +118,7 @@ def resume_from_watermarks(requests: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def traffic(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """Messages and successful replies, batch or stream, as one table of events with their time ``at``."""
+    """Messages and successful replies, batch or stream, as events with their time ``at``."""
     sent = messages.select(*_REPLY_KEY, F.col("sent_at").alias("at"), "message_id", "stage")
     received = replies.where(F.col("status") == OK).select(
         *_REPLY_KEY, F.col("received_at").alias("at"), "response_id"

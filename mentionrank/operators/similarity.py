@@ -68,7 +68,9 @@ def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFr
         .where("count > 1")
         .select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles"))
     )
-    tiled = materialize(lookup(members, shared, ["bucket"]).join(sketches.drop("buckets"), "id"))
+    # Spark's size estimates overlook that members are exploded, and might have them broadcast.
+    mates = lookup(members, shared.hint("merge"), ["bucket"])
+    tiled = materialize(mates.join(sketches.drop("buckets").hint("merge"), "id"))
 
     def side(name: str, other: str) -> DataFrame:
         return tiled.select(
@@ -83,7 +85,7 @@ def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFr
     allowed = f"ceil({(1 - threshold) / (1 + threshold)}D * (size_a + size_b))"
     return (
         side("a", "b")
-        .join(side("b", "a"), ["bucket", "tile_a", "tile_b"])
+        .join(side("b", "a").hint("merge"), ["bucket", "tile_a", "tile_b"])
         .where(f"{differing} <= {allowed} AND query_a < query_b")
         .select("query_a", "query_b", "size_a", "size_b")
         .distinct()

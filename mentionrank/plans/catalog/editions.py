@@ -29,7 +29,7 @@ def overlapping_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_keys(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Find pairs of keys that nearly match, such as accent, initial or spelling variants of a book."""
+    """Find keys that nearly match, such as accent, initial or spelling variants of a book."""
     return similar_keys(views.catalog(Inputs(spark, input_dir)), threshold)
 
 

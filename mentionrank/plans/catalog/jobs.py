@@ -43,7 +43,9 @@ def validate_book_records(
     return records.select("src_ord", "query", "verdict")
 
 
-def merge_catalog_runs(spark: SparkSession, input_dir: str, lake_dir: str | None = None) -> DataFrame:
+def merge_catalog_runs(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Merge the catalog of each lookup run into a cumulative one that never forgets a key.
 
     Each version of the cumulative catalog shares its label with a list of the runs it contains.
@@ -103,7 +105,7 @@ def catalog_job(
     lake.pack_requests.publish(packing.pack_requests(packed), stamp)
     log.info("Run %s tracks %d books", stamp, books.count())
 
-    queued = books.join(packed, "query", "left").withColumns(packing.batch_columns(F.col("pack_no")))
-    return queued.select(
+    batched = packed.withColumns(packing.batch_columns(F.col("pack_no")))
+    return books.join(batched, "query", "left").select(
         "query", "isbn", "title_short", "author_text", "origin", "pack_no", "batch_no"
     )

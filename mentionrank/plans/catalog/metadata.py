@@ -45,8 +45,8 @@ def export_frame_snapshots(
     This is the layout of earlier runs' files, and the one that pandas reads by default. Rows are
     labelled in order of arrival, counting on from file to file.
     """
-    books = number_rows(Inputs(spark, input_dir).read("raw_books").drop("synopsis"), ARRIVAL, "row_no")
-    bodies = metadata.format_frame_files(books, rows_per_file)
+    books = Inputs(spark, input_dir).read("raw_books").drop("lang", "synopsis")
+    bodies = metadata.format_frame_files(number_rows(books, ARRIVAL, "row_no"), rows_per_file)
     files = Lake(spark, lake_dir).metadata_files.write(bodies, checked_stamp(run_stamp))
     return metadata.parse_frame_files(files).drop("path")
 

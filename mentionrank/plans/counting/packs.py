@@ -65,7 +65,7 @@ def two_stage_recall(
     week_end: datetime = WEEK_END,
     cut_offs: Sequence[int] = (10, 100, 1000),
 ) -> DataFrame:
-    """Weigh each number of kept packs: the requests it costs against the true top books it finds."""
+    """Weigh each number of kept packs: the requests it costs against the top books it finds."""
     inputs = Inputs(spark, input_dir)
     packs = materialize(views.queued_packs(inputs))
     return group_testing.recall_by_cut_off(packs, _week_sets(inputs, packs, week_end), cut_offs)

@@ -32,7 +32,7 @@ def served_board(lake: Lake, version: Version) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """The dashboard job: replace every served panel, from the published leaderboard and newer posts.
+    """The dashboard job: replace all panels, from the published leaderboard and newer posts.
 
     The leaderboard's version is chosen once, and the catalog and watermarks are those of the same
     run, so a leaderboard job that publishes meanwhile cannot mix two weeks on one page.
@@ -46,7 +46,7 @@ def dashboard_refresh(
 
 
 def merge_live_counts(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Refresh the leaderboard on demand: add mentions since the batch, re-rank, and flag changes."""
+    """Refresh the leaderboard: add mentions since the batch, re-rank, and flag changes."""
     inputs = Inputs(spark, input_dir)
     board = views.ranked(inputs, views.counted_books(inputs))
     board = board.select(*BOARD, board.end_date.alias("watermark"))
@@ -61,7 +61,9 @@ def mentions_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     return dashboard.year_totals(views.board(Inputs(spark, input_dir)))
 
 
-def mentions_by_year_band(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def mentions_by_year_band(
+    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Total the leaderboard's batch mentions in 25-year bands, up to the year of ``as_of``."""
     board = views.board(Inputs(spark, input_dir))
     return dashboard.year_band_totals(board, as_of.astimezone(UTC).year)

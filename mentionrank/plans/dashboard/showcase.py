@@ -17,7 +17,7 @@ def original_posts(spark: SparkSession, input_dir: str, lang: str = "en") -> Dat
 
 
 def sample_search_requests(spark: SparkSession, input_dir: str, seed: str = SEED) -> DataFrame:
-    """Draw 25 leaderboard books, repeatably for a seed, and build their searches for original posts."""
+    """Draw 25 leaderboard books, repeatably for a seed, and build their post searches."""
     return dashboard.sample_searches(views.board(Inputs(spark, input_dir)), seed)
 
 

@@ -15,7 +15,7 @@ from mentionrank.sources.lake import Lake
 
 
 def crawl_isbn_churn(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how many ISBNs each crawl is the first to find, and how many of the last one it lacks."""
+    """Show how many ISBNs each crawl finds first, and how many of the previous one's it lacks."""
     return discovery.isbn_churn(Inputs(spark, input_dir).read("crawl_index"))
 
 

@@ -106,13 +106,13 @@ def leaderboard_from_replies(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_counts_to_books(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
 ) -> DataFrame:
-    """Join the newest counts to their books, in order of mentions; keep them as latest and history."""
+    """Join the newest counts to their books, sort them, and keep them as latest and history."""
     books = views.counted_books(Inputs(spark, input_dir))
     return _store_facts(Lake(spark, lake_dir), books, checked_stamp(run_stamp))
 
 
 def screen_board_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Drop counted books whose mentions are likely about a brand, a public figure or a common word."""
+    """Drop books whose mentions are likely about a brand, a public figure or a common word."""
     inputs = Inputs(spark, input_dir)
     return views.candidates(inputs, views.counted_books(inputs)).select(*_CANDIDATE)
 

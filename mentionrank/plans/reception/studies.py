@@ -26,7 +26,9 @@ def mention_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     return reception.mention_sources(inputs.spread("posts"), views.counted_index(inputs))
 
 
-def books_mentioned_together(spark: SparkSession, input_dir: str, companions: int = 10) -> DataFrame:
+def books_mentioned_together(
+    spark: SparkSession, input_dir: str, companions: int = 10
+) -> DataFrame:
     """For each book, find those most often named in the same posts, as leads for its readers."""
     inputs = Inputs(spark, input_dir)
     sets = mention_sets(inputs.spread("posts"), views.counted_index(inputs))
@@ -45,6 +47,6 @@ def public_figure_candidates(spark: SparkSession, input_dir: str, min_posts: int
 def work_mention_totals(
     spark: SparkSession, input_dir: str, week_end: datetime = WEEK_END
 ) -> DataFrame:
-    """Count the week's mentions per work, over all its spellings and without counting a post twice."""
+    """Count the week's mentions per work, over all its spellings and each post once."""
     posts = posts_of_week(Inputs(spark, input_dir).spread("posts"), week_end)
     return reception.work_totals(edition_clusters(spark, input_dir), posts)

@@ -11,7 +11,7 @@ from mentionrank.sources.lake import Lake
 def route_responses(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
 ) -> DataFrame:
-    """Sort replies into usable ones, rate-limited ones and errors, each kept whole in its folder."""
+    """Sort replies into usable ones, rate-limited ones and errors, each in their own folder."""
     routed = replies.with_routes(Inputs(spark, input_dir).read("api_responses"))
     stored = Lake(spark, lake_dir).routed_replies.publish(routed, checked_stamp(run_stamp))
     return stored.select("response_id", "kind", "request_url", "route", "retry_at")

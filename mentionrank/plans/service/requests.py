@@ -75,7 +75,7 @@ def retry_requests(
 
 
 def resume_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build, for each single-book request of the newest run, the one that counts on from its end."""
+    """Continue each single-book request of the newest run from where its count ended."""
     inputs = Inputs(spark, input_dir)
     requests = newest_run(inputs.read("count_requests")).where("stage = 'book'")
     return request_queue.resume_from_watermarks(requests, views.latest_counts(inputs))

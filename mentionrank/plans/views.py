@@ -66,7 +66,7 @@ def candidates(inputs: Inputs, books: DataFrame) -> DataFrame:
 
 
 def ranked(inputs: Inputs, books: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The leaderboard of the counted ``books``. The cut comes last, so dropped books free places."""
+    """The leaderboard of the counted ``books``. The cut comes last, after all exclusions."""
     editions = leaderboard.dedup_editions(candidates(inputs, books), per)
     return leaderboard.top_books(editions, per=per)
 

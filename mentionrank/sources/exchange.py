@@ -66,7 +66,7 @@ class JsonExports(Snapshots):
 
 
 class FileExports(Snapshots):
-    """Snapshots in which each row's ``body`` is a file of its own. They read back as whole files."""
+    """Snapshots in which each row's ``body`` is a file of its own, read back whole."""
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.option("maxRecordsPerFile", 1).text(folder)

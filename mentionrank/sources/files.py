@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a mounted disk rather than in HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists at ``path``."""
     system, location = _locate(spark, path)

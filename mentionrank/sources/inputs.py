@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mentionrank.sources import files
 from mentionrank.sources.schemas import INPUTS, ddl
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT = 4 << 20
+# With less than this per core, a table has too few row groups for all cores, above all once a
+# filter on time has skipped most of them.
+_ENOUGH_PER_CORE = 16 << 20
 # Below this size a shuffle costs more than the parsing it would spread.
 _WORTH_SPREADING = 512 << 10
 
@@ -62,6 +63,6 @@ class Inputs:
 
     def _over_all_cores(self, table: str, frame: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        enough = cores * _SMALLEST_SPLIT
+        enough = cores * _ENOUGH_PER_CORE
         size = files.size_in_bytes(self.spark, self.path(table), stop_at=enough)
         return frame.repartition(cores) if _WORTH_SPREADING <= size < enough else frame

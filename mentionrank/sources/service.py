@@ -62,7 +62,8 @@ def fetch_replies(requests: DataFrame, transport: Transport, limit: RateLimit) -
     Rate-limited calls, server errors and timeouts are tried again. The calls are made when the
     result is computed, so write it once. They only read, so a task that Spark repeats does no harm.
     """
-    gap, pause, attempts = limit.lanes / limit.per_second, limit.pause.total_seconds(), limit.attempts
+    gap = limit.lanes / limit.per_second
+    pause, attempts = limit.pause.total_seconds(), limit.attempts
     landed = pa.schema(
         {
             "run_id": pa.string(),

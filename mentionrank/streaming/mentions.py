@@ -150,7 +150,7 @@ def stream_rolling_top_books(
 def stream_classified_mentions(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count each book's mentions, and among them those that the saved classifier takes for book talk.
+    """Count each book's mentions, and those that the saved classifier takes for book talk.
 
     A lake without a classifier first gets one. The state belongs to one version of the model, so
     no count mixes two: started after a new one was saved, the job counts afresh.

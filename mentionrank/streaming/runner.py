@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mentionrank.session import is_local
+from mentionrank.sources import files
 from mentionrank.sources.datasets import Published
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
@@ -20,6 +21,14 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, Hadoop's other file interface starts several processes for every rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -82,7 +91,7 @@ class StreamRun:
         on_batch: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> None:
-        """Feed ``stream`` to ``on_batch``, which must bear seeing the last batch again after a stop."""
+        """Feed ``stream`` to ``on_batch``, which may see its last batch again after a stop."""
         interval = self.pace.interval
         writer = (
             stream.writeStream.outputMode(mode)
@@ -94,6 +103,8 @@ class StreamRun:
         if is_local(self.spark):
             # Every state partition is a database of its own; one machine has no use for 200.
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        if files.is_on_local_disk(self.spark, self.folder):
+            settings |= _LOCAL_DISK_SETTINGS
         with _defaults(self.spark, settings):
             self._queries.append(writer.start())
         if not interval:

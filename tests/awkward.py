@@ -132,8 +132,9 @@ def _posts(rng, keys: list[str]) -> list[dict]:
 
 
 def _crawl_index(rng) -> list[dict]:
+    odd_paths = ("/dp/{}/x\ny", "s/dp/{}", "dp/{}/", "a/b/dp/{}/", "s/dp/{}0/")
     shapes = [SHOP_URL + "slug/dp/{}/"] * 6 + [
-        *(SHOP_URL + path for path in ("/dp/{}/x\ny", "s/dp/{}", "dp/{}/", "a/b/dp/{}/", "s/dp/{}0/")),
+        *(SHOP_URL + path for path in odd_paths),
         *("http://www.shop.example/s/dp/{}/", "https://wwwxshop.example/s/dp/{}/"),
         " " + SHOP_URL + "s/dp/{}/",
         SHOP_URL + "s/dp/01569496{:.1}X/",
@@ -157,7 +158,7 @@ def _manifests() -> list[dict]:
 def _damaged(rng, value) -> str:
     text = json.dumps(value, ensure_ascii=rng.random() < 0.5)
     cut = text[: rng.randrange(len(text))]
-    broken = [cut, text[:-1], text + " tail", text + text, "", f"[{text}]", json.dumps(text), "null"]
+    broken = [cut, text[:-1], text + " tail", text * 2, "", f"[{text}]", json.dumps(text), "null"]
     return rng.choice(broken) if rng.random() < 0.25 else rng.choice(["", " "]) + text
 
 
@@ -169,8 +170,8 @@ def _mistyped_book(rng) -> dict:
 
 def _files(rng) -> list[dict]:
     def content() -> dict:
-        labels = rng.sample(["0", "1", "2", "10", "7", "x", "-1", "1.5", "9" * 20], rng.randrange(8))
-        rows = {label: _mistyped_book(rng) for label in labels}
+        labels = ["0", "1", "2", "10", "7", "x", "-1", "1.5", "9" * 20]
+        rows = {label: _mistyped_book(rng) for label in rng.sample(labels, rng.randrange(8))}
         columns = {
             name: {label: row[name] for label, row in rows.items() if name in row}
             for name in rng.sample(list(BOOK), rng.choice([8, 8, 8, 6]))
@@ -205,8 +206,9 @@ def _messages(rng, keys: list[str]) -> list[dict]:
 
 def _replies(rng, messages: list[dict]) -> list[dict]:
     def time() -> str | None:
-        valid = ["2024-01-22T10:15:30.250Z", "2024-01-23T00:00:00.000Z", "2024-01-23T02:00:00+02:00"]
-        return rng.choice(valid * 3 + ["2024-01-24T08:00:00", "2024-02-30T00:00:00Z", "soon", "", None])
+        valid = ["2024-01-22T10:15:30.250Z", "2024-01-23T00:00:00Z", "2024-01-23T02:00:00+02:00"]
+        odd = ["2024-01-24T08:00:00", "2024-02-30T00:00:00Z", "soon", "", None]
+        return rng.choice(valid * 3 + odd)
 
     def data(element) -> dict:
         odd = [None, 5, "x", [1], '{"title":"x","id":"1","tweet_count":1}']
@@ -219,8 +221,8 @@ def _replies(rng, messages: list[dict]) -> list[dict]:
         return {"start": time(), "end": time(), "tweet_count": count}
 
     def hit() -> dict:
-        author = rng.choice(["1", "2", 2, None])
-        return {"id": rng.choice(["007", 7]), "text": _phrase(rng, 4), "created_at": time(), "author_id": author}
+        ids = {"author_id": rng.choice(["1", "2", 2, None]), "id": rng.choice(["007", 7])}
+        return {**ids, "text": _phrase(rng, 4), "created_at": time()}
 
     def body(kind: str) -> str:
         if kind == "counts":
@@ -228,7 +230,10 @@ def _replies(rng, messages: list[dict]) -> list[dict]:
             return rng.choice(["\n", "\r\n", "\n\n", "\u00a0\n"]).join(lines)
         if kind == "metadata":
             return _damaged(rng, data(lambda: _mistyped_book(rng)))
-        users = [{"id": rng.choice(["1", "2", None]), "username": _maybe(rng, n, 0.2)} for n in "abc"]
+        users = [
+            {"id": rng.choice(["1", "2", None]), "username": _maybe(rng, name, 0.2)}
+            for name in "abc"
+        ]
         includes = rng.choice([{"users": users}, {"users": [3, *users]}, {"users": "none"}, None])
         return _damaged(rng, {"includes": includes, **data(hit)})
 

@@ -40,7 +40,7 @@ def test_normalize_text(spark):
 
 def test_normalize_text_agrees_with_the_stepwise_rule(spark):
     rng = random.Random(0)
-    pieces = [*"a A an the dr jr esq x é İ ΟΔΟΣ ( ) < > . Z".split(), *[" "] * 14, "   ", "\n", "\r"]
+    pieces = [*"a A an the dr jr esq x é İ ΟΔΟΣ ( ) < > . Z".split(), "   ", *(" " * 14 + "\n\r")]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(24))) for _ in range(20_000)]
     assert apply(spark, text.normalize_text, texts) == [brute_force.normalized(t) for t in texts]
 
@@ -152,7 +152,8 @@ def test_complete_json_agrees_with_a_strict_parser(spark):
 
 @pytest.mark.parametrize("neighbour", ["null", '"{\\"n\\": 1}"'])
 def test_a_mistyped_value_spoils_only_itself(spark, neighbour):
-    body = f'{{"data": [{{"n": "1", "s": 1984.0}}, {neighbour}, {{"n": 2.0, "s": [1]}}, {{"n": 3}}]}}'
+    elements = ['{"n": "1", "s": 1984.0}', neighbour, '{"n": 2.0, "s": [1]}', '{"n": 3}']
+    body = '{"data": [' + ", ".join(elements) + "]}"
     (records,) = apply(spark, lambda b: payloads.json_records(b, "data", "n int, s string"), [body])
     values = [record and (record["n"], record["s"]) for record in records]
     assert values == [(None, "1984.0"), None, (None, "[1]"), (3, None)]

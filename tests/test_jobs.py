@@ -47,7 +47,8 @@ def failing_writes_to(dataset):
 def test_discovery_replaces_its_table_and_export(spark, run, lake):
     first = run("discover_isbns", "1").toArrow()
     pages = spark.table(PRODUCT_PAGES_TABLE).toArrow()
-    assert pages.column_names == ["url", "warc_filename", "warc_record_offset", "warc_record_length"]
+    archive = ["warc_filename", "warc_record_offset", "warc_record_length"]
+    assert pages.column_names == ["url", *archive]
     assert_same_rows(run("discover_isbns", "1"), first)
     assert_same_rows(spark.table(PRODUCT_PAGES_TABLE), pages)
     assert lake.isbns.read_all().count() == len(first)
@@ -168,7 +169,7 @@ def test_dashboard_ignores_a_half_published_week(spark, run, lake, tiny_dir, emp
     assert_same_rows(lake.panels.read(), defined_result("dashboard_refresh", tiny_dir))
 
 
-def test_the_batch_layer_resumes_at_its_first_unfinished_stage(spark, run, lake, tiny_dir, empty_dir):
+def test_the_batch_layer_resumes_at_the_unfinished_stage(spark, run, lake, tiny_dir, empty_dir):
     with failing_writes_to(lake.book_counts), pytest.raises(OSError):
         run("crawl_to_leaderboard", "1")
     with failing_writes_to(lake.metadata), failing_writes_to(lake.catalog):

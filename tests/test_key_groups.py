@@ -104,8 +104,9 @@ def test_near_duplicates_in_crowded_buckets_and_among_odd_keys(large):
 
 def test_keeping_all_packs_finds_every_mentioned_key(spark, tiny_dir):
     week = "created_at >= '2024-01-22' AND created_at < '2024-01-29'"
-    posts = rows_of(query_duckdb(tiny_dir, f"SELECT DISTINCT post_id, text FROM posts WHERE {week}"))
+    posts = query_duckdb(tiny_dir, f"SELECT DISTINCT post_id, text FROM posts WHERE {week}")
+    texts = posts["text"].to_pylist()
     keys = {key for (key,) in rows_of(defined_result("queued_keys", tiny_dir), "query")}
-    expected = Counter(key for key in keys for _, text in posts if brute_force.mentions(text, key))
+    expected = Counter(key for key in keys for text in texts if brute_force.mentions(text, key))
     counts = two_stage_counts(spark, tiny_dir, keep=1000).where("total_count > 0")
     assert dict(rows_of(counts, "query", "total_count")) == expected

@@ -32,7 +32,7 @@ def test_every_strategy_finds_exactly_the_mentions(spark, broadcast, crowded):
     assert_same_rows(index.keys, [(key,) for key in keys])
     needed = {key: brute_force.key_words(key) for key in keys}
     held = [set(brute_force.words(text)) for text in texts]
-    expected = [(i, key) for i, has in enumerate(held) for key in keys if set() < needed[key] <= has]
+    expected = [(i, k) for i, has in enumerate(held) for k in keys if set() < needed[k] <= has]
     assert_same_rows(match_posts(posts, index).drop("text"), expected * 2)
     assert_same_rows(find_mentions(posts, index), expected)
 
@@ -58,13 +58,15 @@ def test_posts_are_pruned_split_once_and_never_shuffled(spark, tiny_dir):
 @pytest.mark.parametrize(
     ("patterns", "blocked"),
     [
-        ([". QV", "A+ (Press)", "é\\E", "Longer Name"], ["X QV", "A+ (Press) Ltd", "é\\E", "Longer Name"]),
+        ([". QV", "A+ (Press)"], ["X QV", "A+ (Press) Ltd"]),
+        (["é\\E", "Longer Name"], ["é\\E", "Longer Name"]),
         (["..........."], ["A+ (Press) Ltd", "Longer Name", "longer Name"]),
         ([], []),
     ],
 )
 def test_blocked_authors(spark, patterns, blocked, most_inline):
-    names = ["X QV", " QV", "\n QV", "A+ (Press) Ltd", "AA Press", "é\\E", "Longer Name", "longer Name"]
+    names = ["X QV", " QV", "\n QV", "A+ (Press) Ltd", "AA Press"]
+    names += ["é\\E", "Longer Name", "longer Name"]
     books = spark.createDataFrame([(name,) for name in names], "author string")
     listed = spark.createDataFrame([(pattern,) for pattern in patterns], "pattern string")
     flags = dict(rows_of(flag_blocked_authors(books, listed, most_inline)))

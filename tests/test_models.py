@@ -58,7 +58,7 @@ def test_held_out_labels_do_not_reach_the_classifier(spark, tiny_dir, tmp_path):
 
 
 def test_forecast_beats_repeating_the_last_count(spark, small_dir):
-    rows = [row for row in rows_of(jobs.forecast_book_counts(spark, small_dir)) if row[2] is not None]
+    rows = rows_of(jobs.forecast_book_counts(spark, small_dir).dropna(subset="actual"))
     naive = sum(abs(log1p(last) - log1p(actual)) for _, last, actual, _ in rows)
     model = sum(abs(log1p(forecast) - log1p(actual)) for *_, actual, forecast in rows)
     assert len(rows) >= 400 and model <= 0.95 * naive
@@ -99,8 +99,8 @@ def checked_suggestions(rows, pairs, best_known):
 
 
 def test_recommendations_beat_popularity_on_later_mentions(spark, medium_dir):
-    found = rows_of(defined_result("counted_mentions", medium_dir), "author_id", "query", "created_at")
-    dated = [row for row in found if None not in row]
+    found = defined_result("counted_mentions", medium_dir)
+    dated = [row for row in rows_of(found, "author_id", "query", "created_at") if None not in row]
     earlier = {(account, key) for account, key, at in dated if at < utc("2024-01-22")}
     later = {(account, key) for account, key, at in dated if at >= utc("2024-01-22")}
 
@@ -127,8 +127,8 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     themes = [[f"{theme}{i}" for i in range(6)] for theme in ("crime", "space", "food", "love")]
     filler = [f"filler{i}" for i in range(10)]
     texts = [
-        " ".join([f"Title{book} by Ann Lee", *rng.sample(themes[book % 4], 2), *rng.sample(filler, 3)])
-        for book in [*range(40)] * 15 + [0] * 300
+        " ".join([f"Title{i} by Ann Lee", *rng.sample(themes[i % 4], 2), *rng.sample(filler, 3)])
+        for i in [*range(40)] * 15 + [0] * 300
     ]
     folder = write_tables(
         tmp_path,

@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from mentionrank.operators.dashboard import describe_period
 from mentionrank.plans.catalog.metadata import export_frame_snapshots
@@ -92,7 +91,7 @@ def test_registering_never_drops_a_managed_table(spark, tmp_path):
 
 
 def test_the_input_check_names_every_mismatch(spark, tmp_path):
-    spark.range(1).select(F.lit("7").alias("author_id")).write.parquet(f"{tmp_path}/accounts.parquet")
+    spark.range(1).selectExpr("'7' AS author_id").write.parquet(f"{tmp_path}/accounts.parquet")
     with pytest.raises(SchemaError, match="author_id should be bigint.*username .* missing"):
         Inputs(spark, str(tmp_path)).check("accounts")
 

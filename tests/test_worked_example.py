@@ -13,12 +13,12 @@ from tests.helpers import assert_same_rows, rows_of, utc, write_tables
 BOOKS = [
     ("The Waves", ["Virginia Woolf"], "1978-06-01", "virginia waves woolf", "kept", 50),
     ("The Waves: A Novel", ["Woolf, Virginia"], "2000", "virginia waves woolf", "duplicate_key", 0),
-    ("Jane Eyre (Classics)", ["Brontë, Charlotte"], "2006", "brontë charlotte eyre jane", "kept", 40),
+    ("Jane Eyre (Deluxe)", ["Brontë, Charlotte"], "2006", "brontë charlotte eyre jane", "kept", 40),
     ("Jane Eyre", ["Charlotte Bronte"], "1999", "bronte charlotte eyre jane", "kept", 30),
     ("Jane Eyre", ["C. Brontë"], "2010", "brontë c eyre jane", "kept", 20),
     ("The Lorax", ["Dr. Seuss"], "1971", "dr lorax seuss", "kept", 10),
     ("The Lorax", ["Dr Seuss"], "1971", "lorax seuss", "too_few_words", 999),
-    ("Taste of Home", ["Taste of Home"], "2015", "home home of of taste taste", "doubled_phrase", 0),
+    ("Best of Home", ["Best of Home"], "2015", "best best home home of of", "doubled_phrase", 0),
     ("Poe", ["Edgar Allan Poe"], "1990", "allan edgar poe poe", "author_only", 0),
     ("Rowling", ["J.K. Rowling"], "c199", "j k rowling rowling", "kept", 60),
     ("Omens", ["Gaiman, N", "Pratchett, T"], "1990", "gaiman n omens pratchett t", "kept", 10),
