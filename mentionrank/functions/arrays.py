@@ -1,4 +1,4 @@
-"""Small additions to Spark's higher-order functions."""
+"""Small additions to Spark's array functions."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """A costly new column that is computed once per row, whatever is done with it later.
+
+    Spark pushes a filter below a projection by repeating the projected expression, even for the
+    null test that it infers from a join. It cannot push one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 

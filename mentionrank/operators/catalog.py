@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionrank.functions.arrays import once
 from mentionrank.functions.books import author_tokens, join_authors, search_text, short_title
 from mentionrank.functions.keys import encode_query, sorted_words
 from mentionrank.operators.joins import lookup
@@ -20,13 +21,12 @@ MIN_DISTINCT_WORDS = 3
 def with_search_keys(books: DataFrame) -> DataFrame:
     """Add ``title_short``, ``author_text``, ``search_text``, its sorted ``words`` and ``query``.
 
-    A record without title or authors has null ``search_text`` and the empty key ``()``. As the key
-    is never null, joins on it add no null test that would normalise the text a second time.
+    A record without title or authors has null ``search_text`` and the empty key ``()``.
     """
     names = {"title_short": short_title("title"), "author_text": join_authors("authors")}
     return (
         books.withColumns(names)
-        .withColumn("search_text", search_text("title_short", "author_text"))
+        .withColumn("search_text", once(search_text("title_short", "author_text")))
         .withColumn("words", sorted_words("search_text"))
         .withColumn("query", encode_query("words"))
     )
@@ -50,7 +50,7 @@ def metadata_fault() -> Column:
 def key_fault() -> Column:
     """Why a key would match posts that are not about a book; null if it would not.
 
-    A doubled phrase comes from a brand that is both title and author, like Taste of Home.
+    A doubled phrase comes from a brand that is both title and author, like a magazine.
     """
     words = F.col("words")
     distinct = F.size(F.array_distinct(words))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionrank.functions.arrays import once
 from mentionrank.operators.joins import lookup
 from mentionrank.session import materialize
 
@@ -87,6 +88,7 @@ class WordIndex:
         if self.fits_broadcast:
             candidates = self._probes(worded).join(F.broadcast(self._filed()), "_probe")
         else:
+            # The merge hints keep a poor size estimate from having the index broadcast after all.
             likely = self._shuffled_candidates(worded, text_id)
             candidates = lookup(worded, likely.hint("merge"), [text_id])
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
@@ -129,14 +131,14 @@ class WordIndex:
         Busy probes, which are the common words, are dropped first if no key is filed under them,
         and otherwise salted over as many partitions as their share of the rows calls for.
         """
-        filed = self._filed().withColumn("_needed", _signature("key_words"))
-        busy = F.broadcast(self._busy_probes(worded, filed))
+        filed = self._filed().withColumn("_needed", once(_signature("key_words")))
+        busy = F.broadcast(self._busy_probes(worded))
         ways = F.coalesce("_ways", F.lit(1))
         probes = (
-            self._probes(worded.withColumn("_held", _signature("text_words")))
+            self._probes(worded.withColumn("_held", once(_signature("text_words"))))
             .join(busy, "_probe", "left")
             .where(ways > 0)
-            .select(text_id, "_probe", "_held", F.try_mod(_salt(text_id), ways).alias("_salt"))
+            .select(text_id, "_probe", "_held", F.pmod(F.xxhash64(text_id), ways).alias("_salt"))
         )
         salted = (
             filed.join(busy, "_probe", "left")
@@ -150,13 +152,14 @@ class WordIndex:
             .distinct()
         )
 
-    def _busy_probes(self, worded: DataFrame, filed: DataFrame) -> DataFrame:
+    def _busy_probes(self, worded: DataFrame) -> DataFrame:
         """The commonest probes of a sample, each with its number of salts; 0 if it finds no key."""
         partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample = self._probes(worded.sample(_BUSY_SAMPLE, seed=0))
         counts = sample.groupBy("_probe").count()
         busy = materialize(counts.orderBy(F.desc("count"), "_probe").limit(_MOST_BUSY_PROBES))
-        used = materialize(filed.select("_probe").join(F.broadcast(busy), "_probe").distinct())
+        filed = self._filed().select("_probe")
+        used = materialize(filed.join(F.broadcast(busy), "_probe").distinct())
         share = F.col("count") / used.agg(F.sum("count")).scalar()
         used = used.select("_probe", F.ceil(share * partitions).cast("int").alias("_ways"))
         return materialize(busy.select("_probe").join(used, "_probe", "left").fillna(0))
@@ -178,10 +181,6 @@ def _holds_all_words() -> Column:
     )
 
 
-def _salt(text_id: str) -> Column:
-    return F.hash(text_id).bitwiseAND(0x7FFFFFFF)
-
-
 def _signature(words: str) -> Column:
     """One bit per word, out of 64. A subset's bits are all among those of its superset."""
     return F.expr(f"aggregate({words}, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")

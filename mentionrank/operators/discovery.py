@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.defaults import SHOP_URL
+from mentionrank.functions.arrays import once
 from mentionrank.functions.payloads import is_complete_json, json_records
 from mentionrank.operators.joins import lookup
 from mentionrank.sources.schemas import BOOK_RECORD, PAGE_CAPTURE
@@ -52,7 +53,7 @@ def product_pages(index: DataFrame, crawl: str | None, shop: str = SHOP_URL) ->
 
 def distinct_isbns(pages: DataFrame, shop: str = SHOP_URL) -> DataFrame:
     """The ISBNs of product pages, each once."""
-    return pages.select(extract_isbn("url", shop).alias("isbn")).distinct()
+    return pages.select(once(extract_isbn("url", shop)).alias("isbn")).distinct()
 
 
 def look_up_metadata(isbns: DataFrame, books: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionrank.functions.arrays import once
 from mentionrank.functions.keys import WORD_SEPARATOR
 from mentionrank.functions.text import character_grams
 from mentionrank.operators.joins import lookup
@@ -50,10 +51,9 @@ def similar_keys(
     )
     shared = F.size(F.array_intersect(key_trigrams("query_a"), key_trigrams("query_b")))
     similarity = F.expr("shared / (size_a + size_b - shared)").alias("similarity")
-    # A generated column is computed once, whereas a filter would repeat a projected one.
     return (
         _candidates(sketches, threshold, tile_size)
-        .withColumn("shared", F.explode(F.array(shared)))
+        .withColumn("shared", once(shared))
         .select("query_a", "query_b", similarity)
         .where(F.col("similarity") >= threshold)
     )

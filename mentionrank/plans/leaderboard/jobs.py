@@ -36,7 +36,7 @@ def weekly_leaderboard(
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
     _, counts, catalog = together(
         spark,
-        lambda: _warn_of_backlog(inputs),
+        lambda: warn_of_backlog(inputs.read("count_requests"), inputs.read("api_responses")),
         lambda: publish_latest_counts(spark, input_dir, lake.root, stamp),
         lambda: lake.served_catalog.publish(views.catalog(inputs), stamp),
     )
@@ -73,10 +73,17 @@ def crawl_to_leaderboard(
     counts = lake.book_counts.resume(
         stamp, lambda: weekly_counts(inputs.spread("posts"), catalog.select("query"), week_end)
     )
+    return rank_and_publish(inputs, lake, counts, catalog, stamp)
+
+
+def rank_and_publish(
+    inputs: Inputs, lake: Lake, counts: DataFrame, catalog: DataFrame, stamp: str
+) -> DataFrame:
+    """Publish the leaderboard of a run's own counts, after the catalog and watermarks behind it."""
     books = leaderboard.counted_books(counts.where("total_count > 0"), catalog)
     board, *_ = together(
-        spark,
-        lambda: lake.boards.resume(stamp, lambda: views.ranked(inputs, books)),
+        lake.spark,
+        lambda: lake.boards.write(views.ranked(inputs, books), stamp),
         lambda: lake.served_catalog.publish(catalog, stamp),
         lambda: lake.watermarks.publish(counts, stamp),
     )
@@ -122,8 +129,9 @@ def merge_editions(spark: SparkSession, input_dir: str) -> DataFrame:
     return leaderboard.dedup_editions(screen_board_candidates(spark, input_dir))
 
 
-def _warn_of_backlog(inputs: Inputs) -> None:
-    backlog = request_queue.backlog(inputs.read("count_requests"), inputs.read("api_responses"))
+def warn_of_backlog(messages: DataFrame, replies: DataFrame) -> None:
+    """Log a warning for each stage that has unanswered requests."""
+    backlog = request_queue.backlog(messages, replies)
     per_stage = [
         F.sum(F.when(F.col("stage") == stage, F.col("pending"))) for stage in request_queue.STAGES
     ]

@@ -5,7 +5,12 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import PACKS_KEPT
+from mentionrank.functions.keys import query_from_url
 from mentionrank.operators import request_queue
+from mentionrank.operators.group_testing import best_packs
+from mentionrank.plans.catalog.jobs import catalog_job
+from mentionrank.plans.leaderboard.jobs import rank_and_publish, warn_of_backlog
 from mentionrank.session import materialize
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
@@ -20,20 +25,59 @@ def fetch_service_replies(
     lake_dir: str | None = None,
     run_stamp: str | None = None,
     limit: RateLimit = RateLimit(),
-    wave_seconds: float = 900,
 ) -> DataFrame:
     """Send the queued count requests, land every reply, and acknowledge the finished messages.
 
     A request goes out once, however many messages carry it. At the service's pace a run can take
-    a day, so replies are landed in waves of about ``wave_seconds``, and a restart sends only what
-    has no final reply yet. A message is acknowledged only after its reply is stored.
+    a day, so replies are landed in waves, and a restart sends only what has no final reply yet. A
+    message is acknowledged only after its reply is stored.
     """
     messages, lake = Inputs(spark, input_dir).read("count_requests"), Lake(spark, lake_dir)
+    receipts = request_queue.acknowledge(messages, _work_off(messages, lake, transport, limit))
+    return lake.acknowledgements.publish(receipts, checked_stamp(run_stamp))
+
+
+def leaderboard_via_service(
+    spark: SparkSession,
+    input_dir: str,
+    transport: Transport,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    limit: RateLimit = RateLimit(),
+    keep: int = PACKS_KEPT,
+) -> DataFrame:
+    """The whole batch layer without posts of one's own: the remote service does the counting.
+
+    After the catalog job, all packs are sent, then the single books of the ``keep`` busiest, and
+    their totals are ranked and published. Started again with the same stamp, the job sends only
+    the requests that have no final reply yet.
+    """
+    lake, stamp = Lake(spark, lake_dir), checked_stamp(run_stamp)
+    if not lake.pack_requests.current(stamp):
+        catalog_job(spark, input_dir, lake.root, stamp)
+
+    def count(requests: DataFrame, stage: str) -> DataFrame:
+        queued = {"run_id": F.lit(stamp), "stage": F.lit(stage), "sent_at": F.current_timestamp()}
+        messages = requests.withColumns(queued)
+        replies = _work_off(messages, lake, transport, limit).where(F.col("run_id") == stamp)
+        warn_of_backlog(messages, replies)
+        return request_queue.landed_totals(messages, replies, stage)
+
+    packs = count(lake.pack_requests.read(lake.pack_requests.require(stamp)), "pack")
+    kept = best_packs(packs.withColumnRenamed("total_count", "pack_count"), keep, "request_url")
+    books = count(lake.book_requests.publish(request_queue.explode_packs(kept), stamp), "book")
+    counts = books.withColumn("query", query_from_url("request_url"))
+    counts = lake.latest_book_counts.publish(counts, stamp)
+    catalog = lake.tracked_books.read(stamp)
+    return rank_and_publish(Inputs(spark, input_dir), lake, counts, catalog, stamp)
+
+
+def _work_off(messages: DataFrame, lake: Lake, transport: Transport, limit: RateLimit) -> DataFrame:
+    """Send every due request, wave by wave, and return all replies that have landed by then."""
     landed = lake.fetched_replies
     due = materialize(request_queue.due_requests(messages, landed.read()))
-    waves = ceil(due.count() / max(1, limit.per_second * wave_seconds))
+    waves = ceil(due.count() / max(1, limit.per_second * limit.wave.total_seconds()))
     for wave in range(waves):
         requests = due.where(F.pmod(F.xxhash64("request_url"), F.lit(waves)) == wave)
         landed.append(fetch_replies(requests, transport, limit))
-    receipts = request_queue.acknowledge(messages, landed.read())
-    return lake.acknowledgements.publish(receipts, checked_stamp(run_stamp))
+    return landed.read()

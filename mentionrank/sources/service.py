@@ -24,13 +24,15 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 class RateLimit:
     """At most ``per_second`` calls, shared evenly by ``lanes`` tasks.
 
-    A request is tried up to ``attempts`` times. After a 429 its lane rests for ``pause``.
+    A request is tried up to ``attempts`` times. After a 429 its lane rests for ``pause``. Replies
+    are stored about once per ``wave``, which is the most work that a stop can lose.
     """
 
     per_second: float = 1 / 3
     lanes: int = 4
     attempts: int = 3
     pause: timedelta = RATE_LIMIT_PAUSE
+    wave: timedelta = timedelta(minutes=15)
 
 
 def http_transport(token: str, endpoint: str = COUNTS_URL, timeout: float = 30) -> Transport:

@@ -1,6 +1,7 @@
 """Sending requests. No network is used: the transports and the token are made up for the tests."""
 
 import io
+import json
 import urllib.error
 from datetime import timedelta
 from unittest import mock
@@ -9,10 +10,11 @@ import pytest
 
 from mentionrank.defaults import COUNTS_URL
 from mentionrank.operators.replies import request_totals
-from mentionrank.plans.service.fetch import fetch_service_replies
+from mentionrank.plans.service.fetch import fetch_service_replies, leaderboard_via_service
 from mentionrank.sources.lake import Lake
+from mentionrank.sources.schemas import INPUTS
 from mentionrank.sources.service import RateLimit, fetch_replies, http_transport
-from tests.helpers import assert_same_rows, rows_of, write_tables
+from tests.helpers import assert_same_rows, defined_result, query_duckdb, rows_of, write_tables
 
 FAST = RateLimit(per_second=10_000, lanes=2, attempts=2, pause=timedelta(0))
 
@@ -62,15 +64,31 @@ def test_a_restart_keeps_the_waves_that_had_landed(spark, tmp_path, lake_dir):
             raise OSError("made-up failure")
         return 200, url
 
-    one_lane = {"limit": RateLimit(per_second=10_000, lanes=1), "wave_seconds": 0.001}
+    ten_at_a_time = RateLimit(per_second=10_000, lanes=1, wave=timedelta(milliseconds=1))
     with pytest.raises(Exception, match="made-up failure"):
-        fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, **one_lane)
-    fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, **one_lane)
+        fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, limit=ten_at_a_time)
+    fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, limit=ten_at_a_time)
     landed = Lake(spark, lake_dir).fetched_replies.read()
     assert_same_rows(landed.select("body"), [(url,) for url in urls])
     assert calls.stat().st_size < 2 * len(urls)
 
 
+def test_the_whole_batch_layer_through_the_service(spark, tiny_dir, tmp_path, lake_dir):
+    tables = [table for table in INPUTS if table != "snapshot_files"]
+    rows = {table: query_duckdb(tiny_dir, f"FROM {table}").to_pylist() for table in tables}
+    folder = write_tables(tmp_path / "in", **rows)
+    week = {"start": "2024-01-22T00:00:00Z", "end": "2024-01-29T00:00:00Z"}
+    counts = dict(rows_of(defined_result("weekly_mention_counts", folder), "query", "total_count"))
+
+    def counts_the_same_posts(url):
+        total = sum(counts[key] for key in url.partition("=")[2].split("%20OR%20"))
+        return 200, json.dumps({"data": [{**week, "tweet_count": total}]})
+
+    for transport in (counts_the_same_posts, scripted({})):
+        board = leaderboard_via_service(spark, folder, transport, lake_dir, "1", FAST)
+        assert_same_rows(board, defined_result("crawl_to_leaderboard", folder))
+
+
 def test_all_lanes_together_stay_within_the_rate(spark):
     requests = spark.range(40).selectExpr("'1' AS run_id", "string(id) AS request_url")
     replies = fetch_replies(requests, lambda url: (200, ""), RateLimit(per_second=40, lanes=4))
