@@ -5,19 +5,18 @@ posts by Spark ML, and its size is fixed however large the vocabulary grows.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.functions.text import WORD_CHARACTER
 from mentionrank.operators.joins import lookup
-from mentionrank.session import materialize
 
 HELD_OUT_ONE_IN = 5
 
 _FEATURES = 1 << 16
+_SCORE_BINS = 10_000
 
 
 def role() -> Column:
@@ -57,12 +56,25 @@ def score(model: LogisticRegressionModel, posts: DataFrame) -> DataFrame:
 
 
 def held_out_quality(model: LogisticRegressionModel, labelled: DataFrame) -> DataFrame:
-    """One row: the number of held-out ``posts``, and the ``accuracy`` and ``auc`` on them."""
-    scored = materialize(score(model, labelled.where("role = 'held_out'")).drop("text"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
-    right = (F.col("is_book") == (F.col("label") == 1)).cast("double")
-    return scored.agg(
-        F.count("*").alias("posts"),
-        F.avg(right).alias("accuracy"),
-        F.when(F.min("label") < F.max("label"), auc).alias("auc"),
+    """One row: the number of held-out ``posts``, and the ``accuracy`` and ``auc`` on them.
+
+    The area under the ROC curve is read off a histogram of the scores, of fixed size.
+    """
+    label, books, others = F.col("label") == 1, F.col("books"), F.col("others")
+    outranked = F.sum(others).over(Window.orderBy("bin")) - others / 2
+    posts = F.sum(books + others)
+    return (
+        score(model, labelled.where("role = 'held_out'"))
+        .groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin"))
+        .agg(
+            F.count_if(label).alias("books"),
+            F.count_if(~label).cast("double").alias("others"),
+            F.count_if(label == F.col("is_book")).alias("right"),
+        )
+        .withColumn("wins", books * outranked)
+        .agg(
+            F.coalesce(posts.cast("long"), F.lit(0)).alias("posts"),
+            F.try_divide(F.sum("right"), posts).alias("accuracy"),
+            F.try_divide(F.sum("wins"), F.sum(books) * F.sum(others)).alias("auc"),
+        )
     )

@@ -6,7 +6,7 @@ clustering). An account belongs to the shelf that holds most of its books, each
 books by how many of its accounts mention them, and an account reads down its shelf's list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.models.co_occurrence import cluster_items
@@ -40,17 +40,28 @@ def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) ->
     )
 
     # However many of them an account knows already, this many places hold enough new books.
-    places = F.explode(F.sequence(F.lit(1), F.col("books") + per_account))
+    wanted = _with_places(readers, F.col("books") + per_account)
+    preference = F.col("place") + F.when(F.col("shelf") == _EVERYONE, 1 << 62).otherwise(0)
     offers = (
-        lookup(readers.withColumn("place", places), lists, ["shelf", "place"])
+        lookup(wanted, lists, ["shelf", "place"])
         .groupBy("author_id", "query")
-        .agg(F.min(F.struct(F.col("shelf") == _EVERYONE, "place")).alias("preference"))
+        .agg(F.min(preference).alias("preference"))
         .join(pairs, ["author_id", "query"], "left_anti")
     )
     best = top_per_key(offers, ["author_id"], ["preference"], per_account)
     return best.select("author_id", "rank", "query")
 
 
+def _with_places(rows: DataFrame, last: Column, step: int = 4096) -> DataFrame:
+    """Repeat each row for every ``place`` from 1 to ``last``. Long ranges are split among tasks."""
+    first = F.col("first")
+    return (
+        rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+        .repartition("author_id", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(last, first + step - 1))))
+    )
+
+
 def _shelve_accounts(pairs: DataFrame, shelved: DataFrame) -> DataFrame:
     """Each account with its number of ``books``, on its own ``shelf`` and on everyone's."""
     fullest = F.max(F.when(F.isnotnull("shelf"), F.struct("count", "shelf")))["shelf"]

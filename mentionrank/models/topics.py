@@ -1,6 +1,6 @@
 """The themes in which books are talked about.
 
-A book's *context* is what posts say around its mentions, without the words of its own key. A theme
+A book's *context* is what posts say around its mentions, without the words that name it. A theme
 is a cluster of words that stand in the contexts of the same books, and a book's mix is the share
 of each theme in its context.
 """
@@ -10,7 +10,6 @@ from statistics import median
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentionrank.functions.keys import query_words
 from mentionrank.functions.text import word_set
 from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.containment import WordIndex
@@ -19,12 +18,14 @@ from mentionrank.operators.mentions import match_posts
 from mentionrank.session import materialize
 
 _WORDS_SHOWN = 6
+_LINK_OR_HANDLE = r"https?://\S+|@\w+"
 
 
-def context_words(posts: DataFrame, index: WordIndex) -> DataFrame:
+def context_words(posts: DataFrame, index: WordIndex, records: DataFrame) -> DataFrame:
     """``(query, word, uses)``: in how many posts about this book alone each other word stands.
 
-    A post that names several books does not tell which one its words are about.
+    A post that names several books does not tell which one its words are about. Links, handles and
+    the words in the title and authors of any of the book's ``records`` say nothing about it either.
     """
     about_one_book = (
         match_posts(posts, index)
@@ -32,11 +33,15 @@ def context_words(posts: DataFrame, index: WordIndex) -> DataFrame:
         .agg(F.min("query").alias("query"), F.max("query").alias("last"))
         .where("query = last")
     )
-    other_words = F.array_except(word_set("text"), query_words("query"))
+    said = word_set(F.regexp_replace("text", _LINK_OR_HANDLE, " "))
+    naming = word_set(F.concat_ws(" ", "title", "author_text"))
     return (
-        about_one_book.select("query", F.explode(other_words).alias("word"))
+        about_one_book.select("query", F.explode(said).alias("word"), F.lit(False).alias("naming"))
+        .union(records.select("query", F.explode(naming), F.lit(True)))
         .groupBy("query", "word")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.count("*").alias("uses"), F.bool_or("naming").alias("naming"))
+        .where("NOT naming")
+        .drop("naming")
     )
 
 

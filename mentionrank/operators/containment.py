@@ -78,19 +78,26 @@ class WordIndex:
         return self.entries.drop("key_words")
 
     def match(self, texts: DataFrame, text_id: str, words: Column) -> DataFrame:
-        """One row, with the columns of both, per row of ``texts`` and key within its ``words``.
+        """Pair ``texts`` with the keys that lie within their ``words``, with the columns of both.
 
-        Rows with the same ``text_id`` must have the same words. Keys without words match nothing.
-        An index that fits a broadcast is probed during the scan, so the texts are never shuffled,
-        and they may be a stream.
+        Rows with the same ``text_id`` must be copies, and their pairs may come out repeatedly. Keys
+        without words match nothing. An index that fits a broadcast is probed during the scan, so
+        the texts are never shuffled, and they may be a stream.
         """
-        worded = texts.withColumn("text_words", words)
         if self.fits_broadcast:
-            candidates = self._probes(worded).join(F.broadcast(self._filed()), "_probe")
+            probes = self._probes(texts.withColumn("text_words", words))
+            candidates = probes.join(F.broadcast(self._filed()), "_probe")
         else:
+            # No salt could separate the copies of a text, so they are collapsed first.
+            distinct = texts.dropDuplicates([text_id])
+            busy = self._busy_probes(texts.sample(_BUSY_SAMPLE, 0).dropDuplicates([text_id]), words)
+            likely = self._shuffled_candidates(distinct, text_id, words, busy)
             # The merge hints keep a poor size estimate from having the index broadcast after all.
-            likely = self._shuffled_candidates(worded, text_id)
-            candidates = lookup(worded, likely.hint("merge"), [text_id])
+            candidates = (
+                distinct.join(likely.hint("merge"), text_id)
+                .withColumn("text_words", words)
+                .select(*texts.columns, "text_words", F.inline("_entries"))
+            )
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
 
     def _filed(self) -> DataFrame:
@@ -124,15 +131,17 @@ class WordIndex:
             .drop("_word", "_partner", "_crowd")
         )
 
-    def _shuffled_candidates(self, worded: DataFrame, text_id: str) -> DataFrame:
-        """Distinct pairs of text id and key that are worth a full check, found by a shuffle join.
+    def _shuffled_candidates(
+        self, texts: DataFrame, text_id: str, words: Column, busy: DataFrame
+    ) -> DataFrame:
+        """For each text id, the ``_entries`` that are worth a full check, found by a shuffle join.
 
         Only ids, probes and 64-bit word signatures travel, so the shuffle is linear in the text.
         Busy probes, which are the common words, are dropped first if no key is filed under them,
         and otherwise salted over as many partitions as their share of the rows calls for.
         """
         filed = self._filed().withColumn("_needed", once(_signature("key_words")))
-        busy = F.broadcast(self._busy_probes(worded))
+        worded = texts.withColumn("text_words", words)
         ways = F.coalesce("_ways", F.lit(1))
         probes = (
             self._probes(worded.withColumn("_held", once(_signature("text_words"))))
@@ -148,21 +157,21 @@ class WordIndex:
         return (
             probes.join(salted.hint("merge"), ["_probe", "_salt"])
             .where(F.col("_held").bitwiseAND(F.col("_needed")) == F.col("_needed"))
-            .select(text_id, *self.entries.columns)
-            .distinct()
+            .groupBy(text_id)
+            .agg(F.collect_set(F.struct(*self.entries.columns)).alias("_entries"))
         )
 
-    def _busy_probes(self, worded: DataFrame) -> DataFrame:
+    def _busy_probes(self, sample: DataFrame, words: Column) -> DataFrame:
         """The commonest probes of a sample, each with its number of salts; 0 if it finds no key."""
-        partitions = int(worded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = self._probes(worded.sample(_BUSY_SAMPLE, seed=0))
-        counts = sample.groupBy("_probe").count()
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = self._probes(sample.withColumn("text_words", words)).groupBy("_probe").count()
         busy = materialize(counts.orderBy(F.desc("count"), "_probe").limit(_MOST_BUSY_PROBES))
         filed = self._filed().select("_probe")
         used = materialize(filed.join(F.broadcast(busy), "_probe").distinct())
         share = F.col("count") / used.agg(F.sum("count")).scalar()
         used = used.select("_probe", F.ceil(share * partitions).cast("int").alias("_ways"))
-        return materialize(busy.select("_probe").join(used, "_probe", "left").fillna(0))
+        ways = busy.select("_probe").join(used, "_probe", "left").fillna(0)
+        return F.broadcast(materialize(ways))
 
 
 def _anchor() -> Column:

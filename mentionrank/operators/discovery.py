@@ -96,16 +96,27 @@ def isbn_churn(index: DataFrame, shop: str = SHOP_URL) -> DataFrame:
 
 
 def isbn_funnel(
-    index: DataFrame, records: DataFrame, catalog: DataFrame, shop: str = SHOP_URL
+    index: DataFrame,
+    records: DataFrame,
+    tracked: DataFrame,
+    mentioned: DataFrame,
+    shop: str = SHOP_URL,
 ) -> DataFrame:
     """Per crawl, how many ISBNs were found, looked up, tracked and mentioned.
 
-    ``records`` holds ``(isbn, query)`` of all metadata, ``catalog`` holds ``(query, mentions)``.
+    ``records`` holds the ``isbn`` and ``query`` of all metadata. ``tracked`` and ``mentioned`` hold
+    the ``query`` of the books that got this far, any number of times.
     """
+    keys = (
+        tracked.select("query", F.lit(False).alias("mentioned"))
+        .union(mentioned.select("query", F.lit(True)))
+        .groupBy("query")
+        .agg(F.bool_or("mentioned").alias("mentioned"))
+    )
     reached = (
-        lookup(records, catalog, ["query"], "left")
+        lookup(records, keys, ["query"], "left")
         .groupBy("isbn")
-        .agg(F.lit(True).alias("looked_up"), F.max("mentions").alias("mentions"))
+        .agg(F.lit(True).alias("looked_up"), F.bool_or("mentioned").alias("mentioned"))
     )
     return (
         _captures(index, shop)
@@ -114,8 +125,8 @@ def isbn_funnel(
         .agg(
             F.count("isbn").alias("isbns"),
             F.count("looked_up").alias("looked_up"),
-            F.count("mentions").alias("tracked"),
-            F.count_if(F.col("mentions") > 0).alias("mentioned"),
+            F.count("mentioned").alias("tracked"),
+            F.count_if("mentioned").alias("mentioned"),
         )
     )
 

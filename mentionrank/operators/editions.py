@@ -18,7 +18,7 @@ from mentionrank.functions.keys import query_words
 from mentionrank.operators.components import connected_components, star_edges
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
-from mentionrank.operators.mentions import mention_sets, set_members
+from mentionrank.operators.mentions import key_totals, mention_sets, set_members
 from mentionrank.session import materialize
 
 
@@ -80,22 +80,18 @@ def nested_keys(index: WordIndex) -> DataFrame:
 
 def own_mentions(posts: DataFrame, index: WordIndex) -> DataFrame:
     """Each mentioned key's ``mentions``, and its ``own_mentions`` that no narrower key explains."""
-    members = set_members(materialize(mention_sets(posts, index)))
+    sets = materialize(mention_sets(posts, index))
     broader = nested_keys(index).where("extra_words > 0").withColumnRenamed("narrow_query", "query")
     borrowed = (
-        lookup(members, broader, ["query"])
+        lookup(set_members(sets), broader, ["query"])
         .select(F.col("broad_query").alias("query"), "set_id", "posts")
         .distinct()
         .groupBy("query")
         .agg(F.sum("posts").alias("borrowed"))
     )
     own = F.col("mentions") - F.coalesce("borrowed", F.lit(0))
-    return (
-        members.groupBy("query")
-        .agg(F.sum("posts").alias("mentions"))
-        .join(borrowed, "query", "left")
-        .select("query", "mentions", own.alias("own_mentions"))
-    )
+    totals = key_totals(sets).join(borrowed, "query", "left")
+    return totals.select("query", "mentions", own.alias("own_mentions"))
 
 
 def cluster_works(catalog: DataFrame, records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from mentionrank.defaults import BOARD_SIZE, PACKS_KEPT
 from mentionrank.functions.arrays import scan
 from mentionrank.functions.keys import KEY_SEPARATOR, pack_keys
 from mentionrank.operators.joins import lookup
-from mentionrank.operators.mentions import index_keys, mention_sets, set_members
+from mentionrank.operators.mentions import index_keys, key_totals, mention_sets, set_members
 from mentionrank.operators.metadata import union_batches
 from mentionrank.operators.ordering import top_per_key
 from mentionrank.session import materialize
@@ -91,8 +91,7 @@ def recall_by_cut_off(
         .groupBy("query")
         .agg(F.min("rank").alias("rank"))
     )
-    key_counts = set_members(sets).groupBy("query").agg(F.sum("posts").alias("mentions"))
-    true_top = key_counts.orderBy(F.desc("mentions"), "query").limit(top)
+    true_top = key_totals(sets).orderBy(F.desc("mentions"), "query").limit(top)
 
     # One row per thing to count, with the smallest cut-off at which it counts.
     def tally(rows: DataFrame, figure: str, rank: Column) -> DataFrame:

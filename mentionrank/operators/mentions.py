@@ -50,17 +50,20 @@ def posts_of_week(posts: DataFrame, week_end: datetime) -> DataFrame:
     return posts.where(in_period(F.col("created_at"), week_end, WEEK))
 
 
-def weekly_counts(
-    posts: DataFrame, keys: DataFrame, week_end: datetime, endpoint: str = COUNTS_URL
-) -> DataFrame:
+def weekly_counts(posts: DataFrame, keys: DataFrame, week_end: datetime) -> DataFrame:
     """Each key's mentions in one week, with the columns of a count reported by the service."""
     counts = count_mentions(posts_of_week(posts, week_end), index_keys(keys), "total_count")
-    return counts.select(
-        *keys.columns,
-        request_url("query", endpoint).alias("request_url"),
-        F.lit(week_end - WEEK).alias("start_date"),
-        F.lit(week_end).alias("end_date"),
-        "total_count",
+    return as_reported(counts, week_end)
+
+
+def as_reported(counts: DataFrame, week_end: datetime, endpoint: str = COUNTS_URL) -> DataFrame:
+    """Add the ``request_url`` and the period under which the service would report each count."""
+    return counts.withColumns(
+        {
+            "request_url": request_url("query", endpoint),
+            "start_date": F.lit(week_end - WEEK),
+            "end_date": F.lit(week_end),
+        }
     )
 
 
@@ -107,3 +110,8 @@ def mention_sets(posts: DataFrame, index: WordIndex) -> DataFrame:
 def set_members(sets: DataFrame) -> DataFrame:
     """``mention_sets`` with one row per set and ``query``."""
     return sets.select("set_id", "posts", F.explode("queries").alias("query"))
+
+
+def key_totals(sets: DataFrame, name: str = "mentions") -> DataFrame:
+    """From ``mention_sets``, the number of posts of each key that has any."""
+    return set_members(sets).groupBy("query").agg(F.sum("posts").alias(name))

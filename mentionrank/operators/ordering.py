@@ -23,8 +23,10 @@ def top_per_key(
     if not keys:
         rank = F.row_number().over(Window.orderBy(*order))
         return frame.orderBy(*order).limit(k).withColumn(name, rank)
-    # Sorting by a hash first spares comparing long keys, such as URLs, that all begin alike.
-    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    # Compound keys, such as a run and a URL, all begin alike and sort much faster behind a hash. A
+    # single key stays plain, so that a later join on it can reuse the partitioning.
+    groups = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn(name, rank).where(F.col(name) <= k)
 
 

@@ -93,7 +93,7 @@ def related_books(
         long_lists.where(head_suffices), ["query"], [F.desc("size"), "set_id"]
     ).select("query", F.col("set_id").alias("shortcut"))
 
-    # Lists are joined part by part, which spreads a long one over many tasks.
+    # Lists are shuffled and joined part by part, which spreads a long one over many tasks.
     cut_short = F.col("set_id").eqNullSafe(F.col("shortcut"))
     last_part = F.when(cut_short, 0).otherwise(quotient(F.col("size") - 1, long_list))
     seekers = lookup(members, shortcuts, ["query"], "left").select(
@@ -110,7 +110,7 @@ def related_books(
         F.col("set_id").alias("shortcut"), query.alias("other_query"), "posts"
     )
     pairs = (
-        seekers.join(partners, ["set_id", "part"])
+        seekers.join(partners.hint("merge"), ["set_id", "part"])
         .groupBy("query", "other_query", "shortcut")
         .agg(F.sum("posts").alias("elsewhere"))
     )

@@ -6,11 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.defaults import PACKS_KEPT, WEEK_END
-from mentionrank.functions.keys import request_url
 from mentionrank.operators import group_testing
-from mentionrank.operators.mentions import posts_of_week, weekly_counts
+from mentionrank.operators.mentions import as_reported, key_totals, posts_of_week
 from mentionrank.plans import views
-from mentionrank.session import materialize, together
+from mentionrank.session import materialize
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
@@ -39,24 +38,19 @@ def two_stage_counts(
 ) -> DataFrame:
     """The counting job: count all packs, then the single books of the ``keep`` busiest.
 
-    The pack counts are stored under the run stamp, so a restart with that stamp goes straight to
-    the second stage. Everything after that replaces a table, and so cannot double a count.
+    The posts are matched once, and the matches stored under the run stamp. Both stages count from
+    them, so they agree even after a restart. All later writes replace a table and double nothing.
     """
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
     packs = materialize(views.queued_packs(inputs))
-    pack_counts = lake.pack_counts.resume(
-        stamp, lambda: group_testing.count_packs(packs, _week_sets(inputs, packs, week_end))
-    )
+    sets = lake.mention_sets.resume(stamp, lambda: _week_sets(inputs, packs, week_end))
+    pack_counts = lake.latest_pack_counts.publish(group_testing.count_packs(packs, sets), stamp)
+
     kept = packs.join(group_testing.best_packs(pack_counts, keep), "message_id")
-    singles = group_testing.keys_of_packs(kept, "run_id")
-    singles = singles.withColumn("request_url", request_url("query"))
-    requests, _ = together(
-        spark,
-        lambda: lake.book_requests.publish(singles, stamp),
-        lambda: lake.latest_pack_counts.publish(pack_counts, stamp),
-    )
-    book_counts = weekly_counts(inputs.spread("posts"), requests.select("query"), week_end)
-    return lake.latest_book_counts.publish(book_counts, stamp)
+    singles = as_reported(group_testing.keys_of_packs(kept, "run_id"), week_end)
+    requests = lake.book_requests.publish(singles, stamp)
+    counts = requests.join(key_totals(sets, "total_count"), "query", "left").fillna(0)
+    return lake.latest_book_counts.publish(as_reported(counts, week_end), stamp)
 
 
 def two_stage_recall(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.operators import discovery
 from mentionrank.operators.catalog import select_catalog
-from mentionrank.operators.mentions import count_mentions, index_keys
+from mentionrank.operators.mentions import index_keys, match_posts
 from mentionrank.plans import views
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
@@ -24,10 +24,8 @@ def discovery_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     records = views.keyed_records(inputs)
     index = index_keys(select_catalog(records).select("query"))
-    catalog = count_mentions(inputs.spread("posts"), index)
-    return discovery.isbn_funnel(
-        inputs.read("crawl_index"), records.select("isbn", "query"), catalog
-    )
+    found = match_posts(inputs.spread("posts"), index)
+    return discovery.isbn_funnel(inputs.read("crawl_index"), records, index.keys, found)
 
 
 def approx_distinct_isbns(

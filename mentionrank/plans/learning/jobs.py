@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mentionrank.defaults import WEEK, WEEK_END
 from mentionrank.models import book_talk, forecast, recommender, topics
-from mentionrank.operators.mentions import match_posts
+from mentionrank.operators.catalog import select_catalog
+from mentionrank.operators.mentions import index_keys, match_posts
 from mentionrank.plans import views
 from mentionrank.session import materialize
 from mentionrank.sources.datasets import checked_stamp
@@ -64,5 +65,6 @@ def recommend_books(
 def reception_topics(spark: SparkSession, input_dir: str, themes: int = 16) -> DataFrame:
     """Learn the themes in which people talk about books, and each mentioned book's mix of them."""
     inputs = Inputs(spark, input_dir)
-    contexts = topics.context_words(inputs.spread("posts"), views.catalog_index(inputs))
-    return topics.topic_mixes(contexts, themes)
+    records = views.keyed_records(inputs)
+    index = index_keys(select_catalog(records).select("query"))
+    return topics.topic_mixes(topics.context_words(inputs.spread("posts"), index, records), themes)

@@ -1,4 +1,4 @@
-"""The two ways in which batch jobs store a table: by run stamp, or as a replaceable whole."""
+"""The ways in which jobs store a table: appended to, by run stamp, or replaced as a whole."""
 
 import re
 from collections.abc import Callable, Sequence
@@ -28,6 +28,7 @@ class Dataset:
     spark: SparkSession
     path: str
     schema: Schema
+    partition_by: tuple[str, ...] = ()
 
     def empty(self) -> DataFrame:
         columns = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
@@ -35,7 +36,8 @@ class Dataset:
 
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        return frame.select(*self.schema).write.option(marker, "true")
+        writer = frame.select(*self.schema).write.partitionBy(list(self.partition_by))
+        return writer.option(marker, "true")
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
@@ -53,6 +55,12 @@ class Journal(Dataset):
     def read(self) -> DataFrame:
         return self._load(self.path) if files.is_folder(self.spark, self.path) else self.empty()
 
+    def read_partitions(self, values: Sequence[int]) -> DataFrame:
+        """Existing partitions of the first partition column, without listing the others' files."""
+        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*folders)
+
     def stream(self) -> DataFrame:
         """All rows, past and future, as a stream."""
         if not files.is_folder(self.spark, self.path):
@@ -110,7 +118,6 @@ class Version:
         return self.name.partition("-")[2]
 
 
-@dataclass(frozen=True)
 class Published(Dataset):
     """A table that is replaced as a whole, and never seen half written.
 
@@ -120,8 +127,6 @@ class Published(Dataset):
     are left to the retention rules of the storage.
     """
 
-    partition_by: tuple[str, ...] = ()
-
     def current(self, label: str | None = None) -> Version | None:
         """The newest complete version, or the newest with this label."""
         for name in reversed(self._names()):
@@ -148,7 +153,7 @@ class Published(Dataset):
     def publish(self, frame: DataFrame, label: str) -> DataFrame:
         """Replace the table by ``frame`` and return it as stored."""
         folder = self._next_folder(label)
-        self._save(self._writer(frame).partitionBy(list(self.partition_by)), folder)
+        self._save(self._writer(frame), folder)
         return self._load(folder)
 
     def clear(self, label: str) -> None:

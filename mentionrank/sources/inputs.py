@@ -11,6 +11,9 @@ _ENOUGH_PER_CORE = 16 << 20
 # Below this size a shuffle costs more than the parsing it would spread.
 _WORTH_SPREADING = 512 << 10
 
+# Stored types that read as the declared one without loss.
+_ALSO_READABLE = {"bigint": "int", "timestamp": "timestamp_ntz"}
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column, or holds it with another type."""
@@ -56,7 +59,7 @@ class Inputs:
             problems += [
                 f"{table}.{column} should be {data_type}, but is {found.get(column, 'missing')}"
                 for column, data_type in INPUTS[table].items()
-                if found.get(column) != data_type
+                if found.get(column) not in (data_type, _ALSO_READABLE.get(data_type, data_type))
             ]
         if problems:
             raise SchemaError("; ".join(problems))

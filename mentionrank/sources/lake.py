@@ -43,7 +43,7 @@ class Lake:
         self.cumulative_catalog = at(
             Published, "transformed/cumulative_catalog", schemas.CUMULATIVE_CATALOG
         )
-        self.pack_counts = at(Snapshots, "transformed/pack_counts", schemas.PACK_COUNT)
+        self.mention_sets = at(Snapshots, "transformed/mention_sets", schemas.MENTION_SET)
         self.book_counts = at(Snapshots, "transformed/book_counts", schemas.BOOK_COUNT)
         self.facts = at(Snapshots, "transformed/facts", schemas.BOOK_FACT)
         self.latest_facts = at(Published, "transformed/latest_facts", schemas.BOOK_FACT)

@@ -137,6 +137,7 @@ ACKNOWLEDGEMENT = {
     "outcome": "string",
     "acknowledged": "boolean",
 }
+MENTION_SET = {"set_id": "bigint", "queries": "array<string>", "posts": "bigint"}
 PACK_COUNT = {"message_id": "bigint", "pack_count": "bigint"}
 BOOK_COUNT = {
     "query": "string",

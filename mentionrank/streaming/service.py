@@ -9,7 +9,7 @@ from mentionrank.operators.counts import newest_first
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.request_queue import first_answers, traffic
 from mentionrank.session import together
-from mentionrank.sources.datasets import Snapshots
+from mentionrank.sources.datasets import Journal, Snapshots
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
 from mentionrank.sources.schemas import REPORTED_COUNT, ROUTED_REPLY
@@ -84,20 +84,25 @@ def stream_request_answers(
 
     Either stream may run ahead of the other by any amount, so no watermark could close a join
     between them. Both go into one stored log instead. Each batch looks there for the other side:
-    at its own requests only, and no further than an hour from its own times.
+    at its own runs and requests only, and no further than an hour from its own times.
     """
     with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "answers", pace) as run:
         events = traffic(run.source("count_requests"), run.source("api_responses"))
-        log = Snapshots(spark, f"{run.folder}/traffic", dict(events.dtypes))
+        events = events.withColumn("run_hash", F.xxhash64("run_id"))
+        log = Journal(spark, f"{run.folder}/traffic", dict(events.dtypes), ("run_hash",))
         earliest = [F.asc_nulls_last("answered_at"), "response_id"]
         table = UpsertTable(spark, f"{run.folder}/states", _MESSAGE_STATE, ["message_id"], earliest)
 
         def pair_up(batch: DataFrame, batch_id: int) -> None:
-            new, request = log.write(batch, str(batch_id)), ["run_id", "request_url"]
-            since = new.agg(shifted(F.min("at"), -HOUR)).scalar()
-            until = new.agg(shifted(F.max("at"), HOUR)).scalar()
-            nearby = log.read_all().where(F.col("at").between(since, until)).drop("run_stamp")
-            affected = lookup(nearby, new.select(*request).distinct(), request, "left_semi")
+            at, request = F.unix_micros("at"), ["run_id", "request_url"]
+            runs, first, last = batch.agg(F.collect_set("run_hash"), F.min(at), F.max(at)).first()
+            if not runs:
+                return
+            log.append(batch)
+            since = shifted(F.timestamp_micros(F.lit(first)), -HOUR)
+            until = shifted(F.timestamp_micros(F.lit(last)), HOUR)
+            nearby = log.read_partitions(runs).where(F.col("at").between(since, until))
+            affected = lookup(nearby, batch.select(*request).distinct(), request, "left_semi")
             table.upsert(first_answers(affected, HOUR), batch_id)
 
         run.start("states", events, pair_up)

@@ -118,7 +118,7 @@ def test_unreadable_files_are_reported(spark, lake, tmp_path, caplog):
 def test_counting_resumes_between_its_stages(run, lake, tiny_dir):
     with failing_writes_to(lake.latest_book_counts), pytest.raises(OSError):
         run("two_stage_counts", "1")
-    with failing_writes_to(lake.pack_counts):
+    with failing_writes_to(lake.mention_sets):
         run("two_stage_counts", "1")
     expected = defined_result("two_stage_counts", tiny_dir)
     assert_same_rows(lake.latest_book_counts.read(), expected)

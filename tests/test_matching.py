@@ -33,7 +33,7 @@ def test_every_strategy_finds_exactly_the_mentions(spark, broadcast, crowded):
     needed = {key: brute_force.key_words(key) for key in keys}
     held = [set(brute_force.words(text)) for text in texts]
     expected = [(i, k) for i, has in enumerate(held) for k in keys if set() < needed[k] <= has]
-    assert_same_rows(match_posts(posts, index).drop("text"), expected * 2)
+    assert_same_rows(match_posts(posts, index).drop("text"), expected * (2 if broadcast else 1))
     assert_same_rows(find_mentions(posts, index), expected)
 
 
