@@ -84,6 +84,8 @@ class WordIndex:
         without words match nothing. An index that fits a broadcast is probed during the scan, so
         the texts are never shuffled, and they may be a stream.
         """
+        if clashing := set(texts.columns) & set(self.entries.columns):
+            raise ValueError(f"texts and keys must not share column names: {sorted(clashing)}")
         if self.fits_broadcast:
             probes = self._probes(texts.withColumn("text_words", words))
             candidates = probes.join(F.broadcast(self._filed()), "_probe")

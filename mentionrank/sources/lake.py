@@ -1,8 +1,8 @@
-"""Where the batch jobs keep what they make.
+"""Where the jobs keep what they make.
 
 The lake has three zones: ``extracted`` for what was fetched, ``transformed`` for what was derived
 from it, and ``main`` for what is served. ``work`` holds the queues between jobs, and
-``quarantine`` what they could not use.
+``quarantine`` what they could not use. Streams add the zone ``speed``, and ``checkpoints``.
 """
 
 from pyspark.sql import SparkSession
@@ -53,6 +53,7 @@ class Lake:
         self.boards = at(Snapshots, "main/boards", schemas.STORED_BOARD)
         self.backfilled_boards = at(Snapshots, "main/backfilled_boards", schemas.BOARD)
         self.latest_board = at(Published, "main/latest_board", schemas.STORED_BOARD)
+        self.live_board = at(Published, "main/live_board", schemas.LIVE_BOARD)
         self.panels = Published(spark, f"{self.root}/main/panels", schemas.PANEL, ("panel",))
         self.book_talk = at(PublishedModel, "main/book_talk_model", schemas.MODEL_QUALITY)
         self.board_states = {

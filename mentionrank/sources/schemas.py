@@ -13,6 +13,7 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
+# What comes in.
 BOOK = {
     "publisher": "string",
     "title": "string",
@@ -81,6 +82,7 @@ INPUTS: Mapping[str, Schema] = {
     "book_counts": REPORTED_COUNT,
 }
 
+# What the batch jobs store.
 ROUTED_REPLY = {**REPLY, "retry_at": "timestamp", "route": "string"}
 REJECTED_BOOK = {**RAW_BOOK, "query": "string", "verdict": "string"}
 ISBN_SKETCH = {"crawl": "string", "sketch": "binary"}
@@ -176,3 +178,45 @@ STORED_BOARD = {**BOARD, "isbn": "string"}
 BOARD_STATE = {"query": "string", **BOARD, "run_id": "string"}
 PANEL = {"panel": "string", "label": "string", "position": "int", "value": "bigint"}
 MODEL_QUALITY = {"posts": "bigint", "accuracy": "double", "auc": "double"}
+
+# What the streaming jobs store.
+LANDED_POST = {**POST, "verdict": "string", "delay_ms": "bigint", "post_day": "date"}
+WATERMARKED_KEY = {"query": "string", "watermark": "timestamp"}
+DELTA = {**WATERMARKED_KEY, "delta": "bigint", "last_mention_at": "timestamp"}
+ROLLING_RANK = {"window_end": "timestamp", "query": "string", "rank": "int", "mentions": "bigint"}
+CLASSIFIED_COUNT = {"query": "string", "mentions": "bigint", "book_mentions": "bigint"}
+LIVE_BOARD = {
+    "rank": "int",
+    "query": "string",
+    "shortened_title": "string",
+    "author": "string",
+    "year": "int",
+    "batch_mentions": "bigint",
+    "delta": "bigint",
+    "mentions": "bigint",
+}
+_BUCKET = {"start_date": "timestamp", "end_date": "timestamp", "post_count": "bigint"}
+HOURLY_BUCKET = {"query": "string", **_BUCKET}
+REPORTED_BUCKET = {
+    "request_url": "string",
+    **_BUCKET,
+    "response_id": "bigint",
+    "received_at": "timestamp",
+    "pos": "int",
+}
+TRAFFIC = {
+    "run_id": "string",
+    "request_url": "string",
+    "at": "timestamp",
+    "message_id": "bigint",
+    "stage": "string",
+    "response_id": "bigint",
+    "run_hash": "bigint",
+}
+MESSAGE_STATE = {
+    "message_id": "bigint",
+    "run_id": "string",
+    "stage": "string",
+    "response_id": "bigint",
+    "answered_at": "timestamp",
+}

@@ -4,6 +4,8 @@ The counts live in Spark's checkpointed state. What each batch writes are cumula
 increments, so writing them again after a stop is harmless.
 """
 
+from urllib.parse import quote
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,50 +19,13 @@ from mentionrank.operators.mentions import bucket_mentions, index_keys
 from mentionrank.plans import views
 from mentionrank.plans.dashboard.figures import served_board, served_version
 from mentionrank.plans.learning.jobs import train_book_talk
-from mentionrank.sources.datasets import Published, checked_stamp
+from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
+from mentionrank.sources.schemas import WATERMARKED_KEY
 from mentionrank.streaming.posts import mention_stream
 from mentionrank.streaming.runner import Pace, StreamRun
-from mentionrank.streaming.tables import UpsertTable
-
-_HOURLY_BUCKET = {
-    "query": "string",
-    "start_date": "timestamp",
-    "end_date": "timestamp",
-    "post_count": "bigint",
-}
-_WATERMARKED_KEY = {"query": "string", "watermark": "timestamp"}
-_DELTA = {**_WATERMARKED_KEY, "delta": "bigint", "last_mention_at": "timestamp"}
-_ROLLING_RANK = {"window_end": "timestamp", "query": "string", "rank": "int", "mentions": "bigint"}
-_CLASSIFIED_COUNT = {"query": "string", "mentions": "bigint", "book_mentions": "bigint"}
-_LIVE_BOARD = {
-    "rank": "int",
-    "query": "string",
-    "shortened_title": "string",
-    "author": "string",
-    "year": "int",
-    "batch_mentions": "bigint",
-    "delta": "bigint",
-    "mentions": "bigint",
-}
-
-
-def _counted_index(run: StreamRun) -> WordIndex:
-    book_counts = run.inputs.read("book_counts")
-    return index_keys(run.frozen("keys", {"query": "string"}, lambda: counted_keys(book_counts)))
-
-
-def _running_deltas(run: StreamRun, index: WordIndex) -> DataFrame:
-    """Each key's mentions from its ``watermark`` on, and the time of the latest."""
-    written = F.col("created_at")
-    (earliest,) = index.keys.agg(F.min(F.unix_micros("watermark"))).first()
-    posts = run.source("posts").where(written >= F.timestamp_micros(F.lit(earliest or 0)))
-    return (
-        mention_stream(run, posts, index, "watermark", where=written >= F.col("watermark"))
-        .groupBy("query", "watermark")
-        .agg(F.count("*").alias("delta"), F.max(written).alias("last_mention_at"))
-    )
+from mentionrank.streaming.zone import SpeedZone
 
 
 def live_leaderboard(
@@ -74,17 +39,16 @@ def live_leaderboard(
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     version = served_version(inputs, lake)
     index = index_keys(served_board(lake, version))
-    served = Published(spark, f"{lake.root}/main/live_board", _LIVE_BOARD)
 
     def serve(deltas: DataFrame, _: int | None = None) -> None:
         board = index.keys.join(deltas.select("query", "delta"), "query", "left")
-        served.publish(add_deltas(board.fillna({"delta": 0})), version.name)
+        lake.live_board.publish(add_deltas(board.fillna({"delta": 0})), version.name)
 
     with StreamRun(inputs, lake, f"live_board/{version.name}", pace) as run:
-        if not served.current(version.name):
-            serve(served.empty())
+        if not lake.live_board.current(version.name):
+            serve(lake.live_board.empty())
         run.start("deltas", _running_deltas(run, index), serve, "complete")
-    return served.read()
+    return lake.live_board.read()
 
 
 def stream_mention_deltas(
@@ -94,11 +58,11 @@ def stream_mention_deltas(
 
     The state belongs to the newest counting run; started after a later one, the job counts afresh.
     """
-    inputs = Inputs(spark, input_dir)
-    (counting_run,) = inputs.read("book_counts").agg(F.url_encode(F.max("run_id"))).first()
-    with StreamRun(inputs, Lake(spark, lake_dir), f"deltas/run-{counting_run}", pace) as run:
-        keys = run.frozen("keys", _WATERMARKED_KEY, lambda: watermarks(views.latest_counts(inputs)))
-        table = UpsertTable(spark, f"{run.folder}/deltas", _DELTA, ["query"], [F.desc("delta")])
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    run_id = inputs.read("book_counts").agg(F.max("run_id")).first()[0] or ""
+    table = SpeedZone(lake).deltas(run_id)
+    with StreamRun(inputs, lake, f"deltas/run-{quote(run_id, safe='')}", pace) as run:
+        keys = run.frozen("keys", WATERMARKED_KEY, lambda: watermarks(views.latest_counts(inputs)))
         run.start("deltas", _running_deltas(run, index_keys(keys)), table.upsert, "update")
     return table.read()
 
@@ -107,9 +71,9 @@ def stream_hourly_mentions(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each counted book's mentions per hour of writing; a late post corrects its own hour."""
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "hourly", pace) as run:
-        key, highest = ["query", "start_date"], [F.desc("post_count")]
-        table = UpsertTable(spark, f"{run.folder}/buckets", _HOURLY_BUCKET, key, highest)
+    lake = Lake(spark, lake_dir)
+    table = SpeedZone(lake).hourly_buckets
+    with StreamRun(Inputs(spark, input_dir), lake, "hourly_buckets", pace) as run:
         posts = run.source("posts").dropna(subset="created_at")
         mentions = mention_stream(run, posts, _counted_index(run))
         run.start("buckets", bucket_mentions(mentions), table.upsert, "update")
@@ -124,18 +88,19 @@ def stream_rolling_top_books(
     Counts only grow, so a key can be in a new top 100 only if it was in the old one or has just
     changed. A batch therefore ranks those two sets and never rereads the other counts.
     """
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "rolling", pace) as run:
-        rankings = Published(spark, f"{run.folder}/rankings", _ROLLING_RANK)
-
-        def rerank(changed: DataFrame, batch_id: int) -> None:
-            contenders = (
-                top_books(changed, per=["window_end"])
-                .unionByName(rankings.read_or_empty())
-                .groupBy("window_end", "query")
-                .agg(F.max("mentions").alias("mentions"))
-            )
-            rankings.publish(top_books(contenders, per=["window_end"]), f"batch-{batch_id}")
+    lake = Lake(spark, lake_dir)
+    rankings = SpeedZone(lake).rolling_rankings
+
+    def rerank(changed: DataFrame, batch_id: int) -> None:
+        contenders = (
+            top_books(changed, per=["window_end"])
+            .unionByName(rankings.read_or_empty())
+            .groupBy("window_end", "query")
+            .agg(F.max("mentions").alias("mentions"))
+        )
+        rankings.publish(top_books(contenders, per=["window_end"]), f"batch-{batch_id}")
 
+    with StreamRun(Inputs(spark, input_dir), lake, "rolling_rankings", pace) as run:
         posts = run.source("posts").dropna(subset="created_at")
         counts = (
             mention_stream(run, posts, _counted_index(run))
@@ -161,9 +126,8 @@ def stream_classified_mentions(
     version = lake.book_talk.require()
     model = LogisticRegressionModel.load(lake.book_talk.model_folder(version))
 
-    with StreamRun(inputs, lake, f"classified/{version.name}", pace) as run:
-        highest = [F.desc("mentions")]
-        table = UpsertTable(spark, f"{run.folder}/counts", _CLASSIFIED_COUNT, ["query"], highest)
+    table = SpeedZone(lake).classified_counts(version)
+    with StreamRun(inputs, lake, f"classified_counts/{version.name}", pace) as run:
         posts = book_talk.score(model, run.source("posts"))
         counts = (
             mention_stream(run, posts, _counted_index(run), "is_book")
@@ -172,3 +136,20 @@ def stream_classified_mentions(
         )
         run.start("counts", counts, table.upsert, "update")
     return table.read()
+
+
+def _counted_index(run: StreamRun) -> WordIndex:
+    book_counts = run.inputs.read("book_counts")
+    return index_keys(run.frozen("keys", {"query": "string"}, lambda: counted_keys(book_counts)))
+
+
+def _running_deltas(run: StreamRun, index: WordIndex) -> DataFrame:
+    """Each key's mentions from its ``watermark`` on, and the time of the latest."""
+    written = F.col("created_at")
+    (earliest,) = index.keys.agg(F.min(F.unix_micros("watermark"))).first()
+    posts = run.source("posts").where(written >= F.timestamp_micros(F.lit(earliest or 0)))
+    return (
+        mention_stream(run, posts, index, "watermark", where=written >= F.col("watermark"))
+        .groupBy("query", "watermark")
+        .agg(F.count("*").alias("delta"), F.max(written).alias("last_mention_at"))
+    )

@@ -12,13 +12,11 @@ from mentionrank.functions.text import is_blank
 from mentionrank.functions.times import utc_date
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.mentions import match_posts
-from mentionrank.sources.datasets import Journal, Snapshots
+from mentionrank.sources.datasets import Journal
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.schemas import POST
 from mentionrank.streaming.runner import Pace, StreamRun
-
-_LANDED_POST = {**POST, "verdict": "string", "delay_ms": "bigint", "post_day": "date"}
+from mentionrank.streaming.zone import SpeedZone
 
 
 def drop_copies(stream: DataFrame, keys: Sequence[str], lateness: str | None = None) -> DataFrame:
@@ -63,7 +61,7 @@ def mention_stream(
 
     types = dict(posts.dtypes + index.keys.dtypes)
     schema = {name: types[name] for name in ("post_id", "query", "created_at", *columns)}
-    relay = Journal(run.spark, f"{run.folder}/matches", schema)
+    relay = Journal(run.spark, f"{run.folder}/relay", schema)
     relayed = relay.stream()
     run.start("matches", posts, lambda batch, _: relay.append(matches(batch)))
     return drop_copies(relayed, ["post_id", "query"], run.pace.lateness)
@@ -85,20 +83,20 @@ def stream_ingest_posts(
 
     Every batch writes to folders of its own, which a replay overwrites, so no row is doubled.
     """
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "ingest", pace) as run:
-        daily = Snapshots(spark, f"{run.folder}/posts", _LANDED_POST)
-        quarantine = Snapshots(spark, f"{run.folder}/quarantine", _LANDED_POST)
-
-        def land(batch: DataFrame, batch_id: int) -> None:
-            checked = check_posts(batch).withColumn("batch", F.lit(batch_id)).persist()
-            try:
-                quarantine.write(checked.where("verdict != 'ok'"), str(batch_id))
-                # Ranges give a busy day several tasks and a quiet day a single file.
-                valid = checked.where("verdict = 'ok'").repartitionByRange("post_day", "post_id")
-                daily.write_runs(valid, "batch", under=["post_day"])
-            finally:
-                checked.unpersist()
-
+    lake = Lake(spark, lake_dir)
+    zone = SpeedZone(lake)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        checked = check_posts(batch).withColumn("batch", F.lit(batch_id)).persist()
+        try:
+            zone.rejected_posts.write(checked.where("verdict != 'ok'"), str(batch_id))
+            # Ranges give a busy day several tasks and a quiet day a single file.
+            valid = checked.where("verdict = 'ok'").repartitionByRange("post_day", "post_id")
+            zone.posts.write_runs(valid, "batch", under=["post_day"])
+        finally:
+            checked.unpersist()
+
+    with StreamRun(Inputs(spark, input_dir), lake, "posts", pace) as run:
         run.start("land", drop_copies(run.source("posts"), ["post_id"], pace.lateness), land)
-    landed = daily.read_all().union(quarantine.read_all())
+    landed = zone.posts.read_all().union(zone.rejected_posts.read_all())
     return landed.select("post_id", "verdict", "post_day", "delay_ms")

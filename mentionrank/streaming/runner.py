@@ -52,7 +52,7 @@ class Pace:
 
 
 class StreamRun:
-    """A job's folder in the lake's ``speed`` zone, and the queries that write into it.
+    """The queries of one job, and the folder in the lake from which they resume.
 
     Used as a context manager, it returns once the queries have ended, and stops all if one fails.
     """
@@ -60,7 +60,7 @@ class StreamRun:
     def __init__(self, inputs: Inputs, lake: Lake, name: str, pace: Pace):
         self.spark = inputs.spark
         self.inputs = inputs
-        self.folder = f"{lake.root}/speed/{name}"
+        self.folder = f"{lake.root}/checkpoints/{name}"
         self.pace = pace
         self._queries: list[StreamingQuery] = []
 
@@ -95,7 +95,7 @@ class StreamRun:
         interval = self.pace.interval
         writer = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+            .option("checkpointLocation", f"{self.folder}/{name}")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(on_batch)
         )

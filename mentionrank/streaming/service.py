@@ -5,47 +5,26 @@ from pyspark.sql import functions as F
 
 from mentionrank.functions.times import HOUR, shifted
 from mentionrank.operators import replies
-from mentionrank.operators.counts import newest_first
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.request_queue import first_answers, traffic
 from mentionrank.session import together
-from mentionrank.sources.datasets import Journal, Snapshots
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.schemas import REPORTED_COUNT, ROUTED_REPLY
 from mentionrank.streaming.runner import Pace, StreamRun
-from mentionrank.streaming.tables import UpsertTable
-
-_REPORTED_BUCKET = {
-    "request_url": "string",
-    "start_date": "timestamp",
-    "end_date": "timestamp",
-    "post_count": "bigint",
-    "response_id": "bigint",
-    "received_at": "timestamp",
-    "pos": "int",
-}
-_MESSAGE_STATE = {
-    "message_id": "bigint",
-    "run_id": "string",
-    "stage": "string",
-    "response_id": "bigint",
-    "answered_at": "timestamp",
-}
+from mentionrank.streaming.zone import SpeedZone
 
 
 def stream_count_upserts(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each request's newest count and watermark. An older count that lands late never wins."""
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "counts", pace) as run:
-        table = UpsertTable(
-            spark, f"{run.folder}/latest", REPORTED_COUNT, ["request_url"], newest_first()
-        )
+    lake = Lake(spark, lake_dir)
+    table = SpeedZone(lake).latest_counts
 
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            table.upsert(table.best_rows(batch), batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(table.best_rows(batch), batch_id)
 
+    with StreamRun(Inputs(spark, input_dir), lake, "latest_counts", pace) as run:
         run.start("latest", run.source("book_counts"), upsert)
     return table.read()
 
@@ -57,22 +36,21 @@ def stream_count_responses(
 
     Rate-limited replies go to a table of retries, and all other failures to one of dead letters.
     """
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "replies", pace) as run:
-        key, newest = ["request_url", "start_date"], [*replies.latest_first(), F.desc("pos")]
-        table = UpsertTable(spark, f"{run.folder}/buckets", _REPORTED_BUCKET, key, newest)
-        retries = Snapshots(spark, f"{run.folder}/retries", ROUTED_REPLY)
-        dead_letters = Snapshots(spark, f"{run.folder}/dead_letters", ROUTED_REPLY)
-
-        def sort_out(batch: DataFrame, batch_id: int) -> None:
-            buckets = table.best_rows(replies.count_buckets(batch).dropna())
-            routed = replies.with_routes(batch)
-            together(
-                batch.sparkSession,
-                lambda: table.upsert(buckets, batch_id),
-                lambda: retries.write(routed.where("route = 'retry'"), str(batch_id)),
-                lambda: dead_letters.write(routed.where("route = 'error'"), str(batch_id)),
-            )
+    lake = Lake(spark, lake_dir)
+    zone = SpeedZone(lake)
+    table = zone.reported_buckets
+
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        buckets = table.best_rows(replies.count_buckets(batch).dropna())
+        routed = replies.with_routes(batch)
+        together(
+            batch.sparkSession,
+            lambda: table.upsert(buckets, batch_id),
+            lambda: zone.retries.write(routed.where("route = 'retry'"), str(batch_id)),
+            lambda: zone.dead_letters.write(routed.where("route = 'error'"), str(batch_id)),
+        )
 
+    with StreamRun(Inputs(spark, input_dir), lake, "reported_buckets", pace) as run:
         run.start("buckets", run.source("api_responses").where("kind = 'counts'"), sort_out)
     return table.read().drop("received_at", "pos")
 
@@ -86,24 +64,22 @@ def stream_request_answers(
     between them. Both go into one stored log instead. Each batch looks there for the other side:
     at its own runs and requests only, and no further than an hour from its own times.
     """
-    with StreamRun(Inputs(spark, input_dir), Lake(spark, lake_dir), "answers", pace) as run:
+    lake = Lake(spark, lake_dir)
+    zone = SpeedZone(lake)
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        at, request = F.unix_micros("at"), ["run_id", "request_url"]
+        runs, first, last = batch.agg(F.collect_set("run_hash"), F.min(at), F.max(at)).first()
+        if not runs:
+            return
+        zone.traffic.append(batch)
+        since = shifted(F.timestamp_micros(F.lit(first)), -HOUR)
+        until = shifted(F.timestamp_micros(F.lit(last)), HOUR)
+        nearby = zone.traffic.read_partitions(runs).where(F.col("at").between(since, until))
+        affected = lookup(nearby, batch.select(*request).distinct(), request, "left_semi")
+        zone.message_states.upsert(first_answers(affected, HOUR), batch_id)
+
+    with StreamRun(Inputs(spark, input_dir), lake, "message_states", pace) as run:
         events = traffic(run.source("count_requests"), run.source("api_responses"))
-        events = events.withColumn("run_hash", F.xxhash64("run_id"))
-        log = Journal(spark, f"{run.folder}/traffic", dict(events.dtypes), ("run_hash",))
-        earliest = [F.asc_nulls_last("answered_at"), "response_id"]
-        table = UpsertTable(spark, f"{run.folder}/states", _MESSAGE_STATE, ["message_id"], earliest)
-
-        def pair_up(batch: DataFrame, batch_id: int) -> None:
-            at, request = F.unix_micros("at"), ["run_id", "request_url"]
-            runs, first, last = batch.agg(F.collect_set("run_hash"), F.min(at), F.max(at)).first()
-            if not runs:
-                return
-            log.append(batch)
-            since = shifted(F.timestamp_micros(F.lit(first)), -HOUR)
-            until = shifted(F.timestamp_micros(F.lit(last)), HOUR)
-            nearby = log.read_partitions(runs).where(F.col("at").between(since, until))
-            affected = lookup(nearby, batch.select(*request).distinct(), request, "left_semi")
-            table.upsert(first_answers(affected, HOUR), batch_id)
-
-        run.start("states", events, pair_up)
-    return table.read()
+        run.start("states", events.withColumn("run_hash", F.xxhash64("run_id")), pair_up)
+    return zone.message_states.read()

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from mentionrank.defaults import COUNTS_URL
 from mentionrank.jobs import JOBS
 from mentionrank.operators.containment import BROADCAST_BYTES
+from mentionrank.sources.lake import Lake
 from mentionrank.streaming.runner import Pace, StreamRun
 from mentionrank.streaming.tables import UpsertTable
+from mentionrank.streaming.zone import SpeedZone
 from tests.awkward import awkward_tables
 from tests.helpers import (
     add_file,
@@ -134,10 +136,29 @@ def test_valid_posts_are_divided_by_the_day_they_were_written(session, tmp_path,
     late = {**owl_post(1, "2024-01-02"), "received_at": utc("2024-01-09")}
     folder = write_tables(tmp_path / "in", posts=[late, {**owl_post(2, "2024-01-03"), "text": " "}])
     JOBS["stream_ingest_posts"](session, folder, lake_dir)
-    stored = Path(lake_dir, "speed/ingest")
-    assert [day.name for day in stored.glob("posts/post_day=*")] == ["post_day=2024-01-02"]
-    quarantine = session.read.parquet(str(stored / "quarantine"))
-    assert rows_of(quarantine, "post_id", "verdict") == [(2, "no_text")]
+    zone = SpeedZone(Lake(session, lake_dir))
+    assert [day.name for day in Path(zone.posts.path).glob("post_day=*")] == ["post_day=2024-01-02"]
+    assert rows_of(zone.rejected_posts.read_all(), "post_id", "verdict") == [(2, "no_text")]
+
+
+def test_failed_count_replies_are_set_aside_once(session, awkward_dir, lake_dir):
+    with stopping_after_each_write(), pytest.raises(StreamingQueryException, match="made-up"):
+        JOBS["stream_count_responses"](session, awkward_dir, lake_dir)
+    JOBS["stream_count_responses"](session, awkward_dir, lake_dir)
+    zone = SpeedZone(Lake(session, lake_dir))
+    failed = "SELECT response_id FROM api_responses WHERE kind = 'counts' AND coalesce(status, 0) "
+    for table, statuses in ((zone.retries, "= 429"), (zone.dead_letters, "NOT IN (200, 429)")):
+        stored = table.read_all().select("response_id")
+        assert_same_rows(stored, query_duckdb(awkward_dir, failed + statuses))
+
+
+@pytest.mark.parametrize("first", ["count_requests", "api_responses"])
+def test_either_side_of_the_traffic_may_arrive_first(session, tmp_path, lake_dir, first):
+    tables, folder = awkward_tables(seed=3), write_tables(tmp_path / "in")
+    for table in sorted(STREAMED["stream_request_answers"], key=lambda name: name != first):
+        add_file(folder, table, tables[table])
+        states = JOBS["stream_request_answers"](session, folder, lake_dir)
+    assert_same_rows(states, defined_result("stream_request_answers", folder))
 
 
 def test_upserts_survive_being_folded_into_the_base(spark, tmp_path):
