@@ -29,9 +29,10 @@ def context_words(posts: DataFrame, index: WordIndex, records: DataFrame) -> Dat
     """
     about_one_book = (
         match_posts(posts, index)
-        .groupBy("post_id", "text")
+        .groupBy("post_id")
         .agg(F.min("query").alias("query"), F.max("query").alias("last"))
         .where("query = last")
+        .join(posts.select("post_id", "text").dropDuplicates(["post_id"]), "post_id")
     )
     said = word_set(F.regexp_replace("text", _LINK_OR_HANDLE, " "))
     naming = word_set(F.concat_ws(" ", "title", "author_text"))

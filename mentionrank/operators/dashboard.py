@@ -14,10 +14,9 @@ from mentionrank.defaults import WEEK
 from mentionrank.functions.keys import search_query
 from mentionrank.functions.numbers import quotient
 from mentionrank.functions.times import STAMP_FORMAT, format_utc, shifted
-from mentionrank.operators.joins import lookup
+from mentionrank.operators.joins import lookup, union_batches
 from mentionrank.operators.leaderboard import rank_books
 from mentionrank.operators.mentions import count_since_watermark, index_keys, match_posts
-from mentionrank.operators.metadata import union_batches
 from mentionrank.operators.ordering import first_per_key, top_per_key
 from mentionrank.session import materialize
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from mentionrank.defaults import BOARD_SIZE, PACKS_KEPT
 from mentionrank.functions.arrays import scan
 from mentionrank.functions.keys import KEY_SEPARATOR, pack_keys
-from mentionrank.operators.joins import lookup
+from mentionrank.operators.joins import lookup, union_batches
 from mentionrank.operators.mentions import index_keys, key_totals, mention_sets, set_members
-from mentionrank.operators.metadata import union_batches
 from mentionrank.operators.ordering import top_per_key
 from mentionrank.session import materialize
 

@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Putting tables together: side by side despite hot keys, or one below the other."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack tables by column name. Columns that a table lacks are null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)

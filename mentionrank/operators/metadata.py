@@ -1,12 +1,11 @@
 """Book metadata from stored files and lookup replies, stacked and merged into a master copy."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.numbers import quotient
 from mentionrank.functions.payloads import is_complete_json, json_at, variant_as
+from mentionrank.operators.joins import union_batches
 from mentionrank.operators.ordering import first_per_key
 from mentionrank.sources.schemas import BOOK
 
@@ -70,11 +69,6 @@ def format_frame_files(books: DataFrame, rows_per_file: int) -> DataFrame:
     )
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """Stack tables by column name. Columns that a table lacks are null in its rows."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
-
-
 def distinct_books(*batches: DataFrame) -> DataFrame:
     """Each distinct combination of the book columns in all batches, with its ``copies``."""
     return union_batches(*batches).groupBy(*BOOK).agg(F.count("*").alias("copies"))

@@ -1,20 +1,13 @@
-"""Patterns in how books are talked about: by whom, with which others, and from which decades."""
+"""Patterns in how books are talked about: by whom, under which names, and from which decades."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.functions.books import display_author
 from mentionrank.functions.keys import query_words
-from mentionrank.functions.numbers import quotient
 from mentionrank.functions.text import word_set
 from mentionrank.operators.containment import WordIndex
-from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import find_mentions, index_keys, match_posts
-from mentionrank.operators.ordering import first_per_key, top_per_key
-from mentionrank.session import materialize
-
-# Posts that name more books than this are treated as reading lists.
-LONG_LIST = 64
 
 
 def _leader(name: str, count: str) -> Column:
@@ -66,68 +59,6 @@ def mention_sources(posts: DataFrame, index: WordIndex) -> DataFrame:
     )
 
 
-def related_books(
-    sets: DataFrame, k: int = 10, min_shared: int = 2, long_list: int = LONG_LIST
-) -> DataFrame:
-    """From ``mention_sets``, each key's ``k`` companions: the keys it shares most posts with.
-
-    Nested keys share posts by construction and are no companions. The result is exact, yet a long
-    reading list is not expanded into all its pairs. On a key's longest list, the books it meets
-    nowhere else all tie, so only those at the sorted list's head can be ranked. The key is paired
-    with that head alone, and companions found elsewhere get the list's posts by a lookup.
-    """
-    query, other = F.col("query"), F.col("other_query")
-    lists = materialize(sets.withColumn("size", F.size("queries")).where("size > 1"))
-    members = lists.select("set_id", "posts", "size", F.posexplode("queries").alias("at", "query"))
-
-    long_lists = (
-        lists.where(F.col("size") > long_list)
-        .withColumn("head", F.transform(F.slice("queries", 1, long_list), lambda q: query_words(q)))
-        .select("set_id", "size", "head", F.explode("queries").alias("query"))
-    )
-    head_suffices = F.exists(
-        F.array(query_words(query)),
-        lambda own: F.size(F.filter("head", lambda words: ~_nested(own, words))) >= k,
-    )
-    shortcuts = first_per_key(
-        long_lists.where(head_suffices), ["query"], [F.desc("size"), "set_id"]
-    ).select("query", F.col("set_id").alias("shortcut"))
-
-    # Lists are shuffled and joined part by part, which spreads a long one over many tasks.
-    cut_short = F.col("set_id").eqNullSafe(F.col("shortcut"))
-    last_part = F.when(cut_short, 0).otherwise(quotient(F.col("size") - 1, long_list))
-    seekers = lookup(members, shortcuts, ["query"], "left").select(
-        "query",
-        "shortcut",
-        "set_id",
-        F.when(cut_short, 0).otherwise(F.col("posts")).alias("posts"),
-        F.explode(F.sequence(F.lit(0), last_part)).alias("part"),
-    )
-    partners = members.select(
-        "set_id", quotient(F.col("at"), long_list).alias("part"), query.alias("other_query")
-    )
-    on_shortcut = members.where(F.col("size") > long_list).select(
-        F.col("set_id").alias("shortcut"), query.alias("other_query"), "posts"
-    )
-    pairs = (
-        seekers.join(partners.hint("merge"), ["set_id", "part"])
-        .groupBy("query", "other_query", "shortcut")
-        .agg(F.sum("posts").alias("elsewhere"))
-    )
-    shared = F.col("elsewhere") + F.coalesce("posts", F.lit(0))
-    related = (
-        lookup(pairs, on_shortcut, ["shortcut", "other_query"], "left")
-        .where(F.when(shared >= min_shared, ~_nested(query_words(query), query_words(other))))
-        .select(query, other, shared.alias("shared_posts"))
-    )
-    return top_per_key(related, ["query"], [F.desc("shared_posts"), other], k)
-
-
-def _nested(words: Column, other_words: Column) -> Column:
-    shared = F.size(F.array_intersect(words, other_words))
-    return shared == F.least(F.size(words), F.size(other_words))
-
-
 def author_attention(catalog: DataFrame, posts: DataFrame) -> DataFrame:
     """Per author, the posts that name them and how many of those also name one of their books.
 

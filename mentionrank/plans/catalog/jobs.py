@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mentionrank.operators import catalog, packing
 from mentionrank.operators.discovery import look_up_metadata
-from mentionrank.operators.metadata import parse_frame_files, union_batches
+from mentionrank.operators.joins import union_batches
+from mentionrank.operators.metadata import parse_frame_files
 from mentionrank.plans import views
 from mentionrank.plans.discovery.jobs import store_product_pages
 from mentionrank.session import materialize, together

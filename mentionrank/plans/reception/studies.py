@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.defaults import WEEK_END
 from mentionrank.operators import reception
+from mentionrank.operators.companions import related_books
 from mentionrank.operators.exclusions import flag_blocked_authors
 from mentionrank.operators.mentions import mention_sets, posts_of_week
 from mentionrank.plans import views
@@ -32,7 +33,7 @@ def books_mentioned_together(
     """For each book, find those most often named in the same posts, as leads for its readers."""
     inputs = Inputs(spark, input_dir)
     sets = mention_sets(inputs.spread("posts"), views.counted_index(inputs))
-    return reception.related_books(sets, companions)
+    return related_books(sets, companions)
 
 
 def public_figure_candidates(spark: SparkSession, input_dir: str, min_posts: int = 20) -> DataFrame:

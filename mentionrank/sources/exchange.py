@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mentionrank.sources.datasets import Published, Snapshots
 from mentionrank.sources.schemas import Schema, ddl
 
-# Chosen so that any text and any instant come back unchanged.
+# Chosen so that any instant, and any text but the null marker itself, comes back unchanged.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',

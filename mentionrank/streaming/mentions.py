@@ -14,6 +14,7 @@ from mentionrank.models import book_talk
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.counts import counted_keys, watermarks
 from mentionrank.operators.dashboard import add_deltas
+from mentionrank.operators.joins import union_batches
 from mentionrank.operators.leaderboard import top_books
 from mentionrank.operators.mentions import bucket_mentions, index_keys
 from mentionrank.plans import views
@@ -22,7 +23,7 @@ from mentionrank.plans.learning.jobs import train_book_talk
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.schemas import WATERMARKED_KEY
+from mentionrank.sources.schemas import BOARD, WATERMARKED_KEY
 from mentionrank.streaming.posts import mention_stream
 from mentionrank.streaming.runner import Pace, StreamRun
 from mentionrank.streaming.zone import SpeedZone
@@ -41,7 +42,13 @@ def live_leaderboard(
     index = index_keys(served_board(lake, version))
 
     def serve(deltas: DataFrame, _: int | None = None) -> None:
-        board = index.keys.join(deltas.select("query", "delta"), "query", "left")
+        # Spark may skip one side of a join if the other is empty, and a batch that is not read to
+        # its end commits no state. A union always reads it.
+        board = (
+            union_batches(index.keys, deltas.select("query", "delta"))
+            .groupBy("query")
+            .agg(*[F.max(name).alias(name) for name in (*BOARD, "delta") if name != "query"])
+        )
         lake.live_board.publish(add_deltas(board.fillna({"delta": 0})), version.name)
 
     with StreamRun(inputs, lake, f"live_board/{version.name}", pace) as run:

@@ -7,9 +7,9 @@ from math import ceil
 
 import pytest
 
+from mentionrank.operators.companions import related_books
 from mentionrank.operators.components import connected_components
 from mentionrank.operators.group_testing import count_packs
-from mentionrank.operators.reception import related_books
 from mentionrank.operators.similarity import similar_keys
 from mentionrank.plans.catalog.editions import near_duplicate_keys
 from mentionrank.plans.counting.packs import two_stage_counts
@@ -40,8 +40,9 @@ def test_pack_counts_with_keys_that_are_in_many_packs(large, widely_packed):
 @pytest.mark.parametrize("long_list", [2, 5, 1000])
 def test_companions_are_exact_however_lists_are_cut(large, long_list):
     rng = random.Random(0)
-    keys = ["a", "a%20b", "a%20b%20c", "a%20c", "a%20d", *(f"k{i}" for i in range(60))]
-    lists = [set(rng.sample(keys, 20)) | set(keys[:5]) for _ in range(3)]
+    keys = ["a", "a%20b", "a%20b%20c", *(f"a%20d{i}" for i in range(9))]
+    keys += [f"k{i}" for i in range(60)]
+    lists = [set(rng.sample(keys, 20)) | set(keys[:12]) for _ in range(3)]
     posts = lists + lists[:1] * 2 + [set(rng.sample(keys, rng.randint(1, 4))) for _ in range(150)]
 
     shared = Counter(pair for post in posts for pair in permutations(post, 2))
@@ -54,11 +55,11 @@ def test_companions_are_exact_however_lists_are_cut(large, long_list):
     assert_same_rows(related_books(sets_frame(large, posts), 3, long_list=long_list), expected)
 
 
-def test_a_huge_reading_list_is_not_expanded_into_its_pairs(spark):
+def test_huge_reading_lists_are_not_expanded_into_their_pairs(spark):
     keys = [f"k{i:05d}" for i in range(20_000)]
-    companions = related_books(sets_frame(spark, [keys, keys])).checkpoint()
-    assert companions.count() == 10 * len(keys)
-    assert_same_rows(companions.select("other_query").distinct(), [(key,) for key in keys[:11]])
+    companions = related_books(sets_frame(spark, [keys, keys[:-50], keys[:99] + keys[-50:]]))
+    counts = Counter(other for (other,) in rows_of(companions, "other_query"))
+    assert counts.total() == 10 * len(keys) and sorted(counts) == keys[:11]
 
 
 def test_components_follow_long_chains_across_tasks(spark):

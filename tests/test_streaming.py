@@ -106,6 +106,11 @@ def test_a_new_leaderboard_starts_from_fresh_state(session, tiny_dir, tmp_path,
     assert_same_rows(live, defined_result("live_leaderboard", tiny_dir))
 
 
+def test_an_empty_leaderboard_does_not_break_the_stream(session, tmp_path):
+    folder = write_tables(tmp_path, posts=[owl_post(1, "2024-01-02")])
+    assert JOBS["live_leaderboard"](session, folder).isEmpty()
+
+
 @pytest.mark.parametrize(("lateness", "counts"), [(None, [2, 1, 1]), ("4 days", [1, 1, 1])])
 def test_lateness_is_a_choice(session, tmp_path, lake_dir, lateness, counts):
     folder = write_tables(tmp_path / "in", book_counts=[OWL_COUNT])
