@@ -10,6 +10,7 @@ from statistics import median
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mentionrank.functions.keys import query_words
 from mentionrank.functions.text import word_set
 from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.containment import WordIndex
@@ -34,8 +35,9 @@ def context_words(posts: DataFrame, index: WordIndex, records: DataFrame) -> Dat
         .where("query = last")
         .join(posts.select("post_id", "text").dropDuplicates(["post_id"]), "post_id")
     )
-    said = word_set(F.regexp_replace("text", _LINK_OR_HANDLE, " "))
-    naming = word_set(F.concat_ws(" ", "title", "author_text"))
+    key = query_words("query")
+    said = F.array_except(word_set(F.regexp_replace("text", _LINK_OR_HANDLE, " ")), key)
+    naming = F.array_except(word_set(F.concat_ws(" ", "title", "author_text")), key)
     return (
         about_one_book.select("query", F.explode(said).alias("word"), F.lit(False).alias("naming"))
         .union(records.select("query", F.explode(naming), F.lit(True)))

@@ -203,13 +203,22 @@ def _longest_first(words: Column) -> Column:
 
 
 def _rarest_first(entries: DataFrame) -> DataFrame:
-    """Reorder each key's words by the number of keys that have them."""
-    columns = [column for column in entries.columns if column != "key_words"]
-    exploded = entries.select(*columns, F.posexplode_outer("key_words").alias("_place", "_word"))
+    """Move the two words that the fewest keys have to the front of each key.
+
+    The words travel with a hash of their key, since a long key would be copied for each of them.
+    """
+    entries = entries.withColumn("_key", F.xxhash64(*entries.columns))
+    exploded = entries.select("_key", F.posexplode("key_words").alias("_place", "_word"))
     frequency = exploded.groupBy("_word").agg(F.count("*").alias("_keys"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("_keys", "_place", "_word")))
-    return (
+    by_rarity = F.sort_array(F.collect_list(F.struct("_keys", "_place", "_word")))["_word"]
+    rarest = (
         lookup(exploded, frequency, ["_word"], "left")
-        .groupBy(*columns)
-        .agg(F.array_compact(by_rarity["_word"]).alias("key_words"))
+        .groupBy("_key")
+        .agg(F.slice(by_rarity, 1, 2).alias("_rarest"))
+    )
+    reordered = F.array_union(F.array_intersect("_rarest", "key_words"), "key_words")
+    return (
+        entries.join(rarest, "_key", "left")
+        .withColumn("key_words", F.coalesce(reordered, "key_words"))
+        .drop("_key", "_rarest")
     )

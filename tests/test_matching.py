@@ -44,6 +44,15 @@ def test_a_mention_at_the_end_of_a_very_long_post_counts(spark):
     assert find_mentions(posts, index).count() == 1
 
 
+def test_a_very_long_key_is_indexed_and_matched_in_full(large):
+    words = [f"w{i}" for i in range(30_000)]
+    keys = ["%20".join(words), *(f"commonplace%20w{i}" for i in range(20))]
+    index = index_keys(large.createDataFrame([(key,) for key in keys], "query string"))
+    texts = [(1, " ".join(words)), (2, " ".join(words[:7] + words[8:]))]
+    found = find_mentions(large.createDataFrame(texts, "post_id long, text string"), index)
+    assert index.crowded is not None and rows_of(found) == [(1, keys[0])]
+
+
 def test_posts_are_pruned_split_once_and_never_shuffled(spark, tiny_dir):
     inputs = Inputs(session_with(spark, {"spark.sql.maxMetadataStringLength": "999"}), tiny_dir)
     found = match_posts(posts_of_week(inputs.read("posts"), WEEK_END), views.catalog_index(inputs))
