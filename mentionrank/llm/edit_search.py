@@ -46,6 +46,17 @@ class _Size(NamedTuple):
     least_grams: int
 
 
+class _Windows(NamedTuple):
+    """Where windows start, where their texts end, and in which sizes each is wanted."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    fits: np.ndarray
+
+    def pick(self, which: np.ndarray | slice) -> "_Windows":
+        return _Windows(*(column[which] for column in self))
+
+
 class ItemIndex:
     """The keys of a bounded number of folded items.
 
@@ -59,8 +70,8 @@ class ItemIndex:
         cuts = [(n, *cut) for n, item in enumerate(items) for cut in _sections(item)]
         self._section_item, self._section_start, ends = np.array(cuts).T
         sections = [items[n][start:end] for n, start, end in cuts]
-        lengths = np.ceil(_SIZE_STEP ** np.floor(np.emath.logn(_SIZE_STEP, ends - self._section_start)))
-        lengths, size_of = np.unique(lengths.astype(int), return_inverse=True)
+        rungs = np.floor(np.log(ends - self._section_start) / math.log(_SIZE_STEP))
+        lengths, size_of = np.unique(np.ceil(_SIZE_STEP**rungs).astype(int), return_inverse=True)
         by_size = [[sections[i] for i in np.flatnonzero(size_of == n)] for n in range(len(lengths))]
 
         self._gram = min(16, max(1, int(0.6 / max(edit_rate, 0.01) + 1e-9)))
@@ -76,7 +87,7 @@ class ItemIndex:
 
         texts = Texts.of(sections)
         fits = size_of[:, None] == np.arange(len(self._sizes))
-        filed = list(self._all_keys(texts, texts.offsets[:-1], texts.offsets[1:], fits))
+        filed = list(self._all_keys(texts, _Windows(texts.offsets[:-1], texts.offsets[1:], fits)))
         keys = np.concatenate([keys.ravel() for keys, _ in filed])
         owners = np.concatenate([np.tile(windows, len(keys)) for keys, windows in filed])
         order = np.argsort(keys)
@@ -100,16 +111,16 @@ class ItemIndex:
         starts = np.flatnonzero(begins)
         ends = texts.offsets[texts.owners(starts) + 1]
         if screen:
-            starts, ends, fits = self._screen(texts, starts, ends)
+            windows = self._screen(texts, starts, ends)
         else:
-            fits = np.ones((len(starts), len(self._sizes)), bool)
+            windows = _Windows(starts, ends, np.ones((len(starts), len(self._sizes)), bool))
 
         collisions = set()
-        for keys, windows in self._all_keys(texts, starts, ends, fits):
+        for keys, numbers in self._all_keys(texts, windows):
             known = np.nonzero(self._known_keys.may_hold(keys))
             first, last = (np.searchsorted(self._keys, keys[known], x) for x in ("left", "right"))
             section = self._key_sections[ranges(first, last - first)]
-            start = starts[np.repeat(windows[known[1]], last - first)]
+            start = windows.starts[np.repeat(numbers[known[1]], last - first)]
             text = np.searchsorted(texts.offsets, start, "right") - 1
             found = (text, self._section_item[section], start - self._section_start[section])
             collisions.update(zip(*(column.tolist() for column in found)))
@@ -122,7 +133,7 @@ class ItemIndex:
             if distance <= self.allowed[item]:
                 yield Match(text, item, distance)
 
-    def _screen(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _screen(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> _Windows:
         known = self._known_grams.may_hold(SpanHashes(texts.points).sliding(self._gram))
         before = np.zeros(len(known) + 1, np.int32)
         np.cumsum(known, out=before[1:])
@@ -135,38 +146,36 @@ class ItemIndex:
         hopeful = known_grams(starts, ends, max(lengths)) >= min(least)
         starts, ends = starts[hopeful], ends[hopeful]
         fits = known_grams(starts[:, None], ends[:, None], lengths) >= least
-        hopeful = fits.any(axis=1)
-        return starts[hopeful], ends[hopeful], fits[hopeful]
+        return _Windows(starts, ends, fits).pick(fits.any(axis=1))
 
-    def _all_keys(
-        self, texts: Texts, starts: np.ndarray, ends: np.ndarray, fits: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _all_keys(self, texts: Texts, windows: _Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Matrices of keys with a column per window, and those windows' numbers."""
-        if not len(starts):
+        if not len(windows.starts):
             return
         symbols = _symbols(texts)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
+            part = windows.pick(slice(first, first + _WINDOWS_AT_ONCE))
             for bundle in range(len(self._coins)):
-                for keys, windows in self._keys_of(bundle, symbols, starts[part], ends[part], fits[part]):
-                    yield keys, windows + first
+                for keys, numbers in self._keys_of(bundle, symbols, part):
+                    yield keys, numbers + first
 
     def _keys_of(
-        self, bundle: int, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, fits: np.ndarray
+        self, bundle: int, symbols: np.ndarray, windows: _Windows
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Keys from one bundle of walks. A walk serves all sizes, as it only ever looks back."""
+        """Keys from one bundle of walks. A walk serves all sizes, as it never looks ahead."""
+        starts, ends, fits = windows
         wanted = np.flatnonzero(fits.any(axis=0))
-        trail = walk(symbols, starts, self._coins[bundle][: 2 * self._sizes[wanted[-1]].length])
+        steps = 2 * self._sizes[wanted[-1]].length
+        embedding, progress = walk(symbols, starts, self._coins[bundle][:steps])
         walks = np.arange(_WALKS_AT_ONCE)
         for number in wanted:
-            size, windows = self._sizes[number], np.flatnonzero(fits[:, number])
-            reached = trail[size.samples[bundle * _WALKS_AT_ONCE + walks], walks[:, None, None]]
-            reached = reached[..., windows]
-            inside = reached < np.minimum(starts + size.length, ends)[windows]
-            sampled = symbols.take(reached, mode="clip") * inside
-            keys = np.ascontiguousarray(sampled.swapaxes(2, 3)).view(np.uint64).reshape(-1, len(windows))
+            size, fitting = self._sizes[number], np.flatnonzero(fits[:, number])
+            places = size.samples[bundle * _WALKS_AT_ONCE + walks], walks[:, None, None]
+            inside = progress[places] < np.minimum(size.length, ends - starts).astype(np.int16)
+            sampled = np.ascontiguousarray((embedding[places] * inside).swapaxes(2, 3))
+            keys = sampled.view(np.uint64).reshape(-1, len(starts)).take(fitting, axis=1)
             tables = np.arange(len(keys)) + len(keys) * (bundle * len(self._sizes) + number)
-            yield scramble(keys + scramble(tables.astype(np.uint64))[:, None]), windows
+            yield scramble(keys + scramble(tables.astype(np.uint64))[:, None]), fitting
 
     def _reach_recall(
         self, number: int, sections: list[str], edit_rate: float, recall: float, rng
@@ -182,8 +191,8 @@ class ItemIndex:
                 self._coins.append(rng.integers(2, size=shape, dtype=np.uint8))
             texts = Texts.of([text for pair in missed for text in pair])
             fits = np.tile(np.arange(len(self._sizes)) == number, (len(texts), 1))
-            bounds = texts.offsets[:-1], texts.offsets[1:]
-            [(keys, _)] = self._keys_of(bundle, _symbols(texts), *bounds, fits)
+            windows = _Windows(texts.offsets[:-1], texts.offsets[1:], fits)
+            [(keys, _)] = self._keys_of(bundle, _symbols(texts), windows)
             collided = (keys[:, ::2] == keys[:, 1::2]).any(axis=0)
             missed = [pair for pair, found in zip(missed, collided) if not found]
             if len(missed) <= max(tolerated, 0):
@@ -203,15 +212,20 @@ class _HashFlags:
         return self._flags.take((hashes >> self._shift).view(np.int64))
 
 
-def walk(symbols: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> np.ndarray:
-    """Where each walk stands, by step, walk and start. ``coins`` are by step, walk and symbol."""
+def walk(symbols: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The symbol that is written and its offset from the start, by step, walk and start.
+
+    ``coins`` are by step, walk and symbol.
+    """
     steps, walks, alphabet = coins.shape
-    trail = np.empty((steps, walks, len(starts)), np.int64)
-    trail[0] = starts
-    lanes = np.arange(walks)[:, None] * alphabet
-    for here, there, coin in zip(trail, trail[1:], coins):
-        np.add(here, coin.take(symbols.take(here, mode="clip") + lanes), out=there)
-    return trail
+    embedding = np.empty((steps, walks, len(starts)), np.uint8)
+    progress = np.zeros((steps + 1, walks, len(starts)), np.int16)
+    place, lanes = np.tile(starts, (walks, 1)), np.arange(walks)[:, None] * alphabet
+    for step, coin in enumerate(coins):
+        moves = coin.take(symbols.take(place, out=embedding[step], mode="clip") + lanes)
+        np.add(progress[step], moves, out=progress[step + 1])
+        place += moves
+    return embedding, progress
 
 
 def least_edits(pattern: str, text: str) -> int:
