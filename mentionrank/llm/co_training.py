@@ -36,7 +36,7 @@ _RIDGE = {"content": 0.02, "metadata": 1.0}
 @dataclass(frozen=True)
 class CoTrainingSettings:
     """The fits see at most ``max_examples`` labelled documents, half for each class, and at most
-    ``per_round`` more in each of ``rounds``. A view is sure from a probability of ``confidence``."""
+    ``per_round`` more in each of ``rounds``. A view is sure from probability ``confidence``."""
 
     max_examples: int = 16_000
     rounds: int = 3
@@ -87,7 +87,8 @@ def co_train_quality(
     for _ in range(settings.rounds):
         opinions = _log_odds(features, models).dropna().join(taken, "id", "left_anti")
         offers = materialize(_confident(opinions, settings.confidence))
-        chosen = materialize(draw(offers, ["for_content", "label"], settings.per_round, settings.seed))
+        classes = ["for_content", "label"]
+        chosen = materialize(draw(offers, classes, settings.per_round, settings.seed))
         news = _with_features(chosen, features, ["for_content"])
         if not len(news):
             break
@@ -116,7 +117,8 @@ def _content_features(strings: list[str]) -> pa.Array:
     owners = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
 
     def root_shares(owner: np.ndarray, bucket: np.ndarray, width: int) -> np.ndarray:
-        counts = np.bincount(owner * width + bucket, minlength=len(texts) * width).reshape(-1, width)
+        cells = owner * width + bucket
+        counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
     shares = np.hstack(
@@ -188,7 +190,7 @@ def _log_odds(features: DataFrame, models: dict[str, Linear]) -> DataFrame:
 
 
 def _confident(opinions: DataFrame, confidence: float) -> DataFrame:
-    """``(id, for_content, label)`` wherever one view is sure, unless the other is of the opposite."""
+    """``(id, for_content, label)`` wherever a view is sure and the other does not contradict."""
     sure = float(np.log(confidence / (1 - confidence)))
 
     def offer(teacher: Column, pupil: Column, for_content: bool) -> Column:

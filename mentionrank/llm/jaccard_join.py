@@ -167,7 +167,8 @@ def drop_near_duplicates(
     keepers = classes.where(F.col("id") == F.col("class_id")).select("id")
     digest = F.when(text_of(text_column).rlike(WORD), F.md5(text_of(text_column)))
     rows = identified(documents, id_column, digest=digest, row=F.struct("*"))
-    kept = first_per_key(rows.join(keepers, "id", "left_semi"), ["id"], [F.asc_nulls_last("digest")])
+    rows = rows.join(keepers, "id", "left_semi")
+    kept = first_per_key(rows, ["id"], [F.asc_nulls_last("digest")])
     return kept.select("row.*").union(documents.where(F.col(id_column).isNull()))
 
 

@@ -136,7 +136,9 @@ def _occurrences(items: Sequence[int]) -> dict[tuple[int, int], int]:
     return places
 
 
-def _block_lines(model: list[int], hashes: list[int], sizes: list[int], least: int) -> Iterator[int]:
+def _block_lines(
+    model: list[int], hashes: list[int], sizes: list[int], least: int
+) -> Iterator[int]:
     """The lines of ``hashes`` in blocks of ``least`` characters that align with ``model``."""
     numbered = enumerate(patience_matches(model, hashes))
     for _, block in groupby(numbered, lambda x: (x[1][0] - x[0], x[1][1] - x[0])):

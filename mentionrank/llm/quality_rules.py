@@ -198,8 +198,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda x, i: F.least(x - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(new, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     def count(phrases: Column) -> Column:
         placed = F.transform(phrases, lambda x, i: F.struct(x.alias("window"), i.alias("start")))

@@ -1,7 +1,10 @@
 """Each corpus operator as a job over the whole tables of an input folder.
 
-The folder holds ``documents (doc_id, text, lang, source, n_chars)``, ``pages (page_id, url, html)``,
-``labels (doc_id, quality, toxic)`` and ``benchmark (item_id, text)``, each as ``<name>.parquet``.
+The folder holds these tables, each as ``<name>.parquet``:
+
+- ``documents (doc_id, text, lang, source, n_chars)`` and ``labels (doc_id, quality, toxic)``
+- ``pages (page_id, url, html)``
+- ``benchmark (item_id, text)``
 """
 
 from itertools import cycle
@@ -80,7 +83,8 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document's text for toxicity by a factorization machine."""
     documents = read_table(spark, input_dir, "documents")
     model = fit_toxicity(documents, read_table(spark, input_dir, "labels").where(~is_held_out()))
-    scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    held_out, score = is_held_out().alias("held_out"), model.score().alias("score")
+    scored = documents.select("doc_id", held_out, score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

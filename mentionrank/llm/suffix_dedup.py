@@ -39,7 +39,13 @@ _CROWDED = 0xFFFFFFFF
 _SIGN = np.uint64(1 << 63)
 
 _HEADER = np.dtype(
-    [("lcp", "<i2"), ("size", "<i2"), ("lead_size", "<i2"), ("document", "<u8"), ("position", "<i4")]
+    [
+        ("lcp", "<i2"),
+        ("size", "<i2"),
+        ("lead_size", "<i2"),
+        ("document", "<u8"),
+        ("position", "<i4"),
+    ]
 )
 _SPAN = "id long, start int, end int"
 _PIECE = "bucket long, headers binary, tails binary, leads binary"

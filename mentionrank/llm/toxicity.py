@@ -141,7 +141,8 @@ def hashed_terms(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = texts.words()
     hashes, owner = SpanHashes(texts.points), texts.owners(starts) << _HASH_BITS
     long = ends - starts > _STEM_CHARS
-    words, stems = hashes.between(starts, ends), hashes.between(starts[long], starts[long] + _STEM_CHARS)
+    words = hashes.between(starts, ends)
+    stems = hashes.between(starts[long], starts[long] + _STEM_CHARS)
     terms = (np.concatenate([words, ~stems]) >> (64 - _HASH_BITS)).view(np.int64)
     pairs = distinct(np.concatenate([owner, owner[long]]) | terms)
     return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
@@ -196,7 +197,8 @@ def _train(
     for step in range(1, settings.steps + 1):
         batch = rng.choice(len(labels), min(_BATCH, len(labels)), replace=False)
         sizes = offsets[batch + 1] - offsets[batch]
-        rows, columns = np.repeat(np.arange(len(batch)), sizes), entries[ranges(offsets[batch], sizes)]
+        rows = np.repeat(np.arange(len(batch)), sizes)
+        columns = entries[ranges(offsets[batch], sizes)]
         logits, slopes = model.forward(rows, columns, len(batch))
         errors = (sigmoid(logits) - labels[batch]) * importance[batch] / len(batch)
         by_factor = [np.bincount(columns, errors[rows] * slope, len(terms)) for slope in slopes]

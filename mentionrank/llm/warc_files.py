@@ -1,4 +1,4 @@
-"""WARC archives (ISO 28500) as tables with one whole record per row, on any storage Spark reaches."""
+"""WARC archives (ISO 28500) as tables with one whole record per row, on any of Spark's storage."""
 
 import base64
 import gzip
@@ -98,7 +98,8 @@ def digest_holds(declared: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    in_base_32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base_32.rstrip("="))
 
 
 def _records(content: pa.Buffer) -> Iterator[tuple[int, bytes]]:

@@ -1,4 +1,4 @@
-"""Reading one captured HTTP response: its headers, its decoded body, and that page's text and links.
+"""Reading one captured HTTP response: its headers, its body, and that page's text and links.
 
 Every pattern here consumes what it has looked at, even if it is never closed, so damaged or hostile
 markup takes linear time.

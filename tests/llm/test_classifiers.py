@@ -25,7 +25,8 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
     rng, texts, labels = random.Random(7), [], []
     for doc_id in range(2_500):
         slur, group = rng.randrange(2), rng.randrange(2)
-        texts.append((doc_id, f"{prose(rng, 9)} {['grub', 'snog'][slur]} {['elves', 'orcs'][group]} {prose(rng, 9)}"))
+        pair = ["grub", "snog"][slur], ["elves", "orcs"][group]
+        texts.append((doc_id, " ".join([prose(rng, 9), *pair, prose(rng, 9)])))
         labels.append((doc_id, 1, int(slur == group)))
     documents = frame(spark, texts)
     model = fit_toxicity(documents, frame(spark, labels[:2_000], LABELS))
@@ -40,7 +41,8 @@ def test_toxicity_on_held_out_documents(spark, medium_dir):
 
 def test_held_out_labels_and_other_columns_do_not_move_a_toxicity_score(spark, tiny_dir, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read_table(spark, tiny_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_table(spark, tiny_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     texts = read_table(spark, tiny_dir, "documents").select("doc_id", "text")
     texts.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     first, second = (sorted(toxicity_scores(spark, str(x)).collect()) for x in (tiny_dir, tmp_path))
@@ -100,4 +102,5 @@ def test_quality_of_odd_rows(spark):
     assert len({row.score for row in rows if row.doc_id in (None, 5, 6)}) == 1
     unlabelled = co_train_quality(documents, frame(spark, [], LABELS)).scores.collect()
     assert {row.score for row in unlabelled} == {0.5}
-    assert co_train_quality(documents.limit(0), frame(spark, ODD_LABELS, LABELS)).scores.collect() == []
+    nothing = co_train_quality(documents.limit(0), frame(spark, ODD_LABELS, LABELS))
+    assert nothing.scores.collect() == []

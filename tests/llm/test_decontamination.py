@@ -9,7 +9,14 @@ from mentionrank.llm.decontamination import decontaminate, find_contamination
 from mentionrank.llm.edit_search import ItemIndex, least_edits, with_random_edits
 from mentionrank.llm.queries import benchmark_contamination, read_table
 from mentionrank.llm.texts import Texts
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, frame, keeps_clashing_columns, odd_documents, prose
+from tests.llm.samples import (
+    LONG_TEXT,
+    ODD_ROWS,
+    frame,
+    keeps_clashing_columns,
+    odd_documents,
+    prose,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -36,7 +43,8 @@ def test_recall_with_the_full_number_of_edits(screen):
     index = ItemIndex(items, edit_rate=0.05, recall=0.95, seed=0)
     planted = [n % len(items) for n in range(180)]
     edited = [with_random_edits(items[n], index.allowed[n], noise) for n in planted]
-    texts = Texts.folded([f"{prose(rng, 9)} {x} {prose(rng, 9)}" for x in edited] + [prose(rng, 500)])
+    embedded = [f"{prose(rng, 9)} {copy} {prose(rng, 9)}" for copy in edited]
+    texts = Texts.folded([*embedded, prose(rng, 500)])
     found = list(index.search(texts, screen))
     for text, item, distance in found:
         assert item == planted[text]
@@ -59,7 +67,8 @@ def test_what_counts_as_a_match(spark, block_bytes):
         (15, f"語語語{unspaced}語"),
         (16, prose(rng, 300)),
     ]
-    found = matches_of(frame(spark, documents), frame(spark, benchmark, ITEMS), block_bytes=block_bytes)
+    tables = frame(spark, documents), frame(spark, benchmark, ITEMS)
+    found = matches_of(*tables, block_bytes=block_bytes)
     assert found == {10: [(1, 0)], 11: [(1, 0)], 12: [(1, 10)], 14: [(1, 0), (2, 0)], 15: [(3, 0)]}
 
 

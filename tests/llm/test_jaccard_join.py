@@ -59,7 +59,8 @@ def test_each_pair_of_different_texts_comes_once(spark, families):
     first_with = {text: doc_id for doc_id, text in sorted(families, reverse=True)}
     expected = brute_force_pairs([(doc_id, text) for text, doc_id in first_with.items()])
     assert sorted(map(tuple, pairs.collect())) == [(*pair, x) for pair, x in expected.items()]
-    assert {row.id: row.text_id for row in members.collect()} == {n: first_with[t] for n, t in families}
+    names = dict(members.select("id", "text_id").collect())
+    assert names == {doc_id: first_with[text] for doc_id, text in families}
 
 
 def test_the_threshold_itself_is_similar(spark):

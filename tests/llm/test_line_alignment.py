@@ -25,7 +25,8 @@ def brute_force(rows, least):
 
 
 def texts_after(spark, rows, **options):
-    return dict(remove_shared_blocks(frame(spark, rows), **options).select("doc_id", "text").collect())
+    cleaned = remove_shared_blocks(frame(spark, rows), **options)
+    return dict(cleaned.select("doc_id", "text").collect())
 
 
 @given(st.text("abcdef", max_size=14), st.text("abcdef", max_size=14))

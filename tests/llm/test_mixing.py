@@ -45,7 +45,8 @@ def test_the_flow_is_as_good_as_the_best_of_all_assignments(seed):
 
 
 def test_excess_is_reshared_until_no_source_is_over_its_limit():
-    targets = share_budget(Fraction(80), {"a": 5, "b": 2, "c": 1}, {"a": 20, "b": 30, "c": 99, "d": 9})
+    limits = {"a": 20, "b": 30, "c": 99, "d": 9}
+    targets = share_budget(Fraction(80), {"a": 5, "b": 2, "c": 1}, limits)
     assert targets == {"a": 20, "b": 30, "c": 30, "d": 0}
 
 

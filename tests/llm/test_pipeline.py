@@ -22,8 +22,9 @@ def planted_dir(spark, tmp_path_factory):
     texts[QUOTING] = texts[1].split("\n")[0] + "\nits own words"
     texts[NEAR_COPY] = texts[2].replace("\n", " ") + " again"
     texts[LEAKING] = f"{prose(rng, 60)} {question} {prose(rng, 60)}"
+    documents = [(n, text, "en", f"s{n % 3}", len(text)) for n, text in texts.items()]
     tables = {
-        "documents": ([(n, text, "en", f"s{n % 3}", len(text)) for n, text in texts.items()], CORPUS),
+        "documents": (documents, CORPUS),
         "labels": ([(n, int(n in TOXIC)) for n in range(230)], "doc_id long, toxic int"),
         "benchmark": ([(0, question)], "item_id long, text string"),
     }
@@ -40,14 +41,16 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, planted_dir):
         rows, left = result.collect(), left - set(gone)
         assert result.dtypes == docs.dtypes and sorted(row.doc_id for row in rows) == sorted(left)
         docs = frame(spark, rows, CORPUS)
-    assert [(row.text, row.n_chars) for row in rows if row.doc_id == QUOTING] == [("its own words", 13)]
+    [quoting] = [row for row in rows if row.doc_id == QUOTING]
+    assert (quoting.text, quoting.n_chars) == ("its own words", 13)
 
 
 def test_the_whole_run_mixes_the_clean_documents(spark, planted_dir):
     rows = corpus_pipeline.run(spark, planted_dir).collect()
     assert {row.doc_id for row in rows} <= {*CLEAN, QUOTING}
     assert len({(row.doc_id, row.copy) for row in rows}) == len(rows)
-    assert sum(len(row.text.split()) for row in rows) == pytest.approx(1.5 * 80 * len(CLEAN), rel=0.01)
+    words = sum(len(row.text.split()) for row in rows)
+    assert words == pytest.approx(1.5 * 80 * len(CLEAN), rel=0.01)
 
 
 @pytest.mark.parametrize(
@@ -61,7 +64,7 @@ def test_the_whole_run_mixes_the_clean_documents(spark, planted_dir):
     ],
 )
 def test_odd_rows(spark, planted_dir, name, ids):
-    nulls = [f"CAST(NULL AS {kind}) AS {column}" for column, kind in map(str.split, CORPUS.split(",")[2:])]
+    nulls = ["string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"]
     stage = dict(STAGES)[name]
     result = stage(spark, odd_documents(spark).selectExpr("*", *nulls), planted_dir)
     assert tuple(result.columns[:5]) == COLUMNS

@@ -2,7 +2,13 @@ import random
 
 import pytest
 
-from mentionrank.llm.quality_rules import BASE_COUNTS, Rule, fit_label_model, judge_quality, text_signals
+from mentionrank.llm.quality_rules import (
+    BASE_COUNTS,
+    Rule,
+    fit_label_model,
+    judge_quality,
+    text_signals,
+)
 from mentionrank.llm.queries import quality_verdicts, read_table
 from tests.llm.samples import ODD_ROWS, frame, odd_documents, runs_python
 
@@ -27,8 +33,9 @@ def test_the_base_fails_just_beyond_its_limits(spark):
         return " ".join([f"r{n}" for n in range(repeated)] * 2 + [f"w{n}" for n in range(own)])
 
     texts = [text(0, 19), text(0, 20), text(15, 70), text(15, 69)]
-    rows = judge_quality(frame(spark, enumerate(texts)), min_probability=0).orderBy("doc_id").collect()
-    assert [row.base_failed for row in rows] == [not row.kept for row in rows] == [True, False, False, True]
+    rows = sorted(judge_quality(frame(spark, enumerate(texts)), min_probability=0).collect())
+    assert [row.base_failed for row in rows] == [True, False, False, True]
+    assert all(row.kept != row.base_failed for row in rows)
 
 
 def test_accuracies_are_recovered_without_labels_and_beat_all_must_pass(spark):
@@ -62,6 +69,7 @@ def test_the_job_agrees_with_sql_and_with_the_labels(spark, small_dir, by_sql):
     rows = quality_verdicts(spark, small_dir).collect()
     assert sorted(row[:6] for row in rows) == by_sql("text_counts")
     labels = dict(read_table(spark, small_dir, "labels").select("doc_id", "quality").collect())
-    judged = [row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]
+    passed = [row for row in rows if row.doc_id in labels and not row.base_failed]
+    judged = [row.kept == labels[row.doc_id] for row in passed]
     assert sum(judged) >= 0.98 * len(judged)
     assert not runs_python(text_signals(read_table(spark, small_dir, "documents")))

@@ -12,7 +12,14 @@ from mentionrank.llm import suffix_dedup
 from mentionrank.llm.queries import deduplicated_bytes, read_table
 from mentionrank.llm.suffix_dedup import remove_repeats
 from mentionrank.llm.suffix_runs import common_prefixes, front_code, front_decode, merge_runs
-from tests.llm.samples import ODD_ROWS, SHORT_TEXT, frame, keeps_clashing_columns, odd_documents, prose
+from tests.llm.samples import (
+    ODD_ROWS,
+    SHORT_TEXT,
+    frame,
+    keeps_clashing_columns,
+    odd_documents,
+    prose,
+)
 
 
 def brute_force(rows, window):
@@ -43,7 +50,8 @@ def patchwork(seed, alphabet, piece):
             donor, size = rng.choice([*texts, text]), rng.randint(1, piece)
             start = rng.randint(0, len(donor))
             fresh = "".join(rng.choices(alphabet, k=size))
-            text += rng.choice([fresh, (fresh[:3] * size)[:size], *[donor[start : start + size]] * 2])
+            cutting = donor[start : start + size]
+            text += rng.choice([fresh, (fresh[:3] * size)[:size], cutting, cutting])
         texts.append(text)
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
@@ -88,7 +96,13 @@ def test_front_coding_stores_only_what_is_new():
 
 @pytest.mark.parametrize(
     "window, alphabet, crowd",
-    [(100, "abcdé 語", 65_536), (100, "ab", 2), (12, "\0a", 65_536), (9, "\0ab", 20), (2, "abcdefghij", 5)],
+    [
+        (100, "abcdé 語", 65_536),
+        (100, "ab", 2),
+        (12, "\0a", 65_536),
+        (9, "\0ab", 20),
+        (2, "abcdefghij", 5),
+    ],
 )
 def test_equals_brute_force(spark, window, alphabet, crowd):
     rows = patchwork(window, alphabet, 3 * window)
@@ -105,7 +119,8 @@ def test_short_runs_and_slices_change_nothing(spark, monkeypatch):
 
 def test_a_repeat_needs_a_whole_window_within_one_document(spark):
     shared = prose(random.Random(1), 60).encode("ascii", "ignore").decode()[:100]
-    rows = [(1, f"<{shared}>"), (2, shared[:99] + "!"), (3, shared[:50]), (4, shared[50:]), (5, f"[{shared}]")]
+    texts = [f"<{shared}>", shared[:99] + "!", shared[:50], shared[50:], f"[{shared}]"]
+    rows = enumerate(texts, 1)
     result = outcome(remove_repeats(frame(spark, rows, partitions=1)).collect())
     assert [result[n][0] for n in range(1, 6)] == [[], [], [], [], [(1, 101)]]
 

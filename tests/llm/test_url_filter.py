@@ -13,7 +13,10 @@ RULES = [UrlRule("good.example", "/", allow=True), UrlRule("bad.example", "/", a
 
 
 def made_up_urls(rng, domain, words, count):
-    return [f"https://{rng.choice(words)}.{domain}/{'-'.join(rng.sample(words, 2))}/{rng.randrange(99)}" for _ in range(count)]
+    def url(host, *slug):
+        return f"https://{host}.{domain}/{'-'.join(slug)}/{rng.randrange(99)}"
+
+    return [url(rng.choice(words), *rng.sample(words, 2)) for _ in range(count)]
 
 
 def likelihoods(training, url, order=5):
@@ -22,7 +25,8 @@ def likelihoods(training, url, order=5):
 
     def steps(text):
         padded = "\x02" * order + text.lower() + "\x03"
-        return [([padded[at - n : at] for n in range(order + 1)], padded[at]) for at in range(order, len(padded))]
+        for at in range(order, len(padded)):
+            yield [padded[at - n : at] for n in range(order + 1)], padded[at]
 
     for contexts, character in (step for text in training for step in steps(text)):
         for context in contexts:
@@ -38,8 +42,9 @@ def likelihoods(training, url, order=5):
 def test_scores_equal_a_plain_model_and_carry_over_to_unlisted_hosts(large):
     rng = random.Random(1)
     calm, loud = "library essay history garden".split(), "casino jackpot pills bonus".split()
-    accepted, rejected = made_up_urls(rng, "good.example", calm, 150), made_up_urls(rng, "bad.example", loud, 150)
-    alike, unlike = made_up_urls(rng, "new.example", calm, 20), made_up_urls(rng, "new.example", loud, 20)
+    accepted = made_up_urls(rng, "good.example", calm, 150)
+    rejected = made_up_urls(rng, "bad.example", loud, 150)
+    alike, unlike = (made_up_urls(rng, "new.example", words, 20) for words in (calm, loud))
     pages = frame(large, enumerate([*accepted, *rejected, *alike, *unlike, "é😀"]), PAGES)
     rows = {row.url: row for row in filter_urls(pages, RULES).collect()}
     assert {rows[url].verdict for url in alike} == {"allow"}
@@ -69,7 +74,7 @@ def test_rules_and_odd_rows(spark):
     pages = frame(spark, [(None, url) for url in expected] * 2, PAGES).selectExpr("*", "1 AS host")
     rows = filter_urls(with_clashing_columns(pages), URL_RULES).collect()
     assert {row.url: (row.host, row.path, row.rule) for row in rows} == expected
-    assert all(row.verdict == ("block" if row.rule == "net/" else "allow") for row in rows if row.rule)
+    assert all((row.verdict == "block") == (row.rule == "net/") for row in rows if row.rule)
     assert all(0 <= row.accept_probability <= 1 for row in rows)
     assert len(rows) == 2 * len(set(rows)) == 2 * len(expected) and keeps_clashing_columns(rows)
     assert filter_urls(frame(spark, [], PAGES), URL_RULES).collect() == []
@@ -77,7 +82,8 @@ def test_rules_and_odd_rows(spark):
 
 def test_without_examples_of_both_kinds_unlisted_urls_are_allowed(spark):
     pages = frame(spark, [(1, "http://bad.example/"), (2, "http://new.example/")], PAGES)
-    assert dict(filter_urls(pages, RULES).select("page_id", "verdict").collect()) == {1: "block", 2: "allow"}
+    verdicts = filter_urls(pages, RULES).select("page_id", "verdict")
+    assert dict(verdicts.collect()) == {1: "block", 2: "allow"}
 
 
 def test_the_job_agrees_with_sql(spark, small_dir, by_sql):

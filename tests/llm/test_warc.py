@@ -10,14 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionrank.llm.warc_derivatives import build_derivatives
-from mentionrank.llm.warc_files import digest, format_record, parse_record, read_warc, record_content, write_warc
+from mentionrank.llm.warc_files import (
+    digest,
+    format_record,
+    parse_record,
+    read_warc,
+    record_content,
+    write_warc,
+)
 from mentionrank.llm.web_pages import decode_body, read_page
 from tests.llm.samples import LONG_TEXT, frame, with_clashing_columns
 
 PAGE = (
     '<!DOCTYPE html><title>Owls &amp; foxes</title><meta name="robots" content=none>'
     '<script>var s = "</p>hidden";</script><!-- <p>old</p> --><h1>Café</h1>'
-    "<p>One <b>bo</b>ld\n word, 1 < 2.<br><a title='a > b' HREF=\"/x?a=1&amp;b=2\">more <i>owls</i></a>"
+    "<p>One <b>bo</b>ld\n word, 1 < 2.<br>"
+    "<a title='a > b' HREF=\"/x?a=1&amp;b=2\">more <i>owls</i></a>"
 )
 
 
@@ -38,9 +46,11 @@ def records_frame(spark, records):
 
 
 def test_a_response_becomes_two_linked_records(spark):
-    source = response("a", PAGE.encode(), extra="Set-Cookie: a=1\r\nSet-Cookie: b=2;\r\n Secure\r\n")
+    cookies = "Set-Cookie: a=1\r\nSet-Cookie: b=2;\r\n Secure\r\n"
+    source = response("a", PAGE.encode(), extra=cookies)
     derived = build_derivatives(records_frame(spark, [source]))
-    text, metadata = derived.withColumn("content", record_content(F.col("record"))).orderBy("record_type").collect()
+    derived = derived.withColumn("content", record_content(F.col("record")))
+    text, metadata = derived.orderBy("record_type").collect()
     assert text.content == "Owls & foxes\nCafé\nOne bold word, 1 < 2.\nmore owls"
 
     described = json.loads(metadata.content)
@@ -55,7 +65,8 @@ def test_a_response_becomes_two_linked_records(spark):
         headers, block = parse_record(row.record)
         fields = dict(headers)
         assert fields["WARC-Refers-To"] == row.refers_to == "<urn:test:a>"
-        assert (fields["WARC-Type"], fields["WARC-Date"]) == (row.record_type, "2024-01-02T03:04:05Z")
+        assert fields["WARC-Type"] == row.record_type
+        assert fields["WARC-Date"] == "2024-01-02T03:04:05Z"
         assert base64.b32decode(fields["WARC-Block-Digest"][5:]) == hashlib.sha1(block).digest()
         assert fields["WARC-Source-Block-Digest"] == digest(source_block) and row.source_intact
         assert fields["WARC-Source-Payload-Digest"] == digest(PAGE.encode())
@@ -109,7 +120,8 @@ def test_odd_rows(spark):
 
 def test_archives_survive_the_round_trip_and_are_plain_gzip(spark, tmp_path):
     nested = response("inner", b"\r\n\r\nWARC/1.0\r\n")
-    records = [nested, response("outer", nested + bytes(range(256))), response("huge", bytes(1 << 24))]
+    outer, huge = response("outer", nested + bytes(range(256))), response("huge", bytes(1 << 24))
+    records = [nested, outer, huge]
     write_warc(records_frame(spark, [*records, None]).coalesce(1), f"{tmp_path}/out")
     rows = read_warc(spark, f"{tmp_path}/out").collect()
     assert sorted(row.record for row in rows) == sorted(records)
@@ -119,6 +131,7 @@ def test_archives_survive_the_round_trip_and_are_plain_gzip(spark, tmp_path):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_cut_off_archive_gives_its_whole_records_and_one_problem(spark, tmp_path, pack):
-    (tmp_path / "crawl").write_bytes(pack(response("a", b"one")) + pack(response("b", LONG_TEXT.encode()))[:-999])
+    archive = pack(response("a", b"one")) + pack(response("b", LONG_TEXT.encode()))
+    (tmp_path / "crawl").write_bytes(archive[:-999])
     rows = build_derivatives(read_warc(spark, str(tmp_path))).collect()
     assert [row.problem for row in rows] == [None, None, "the record is cut off"]
