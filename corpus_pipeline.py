@@ -59,7 +59,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes not at all, once, or again as ``copy`` 1.
+    """Bring the sources to their weights: a document comes never, once, or again as ``copy`` 1.
 
     A null source is a source of its own. Documents without words or without an id are never taken,
     and repeated rows are planned as one and taken together.
