@@ -3,16 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_complete_json(body: Column) -> Column:
     """Whether the text is one well-formed JSON value with nothing after it.
 
-    ``from_json`` alone returns what it read before a cut and overlooks trailing text. Inside an
-    envelope, either fault keeps the parser from reaching the closing field.
+    ``from_json`` alone returns what it read before a cut and overlooks trailing text. So the text
+    is read as the first element of an array, and the second must then be the seal put behind it.
+    The seal is a hash of the text, which therefore cannot supply it itself.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, "closed boolean", {"allowSingleQuotes": "false"})
-    return F.coalesce(parsed["closed"], F.lit(False))
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
 
 
 def json_at(body: Column, path: str, data_type: str) -> Column:

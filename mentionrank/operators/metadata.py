@@ -10,16 +10,14 @@ from mentionrank.operators.ordering import first_per_key
 from mentionrank.sources.schemas import BOOK
 
 _ROW_LABEL = r"\A(0|[1-9][0-9]*)\z"
-
-
-def _columns(body: Column) -> Column:
-    """A stored file as a map from column name to its JSON text; null if the file is unreadable."""
-    return F.when(is_complete_json(body), json_at(body, "", "map<string, string>"))
+# Quotes inside a JSON string, in any spelling. Escaped backslashes go too, so as not to be split.
+_INNER_QUOTE = r"""\\\\|\\"|\\u002[27]|'"""
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The paths of the files that are not one complete JSON object."""
-    return files.where(_columns(F.col("body")).isNull()).select("path")
+    body = F.col("body")
+    return files.where(~(is_complete_json(body) & body.rlike(r"\A\s*\{"))).select("path")
 
 
 def parse_frame_files(files: DataFrame) -> DataFrame:
@@ -29,7 +27,10 @@ def parse_frame_files(files: DataFrame) -> DataFrame:
     Unreadable files give no rows, and a value of the wrong type is null.
     """
     body = F.col("body")
-    per_column = F.transform(F.map_values(_columns(body)), lambda cells: F.json_object_keys(cells))
+    # Without its quotes, a string that holds JSON cannot pass for a column with labels.
+    outline = F.regexp_replace(F.when(is_complete_json(body), body), _INNER_QUOTE, "_")
+    columns = F.map_values(json_at(outline, "", "map<string, string>"))
+    per_column = F.transform(columns, lambda cells: F.json_object_keys(cells))
     labels = F.filter(
         F.array_distinct(F.flatten(F.array_compact(per_column))),
         lambda label: label.rlike(_ROW_LABEL) & label.try_cast("long").isNotNull(),
