@@ -2,7 +2,7 @@
 
 Every key is filed under one of its words, its *anchor*. A text can only contain keys filed under
 its own words, so an equi-join on words finds all candidates, and each is then checked in full.
-This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Anchors, samples and size
+This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Anchors, filters and size
 limits decide how much work is done, never which pairs come out.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import once
+from mentionrank.operators.bloom import probably_in
 from mentionrank.operators.joins import lookup
 from mentionrank.session import materialize
 
@@ -21,12 +22,10 @@ BROADCAST_BYTES = "spark.mentionrank.index.broadcastBytes"
 CROWDED_ANCHOR = "spark.mentionrank.index.crowdedAnchor"
 _DEFAULTS = {BROADCAST_BYTES: 256 << 20, CROWDED_ANCHOR: 128}
 
-# Row limits of the two hint tables that are always broadcast. Entries beyond them are matched
-# like any other, only without the shortcut.
+# The row limit of a hint table that is always broadcast. Anchors beyond it are matched like any
+# other, only without the shortcut.
 _MOST_CROWDED_ANCHORS = 200_000
-_MOST_BUSY_PROBES = 50_000
 
-_BUSY_SAMPLE = 0.01
 _ROW_OVERHEAD_BYTES = 128
 
 
@@ -35,6 +34,7 @@ class WordIndex:
     """Keys prepared for matching. ``entries`` has their columns and ``key_words``, anchor first."""
 
     entries: DataFrame
+    key_count: int
     crowded: DataFrame | None
     fits_broadcast: bool
 
@@ -51,14 +51,14 @@ class WordIndex:
         )
         entries = materialize(keys.withColumn("key_words", _longest_first(words)))
         row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        fullest, size = (
+        fullest, count, size = (
             entries.groupBy(_anchor())
             .agg(F.count("*").alias("keys"), F.sum(row_bytes).alias("bytes"))
-            .agg(F.max("keys"), F.sum("bytes"))
+            .agg(F.max("keys"), F.sum("keys"), F.sum("bytes"))
             .first()
         )
         if (fullest or 0) <= crowd:
-            return cls(entries, None, (size or 0) <= limit)
+            return cls(entries, count or 0, None, (size or 0) <= limit)
 
         entries = materialize(_rarest_first(entries))
         crowded = (
@@ -70,7 +70,7 @@ class WordIndex:
             .limit(_MOST_CROWDED_ANCHORS)
         )
         # Keys under a crowded anchor are filed twice.
-        return cls(entries, materialize(crowded), 2 * size <= limit)
+        return cls(entries, count, materialize(crowded), 2 * size <= limit)
 
     @property
     def keys(self) -> DataFrame:
@@ -80,9 +80,10 @@ class WordIndex:
     def match(self, texts: DataFrame, text_id: str, words: Column) -> DataFrame:
         """Pair ``texts`` with the keys that lie within their ``words``, with the columns of both.
 
-        Rows with the same ``text_id`` must be copies, and their pairs may come out repeatedly. Keys
-        without words match nothing. An index that fits a broadcast is probed during the scan, so
-        the texts are never shuffled, and they may be a stream.
+        Rows with the same ``text_id`` must be copies, and each copy is paired. Keys without words
+        match nothing. An index that fits a broadcast is probed during the scan, so the texts are
+        never shuffled, and they may be a stream. With a larger one, only those texts are shuffled
+        that a Bloom filter takes for having a candidate.
         """
         if clashing := set(texts.columns) & set(self.entries.columns):
             raise ValueError(f"texts and keys must not share column names: {sorted(clashing)}")
@@ -90,16 +91,11 @@ class WordIndex:
             probes = self._probes(texts.withColumn("text_words", words))
             candidates = probes.join(F.broadcast(self._filed()), "_probe")
         else:
-            # No salt could separate the copies of a text, so they are collapsed first.
-            distinct = texts.dropDuplicates([text_id])
-            busy = self._busy_probes(texts.sample(_BUSY_SAMPLE, 0).dropDuplicates([text_id]), words)
-            likely = self._shuffled_candidates(distinct, text_id, words, busy)
+            likely = materialize(self._shuffled_candidates(texts, text_id, words))
+            wanted = probably_in(texts, likely, text_id, likely.count())
             # The merge hints keep a poor size estimate from having the index broadcast after all.
-            candidates = (
-                distinct.join(likely.hint("merge"), text_id)
-                .withColumn("text_words", words)
-                .select(*texts.columns, "text_words", F.inline("_entries"))
-            )
+            candidates = wanted.withColumn("text_words", once(words))
+            candidates = lookup(candidates, likely.hint("merge"), [text_id])
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
 
     def _filed(self) -> DataFrame:
@@ -133,48 +129,33 @@ class WordIndex:
             .drop("_word", "_partner", "_crowd")
         )
 
-    def _shuffled_candidates(
-        self, texts: DataFrame, text_id: str, words: Column, busy: DataFrame
-    ) -> DataFrame:
-        """For each text id, the ``_entries`` that are worth a full check, found by a shuffle join.
+    def _shuffled_candidates(self, texts: DataFrame, text_id: str, words: Column) -> DataFrame:
+        """Each text id with the entries that are worth a full check, found by a shuffle join.
 
-        Only ids, probes and 64-bit word signatures travel, so the shuffle is linear in the text.
-        Busy probes, which are the common words, are dropped first if no key is filed under them,
-        and otherwise salted over as many partitions as their share of the rows calls for.
+        Probes that no key is filed under are dropped during the scan. Of the others, only ids and
+        64-bit word signatures travel. A probe with more than one partition's share of the rows is
+        salted over as many as it needs; there cannot be more such probes than partitions.
         """
         filed = self._filed().withColumn("_needed", once(_signature("key_words")))
         worded = texts.withColumn("text_words", words)
+        probes = self._probes(worded.withColumn("_held", once(_signature("text_words"))))
+        probes = probably_in(probes, self._filed(), "_probe", self.key_count)
+        probes = materialize(probes.select(text_id, "_probe", "_held").distinct())
+
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = F.ceil(F.count("*") * partitions / max(probes.count(), 1))
+        busy = F.broadcast(probes.groupBy("_probe").agg(shares.alias("_ways")).where("_ways > 1"))
         ways = F.coalesce("_ways", F.lit(1))
-        probes = (
-            self._probes(worded.withColumn("_held", once(_signature("text_words"))))
-            .join(busy, "_probe", "left")
-            .where(ways > 0)
-            .select(text_id, "_probe", "_held", F.pmod(F.xxhash64(text_id), ways).alias("_salt"))
-        )
-        salted = (
-            filed.join(busy, "_probe", "left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-            .drop("_ways")
-        )
+        one_salt, every_salt = F.pmod(F.xxhash64(text_id), ways), F.sequence(F.lit(0), ways - 1)
+        salted = filed.join(busy, "_probe", "left").withColumn("_salt", F.explode(every_salt))
         return (
-            probes.join(salted.hint("merge"), ["_probe", "_salt"])
+            probes.join(busy, "_probe", "left")
+            .withColumn("_salt", one_salt)
+            .join(salted.hint("merge"), ["_probe", "_salt"])
             .where(F.col("_held").bitwiseAND(F.col("_needed")) == F.col("_needed"))
-            .groupBy(text_id)
-            .agg(F.collect_set(F.struct(*self.entries.columns)).alias("_entries"))
+            .select(text_id, *self.entries.columns)
         )
 
-    def _busy_probes(self, sample: DataFrame, words: Column) -> DataFrame:
-        """The commonest probes of a sample, each with its number of salts; 0 if it finds no key."""
-        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = self._probes(sample.withColumn("text_words", words)).groupBy("_probe").count()
-        busy = materialize(counts.orderBy(F.desc("count"), "_probe").limit(_MOST_BUSY_PROBES))
-        filed = self._filed().select("_probe")
-        used = materialize(filed.join(F.broadcast(busy), "_probe").distinct())
-        share = F.col("count") / used.agg(F.sum("count")).scalar()
-        used = used.select("_probe", F.ceil(share * partitions).cast("int").alias("_ways"))
-        ways = busy.select("_probe").join(used, "_probe", "left").fillna(0)
-        return F.broadcast(materialize(ways))
-
 
 def _anchor() -> Column:
     return F.get("key_words", 0)

@@ -33,7 +33,7 @@ def test_every_strategy_finds_exactly_the_mentions(spark, broadcast, crowded):
     needed = {key: brute_force.key_words(key) for key in keys}
     held = [set(brute_force.words(text)) for text in texts]
     expected = [(i, k) for i, has in enumerate(held) for k in keys if set() < needed[k] <= has]
-    assert_same_rows(match_posts(posts, index).drop("text"), expected * (2 if broadcast else 1))
+    assert_same_rows(match_posts(posts, index).drop("text"), expected * 2)
     assert_same_rows(find_mentions(posts, index), expected)
 
 
@@ -63,6 +63,23 @@ def test_posts_are_pruned_split_once_and_never_shuffled(spark, tiny_dir):
     assert "ShuffleQueryStage" not in plan
 
 
+def test_with_a_large_index_only_posts_with_a_candidate_are_shuffled(large):
+    def most_rows_shuffled(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return most_rows_shuffled(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        own = written.get().value() if written.isDefined() else 0
+        return max([own, *map(most_rows_shuffled, children)])
+
+    posts = large.range(20_000).selectExpr("id AS post_id", "'the author' || id AS text")
+    keys = large.range(100).selectExpr("'(author' || id || '%20the)' AS query")
+    found = match_posts(posts, index_keys(keys))
+    assert len(found.collect()) == 100
+    adaptive = found._jdf.queryExecution().executedPlan()
+    assert 100 <= most_rows_shuffled(adaptive.executedPlan()) < 400
+
+
 @pytest.mark.parametrize("most_inline", [0, 100])
 @pytest.mark.parametrize(
     ("patterns", "blocked"),
