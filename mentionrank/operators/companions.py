@@ -4,6 +4,8 @@ An ordinary post adds a bounded number of partners to each book it names. Long r
 not expanded into their pairs. Books that stand on exactly the same long lists form a *cohort*, and
 what they share with another book through those lists depends on its cohort alone. So the long
 lists are counted between cohorts, and each cohort ranks its partners once for all its books.
+
+Books are numbered in the order of their keys, and only those numbers are paired.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +14,14 @@ from pyspark.sql import functions as F
 from mentionrank.functions.arrays import once
 from mentionrank.functions.keys import query_words
 from mentionrank.operators.joins import lookup, union_batches
-from mentionrank.operators.ordering import top_per_key
+from mentionrank.operators.mentions import key_totals, set_members
+from mentionrank.operators.ordering import number_rows, top_per_key
 from mentionrank.session import materialize
 
 # A post that names more books than this is a long list.
 LONG_LIST = 256
 
-_PAIR = ["query", "other_query"]
+_PAIR = ["book", "other_book"]
 
 
 def related_books(
@@ -28,48 +31,68 @@ def related_books(
 
     Keys of which one holds all words of the other share posts by construction, and are left out.
     """
-    sets = materialize(sets.withColumn("size", F.size("queries")).where("size > 1"))
-    members = sets.withColumn("query", F.explode("queries"))
+    sets = materialize(sets.where(F.size("queries") > 1))
+    sociable = key_totals(sets).where(F.col("mentions") >= min_shared).select("query")
+    names = number_rows(sociable, ["query"], "book")
+    numbered = lookup(set_members(sets), names, ["query"]).groupBy("set_id", "posts")
+    sets = materialize(numbered.agg(F.collect_list("book").alias("books")))
+
+    members = sets.withColumn("size", F.size("books")).withColumn("book", F.explode("books"))
     pairs = (
         members.where(F.col("size") <= long_list)
-        .withColumn("other_query", F.explode("queries"))
+        .withColumn("other_book", F.explode("books"))
         .select(*_PAIR, F.col("posts").alias("shared_posts"))
     )
-    listed = members.where(F.col("size") > long_list).drop("queries")
+    listed = members.where(F.col("size") > long_list).drop("books")
     if listed.isEmpty():
         pairs = _summed(pairs)
     else:
-        pairs = _add_long_lists(pairs, listed, k, long_list)
-    related = _unnested(pairs.where(F.col("shared_posts") >= min_shared))
-    return top_per_key(related, ["query"], [F.desc("shared_posts"), "other_query"], k)
+        pairs = _add_long_lists(pairs, listed, names, k, long_list)
+    related = _unnested(pairs.where(F.col("shared_posts") >= min_shared), names)
+    best = top_per_key(related, ["book"], [F.desc("shared_posts"), "other_book"], k)
+    return best.select("query", "other_query", "shared_posts", "rank")
 
 
-def _add_long_lists(pairs: DataFrame, listed: DataFrame, k: int, part_size: int) -> DataFrame:
+def _add_long_lists(
+    pairs: DataFrame, listed: DataFrame, names: DataFrame, k: int, part_size: int
+) -> DataFrame:
     """Add the long lists' posts to ``pairs``, and the new pairs that could reach a top ``k``."""
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "set_id")) for seed in (0, 1)])
-    cohorts = materialize(listed.groupBy("query").agg(fingerprint.alias("cohort")))
-    partners = cohorts.toDF("other_query", "other_cohort")
-    overlaps = materialize(_cohort_overlaps(lookup(listed, cohorts, ["query"]), part_size))
+    cohorts = materialize(listed.groupBy("book").agg(fingerprint.alias("cohort")))
+    partners = cohorts.toDF("other_book", "other_cohort")
+    overlaps = materialize(_cohort_overlaps(lookup(listed, cohorts, ["book"]), part_size))
 
     # Behind k usable partners in its cohort's ranking, a book met nowhere else has no chance.
     depth = 3 * k
-    lowest = top_per_key(partners, ["other_cohort"], ["other_query"], depth).drop("rank")
-    ranking = [F.desc("on_lists"), "other_query"]
+    lowest = top_per_key(partners, ["other_cohort"], ["other_book"], depth).drop("rank")
+    ranking = [F.desc("on_lists"), "other_book"]
     leaders = top_per_key(lookup(overlaps, lowest, ["other_cohort"]), ["cohort"], ranking, depth)
-    offered = materialize(_unnested(lookup(cohorts, leaders, ["cohort"]).select(*_PAIR)))
+    offered = lookup(cohorts, leaders, ["cohort"]).select(*_PAIR)
+    offered = materialize(_unnested(offered, names).select(*_PAIR))
 
     # A key that is nested with too many of the leaders has to look at all its partners.
-    served = offered.groupBy("query").count().where(F.col("count") >= k)
-    others = cohorts.join(served, "query", "left_anti").join(overlaps, "cohort")
-    candidates = _summed(union_batches(pairs, offered, others.join(partners, "other_cohort")))
+    served = offered.groupBy("book").count().where(F.col("count") >= k)
+    unserved = lookup(cohorts.join(served, "book", "left_anti"), overlaps, ["cohort"])
+    others = _with_partners(unserved, partners, part_size)
+    candidates = _summed(union_batches(pairs, offered, others))
 
-    candidates = lookup(candidates, cohorts, ["query"], "left")
-    candidates = lookup(candidates, partners, ["other_query"], "left")
+    candidates = lookup(candidates, cohorts, ["book"], "left")
+    candidates = lookup(candidates, partners, ["other_book"], "left")
     candidates = lookup(candidates, overlaps, ["cohort", "other_cohort"], "left")
     total = F.zeroifnull("shared_posts") + F.zeroifnull("on_lists")
     return candidates.select(*_PAIR, total.alias("shared_posts"))
 
 
+def _with_partners(rows: DataFrame, partners: DataFrame, part_size: int) -> DataFrame:
+    """Each row with every book of its ``other_cohort``. Large cohorts are split among tasks."""
+    sizes = partners.groupBy("other_cohort").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    own_part = F.pmod(F.xxhash64("other_book"), "parts")
+    everywhere = lookup(rows, sizes, ["other_cohort"]).withColumn("part", every_part)
+    in_one_part = lookup(partners, sizes, ["other_cohort"]).withColumn("part", own_part)
+    return everywhere.join(in_one_part, ["other_cohort", "part"]).select(*_PAIR)
+
+
 def _cohort_overlaps(listed: DataFrame, part_size: int) -> DataFrame:
     """The posts ``on_lists`` that two cohorts share. Each list is split among tasks in parts."""
     parts = F.col("parts")
@@ -93,10 +116,14 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(F.sum("shared_posts").alias("shared_posts"))
 
 
-def _unnested(pairs: DataFrame) -> DataFrame:
+def _unnested(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The pairs in which each key has a word of its own, with those keys."""
+
     def has_own_word(words: str, other: str) -> Column:
         return F.size(F.array_except(words, other)) > 0
 
+    others = names.withColumnsRenamed({"query": "other_query", "book": "other_book"})
+    pairs = lookup(lookup(pairs, names, ["book"]), others, ["other_book"])
     return (
         pairs.withColumn("_words", once(query_words("query")))
         .withColumn("_others", once(query_words("other_query")))

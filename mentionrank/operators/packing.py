@@ -19,6 +19,7 @@ from mentionrank.functions.arrays import let, scan
 from mentionrank.functions.keys import KEY_SEPARATOR, request_url
 from mentionrank.functions.numbers import quotient
 from mentionrank.operators.ordering import Order, number_rows
+from mentionrank.session import materialize
 
 BLOCK_SIZE = 256
 
@@ -48,9 +49,10 @@ def pack_queries(
     blocks = numbered.groupBy(quotient(F.col("key_no"), block_size).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("key_no", "query", width))).alias("keys")
     )
+    blocks = materialize(blocks)
     widths = F.col("keys.width")
     effects = blocks.select("block", _effect(widths, place, capacity).alias("effect"))
-    cursors = _cursors(effects, ceil(numbered.count() / block_size), capacity, block_size)
+    cursors = _cursors(effects, blocks.count(), capacity, block_size)
 
     after_each_key = F.slice(scan(widths, F.col("cursor"), place), 2, block_size)
     packed = F.zip_with(

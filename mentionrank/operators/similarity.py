@@ -51,16 +51,24 @@ def similar_keys(
     )
     shared = F.size(F.array_intersect(key_trigrams("query_a"), key_trigrams("query_b")))
     similarity = F.expr("shared / (size_a + size_b - shared)").alias("similarity")
+    pairs = _candidates(sketches, threshold, tile_size)
+    for end in "ab":
+        named = sketches.select(*_suffixed(("id", "query", "size"), end))
+        pairs = lookup(pairs, named, [f"id_{end}"])
+    ends = F.col("query_a"), F.col("query_b")
     return (
-        _candidates(sketches, threshold, tile_size)
-        .withColumn("shared", once(shared))
-        .select("query_a", "query_b", similarity)
+        pairs.withColumn("shared", once(shared))
+        .select(F.least(*ends).alias("query_a"), F.greatest(*ends).alias("query_b"), similarity)
         .where(F.col("similarity") >= threshold)
     )
 
 
 def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Distinct bucket mates whose bitmaps are close enough. Large buckets are joined in tiles."""
+    """The ids of bucket mates whose sizes and bitmaps are close enough, each pair once.
+
+    Large buckets are joined in tiles. Size classes are so wide that a key can reach the threshold
+    only within its own class or a neighbouring one, and the smaller key visits the next.
+    """
     members = sketches.select("id", F.explode("buckets").alias("bucket"))
     shared = (
         members.groupBy("bucket")
@@ -70,28 +78,35 @@ def _candidates(sketches: DataFrame, threshold: float, tile_size: int) -> DataFr
     )
     # Spark's size estimates overlook that members are exploded, and might have them broadcast.
     mates = lookup(members, shared.hint("merge"), ["bucket"])
-    tiled = materialize(mates.join(sketches.drop("buckets").hint("merge"), "id"))
+    tiled = materialize(mates.join(sketches.drop("buckets", "query").hint("merge"), "id"))
+    own_class = F.floor(F.log("size") / log(1.001 / threshold))
 
-    def side(name: str, other: str) -> DataFrame:
-        return tiled.select(
+    def side(name: str, other: str, further: int) -> DataFrame:
+        classes = F.posexplode(F.sequence(own_class, own_class + further))
+        return tiled.select("*", classes.alias("visiting", "size_class")).select(
             "bucket",
-            F.pmod(F.xxhash64("query"), "tiles").alias(f"tile_{name}"),
+            "size_class",
+            F.pmod(F.xxhash64("id"), "tiles").alias(f"tile_{name}"),
             F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias(f"tile_{other}"),
-            *[F.col(column).alias(f"{column}_{name}") for column in ("query", "size", *_BITMAP)],
+            *_suffixed(("id", "size", "visiting", *_BITMAP), name),
         )
 
     # Each differing bit stands for at least one trigram that only one of the two keys has.
     differing = " + ".join(f"bit_count({bits}_a ^ {bits}_b)" for bits in _BITMAP)
     allowed = f"ceil({(1 - threshold) / (1 + threshold)}D * (size_a + size_b))"
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), ["bucket", "tile_a", "tile_b"])
-        .where(f"{differing} <= {allowed} AND query_a < query_b")
-        .select("query_a", "query_b", "size_a", "size_b")
+        side("a", "b", 1)
+        .join(side("b", "a", 0).hint("merge"), ["bucket", "size_class", "tile_a", "tile_b"])
+        .where(f"(visiting_a = 1 OR id_a < id_b) AND {differing} <= {allowed}")
+        .select("id_a", "id_b")
         .distinct()
     )
 
 
+def _suffixed(columns: tuple[str, ...], end: str) -> list[Column]:
+    return [F.col(column).alias(f"{column}_{end}") for column in columns]
+
+
 def _sketch(bands: int, rows: int):
     """A function from a set of hashes to its ``size``, its bucket in each band, and its bitmap."""
     bitmap_columns = list(_BITMAP)
