@@ -12,13 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionrank.defaults import COUNTS_URL, CatalogSettings
 from mentionrank.jobs import JOBS
 from mentionrank.session import build_session
-from mentionrank.sources.service import RateLimit, Transport, http_transport
+from mentionrank.sources.service import RateLimit, http_transport
 from mentionrank.streaming.runner import Pace
 
 # Arguments that bundle several options, with the type of each.
 _BUNDLES = {
+    CatalogSettings: {"shop": str, "endpoint": str, "stop_words": str, "bracket_patterns": str},
     Pace: {"interval": str, "files_per_batch": int, "lateness": str},
     RateLimit: {"per_second": float, "lanes": int, "attempts": int},
 }
@@ -29,10 +31,6 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _transport(token_file: str) -> Transport:
-    return http_transport(Path(token_file).read_text(encoding="utf-8").strip())
-
-
 def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -45,14 +43,17 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     kind = option.annotation
     if kind in _BUNDLES:
         for name, parse in _BUNDLES[kind].items():
-            command.add_argument(_flag(name), type=parse, default=getattr(option.default, name))
-    elif kind == Transport:
+            default = getattr(option.default, name)
+            count = "*" if isinstance(default, tuple) else None
+            command.add_argument(_flag(name), type=parse, nargs=count, default=default)
+    elif option.name == "transport":
         about = "a file that holds the service's bearer token"
-        command.add_argument(
-            "--token-file", dest=option.name, type=_transport, required=True, help=about
-        )
+        command.add_argument("--token-file", required=option.default is option.empty, help=about)
+    elif option.default is option.empty:
+        command.add_argument(_flag(option.name), required=True)
     else:
-        parse = {datetime: _instant, int: int, float: float, Sequence[int]: int}.get(kind, str)
+        instants = {datetime: _instant, datetime | None: _instant}
+        parse = {**instants, int: int, float: float, Sequence[int]: int}.get(kind, str)
         command.add_argument(
             _flag(option.name),
             type=parse,
@@ -77,7 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen job with the parsed options."""
-    job, given = JOBS[arguments.job], vars(arguments)
+    job, given = JOBS[arguments.job], {**vars(arguments), "transport": None}
+    if given.get("token_file"):
+        token = Path(arguments.token_file).read_text(encoding="utf-8").strip()
+        given["transport"] = http_transport(token, given.get("endpoint", COUNTS_URL))
     options = {
         option.name: (
             option.annotation(**{name: given[name] for name in _BUNDLES[option.annotation]})

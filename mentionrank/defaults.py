@@ -1,7 +1,11 @@
 """Default settings. Every one of them is an argument of the functions that use it."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+from mentionrank.functions.text import BRACKET_PATTERNS, STOP_WORDS
+
 SHOP_URL = "https://www.shop.example/"
 COUNTS_URL = "https://api.social.example/2/posts/counts/recent?query="
 
@@ -14,7 +18,19 @@ RATE_LIMIT_PAUSE = timedelta(seconds=60)
 BOARD_SIZE = 100
 PACKS_KEPT = 100
 
-# The reporting calendar: the end of the counted week, and the moment live figures stand for.
+# The reporting calendar: the end of the counted week, when its leaderboard is published, and the
+# moment that live figures stand for.
 WEEK = timedelta(days=7)
 WEEK_END = datetime(2024, 1, 29, tzinfo=UTC)
+PUBLISHED_AT = datetime(2024, 1, 30, tzinfo=UTC)
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class CatalogSettings:
+    """Where books are found and counted, and what is left out of their search keys."""
+
+    shop: str = SHOP_URL
+    endpoint: str = COUNTS_URL
+    stop_words: Sequence[str] = STOP_WORDS
+    bracket_patterns: Sequence[str] = BRACKET_PATTERNS

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.functions.text import (
     NON_SPACE,
     OTHER_CHARACTER,
@@ -37,9 +38,14 @@ def join_authors(authors: Column | str) -> Column:
     return strip(F.array_join(authors, " "))
 
 
-def search_text(title_short: Column | str, author_text: Column | str) -> Column:
+def search_text(
+    title_short: Column | str,
+    author_text: Column | str,
+    settings: CatalogSettings = CatalogSettings(),
+) -> Column:
     """The normalised words by which posts name a book; null if either part is."""
-    return normalize_text(F.concat(title_short, F.lit(" "), author_text))
+    names = F.concat(title_short, F.lit(" "), author_text)
+    return normalize_text(names, settings.stop_words, settings.bracket_patterns)
 
 
 def author_tokens(author_text: Column | str) -> Column:

@@ -14,6 +14,7 @@ STOP_WORDS = tuple("a an the dr mr mrs prof msgr rev rt sr jr phd lcsw esq".spli
 # Asides such as a series name or an edition note. They never span lines.
 PARENTHESISED = r"\([^)\n]*\)"
 ANGLE_BRACKETED = r"<[^>\n]*>"
+BRACKET_PATTERNS = (PARENTHESISED, ANGLE_BRACKETED)
 
 # Java's \w and \s know only ASCII, so the Unicode classes are spelled out.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -37,9 +38,12 @@ def word_set(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}+"), 0))
 
 
-def strip_bracketed(text: Column | str) -> Column:
-    """Put a space in place of each ``(...)``, and then of each ``<...>``."""
-    return F.regexp_replace(F.regexp_replace(text, PARENTHESISED, " "), ANGLE_BRACKETED, " ")
+def strip_bracketed(text: Column | str, patterns: Sequence[str] = BRACKET_PATTERNS) -> Column:
+    """Put a space in place of each pattern in turn: by default ``(...)``, and then ``<...>``."""
+    stripped = F.col(text) if isinstance(text, str) else text
+    for pattern in patterns:
+        stripped = F.regexp_replace(stripped, pattern, " ")
+    return stripped
 
 
 def remove_stop_words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -65,23 +69,28 @@ def remove_stop_words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS
     return F.btrim(F.aggregate(words, F.concat(start, F.lower(text), end), without), F.lit("AZ"))
 
 
-def normalize_text(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+def normalize_text(
+    text: Column | str,
+    stop_words: Sequence[str] = STOP_WORDS,
+    bracket_patterns: Sequence[str] = BRACKET_PATTERNS,
+) -> Column:
     """Reduce text to lower-case words between single spaces, without asides or stop words.
 
-    Stop words are removed both before and after the asides. The order of those passes shows only
-    where a stop word is followed by another or by nothing, so all other text takes a single pass.
+    Stop words are removed both before and after the asides. With the usual brackets, the order of
+    those passes shows only where a stop word is followed by another or by nothing, so all other
+    text takes a single pass.
     """
     stop = " (?:" + "|".join(re.escape(word.lower()) for word in stop_words) + ")(?= )"
+    first_pass = strip_bracketed(remove_stop_words(text, stop_words), bracket_patterns)
+    bare = both_passes = remove_stop_words(first_pass, stop_words)
 
     def without_stop_words(padded: Column) -> Column:
-        first_pass = strip_bracketed(remove_stop_words(text, stop_words))
         order_matters = padded.rlike(rf"{stop} *(?:{stop}|\z)")
-        at_once = F.regexp_replace(padded, stop, "")
-        return F.when(order_matters, remove_stop_words(first_pass, stop_words)).otherwise(at_once)
+        return F.when(order_matters, both_passes).otherwise(F.regexp_replace(padded, stop, ""))
 
-    bare = F.concat(F.lit(" "), strip_bracketed(F.lower(text)), F.lit(" "))
-    if stop_words:
-        bare = let(bare, without_stop_words)
+    if tuple(bracket_patterns) == BRACKET_PATTERNS and "".join(stop_words).isalnum():
+        padded = F.concat(F.lit(" "), strip_bracketed(F.lower(text)), F.lit(" "))
+        bare = let(padded, without_stop_words)
     return F.trim(F.regexp_replace(bare, f"{OTHER_CHARACTER}+", " "))
 
 

@@ -21,3 +21,9 @@ def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
 
 
 JOBS = dict(_find_jobs())
+
+
+def needs_only_input(name: str) -> bool:
+    """Whether a job can be called with nothing but a session and an input folder."""
+    options = list(inspect.signature(JOBS[name]).parameters.values())[2:]
+    return all(option.default is not option.empty for option in options)

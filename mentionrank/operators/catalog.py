@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.functions.arrays import once
 from mentionrank.functions.books import author_tokens, join_authors, search_text, short_title
 from mentionrank.functions.keys import encode_query, sorted_words
@@ -18,7 +19,7 @@ ARRIVAL = ("run_id", "src_ord")
 MIN_DISTINCT_WORDS = 3
 
 
-def with_search_keys(books: DataFrame) -> DataFrame:
+def with_search_keys(books: DataFrame, settings: CatalogSettings = CatalogSettings()) -> DataFrame:
     """Add ``title_short``, ``author_text``, ``search_text``, its sorted ``words`` and ``query``.
 
     A record without title or authors has null ``search_text`` and the empty key ``()``.
@@ -26,7 +27,7 @@ def with_search_keys(books: DataFrame) -> DataFrame:
     names = {"title_short": short_title("title"), "author_text": join_authors("authors")}
     return (
         books.withColumns(names)
-        .withColumn("search_text", once(search_text("title_short", "author_text")))
+        .withColumn("search_text", once(search_text("title_short", "author_text", settings)))
         .withColumn("words", sorted_words("search_text"))
         .withColumn("query", encode_query("words"))
     )
@@ -67,13 +68,22 @@ def is_author_only() -> Column:
     return F.array_distinct("words") == author_tokens("author_text")
 
 
+def first_records(keyed: DataFrame, order: Order = ARRIVAL, per: Sequence[str] = ()) -> DataFrame:
+    """The first complete record of each key in the rows of ``with_search_keys``, usable or not."""
+    return first_per_key(keyed.where(metadata_fault().isNull()), [*per, "query"], order)
+
+
 def select_catalog(keyed: DataFrame, order: Order = ARRIVAL, per: Sequence[str] = ()) -> DataFrame:
     """Keep the first complete record of each usable key in the rows of ``with_search_keys``.
 
     With ``per``, each group gets a catalog of its own. The author test comes last, so a key stands
     or falls with its first record.
     """
-    firsts = first_per_key(keyed.where(metadata_fault().isNull()), [*per, "query"], order)
+    return usable_records(first_records(keyed, order, per))
+
+
+def usable_records(firsts: DataFrame) -> DataFrame:
+    """Those of the ``first_records`` whose key names a book."""
     return firsts.where(key_fault().isNull() & ~is_author_only()).drop("search_text", "words")
 
 

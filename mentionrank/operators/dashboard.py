@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.defaults import WEEK
-from mentionrank.functions.keys import search_query
+from mentionrank.functions.keys import resume_url, search_query
 from mentionrank.functions.numbers import quotient
 from mentionrank.functions.times import STAMP_FORMAT, format_utc, shifted
 from mentionrank.operators.joins import lookup, union_batches
 from mentionrank.operators.leaderboard import rank_books
 from mentionrank.operators.mentions import count_since_watermark, index_keys, match_posts
 from mentionrank.operators.ordering import first_per_key, top_per_key
+from mentionrank.operators.replies import request_totals
 from mentionrank.session import materialize
 
 # Year bands: one from antiquity to 1900, then steps of 25 years up to the current year.
@@ -41,6 +42,19 @@ def live_board(board: DataFrame, posts: DataFrame, as_of: datetime) -> DataFrame
     return add_deltas(counted).withColumns({"is_updated": updated, "note": F.when(updated, note)})
 
 
+def refreshed_board(board: DataFrame, replies: DataFrame) -> DataFrame:
+    """The board plus what the service counted since each book's ``watermark``, re-ranked.
+
+    A reply covers all the time since the watermark, so only a book's latest usable one counts.
+    Replies about other books or other start times are dropped before they are parsed.
+    """
+    board = board.withColumn("request_url", resume_url("request_url", "watermark"))
+    own = replies.join(F.broadcast(board), "request_url", "left_semi")
+    totals = request_totals(own.withColumns({"run_id": F.lit(""), "kind": F.lit("counts")}))
+    deltas = totals.withColumnsRenamed({"total_count": "delta", "end_date": "counted_until"})
+    return add_deltas(board.join(F.broadcast(deltas), "request_url", "left").fillna({"delta": 0}))
+
+
 def add_deltas(board: DataFrame) -> DataFrame:
     """Re-rank by batch mentions plus ``delta``. Deltas are cumulative, never increments."""
     batch = board.withColumnsRenamed({"rank": "batch_rank", "mentions": "batch_mentions"})
@@ -110,13 +124,15 @@ def panels(live: DataFrame, catalog: DataFrame, current_year: int) -> DataFrame:
     )
 
 
+def caption(books: Column, end: Column) -> Column:
+    """The line that says how many books are tracked, and for which seven days."""
+    first, last = (format_utc(time, "MMMM d, yyyy HH:mm:ss") for time in (shifted(end, -WEEK), end))
+    return F.concat(F.format_number(books, 0), F.lit(" books tracked, "), first, F.lit(" — "), last)
+
+
 def describe_period(catalog: DataFrame, files: DataFrame) -> DataFrame:
     """One row: the books tracked, and the seven days up to the newest file's ``modified_at``."""
     start, end = shifted("period_end", -WEEK), F.col("period_end")
-    start_text, end_text = (format_utc(time, "MMMM d, yyyy HH:mm:ss") for time in (start, end))
-    caption = F.concat(
-        F.format_number("books", 0), F.lit(" books tracked, "), start_text, F.lit(" — "), end_text
-    )
     return (
         catalog.agg(F.count("*").alias("books"))
         .withColumn("period_end", files.agg(F.max("modified_at")).scalar())
@@ -125,7 +141,7 @@ def describe_period(catalog: DataFrame, files: DataFrame) -> DataFrame:
             start.alias("period_start"),
             end,
             format_utc(end, STAMP_FORMAT).alias("run_stamp"),
-            caption.alias("caption"),
+            caption(F.col("books"), end).alias("caption"),
         )
     )
 

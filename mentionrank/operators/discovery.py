@@ -19,15 +19,16 @@ PRODUCT_PATH = r"[^/]*/dp/([01][0-9]{9})/"
 _SKETCH_BITS = 14
 
 
-def latest_crawl(manifests: DataFrame) -> str | None:
-    """The newest published crawl: the first entry of the last list that was downloaded intact."""
+def listed_crawls(manifests: DataFrame) -> DataFrame:
+    """``fetched_at`` and the first ``crawl`` of every list that was downloaded intact."""
     body = F.col("body")
     listed_first = F.when(is_complete_json(body), F.get(json_records(body, "", "id string"), 0).id)
-    newest = (
-        manifests.select("fetched_at", listed_first.alias("crawl"))
-        .orderBy(F.col("crawl").isNull(), F.desc("fetched_at"))
-        .first()
-    )
+    return manifests.select("fetched_at", once(listed_first).alias("crawl")).dropna(subset="crawl")
+
+
+def latest_crawl(manifests: DataFrame) -> str | None:
+    """The newest published crawl: the first entry of the last list that was downloaded intact."""
+    newest = listed_crawls(manifests).orderBy(F.desc("fetched_at")).first()
     return newest.crawl if newest else None
 
 
@@ -137,6 +138,11 @@ def isbn_sketches(index: DataFrame, shop: str = SHOP_URL) -> DataFrame:
     return filter_product_urls(index, shop).groupBy("crawl").agg(sketch.alias("sketch"))
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per crawl, from those of its parts. Parts may overlap."""
+    return sketches.groupBy("crawl").agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"))
+
+
 def estimate_isbns(sketches: DataFrame) -> DataFrame:
     """Distinct ISBNs per crawl and up to each crawl, from one sketch per crawl.
 

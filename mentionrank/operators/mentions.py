@@ -50,10 +50,12 @@ def posts_of_week(posts: DataFrame, week_end: datetime) -> DataFrame:
     return posts.where(in_period(F.col("created_at"), week_end, WEEK))
 
 
-def weekly_counts(posts: DataFrame, keys: DataFrame, week_end: datetime) -> DataFrame:
+def weekly_counts(
+    posts: DataFrame, keys: DataFrame, week_end: datetime, endpoint: str = COUNTS_URL
+) -> DataFrame:
     """Each key's mentions in one week, with the columns of a count reported by the service."""
     counts = count_mentions(posts_of_week(posts, week_end), index_keys(keys), "total_count")
-    return as_reported(counts, week_end)
+    return as_reported(counts, week_end, endpoint)
 
 
 def as_reported(counts: DataFrame, week_end: datetime, endpoint: str = COUNTS_URL) -> DataFrame:

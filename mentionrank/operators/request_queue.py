@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.keys import pack_keys, resume_url, url_endpoint
+from mentionrank.functions.numbers import quotient
 from mentionrank.functions.times import shifted
 from mentionrank.operators.joins import lookup
-from mentionrank.operators.ordering import running
+from mentionrank.operators.ordering import number_rows, running
 from mentionrank.operators.packing import batch_columns
 from mentionrank.operators.replies import OK, TOO_MANY_REQUESTS, request_totals
 
@@ -80,10 +81,12 @@ def _outcome() -> Column:
     return F.when(F.col("answered"), "answered").when(retry, "retry").otherwise("dead_letter")
 
 
-def due_requests(messages: DataFrame, replies: DataFrame) -> DataFrame:
-    """The distinct ``(run_id, request_url)`` that are still worth sending."""
+def due_requests(messages: DataFrame, replies: DataFrame, per_wave: int) -> DataFrame:
+    """Each ``(run_id, request_url)`` still worth sending, with its ``wave``; the oldest first."""
     due = request_states(messages, replies).where(_outcome() == "retry")
-    return due.select(*_REPLY_KEY).distinct()
+    oldest = due.groupBy(*_REPLY_KEY).agg(F.min("sent_at").alias("sent_at"))
+    placed = number_rows(oldest, ["sent_at", *_REPLY_KEY], "place")
+    return placed.select(*_REPLY_KEY, quotient(F.col("place"), per_wave).alias("wave"))
 
 
 def acknowledge(messages: DataFrame, replies: DataFrame) -> DataFrame:

@@ -1,9 +1,3 @@
 -- The catalog of stored and newly looked-up metadata, each key with its pack.
-WITH records AS (
-    SELECT *, 0 AS scope, 'stored' AS origin, (0, path, row_no) AS arrival FROM ${read_frame_snapshots}
-    UNION ALL BY NAME
-    SELECT *, 0 AS scope, 'new' AS origin, (1, run_id, src_ord) AS arrival FROM ${enrich_isbns}
-),
-keys AS MATERIALIZED ${catalog_of_records}
 SELECT query, isbn, title_short, author_text, origin, pack_no, pack_no // 10 AS batch_no
-FROM keys LEFT JOIN ${packed_keys} USING (query)
+FROM ${tracked_books}

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.operators import catalog, packing
 from mentionrank.operators.discovery import look_up_metadata
 from mentionrank.operators.joins import union_batches
 from mentionrank.operators.metadata import parse_frame_files
+from mentionrank.operators.ordering import Order
 from mentionrank.plans import views
 from mentionrank.plans.discovery.jobs import store_product_pages
 from mentionrank.session import materialize, together
@@ -27,10 +29,14 @@ def normalize_search_text(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def build_catalog(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Clean all metadata into one record per usable search key, stored under the run stamp."""
-    books = views.catalog(Inputs(spark, input_dir))
+    books = views.catalog(Inputs(spark, input_dir), settings)
     return Lake(spark, lake_dir).catalog.write(books, checked_stamp(run_stamp))
 
 
@@ -76,7 +82,11 @@ def merge_catalog_runs(
 
 
 def catalog_job(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """The weekly catalog job: discover books, add them to the known ones, and queue their counts.
 
@@ -85,28 +95,44 @@ def catalog_job(
     batch it was queued in, which are null if it is too long for the service.
     """
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
-    isbns = store_product_pages(lake, views.product_pages(inputs), stamp)
+    pages = views.product_pages(inputs, settings.shop)
+    isbns = store_product_pages(lake, pages, stamp, settings.shop)
     new = lake.metadata.write(look_up_metadata(isbns, inputs.read("raw_books")), stamp)
 
-    # A stored file is what an earlier run looked up: its path names that run.
-    stored = parse_frame_files(inputs.spread("snapshot_files")).withColumnsRenamed(
-        {"path": "run_id", "row_no": "src_ord"}
-    )
     records = union_batches(
-        stored.withColumn("origin", F.lit("stored")), new.withColumn("origin", F.lit("new"))
+        lake.additions.empty(),
+        stored_metadata(inputs).withColumn("origin", F.lit("stored")),
+        new.withColumn("origin", F.lit("new")),
     )
     stored_first = [F.col("origin") == "new", *catalog.ARRIVAL]
-    books = lake.tracked_books.write(catalog.clean_catalog(records, stored_first), stamp)
+    books = catalog.select_catalog(catalog.with_search_keys(records, settings), stored_first)
+    return track_books(inputs, lake, books, stored_first, stamp, settings).select(
+        "query", "isbn", "title_short", "author_text", "origin", "pack_no", "batch_no"
+    )
+
 
-    keys = books.select("query", "origin", *catalog.ARRIVAL)
-    packed = materialize(packing.pack_queries(keys, stored_first))
+def stored_metadata(inputs: Inputs) -> DataFrame:
+    """The records in stored files. A file is what an earlier run looked up, and names that run."""
+    records = parse_frame_files(inputs.spread("snapshot_files"))
+    return records.withColumnsRenamed({"path": "run_id", "row_no": "src_ord"})
+
+
+def track_books(
+    inputs: Inputs,
+    lake: Lake,
+    books: DataFrame,
+    order: Order,
+    stamp: str,
+    settings: CatalogSettings,
+) -> DataFrame:
+    """Store a run's catalog and queue its packs. Returns it with each key's pack and batch."""
+    books = lake.tracked_books.write(books, stamp)
+    keys = books.select("query", "origin", "added_at", *catalog.ARRIVAL)
+    packed = materialize(packing.pack_queries(keys, order))
     # Last week's counts go before the new requests appear, so no fresh count can be lost.
     lake.latest_pack_counts.clear(stamp)
     lake.latest_book_counts.clear(stamp)
-    lake.pack_requests.publish(packing.pack_requests(packed), stamp)
+    requests = packing.pack_requests(packed, settings.endpoint)
+    lake.pack_requests.publish(requests, stamp, made_with=(inputs.folder, settings))
     log.info("Run %s tracks %d books", stamp, books.count())
-
-    batched = packed.withColumns(packing.batch_columns(F.col("pack_no")))
-    return books.join(batched, "query", "left").select(
-        "query", "isbn", "title_short", "author_text", "origin", "pack_no", "batch_no"
-    )
+    return books.join(packed.withColumns(packing.batch_columns(F.col("pack_no"))), "query", "left")

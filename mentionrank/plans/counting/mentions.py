@@ -60,9 +60,14 @@ def publish_latest_counts(
 
     A row's ``end_date`` is the book's watermark, from which the speed layer counts on.
     """
-    export = Lake(spark, lake_dir).watermarks
-    export.publish(views.latest_counts(Inputs(spark, input_dir)), checked_stamp(run_stamp))
-    return export.register(LATEST_COUNTS_TABLE)
+    latest = views.latest_counts(Inputs(spark, input_dir))
+    return export_counts(Lake(spark, lake_dir), latest, checked_stamp(run_stamp))
+
+
+def export_counts(lake: Lake, latest: DataFrame, run_stamp: str) -> DataFrame:
+    """Replace the CSV export and its SQL table, and return that table."""
+    lake.watermarks.publish(latest, run_stamp)
+    return lake.watermarks.register(LATEST_COUNTS_TABLE)
 
 
 def untracked_counts(spark: SparkSession, input_dir: str) -> DataFrame:

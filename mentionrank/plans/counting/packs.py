@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mentionrank.defaults import PACKS_KEPT, WEEK_END
+from mentionrank.defaults import COUNTS_URL, PACKS_KEPT, WEEK_END
+from mentionrank.functions.keys import query_from_url, request_url
 from mentionrank.operators import group_testing
 from mentionrank.operators.mentions import as_reported, key_totals, posts_of_week
 from mentionrank.plans import views
 from mentionrank.session import materialize
-from mentionrank.sources.datasets import checked_stamp
+from mentionrank.sources.datasets import checked_stamp, content_hash
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
 
@@ -39,18 +41,62 @@ def two_stage_counts(
     """The counting job: count all packs, then the single books of the ``keep`` busiest.
 
     The posts are matched once, and the matches stored under the run stamp. Both stages count from
-    them, so they agree even after a restart. All later writes replace a table and double nothing.
+    them, so they agree even after a restart, unless the week or the queued keys have changed. All
+    later writes replace a table and double nothing.
     """
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
     packs = materialize(views.queued_packs(inputs))
-    sets = lake.mention_sets.resume(stamp, lambda: _week_sets(inputs, packs, week_end))
+    counts = _count(inputs, lake, packs, stamp, week_end, keep)
+    return lake.latest_book_counts.publish(counts, stamp)
+
+
+def count_queued_packs(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str,
+    week_end: datetime = WEEK_END,
+    keep: int = PACKS_KEPT,
+    endpoint: str = COUNTS_URL,
+) -> DataFrame:
+    """The counting job on a lake: count the packs that its catalog job published, in two stages.
+
+    The counts bear the stamp of that job's run. ``endpoint`` is the one it was given.
+    """
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    queue = lake.pack_requests.require()
+    made_with = (inputs.folder, queue.name, week_end, keep, endpoint)
+    if not lake.latest_book_counts.is_current(queue.label, made_with):
+        foreign = F.raise_error(F.lit(f"the queued packs are not addressed to {endpoint}"))
+        keys = F.coalesce(query_from_url("request_url", endpoint), foreign)
+        packs = lake.pack_requests.read(queue).select(
+            F.col("pack_no").alias("message_id"),
+            F.lit(queue.label).alias("run_id"),
+            # The keys are what follows the first "=", and an endpoint may hold several.
+            request_url(keys, "=").alias("request_url"),
+        )
+        counts = _count(inputs, lake, packs, queue.label, week_end, keep, endpoint)
+        lake.latest_book_counts.publish(counts, queue.label, made_with)
+    return lake.latest_book_counts.read()
+
+
+def _count(
+    inputs: Inputs,
+    lake: Lake,
+    packs: DataFrame,
+    stamp: str,
+    week_end: datetime,
+    keep: int,
+    endpoint: str = COUNTS_URL,
+) -> DataFrame:
+    made_with = (inputs.folder, week_end, content_hash(packs))
+    sets = lake.mention_sets.resume(stamp, made_with, lambda: _week_sets(inputs, packs, week_end))
     pack_counts = lake.latest_pack_counts.publish(group_testing.count_packs(packs, sets), stamp)
 
     kept = packs.join(group_testing.best_packs(pack_counts, keep), "message_id")
-    singles = as_reported(group_testing.keys_of_packs(kept, "run_id"), week_end)
+    singles = as_reported(group_testing.keys_of_packs(kept, "run_id"), week_end, endpoint)
     requests = lake.book_requests.publish(singles, stamp)
     counts = requests.join(key_totals(sets, "total_count"), "query", "left").fillna(0)
-    return lake.latest_book_counts.publish(as_reported(counts, week_end), stamp)
+    return as_reported(counts, week_end, endpoint)
 
 
 def two_stage_recall(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.defaults import AS_OF
 from mentionrank.operators import dashboard
-from mentionrank.operators.counts import watermarks
 from mentionrank.plans import views
 from mentionrank.plans.leaderboard.jobs import weekly_leaderboard
 from mentionrank.session import materialize
@@ -16,17 +15,30 @@ from mentionrank.sources.lake import Lake
 from mentionrank.sources.schemas import BOARD
 
 
-def served_version(inputs: Inputs, lake: Lake) -> Version:
+def served_version(inputs: Inputs, lake: Lake, published_at: datetime | None = None) -> Version:
     """The published leaderboard's version. A lake without one first gets it from the inputs."""
     if not lake.latest_board.current():
-        weekly_leaderboard(inputs.spark, inputs.folder, lake.root)
+        weekly_leaderboard(inputs.spark, inputs.folder, lake.root, published_at=published_at)
     return lake.latest_board.require()
 
 
 def served_board(lake: Lake, version: Version) -> DataFrame:
-    """A published leaderboard, each book with the ``watermark`` that the same run published."""
-    counts = lake.watermarks.read(lake.watermarks.require(version.label))
-    return lake.latest_board.read(version).select(*BOARD).join(watermarks(counts), "query")
+    """A published leaderboard, each book with the request and ``watermark`` of its count."""
+    board = lake.latest_board.read(version)
+    return board.select(*BOARD, "request_url", board.end_date.alias("watermark"))
+
+
+def served_catalog(lake: Lake, version: Version) -> DataFrame:
+    """The catalog that was published with a leaderboard."""
+    return lake.served_catalog.read(lake.served_catalog.require(version.label))
+
+
+def publish_panels(inputs: Inputs, lake: Lake, version: Version, as_of: datetime) -> DataFrame:
+    """Replace the panels by those of one leaderboard."""
+    live = dashboard.live_board(served_board(lake, version), inputs.read("posts"), as_of)
+    year = as_of.astimezone(UTC).year
+    panels = dashboard.panels(materialize(live), served_catalog(lake, version), year)
+    return lake.panels.publish(panels, version.label, made_with=(version.name,))
 
 
 def dashboard_refresh(
@@ -38,11 +50,26 @@ def dashboard_refresh(
     run, so a leaderboard job that publishes meanwhile cannot mix two weeks on one page.
     """
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    return publish_panels(inputs, lake, served_version(inputs, lake), as_of)
+
+
+def live_counts_from_replies(
+    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Re-rank the published leaderboard by the service's landed replies to its resume requests.
+
+    The result replaces the served live board. It always starts from the batch counts, which stay as
+    they are, so refreshing twice adds nothing twice.
+    """
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
     version = served_version(inputs, lake)
-    catalog = lake.served_catalog.read(lake.served_catalog.require(version.label))
-    live = dashboard.live_board(served_board(lake, version), inputs.read("posts"), as_of)
-    panels = dashboard.panels(materialize(live), catalog, as_of.astimezone(UTC).year)
-    return lake.panels.publish(panels, version.label)
+    replies = inputs.read("resume_responses")
+    live = materialize(dashboard.refreshed_board(served_board(lake, version), replies))
+    lake.live_board.publish(live, f"replies-{version.name}")
+    return live.select(
+        *("query", "rank", "batch_rank", "shortened_title", "author", "year", "batch_mentions"),
+        *("delta", "mentions", "watermark", "response_id", "counted_until"),
+    )
 
 
 def merge_live_counts(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:

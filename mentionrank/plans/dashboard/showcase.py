@@ -1,10 +1,17 @@
-"""The sample posts shown next to the leaderboard."""
+"""The caption and the sample posts shown next to the leaderboard."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mentionrank.defaults import AS_OF, PUBLISHED_AT
 from mentionrank.operators import dashboard
+from mentionrank.operators.joins import union_batches
 from mentionrank.plans import views
+from mentionrank.plans.dashboard import figures
 from mentionrank.sources.inputs import Inputs
+from mentionrank.sources.lake import Lake
 
 SEED = "42"
 
@@ -26,3 +33,35 @@ def recent_posts(spark: SparkSession, input_dir: str, seed: str = SEED) -> DataF
     inputs = Inputs(spark, input_dir)
     sample = sample_search_requests(spark, input_dir, seed)
     return dashboard.showcase_posts(sample, inputs.spread("posts"), inputs.read("accounts"))
+
+
+def serve_published_page(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    seed: str = SEED,
+    published_at: datetime = PUBLISHED_AT,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Replace the page's caption and sample posts by those of the published leaderboard.
+
+    Board, catalog and time of publication come from the lake, so counts and metadata that have
+    landed since change nothing. Only a lake without a leaderboard first gets one, dated
+    ``published_at``. Panels that show another leaderboard are replaced too, as of ``as_of``.
+    """
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    version = figures.served_version(inputs, lake, published_at)
+    if not lake.panels.is_current(version.label, made_with=(version.name,)):
+        figures.publish_panels(inputs, lake, version, as_of)
+
+    board, published = figures.served_board(lake, version), F.lit(version.published_at)
+    caption = figures.served_catalog(lake, version).agg(
+        F.lit("caption").alias("panel"),
+        F.lit(1).alias("position"),
+        dashboard.caption(F.count("*"), published).alias("text"),
+    )
+    sample = dashboard.sample_searches(board, seed)
+    shown = dashboard.showcase_posts(sample, inputs.spread("posts"), inputs.read("accounts"))
+    posts = shown.join(board, "query").withColumn("panel", F.lit("posts"))
+    page = union_batches(caption, posts).withColumn("published_at", published)
+    return lake.page.publish(page, version.label, made_with=(version.name,))

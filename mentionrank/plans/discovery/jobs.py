@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import SHOP_URL
 from mentionrank.operators import discovery
 from mentionrank.operators.packing import chunk_isbns
 from mentionrank.plans import views
@@ -14,16 +15,20 @@ from mentionrank.sources.lake import Lake
 PRODUCT_PAGES_TABLE = "mentionrank_product_pages"
 
 
-def store_product_pages(lake: Lake, pages: DataFrame, run_stamp: str) -> DataFrame:
+def store_product_pages(lake: Lake, pages: DataFrame, run_stamp: str, shop: str) -> DataFrame:
     """Store product pages as a SQL table and export their ISBNs; return the export as read back."""
     lake.product_pages.write(pages, run_stamp)
     folder = lake.product_pages.folder(run_stamp)
     table = register_table(lake.spark, PRODUCT_PAGES_TABLE, folder, "parquet")
-    return lake.isbns.write(discovery.distinct_isbns(table), run_stamp)
+    return lake.isbns.write(discovery.distinct_isbns(table, shop), run_stamp)
 
 
 def discover_isbns(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    shop: str = SHOP_URL,
 ) -> DataFrame:
     """Find the distinct ISBNs in the shop's product URLs of the newest published crawl.
 
@@ -32,21 +37,25 @@ def discover_isbns(
     """
     inputs = Inputs(spark, input_dir)
     crawl = discovery.latest_crawl(inputs.read("crawl_manifests"))
-    pages = discovery.product_pages(inputs.read("crawl_index"), crawl)
-    isbns = store_product_pages(Lake(spark, lake_dir), pages, checked_stamp(run_stamp))
+    pages = discovery.product_pages(inputs.read("crawl_index"), crawl, shop)
+    isbns = store_product_pages(Lake(spark, lake_dir), pages, checked_stamp(run_stamp), shop)
     return isbns.withColumn("crawl", F.lit(crawl).cast("string"))
 
 
 def enrich_isbns(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    shop: str = SHOP_URL,
 ) -> DataFrame:
     """Look up all metadata records of the discovered ISBNs, and store them under the run stamp."""
     inputs = Inputs(spark, input_dir)
-    isbns = discovery.distinct_isbns(views.product_pages(inputs))
+    isbns = views.discovered_isbns(inputs, shop)
     records = discovery.look_up_metadata(isbns, inputs.read("raw_books"))
     return Lake(spark, lake_dir).metadata.write(records, checked_stamp(run_stamp))
 
 
-def chunk_isbn_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
+def chunk_isbn_lookups(spark: SparkSession, input_dir: str, shop: str = SHOP_URL) -> DataFrame:
     """Cut the discovered ISBNs into payloads for the metadata service's bulk lookup."""
-    return chunk_isbns(discovery.distinct_isbns(views.product_pages(Inputs(spark, input_dir))))
+    return chunk_isbns(views.discovered_isbns(Inputs(spark, input_dir), shop))

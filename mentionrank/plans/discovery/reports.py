@@ -1,10 +1,9 @@
 """How much each crawl contributes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import SHOP_URL
 from mentionrank.operators import discovery
 from mentionrank.operators.catalog import select_catalog
 from mentionrank.operators.mentions import index_keys, match_posts
@@ -33,16 +32,24 @@ def approx_distinct_isbns(
     input_dir: str,
     lake_dir: str | None = None,
     run_stamp: str | None = None,
-    refresh: Sequence[str] = (),
+    shop: str = SHOP_URL,
 ) -> DataFrame:
     """Estimate the distinct ISBNs in each crawl and up to it, to size the metadata lookups.
 
-    The lake keeps one small sketch per crawl, and only crawls without one are read. Name a crawl
-    in ``refresh`` if it has grown since it was sketched.
+    The lake keeps one small sketch per crawl and a list of the files that went into them. Only
+    other files are read, whether they start a crawl or add to one. If a listed file has changed or
+    gone, all sketches are made anew. Sketching a file twice, as after a stop, does no harm.
     """
-    stored = Lake(spark, lake_dir).isbn_sketches
-    kept = stored.read_or_empty().where(~F.col("crawl").isin(*refresh))
-    known = [row.crawl for row in kept.select("crawl").collect()]
-    unseen = Inputs(spark, input_dir).read("crawl_index").where(~F.col("crawl").isin(*known))
-    sketches = kept.unionByName(discovery.isbn_sketches(unseen))
-    return discovery.estimate_isbns(stored.publish(sketches, checked_stamp(run_stamp)))
+    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    present, index = inputs.listing("crawl_index"), inputs.read("crawl_index")
+    kept, ledger = lake.isbn_sketches.empty(), lake.sketched_files.current()
+    if ledger and lake.isbn_sketches.is_current(ledger.label, (shop,)):
+        sketched = lake.sketched_files.read(ledger)
+        if sketched.subtract(present).isEmpty():
+            unseen = [row.file_path for row in present.subtract(sketched).collect()]
+            kept = lake.isbn_sketches.read()
+            index = index.where(F.col("_metadata.file_path").isin(unseen))
+    sketches = discovery.merge_sketches(kept.unionByName(discovery.isbn_sketches(index, shop)))
+    stored = lake.isbn_sketches.publish(sketches, stamp, (shop,))
+    lake.sketched_files.publish(present, stamp)
+    return discovery.estimate_isbns(stored)

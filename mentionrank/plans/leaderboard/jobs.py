@@ -6,27 +6,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import WEEK_END
-from mentionrank.functions.keys import query_from_url
+from mentionrank.defaults import PACKS_KEPT, WEEK_END, CatalogSettings
+from mentionrank.functions.keys import KEY_SEPARATOR, query_from_url
 from mentionrank.operators import discovery, leaderboard, request_queue
-from mentionrank.operators.catalog import clean_catalog
+from mentionrank.operators.catalog import select_catalog, with_search_keys
 from mentionrank.operators.mentions import weekly_counts
 from mentionrank.operators.ordering import newest_run
 from mentionrank.plans import views
-from mentionrank.plans.counting.mentions import publish_latest_counts
-from mentionrank.session import together
+from mentionrank.plans.catalog.jobs import catalog_job
+from mentionrank.plans.counting.mentions import export_counts
+from mentionrank.plans.counting.packs import count_queued_packs
+from mentionrank.session import materialize, together
 from mentionrank.sources.datasets import checked_stamp
+from mentionrank.sources.exchange import register_table
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
 from mentionrank.sources.schemas import BOARD
 
 log = logging.getLogger(__name__)
 
+LATEST_FACTS_TABLE = "mentionrank_latest_facts"
+
 _CANDIDATE = ("query", "shortened_title", "author", "year", "mentions")
 
 
 def weekly_leaderboard(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    published_at: datetime | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """The leaderboard job: publish the 100 most-mentioned books by the newest landed counts.
 
@@ -37,16 +47,58 @@ def weekly_leaderboard(
     _, counts, catalog = together(
         spark,
         lambda: warn_of_backlog(inputs.read("count_requests"), inputs.read("api_responses")),
-        lambda: publish_latest_counts(spark, input_dir, lake.root, stamp),
-        lambda: lake.served_catalog.publish(views.catalog(inputs), stamp),
+        lambda: materialize(views.latest_counts(inputs, settings.endpoint)),
+        lambda: lake.served_catalog.publish(views.catalog(inputs, settings), stamp),
     )
-    books = leaderboard.counted_books(counts, catalog)
-    _, board = together(
+    books = materialize(leaderboard.counted_books(counts, catalog))
+    *_, board = together(
         spark,
+        lambda: export_counts(lake, counts, stamp),
         lambda: _store_facts(lake, books, stamp),
         lambda: lake.boards.write(views.ranked(inputs, books), stamp),
     )
-    return _serve_board(lake, board, stamp).select(*BOARD)
+    return _serve_board(lake, board, stamp, (), published_at).select(*BOARD)
+
+
+def chain_weekly_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    week_end: datetime = WEEK_END,
+    keep: int = PACKS_KEPT,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
+    """Run the catalog, counting and leaderboard jobs in turn, each from what the last one stored.
+
+    Each job's last output notes what it was made from. Started again with the same stamp, the chain
+    goes on at the first job that is unfinished or whose parameters or input version have changed.
+    Each ranked book comes with its pack and that pack's count.
+    """
+    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    if not lake.pack_requests.is_current(stamp, made_with=(inputs.folder, settings)):
+        catalog_job(spark, input_dir, lake.root, stamp, settings)
+    count_queued_packs(spark, input_dir, lake.root, week_end, keep, settings.endpoint)
+    board = rank_stored_counts(spark, input_dir, lake.root)
+
+    keys = F.split(query_from_url("request_url", settings.endpoint), KEY_SEPARATOR)
+    members = lake.pack_requests.read().select("pack_no", F.explode(keys).alias("query"))
+    origins = lake.tracked_books.read(stamp).select("query", "origin")
+    totals = lake.latest_pack_counts.read().withColumnRenamed("message_id", "pack_no")
+    for details, key in ((origins, "query"), (members, "query"), (totals, "pack_no")):
+        board = F.broadcast(board).join(details, key)
+    return board.select(*BOARD, "isbn", "origin", "pack_no", "pack_count")
+
+
+def rank_stored_counts(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
+    """The leaderboard job on a lake: rank its latest counts by the catalog of the same run."""
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    counted = lake.latest_book_counts.require()
+    stamp, made_with = counted.label, (inputs.folder, counted.name)
+    if not lake.latest_board.is_current(stamp, made_with):
+        counts, catalog = lake.latest_book_counts.read(counted), lake.tracked_books.read(stamp)
+        rank_and_publish(inputs, lake, counts, catalog, stamp, made_with, min_mentions=0)
+    return lake.latest_board.read().select(*BOARD, "isbn")
 
 
 def crawl_to_leaderboard(
@@ -55,39 +107,57 @@ def crawl_to_leaderboard(
     lake_dir: str | None = None,
     run_stamp: str | None = None,
     week_end: datetime = WEEK_END,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """The whole batch layer in one job: from the crawl index and the posts to the leaderboard.
 
     Each stage is stored under the run stamp. Started again with the same stamp, the job skips the
-    stages that were finished. Until the last step, readers keep the previous leaderboard.
+    stages that were finished with the same parameters. Until the last step, readers keep the
+    previous leaderboard.
     """
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
     inputs.check(
         "crawl_manifests", "crawl_index", "raw_books", "posts", "first_editions", "blocked_authors"
     )
-    isbns = lake.isbns.resume(stamp, lambda: discovery.distinct_isbns(views.product_pages(inputs)))
+    found_with = (inputs.folder, settings.shop)
+    keyed_with = (*found_with, settings.stop_words, settings.bracket_patterns)
+    isbns = lake.isbns.resume(
+        stamp, found_with, lambda: views.discovered_isbns(inputs, settings.shop)
+    )
     records = lake.metadata.resume(
-        stamp, lambda: discovery.look_up_metadata(isbns, inputs.read("raw_books"))
+        stamp, found_with, lambda: discovery.look_up_metadata(isbns, inputs.read("raw_books"))
+    )
+    catalog = lake.catalog.resume(
+        stamp, keyed_with, lambda: select_catalog(with_search_keys(records, settings))
     )
-    catalog = lake.catalog.resume(stamp, lambda: clean_catalog(records))
     counts = lake.book_counts.resume(
-        stamp, lambda: weekly_counts(inputs.spread("posts"), catalog.select("query"), week_end)
+        stamp,
+        (*keyed_with, week_end, settings.endpoint),
+        lambda: weekly_counts(
+            inputs.spread("posts"), catalog.select("query"), week_end, settings.endpoint
+        ),
     )
     return rank_and_publish(inputs, lake, counts, catalog, stamp)
 
 
 def rank_and_publish(
-    inputs: Inputs, lake: Lake, counts: DataFrame, catalog: DataFrame, stamp: str
+    inputs: Inputs,
+    lake: Lake,
+    counts: DataFrame,
+    catalog: DataFrame,
+    stamp: str,
+    made_with: tuple = (),
+    min_mentions: int = 1,
 ) -> DataFrame:
     """Publish the leaderboard of a run's own counts, after the catalog and watermarks behind it."""
-    books = leaderboard.counted_books(counts.where("total_count > 0"), catalog)
+    books = leaderboard.counted_books(counts.where(F.col("total_count") >= min_mentions), catalog)
     board, *_ = together(
         lake.spark,
         lambda: lake.boards.write(views.ranked(inputs, books), stamp),
         lambda: lake.served_catalog.publish(catalog, stamp),
         lambda: lake.watermarks.publish(counts, stamp),
     )
-    return _serve_board(lake, board, stamp)
+    return _serve_board(lake, board, stamp, made_with, None).select(*BOARD, "isbn")
 
 
 def leaderboard_from_posts(
@@ -147,10 +217,13 @@ def _store_facts(lake: Lake, books: DataFrame, stamp: str) -> DataFrame:
         lambda: lake.facts.write(facts, stamp),
         lambda: lake.latest_facts.publish(facts, stamp),
     )
+    register_table(lake.spark, LATEST_FACTS_TABLE, lake.latest_facts.require().folder, "parquet")
     return latest
 
 
-def _serve_board(lake: Lake, board: DataFrame, stamp: str) -> DataFrame:
-    served = lake.latest_board.publish(board, stamp)
+def _serve_board(
+    lake: Lake, board: DataFrame, stamp: str, made_with: tuple, at: datetime | None
+) -> DataFrame:
+    served = lake.latest_board.publish(board, stamp, made_with, at)
     log.info("Run %s published a leaderboard of %d books", stamp, served.count())
     return served

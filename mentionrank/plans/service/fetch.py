@@ -5,35 +5,45 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import PACKS_KEPT
+from mentionrank.defaults import PACKS_KEPT, CatalogSettings
 from mentionrank.functions.keys import query_from_url
 from mentionrank.operators import request_queue
 from mentionrank.operators.group_testing import best_packs
+from mentionrank.operators.joins import lookup
 from mentionrank.plans.catalog.jobs import catalog_job
 from mentionrank.plans.leaderboard.jobs import rank_and_publish, warn_of_backlog
-from mentionrank.session import materialize
+from mentionrank.session import materialize, new_folder
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
 from mentionrank.sources.service import RateLimit, Transport, fetch_replies
 
+_REQUEST = ["run_id", "request_url"]
+
 
 def fetch_service_replies(
     spark: SparkSession,
     input_dir: str,
-    transport: Transport,
+    transport: Transport | None = None,
     lake_dir: str | None = None,
     run_stamp: str | None = None,
     limit: RateLimit = RateLimit(),
 ) -> DataFrame:
-    """Send the queued count requests, land every reply, and acknowledge the finished messages.
+    """Land the replies to the queued count requests, and acknowledge the finished messages.
 
-    A request goes out once, however many messages carry it. At the service's pace a run can take
-    a day, so replies are landed in waves, and a restart sends only what has no final reply yet. A
-    message is acknowledged only after its reply is stored.
+    The replies that ``api_responses`` holds are landed first, each once. With a ``transport``, the
+    requests that are still due are then sent, each once however many messages carry it. At the
+    service's pace that can take a day, so replies are landed in waves, and a restart sends only
+    what has no final reply yet. A message is acknowledged only after its reply is stored; the
+    others come with the ``wave`` in which the rate limit will let them go out.
     """
-    messages, lake = Inputs(spark, input_dir).read("count_requests"), Lake(spark, lake_dir)
-    receipts = request_queue.acknowledge(messages, _work_off(messages, lake, transport, limit))
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    messages, landed = inputs.read("count_requests"), lake.fetched_replies
+    recorded = lookup(inputs.read("api_responses"), messages.distinct(), _REQUEST, "left_semi")
+    landed.append(recorded.join(landed.read(), "response_id", "left_anti"))
+    replies = _work_off(messages, lake, transport, limit) if transport else landed.read()
+    due = request_queue.due_requests(messages, replies, limit.per_wave)
+    receipts = lookup(request_queue.acknowledge(messages, replies), due, _REQUEST, "left")
     return lake.acknowledgements.publish(receipts, checked_stamp(run_stamp))
 
 
@@ -45,6 +55,7 @@ def leaderboard_via_service(
     run_stamp: str | None = None,
     limit: RateLimit = RateLimit(),
     keep: int = PACKS_KEPT,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """The whole batch layer without posts of one's own: the remote service does the counting.
 
@@ -52,9 +63,9 @@ def leaderboard_via_service(
     their totals are ranked and published. Started again with the same stamp, the job sends only
     the requests that have no final reply yet.
     """
-    lake, stamp = Lake(spark, lake_dir), checked_stamp(run_stamp)
-    if not lake.pack_requests.current(stamp):
-        catalog_job(spark, input_dir, lake.root, stamp)
+    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    if not lake.pack_requests.is_current(stamp, made_with=(inputs.folder, settings)):
+        catalog_job(spark, input_dir, lake.root, stamp, settings)
 
     def count(requests: DataFrame, stage: str) -> DataFrame:
         queued = {"run_id": F.lit(stamp), "stage": F.lit(stage), "sent_at": F.current_timestamp()}
@@ -66,18 +77,19 @@ def leaderboard_via_service(
     packs = count(lake.pack_requests.read(lake.pack_requests.require(stamp)), "pack")
     kept = best_packs(packs.withColumnRenamed("total_count", "pack_count"), keep, "request_url")
     books = count(lake.book_requests.publish(request_queue.explode_packs(kept), stamp), "book")
-    counts = books.withColumn("query", query_from_url("request_url"))
+    counts = books.withColumn("query", query_from_url("request_url", settings.endpoint))
     counts = lake.latest_book_counts.publish(counts, stamp)
     catalog = lake.tracked_books.read(stamp)
-    return rank_and_publish(Inputs(spark, input_dir), lake, counts, catalog, stamp)
+    return rank_and_publish(inputs, lake, counts, catalog, stamp)
 
 
 def _work_off(messages: DataFrame, lake: Lake, transport: Transport, limit: RateLimit) -> DataFrame:
     """Send every due request, wave by wave, and return all replies that have landed by then."""
     landed = lake.fetched_replies
-    due = materialize(request_queue.due_requests(messages, landed.read()))
-    waves = ceil(due.count() / max(1, limit.per_second * limit.wave.total_seconds()))
-    for wave in range(waves):
-        requests = due.where(F.pmod(F.xxhash64("request_url"), F.lit(waves)) == wave)
+    due = materialize(request_queue.due_requests(messages, landed.read(), limit.per_wave))
+    waves = new_folder(lake.spark, "waves")
+    due.write.partitionBy("wave").parquet(waves)
+    for wave in range(ceil(due.count() / limit.per_wave)):
+        requests = lake.spark.read.parquet(f"{waves}/wave={wave}")
         landed.append(fetch_replies(requests, transport, limit))
     return landed.read()

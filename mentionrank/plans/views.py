@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from mentionrank.defaults import COUNTS_URL, SHOP_URL, CatalogSettings
 from mentionrank.operators import counts, discovery, leaderboard
-from mentionrank.operators.catalog import clean_catalog, with_search_keys
+from mentionrank.operators.catalog import select_catalog, with_search_keys
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.editions import correct_years
 from mentionrank.operators.mentions import index_keys
@@ -16,15 +17,20 @@ from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.schemas import BOARD, CATALOG
 
 
-def product_pages(inputs: Inputs) -> DataFrame:
+def product_pages(inputs: Inputs, shop: str = SHOP_URL) -> DataFrame:
     """The product pages of the newest published crawl."""
     crawl = discovery.latest_crawl(inputs.read("crawl_manifests"))
-    return discovery.product_pages(inputs.read("crawl_index"), crawl)
+    return discovery.product_pages(inputs.read("crawl_index"), crawl, shop)
 
 
-def catalog(inputs: Inputs) -> DataFrame:
+def discovered_isbns(inputs: Inputs, shop: str = SHOP_URL) -> DataFrame:
+    """The distinct ISBNs of the newest published crawl."""
+    return discovery.distinct_isbns(product_pages(inputs, shop), shop)
+
+
+def catalog(inputs: Inputs, settings: CatalogSettings = CatalogSettings()) -> DataFrame:
     """The catalog of all metadata records."""
-    return clean_catalog(inputs.spread("raw_books")).select(*CATALOG)
+    return select_catalog(with_search_keys(inputs.spread("raw_books"), settings)).select(*CATALOG)
 
 
 def catalog_index(inputs: Inputs) -> WordIndex:
@@ -39,9 +45,9 @@ def keyed_records(inputs: Inputs) -> DataFrame:
     return materialize(keyed.drop(*unused))
 
 
-def latest_counts(inputs: Inputs) -> DataFrame:
+def latest_counts(inputs: Inputs, endpoint: str = COUNTS_URL) -> DataFrame:
     """The count that stands for each request in the newest counting run."""
-    return counts.latest_counts(inputs.read("book_counts"))
+    return counts.latest_counts(inputs.read("book_counts"), endpoint)
 
 
 def counted_index(inputs: Inputs) -> WordIndex:

@@ -1,16 +1,21 @@
 """The ways in which jobs store a table: appended to, by run stamp, or replaced as a whole."""
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from mentionrank.sources import files
 from mentionrank.sources.schemas import Schema, ddl
 
+_MARKER_TIME = "%Y%m%dT%H%M%S.%fZ"
+
 
 def checked_stamp(run_stamp: str | None) -> str:
     """``run_stamp`` if it is safe as a folder name; the current UTC time if there is none."""
@@ -21,6 +26,16 @@ def checked_stamp(run_stamp: str | None) -> str:
     return run_stamp
 
 
+def fingerprint(parameters: tuple) -> str:
+    """A short name for the parameters that a table was made with."""
+    return hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
+
+
+def content_hash(frame: DataFrame) -> str:
+    """A short name for the rows of a table without repeats, whatever their order."""
+    return fingerprint(tuple(frame.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A folder with a declared schema: Parquet, unless ``_save`` and ``_load`` say otherwise."""
@@ -37,7 +52,7 @@ class Dataset:
     def _writer(self, frame: DataFrame) -> DataFrameWriter:
         marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
         writer = frame.select(*self.schema).write.partitionBy(list(self.partition_by))
-        return writer.option(marker, "true")
+        return writer.option(marker, "true").option("partitionOverwriteMode", "static")
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.parquet(folder)
@@ -55,12 +70,6 @@ class Journal(Dataset):
     def read(self) -> DataFrame:
         return self._load(self.path) if files.is_folder(self.spark, self.path) else self.empty()
 
-    def read_partitions(self, values: Sequence[int]) -> DataFrame:
-        """Existing partitions of the first partition column, without listing the others' files."""
-        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*folders)
-
     def stream(self) -> DataFrame:
         """All rows, past and future, as a stream."""
         if not files.is_folder(self.spark, self.path):
@@ -74,9 +83,6 @@ class Snapshots(Dataset):
     def folder(self, run_stamp: str) -> str:
         return f"{self.path}/run_stamp={checked_stamp(run_stamp)}"
 
-    def has(self, run_stamp: str) -> bool:
-        return files.is_complete(self.spark, self.folder(run_stamp))
-
     def read(self, run_stamp: str) -> DataFrame:
         return self._load(self.folder(run_stamp))
 
@@ -86,6 +92,13 @@ class Snapshots(Dataset):
         exists = files.is_folder(self.spark, self.path)
         return stamped._load(self.path) if exists else stamped.empty()
 
+    def read_under(self, column: str, values: Sequence[str]) -> DataFrame:
+        """The runs that ``write_runs`` put under these values, without listing the others."""
+        folders = [f"{self.path}/{column}={value}" for value in values]
+        present = [folder for folder in folders if files.is_folder(self.spark, folder)]
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(*present).select(*self.schema) if present else self.empty()
+
     def write(self, frame: DataFrame, run_stamp: str) -> DataFrame:
         """Store one run's rows and return them as stored."""
         self._save(self._writer(frame).mode("overwrite"), self.folder(run_stamp))
@@ -100,41 +113,59 @@ class Snapshots(Dataset):
         writer = stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         self._save(writer.partitionBy(*under, "run_stamp"), self.path)
 
-    def resume(self, run_stamp: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The run's snapshot, computed only if no earlier attempt finished writing it."""
-        return self.read(run_stamp) if self.has(run_stamp) else self.write(compute(), run_stamp)
+    def resume(
+        self, run_stamp: str, made_with: tuple, compute: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """The run's snapshot, computed unless an attempt with the same parameters finished it."""
+        folder, marker = self.folder(run_stamp), f"_made-with-{fingerprint(made_with)}"
+        if marker not in files.entries(self.spark, folder):
+            self.write(compute(), run_stamp)
+            files.mark(self.spark, folder, marker)
+        return self.read(run_stamp)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete copy of a published table."""
+    """One complete copy of a published table.
+
+    ``label`` is what the writer called it, usually its run stamp. ``number`` counts the labels in
+    the order they were published, and ``turn`` the replacements under one label.
+    """
 
-    name: str
     folder: str
+    number: int
+    turn: int
+    label: str
+    published_at: datetime
+    made_with: str
 
     @property
-    def label(self) -> str:
-        """What the writer called it: usually its run stamp."""
-        return self.name.partition("-")[2]
+    def name(self) -> str:
+        return f"{self.number:08d}_{self.turn}-{self.label}"
 
 
 class Published(Dataset):
     """A table that is replaced as a whole, and never seen half written.
 
-    Each replacement goes into a new numbered folder, and readers take the newest complete one.
-    A failed write therefore leaves the previous version in place, a job may read the table it
-    replaces, and long-running readers keep their files. Nothing is deleted; superseded versions
-    are left to the retention rules of the storage.
+    Each run writes a folder of its own, and readers take the newest complete one. A failed write
+    therefore leaves the previous version in place, and a job may read the table it replaces. A run
+    that publishes again, as a rerun or a stream does, takes turns between two folders. No run
+    removes another's; superseded ones are left to the retention rules of the storage.
     """
 
     def current(self, label: str | None = None) -> Version | None:
         """The newest complete version, or the newest with this label."""
-        for name in reversed(self._names()):
-            version = Version(name, f"{self.path}/{name}")
-            if label in (None, version.label) and files.is_complete(self.spark, version.folder):
-                return version
+        names = [name for name in self._names() if label in (None, name.partition("-")[2])]
+        for _, slots in groupby(reversed(names), lambda name: name[:8]):
+            if versions := [version for version in map(self._version, slots) if version]:
+                return max(versions, key=lambda version: version.turn)
         return None
 
+    def is_current(self, label: str, made_with: tuple) -> bool:
+        """Whether the table as it stands was published under this label with these parameters."""
+        now = self.current()
+        return now is not None and (now.label, now.made_with) == (label, fingerprint(made_with))
+
     def require(self, label: str | None = None) -> Version:
         """Like ``current``, but it is an error if there is none."""
         version = self.current(label)
@@ -150,10 +181,13 @@ class Published(Dataset):
         version = self.current()
         return self.read(version) if version else self.empty()
 
-    def publish(self, frame: DataFrame, label: str) -> DataFrame:
-        """Replace the table by ``frame`` and return it as stored."""
-        folder = self._next_folder(label)
-        self._save(self._writer(frame), folder)
+    def publish(
+        self, frame: DataFrame, label: str, made_with: tuple = (), at: datetime | None = None
+    ) -> DataFrame:
+        """Replace the table by ``frame`` as of the time ``at`` or now, and return it as stored."""
+        folder, turn = self._next_slot(label)
+        self._save(self._writer(frame).mode("overwrite"), folder)
+        self._seal(folder, turn, made_with, at)
         return self._load(folder)
 
     def clear(self, label: str) -> None:
@@ -161,23 +195,41 @@ class Published(Dataset):
         if self.current():
             self.publish(self.empty(), label)
 
-    def _next_folder(self, label: str) -> str:
-        names = self._names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        return f"{self.path}/{number:08d}-{checked_stamp(label)}"
+    def _next_slot(self, label: str) -> tuple[str, int]:
+        """A folder that readers do not use and that only this label ever had, and its turn."""
+        now = self.current()
+        if now and now.label == label:
+            first, second = (f"{self.path}/{now.number:08d}{slot}-{label}" for slot in "ab")
+            return second if now.folder == first else first, now.turn + 1
+        return f"{self.path}/{now.number + 1 if now else 1:08d}a-{checked_stamp(label)}", 0
+
+    def _seal(self, folder: str, turn: int, made_with: tuple, at: datetime | None) -> None:
+        time = (at or datetime.now(UTC)).astimezone(UTC).strftime(_MARKER_TIME)
+        files.mark(self.spark, folder, f"_published-{turn}-{time}-{fingerprint(made_with)}")
+
+    def _version(self, name: str) -> Version | None:
+        folder, label = f"{self.path}/{name}", name.partition("-")[2]
+        for entry in files.entries(self.spark, folder):
+            if entry.startswith("_published-"):
+                _, turn, time, made_with = entry.split("-")
+                at = datetime.fromisoformat(time)
+                return Version(folder, int(name[:8]), int(turn), label, at, made_with)
+        return None
 
     def _names(self) -> list[str]:
-        return [name for name in files.entries(self.spark, self.path) if re.match(r"\d{8}-", name)]
+        names = files.entries(self.spark, self.path)
+        return [name for name in names if re.match(r"\d{8}[ab]-", name)]
 
 
 class PublishedModel(Published):
     """A Spark ML model, published together with the table that reports its quality."""
 
     def save(self, model: MLWritable, quality: DataFrame, label: str) -> DataFrame:
-        """Publish a model. The report is written last and so marks the version as complete."""
-        folder = self._next_folder(label)
+        """Publish a model and return its report as stored."""
+        folder, turn = self._next_slot(label)
+        self._save(self._writer(quality).mode("overwrite"), folder)
         model.save(f"{folder}/_model")
-        self._save(self._writer(quality).mode("append"), folder)
+        self._seal(folder, turn, (), None)
         return self._load(folder)
 
     def model_folder(self, version: Version | None = None) -> str:

@@ -1,26 +1,31 @@
 """Formats for other tools: gzip JSON lines, whole-file JSON, CSV, and named tables for SQL."""
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mentionrank.sources.datasets import Published, Snapshots
 from mentionrank.sources.schemas import Schema, ddl
 
-# Chosen so that any instant, and any text but the null marker itself, comes back unchanged.
+# Chosen so that any instant and any text comes back unchanged.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
 
+# Null is an empty field and the empty text is "". Spark's reader tells the two apart only if it is
+# given another null marker, so it gets one that no text equals.
+_CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": uuid.uuid4().hex}
+
 # Sessions of one application share their catalog.
 _CATALOG_LOCK = threading.Lock()
 
@@ -40,9 +45,14 @@ def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def register_table(
-    spark: SparkSession, name: str, folder: str, source: str, **options: str
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    source: str,
+    schema: StructType | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Point the SQL table ``name`` at files, taking its schema from them.
+    """Point the SQL table ``name`` at files, taking its schema from them unless one is given.
 
     An external table of that name gives way, and its files stay. Anything else of that name is an
     error, because dropping a managed table would destroy its data.
@@ -52,7 +62,7 @@ def register_table(
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} already exists and is not an external table")
             spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        return spark.catalog.createTable(name, folder, source, **options)
+        return spark.catalog.createTable(name, folder, source, schema, **options)
 
 
 class JsonExports(Snapshots):
@@ -81,14 +91,21 @@ class PublishedCsv(Published):
     def register(self, name: str) -> DataFrame:
         """Make the current version queryable as the SQL table ``name``, and read that table.
 
-        The table's types are inferred from the files; the rows returned have the declared ones.
+        The table's columns and types are inferred from the files, except that text stays text even
+        if it all looks like numbers. The rows returned have the declared types.
         """
         folder = self.require().folder
-        table = register_table(self.spark, name, folder, "csv", inferSchema="true", **CSV_OPTIONS)
+        inferred = self.spark.read.options(inferSchema="true", **_CSV_READ_OPTIONS).csv(folder)
+        fields = [
+            StructField(field.name, StringType()) if self.schema[field.name] == "string" else field
+            for field in inferred.schema
+        ]
+        schema = StructType(fields)
+        table = register_table(self.spark, name, folder, "csv", schema, **_CSV_READ_OPTIONS)
         return table.select(*[F.col(column).cast(kind) for column, kind in self.schema.items()])
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         writer.options(**CSV_OPTIONS).csv(folder)
 
     def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).options(**CSV_OPTIONS).csv(folder)
+        return self.spark.read.schema(ddl(self.schema)).options(**_CSV_READ_OPTIONS).csv(folder)

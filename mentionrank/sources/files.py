@@ -1,4 +1,4 @@
-"""Read-only questions to the file system, on any storage that Spark can reach."""
+"""Questions to the file system and marker files, on any storage that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -20,10 +20,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return system.exists(marker)
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty file. All that it says is in its name, so it is never seen half written."""
+    system, marker = _locate(spark, f"{folder}/{name}")
+    system.create(marker).close()
 
 
 def entries(spark: SparkSession, folder: str) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mentionrank.sources import files
-from mentionrank.sources.schemas import INPUTS, ddl
+from mentionrank.sources.schemas import INPUT_FILE, INPUTS, ddl
 
 # With less than this per core, a table has too few row groups for all cores, above all once a
 # filter on time has skipped most of them.
@@ -32,6 +32,11 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(ddl(INPUTS[table])).parquet(self.path(table))
 
+    def listing(self, table: str) -> DataFrame:
+        """The ``file_path``, ``file_size`` and ``file_modification_time`` of a table's files."""
+        found = self.spark.read.format("binaryFile").load(self.path(table))
+        return found.select(*[f"_metadata.{column}" for column in INPUT_FILE])
+
     def spread(self, table: str) -> DataFrame:
         """Read a table whose rows are costly to parse, keeping every core busy.
 

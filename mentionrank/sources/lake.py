@@ -26,6 +26,7 @@ class Lake:
         self.product_pages = at(Snapshots, "extracted/product_pages", schemas.PAGE_CAPTURE)
         self.isbns = at(JsonExports, "extracted/isbns", {"isbn": "string"})
         self.metadata = at(Snapshots, "extracted/metadata", schemas.BOOK_RECORD)
+        self.additions = at(Snapshots, "extracted/additions", schemas.ADDED_RECORD)
         self.metadata_files = at(FileExports, "extracted/metadata_files", {"body": "string"})
         self.master = at(Published, "extracted/master", {**schemas.BOOK, "outcome": "string"})
         self.latest_pack_counts = at(Published, "extracted/latest_pack_counts", schemas.PACK_COUNT)
@@ -36,6 +37,8 @@ class Lake:
         )
 
         self.isbn_sketches = at(Published, "transformed/isbn_sketches", schemas.ISBN_SKETCH)
+        self.sketched_files = at(Published, "transformed/sketched_files", schemas.INPUT_FILE)
+        self.first_records = at(Published, "transformed/first_records", schemas.FIRST_RECORD)
         self.catalog = at(Snapshots, "transformed/catalog", schemas.CATALOG)
         self.tracked_books = at(Snapshots, "transformed/tracked_books", schemas.TRACKED_BOOK)
         self.run_catalogs = at(Snapshots, "transformed/run_catalogs", schemas.CATALOG)
@@ -55,6 +58,7 @@ class Lake:
         self.latest_board = at(Published, "main/latest_board", schemas.STORED_BOARD)
         self.live_board = at(Published, "main/live_board", schemas.LIVE_BOARD)
         self.panels = Published(spark, f"{self.root}/main/panels", schemas.PANEL, ("panel",))
+        self.page = Published(spark, f"{self.root}/main/page", schemas.PAGE_ITEM, ("panel",))
         self.book_talk = at(PublishedModel, "main/book_talk_model", schemas.MODEL_QUALITY)
         self.board_states = {
             mode: at(Published, f"main/board_state/{mode}", schemas.BOARD_STATE)

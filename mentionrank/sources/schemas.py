@@ -80,8 +80,11 @@ INPUTS: Mapping[str, Schema] = {
     "count_requests": MESSAGE,
     "api_responses": REPLY,
     "book_counts": REPORTED_COUNT,
+    "resume_responses": {name: REPLY[name] for name in REPLY if name not in ("run_id", "kind")},
 }
 
+INPUT_FILE = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+
 # What the batch jobs store.
 ROUTED_REPLY = {**REPLY, "retry_at": "timestamp", "route": "string"}
 REJECTED_BOOK = {**RAW_BOOK, "query": "string", "verdict": "string"}
@@ -100,7 +103,14 @@ CATALOG = {
     "image": "string",
     "binding": "string",
 }
-TRACKED_BOOK = {**CATALOG, "origin": "string"}
+# Which run found a record, where the catalog accumulates; otherwise null.
+_ADDITION = {"added_at": "timestamp", "crawl": "string"}
+
+TRACKED_BOOK = {**CATALOG, "origin": "string", **_ADDITION}
+
+ADDED_RECORD = {**BOOK_RECORD, **_ADDITION}
+
+FIRST_RECORD = {**CATALOG, **_ADDITION, "words": "array<string>"}
 CUMULATIVE_CATALOG = {
     "query": "string",
     "src_ord": "bigint",
@@ -138,6 +148,7 @@ ACKNOWLEDGEMENT = {
     "last_status": "int",
     "outcome": "string",
     "acknowledged": "boolean",
+    "wave": "bigint",
 }
 MENTION_SET = {"set_id": "bigint", "queries": "array<string>", "posts": "bigint"}
 PACK_COUNT = {"message_id": "bigint", "pack_count": "bigint"}
@@ -174,15 +185,34 @@ BOARD = {
     "mentions": "bigint",
     "query": "string",
 }
-STORED_BOARD = {**BOARD, "isbn": "string"}
+STORED_BOARD = {**BOARD, "isbn": "string", "request_url": "string", "end_date": "timestamp"}
 BOARD_STATE = {"query": "string", **BOARD, "run_id": "string"}
 PANEL = {"panel": "string", "label": "string", "position": "int", "value": "bigint"}
+PAGE_ITEM = {
+    "panel": "string",
+    "position": "int",
+    "text": "string",
+    "published_at": "timestamp",
+    "query": "string",
+    "rank": "int",
+    "shortened_title": "string",
+    "author": "string",
+    "post_id": "bigint",
+    "created_at": "timestamp",
+    "username": "string",
+}
+
 MODEL_QUALITY = {"posts": "bigint", "accuracy": "double", "auc": "double"}
 
 # What the streaming jobs store.
 LANDED_POST = {**POST, "verdict": "string", "delay_ms": "bigint", "post_day": "date"}
-WATERMARKED_KEY = {"query": "string", "watermark": "timestamp"}
-DELTA = {**WATERMARKED_KEY, "delta": "bigint", "last_mention_at": "timestamp"}
+DELTA = {
+    "query": "string",
+    "watermark": "timestamp",
+    "delta": "bigint",
+    "last_mention_at": "timestamp",
+}
+
 ROLLING_RANK = {"window_end": "timestamp", "query": "string", "rank": "int", "mentions": "bigint"}
 CLASSIFIED_COUNT = {"query": "string", "mentions": "bigint", "book_mentions": "bigint"}
 LIVE_BOARD = {
@@ -211,7 +241,7 @@ TRAFFIC = {
     "message_id": "bigint",
     "stage": "string",
     "response_id": "bigint",
-    "run_hash": "bigint",
+    "day": "date",
 }
 MESSAGE_STATE = {
     "message_id": "bigint",

@@ -34,6 +34,10 @@ class RateLimit:
     pause: timedelta = RATE_LIMIT_PAUSE
     wave: timedelta = timedelta(minutes=15)
 
+    @property
+    def per_wave(self) -> int:
+        return max(1, int(self.per_second * self.wave.total_seconds()))
+
 
 def http_transport(token: str, endpoint: str = COUNTS_URL, timeout: float = 30) -> Transport:
     """HTTP GET with a bearer token.

@@ -2,9 +2,10 @@
 
 The counts live in Spark's checkpointed state. What each batch writes are cumulative values, never
 increments, so writing them again after a stop is harmless.
-"""
 
-from urllib.parse import quote
+State and table belong to the keys that the job finds as it starts. Started after others have
+landed, it counts a new edition from all posts, so a restart always equals a fresh run.
+"""
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.models import book_talk
 from mentionrank.operators.containment import WordIndex
-from mentionrank.operators.counts import counted_keys, watermarks
+from mentionrank.operators.counts import watermarks
 from mentionrank.operators.dashboard import add_deltas
 from mentionrank.operators.joins import union_batches
 from mentionrank.operators.leaderboard import top_books
@@ -20,10 +21,10 @@ from mentionrank.operators.mentions import bucket_mentions, index_keys
 from mentionrank.plans import views
 from mentionrank.plans.dashboard.figures import served_board, served_version
 from mentionrank.plans.learning.jobs import train_book_talk
-from mentionrank.sources.datasets import checked_stamp
+from mentionrank.sources.datasets import checked_stamp, content_hash
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.schemas import BOARD, WATERMARKED_KEY
+from mentionrank.sources.schemas import BOARD
 from mentionrank.streaming.posts import mention_stream
 from mentionrank.streaming.runner import Pace, StreamRun
 from mentionrank.streaming.zone import SpeedZone
@@ -55,22 +56,19 @@ def live_leaderboard(
         if not lake.live_board.current(version.name):
             serve(lake.live_board.empty())
         run.start("deltas", _running_deltas(run, index), serve, "complete")
-    return lake.live_board.read()
+    return lake.live_board.read(lake.live_board.require(version.name))
 
 
 def stream_mention_deltas(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a running count since its watermark for every counted book, not only the top 100.
-
-    The state belongs to the newest counting run; started after a later one, the job counts afresh.
-    """
+    """Keep a running count since its watermark for every counted book, not only the top 100."""
     inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
-    run_id = inputs.read("book_counts").agg(F.max("run_id")).first()[0] or ""
-    table = SpeedZone(lake).deltas(run_id)
-    with StreamRun(inputs, lake, f"deltas/run-{quote(run_id, safe='')}", pace) as run:
-        keys = run.frozen("keys", WATERMARKED_KEY, lambda: watermarks(views.latest_counts(inputs)))
-        run.start("deltas", _running_deltas(run, index_keys(keys)), table.upsert, "update")
+    index = index_keys(watermarks(views.latest_counts(inputs)))
+    zone, edition = SpeedZone(lake), content_hash(index.keys)
+    table = zone.deltas(edition)
+    with StreamRun(inputs, lake, zone.begin("deltas", edition), pace) as run:
+        run.start("deltas", _running_deltas(run, index), table.upsert, "update")
     return table.read()
 
 
@@ -78,11 +76,13 @@ def stream_hourly_mentions(
     spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each counted book's mentions per hour of writing; a late post corrects its own hour."""
-    lake = Lake(spark, lake_dir)
-    table = SpeedZone(lake).hourly_buckets
-    with StreamRun(Inputs(spark, input_dir), lake, "hourly_buckets", pace) as run:
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    index = views.counted_index(inputs)
+    zone, edition = SpeedZone(lake), content_hash(index.keys)
+    table = zone.hourly_buckets(edition)
+    with StreamRun(inputs, lake, zone.begin("hourly_buckets", edition), pace) as run:
         posts = run.source("posts").dropna(subset="created_at")
-        mentions = mention_stream(run, posts, _counted_index(run))
+        mentions = mention_stream(run, posts, index)
         run.start("buckets", bucket_mentions(mentions), table.upsert, "update")
     return table.read()
 
@@ -95,22 +95,24 @@ def stream_rolling_top_books(
     Counts only grow, so a key can be in a new top 100 only if it was in the old one or has just
     changed. A batch therefore ranks those two sets and never rereads the other counts.
     """
-    lake = Lake(spark, lake_dir)
-    rankings = SpeedZone(lake).rolling_rankings
+    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    index = views.counted_index(inputs)
+    zone, edition = SpeedZone(lake), content_hash(index.keys)
+    rankings = zone.rolling_rankings(edition)
 
-    def rerank(changed: DataFrame, batch_id: int) -> None:
+    def rerank(changed: DataFrame, _: int) -> None:
         contenders = (
             top_books(changed, per=["window_end"])
             .unionByName(rankings.read_or_empty())
             .groupBy("window_end", "query")
             .agg(F.max("mentions").alias("mentions"))
         )
-        rankings.publish(top_books(contenders, per=["window_end"]), f"batch-{batch_id}")
+        rankings.publish(top_books(contenders, per=["window_end"]), edition)
 
-    with StreamRun(Inputs(spark, input_dir), lake, "rolling_rankings", pace) as run:
+    with StreamRun(inputs, lake, zone.begin("rolling_rankings", edition), pace) as run:
         posts = run.source("posts").dropna(subset="created_at")
         counts = (
-            mention_stream(run, posts, _counted_index(run))
+            mention_stream(run, posts, index)
             .groupBy(F.window("created_at", "7 days", "1 day"), "query")
             .agg(F.count("*").alias("mentions"))
             .select(F.col("window.end").alias("window_end"), "query", "mentions")
@@ -133,11 +135,13 @@ def stream_classified_mentions(
     version = lake.book_talk.require()
     model = LogisticRegressionModel.load(lake.book_talk.model_folder(version))
 
-    table = SpeedZone(lake).classified_counts(version)
-    with StreamRun(inputs, lake, f"classified_counts/{version.name}", pace) as run:
+    index = views.counted_index(inputs)
+    zone, edition = SpeedZone(lake), f"{version.name}-{content_hash(index.keys)}"
+    table = zone.classified_counts(edition)
+    with StreamRun(inputs, lake, zone.begin("classified_counts", edition), pace) as run:
         posts = book_talk.score(model, run.source("posts"))
         counts = (
-            mention_stream(run, posts, _counted_index(run), "is_book")
+            mention_stream(run, posts, index, "is_book")
             .groupBy("query")
             .agg(F.count("*").alias("mentions"), F.count_if("is_book").alias("book_mentions"))
         )
@@ -145,11 +149,6 @@ def stream_classified_mentions(
     return table.read()
 
 
-def _counted_index(run: StreamRun) -> WordIndex:
-    book_counts = run.inputs.read("book_counts")
-    return index_keys(run.frozen("keys", {"query": "string"}, lambda: counted_keys(book_counts)))
-
-
 def _running_deltas(run: StreamRun, index: WordIndex) -> DataFrame:
     """Each key's mentions from its ``watermark`` on, and the time of the latest."""
     written = F.col("created_at")

@@ -1,6 +1,7 @@
 """The post stream: without repeats, matched to keys, and landed in a daily table."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +49,18 @@ def mention_stream(
     """Each mention once: ``post_id``, ``query``, ``created_at`` and the ``columns`` asked for.
 
     An index too large to broadcast needs a join of the posts with themselves. Each batch is then
-    matched as a table, and the matches are passed on through files.
+    matched as a table, and the matches are passed on through files. A checkpoint belongs to one
+    set of keys, and keeps to the way that it started with.
     """
+    is_direct = run.first_choice("way", "direct" if index.fits_broadcast else "relay") == "direct"
+    index = replace(index, fits_broadcast=index.fits_broadcast or is_direct)
 
     def matches(rows: DataFrame) -> DataFrame:
         found = match_posts(rows, index)
         found = found if where is None else found.where(where)
         return found.select("post_id", "query", "created_at", *columns)
 
-    if index.fits_broadcast:
+    if is_direct:
         return drop_copies(matches(posts), ["post_id", "query"], run.pace.lateness)
 
     types = dict(posts.dtypes + index.keys.dtypes)
@@ -83,6 +87,8 @@ def stream_ingest_posts(
 
     Every batch writes to folders of its own, which a replay overwrites, so no row is doubled.
     """
+    if pace.lateness:
+        raise ValueError("every post is landed, however late, so this job takes no lateness")
     lake = Lake(spark, lake_dir)
     zone = SpeedZone(lake)
 
@@ -97,6 +103,6 @@ def stream_ingest_posts(
             checked.unpersist()
 
     with StreamRun(Inputs(spark, input_dir), lake, "posts", pace) as run:
-        run.start("land", drop_copies(run.source("posts"), ["post_id"], pace.lateness), land)
+        run.start("land", drop_copies(run.source("posts"), ["post_id"]), land)
     landed = zone.posts.read_all().union(zone.rejected_posts.read_all())
     return landed.select("post_id", "verdict", "post_day", "delay_ms")

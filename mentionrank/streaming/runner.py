@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mentionrank.session import is_local
 from mentionrank.sources import files
-from mentionrank.sources.datasets import Published
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.schemas import Schema
 
 # Used unless the session says otherwise. RocksDB keeps state on disk instead of in the heap, and
 # with a changelog each batch uploads only what it changed.
@@ -47,7 +45,7 @@ class Pace:
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int | None = 1000
     lateness: str | None = None
 
 
@@ -79,10 +77,12 @@ class StreamRun:
     def source(self, table: str) -> DataFrame:
         return self.inputs.stream(table, self.pace.files_per_batch)
 
-    def frozen(self, name: str, schema: Schema, compute: Callable[[], DataFrame]) -> DataFrame:
-        """A static table as it was at the first start, so that state and restarts agree on it."""
-        table = Published(self.spark, f"{self.folder}/{name}", schema)
-        return table.read() if table.current() else table.publish(compute(), "first-start")
+    def first_choice(self, name: str, choice: str) -> str:
+        """``choice`` as it was made at the first start, which the checkpoint depends on."""
+        folder = f"{self.folder}/{name}"
+        if not files.entries(self.spark, folder):
+            files.mark(self.spark, folder, choice)
+        return files.entries(self.spark, folder)[0]
 
     def start(
         self,
@@ -111,6 +111,18 @@ class StreamRun:
             self._queries[-1].awaitTermination()
 
 
+def reading_once(on_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep each batch cached while ``on_batch`` runs its several actions on it."""
+
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            on_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Fill in unset settings for a moment. A query copies them as it starts."""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.functions.times import HOUR, shifted
+from mentionrank.functions.times import HOUR, shifted, utc_date
 from mentionrank.operators import replies
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.request_queue import first_answers, traffic
 from mentionrank.session import together
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.streaming.runner import Pace, StreamRun
+from mentionrank.streaming.runner import Pace, StreamRun, reading_once
 from mentionrank.streaming.zone import SpeedZone
 
 
@@ -61,25 +61,27 @@ def stream_request_answers(
     """Watch messages and replies, and keep for each message the reply that came within an hour.
 
     Either stream may run ahead of the other by any amount, so no watermark could close a join
-    between them. Both go into one stored log instead. Each batch looks there for the other side:
-    at its own runs and requests only, and no further than an hour from its own times.
+    between them. Both go into one stored log instead, by day and batch, so that a replay adds
+    nothing. Each batch looks there for the other side: at its own requests only, and no further
+    than an hour from its own times.
     """
     lake = Lake(spark, lake_dir)
     zone = SpeedZone(lake)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
-        at, request = F.unix_micros("at"), ["run_id", "request_url"]
-        runs, first, last = batch.agg(F.collect_set("run_hash"), F.min(at), F.max(at)).first()
-        if not runs:
+        request = ["run_id", "request_url"]
+        reach = batch.select(F.explode(F.array(shifted("at", -HOUR), shifted("at", HOUR))))
+        day, micros = utc_date("col").cast("string"), F.unix_micros("col")
+        days, *limits = reach.agg(F.collect_set(day), F.min(micros), F.max(micros)).first()
+        if not days:
             return
-        zone.traffic.append(batch)
-        since = shifted(F.timestamp_micros(F.lit(first)), -HOUR)
-        until = shifted(F.timestamp_micros(F.lit(last)), HOUR)
-        nearby = zone.traffic.read_partitions(runs).where(F.col("at").between(since, until))
+        zone.traffic.write_runs(batch.withColumn("batch", F.lit(batch_id)), "batch", under=["day"])
+        since, until = (F.timestamp_micros(F.lit(limit)) for limit in limits)
+        nearby = zone.traffic.read_under("day", days).where(F.col("at").between(since, until))
         affected = lookup(nearby, batch.select(*request).distinct(), request, "left_semi")
         zone.message_states.upsert(first_answers(affected, HOUR), batch_id)
 
     with StreamRun(Inputs(spark, input_dir), lake, "message_states", pace) as run:
         events = traffic(run.source("count_requests"), run.source("api_responses"))
-        run.start("states", events.withColumn("run_hash", F.xxhash64("run_id")), pair_up)
+        run.start("states", events.withColumn("day", utc_date("at")), reading_once(pair_up))
     return zone.message_states.read()

@@ -1,16 +1,16 @@
 """The lake's ``speed`` zone: the tables that streaming jobs keep current.
 
-They can be read at any time, also from another application while a job is running.
+They can be read at any time, also from another application while a job is running. Mention
+counts come in *editions*, one for each set of keys, watermarks and model that they were counted
+with. Readers who name no edition get the one that was begun last.
 """
 
-from urllib.parse import quote
-
 from pyspark.sql import functions as F
 
 from mentionrank.operators.counts import newest_first
 from mentionrank.operators.replies import latest_first
-from mentionrank.sources import schemas
-from mentionrank.sources.datasets import Journal, Published, Snapshots, Version
+from mentionrank.sources import files, schemas
+from mentionrank.sources.datasets import Published, Snapshots
 from mentionrank.sources.lake import Lake
 from mentionrank.streaming.tables import UpsertTable
 
@@ -24,14 +24,6 @@ class SpeedZone:
 
         self.posts = at(Snapshots, "posts", schemas.LANDED_POST)
         self.rejected_posts = at(Snapshots, "rejected_posts", schemas.LANDED_POST)
-        self.rolling_rankings = at(Published, "rolling_rankings", schemas.ROLLING_RANK)
-        self.hourly_buckets = at(
-            UpsertTable,
-            "hourly_buckets",
-            schemas.HOURLY_BUCKET,
-            keys=["query", "start_date"],
-            order=[F.desc("post_count")],
-        )
 
         self.latest_counts = at(
             UpsertTable,
@@ -49,7 +41,7 @@ class SpeedZone:
         )
         self.retries = at(Snapshots, "retries", schemas.ROUTED_REPLY)
         self.dead_letters = at(Snapshots, "dead_letters", schemas.ROUTED_REPLY)
-        self.traffic = at(Journal, "traffic", schemas.TRAFFIC, partition_by=("run_hash",))
+        self.traffic = at(Snapshots, "traffic", schemas.TRAFFIC)
         self.message_states = at(
             UpsertTable,
             "message_states",
@@ -58,15 +50,42 @@ class SpeedZone:
             order=[F.asc_nulls_last("answered_at"), "response_id"],
         )
 
-    def deltas(self, run_id: str) -> UpsertTable:
-        """The mentions since the watermarks of one counting run."""
-        path = f"deltas/run-{quote(run_id, safe='')}"
+    def hourly_buckets(self, edition: str | None = None) -> UpsertTable:
+        """The mentions of each key in each hour."""
+        path, order = self._edition("hourly_buckets", edition), [F.desc("post_count")]
+        keys = ["query", "start_date"]
+        return self._at(UpsertTable, path, schemas.HOURLY_BUCKET, keys=keys, order=order)
+
+    def rolling_rankings(self, edition: str | None = None) -> Published:
+        """The top keys of the seven days before each midnight."""
+        return self._at(Published, self._edition("rolling_rankings", edition), schemas.ROLLING_RANK)
+
+    def deltas(self, edition: str | None = None) -> UpsertTable:
+        """The mentions since the watermarks."""
+        path = self._edition("deltas", edition)
         return self._at(UpsertTable, path, schemas.DELTA, keys=["query"], order=[F.desc("delta")])
 
-    def classified_counts(self, model: Version) -> UpsertTable:
-        """The mentions as told apart by one version of the post classifier."""
-        path, schema = f"classified_counts/{model.name}", schemas.CLASSIFIED_COUNT
+    def classified_counts(self, edition: str | None = None) -> UpsertTable:
+        """The mentions as told apart by the post classifier."""
+        path, schema = self._edition("classified_counts", edition), schemas.CLASSIFIED_COUNT
         return self._at(UpsertTable, path, schema, keys=["query"], order=[F.desc("mentions")])
 
+    def begin(self, table: str, edition: str) -> str:
+        """Turn readers of ``table`` to ``edition``, and return a name for its checkpoint."""
+        path = self._edition(table, edition)
+        if path != self._edition(table, None):
+            spark, log = self._lake.spark, self._log(table)
+            files.mark(spark, log, f"{len(files.entries(spark, log)):08d}-{edition}")
+        return path
+
+    def _edition(self, table: str, edition: str | None) -> str:
+        if edition is None:
+            begun = files.entries(self._lake.spark, self._log(table))
+            edition = begun[-1].partition("-")[2] if begun else "none"
+        return f"{table}/{edition}"
+
+    def _log(self, table: str) -> str:
+        return f"{self._lake.root}/speed/{table}/editions"
+
     def _at(self, kind, path: str, schema: schemas.Schema, **options):
         return kind(self._lake.spark, f"{self._lake.root}/speed/{path}", schema, **options)

@@ -38,7 +38,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     keys = rng.sample(keys, 260) + ["()", "(SEA%20Salt)", "(owl)", "a=b", '(sea,"salt"\r\n\\ )']
     messages = _messages(rng, keys)
     posts = _posts(rng, keys)
-    return {
+    tables = {
         "raw_books": books,
         "posts": posts,
         "post_labels": [{"post_id": i, "is_book": rng.random() < 0.5} for i in range(-5, 2000, 7)],
@@ -52,6 +52,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "api_responses": _replies(rng, messages),
         "book_counts": _counts(rng, keys),
     }
+    return tables | {"resume_responses": _resumed(rng, tables)}
 
 
 def _maybe(rng, value, chance=0.05):
@@ -267,3 +268,16 @@ def _counts(rng, keys: list[str]) -> list[dict]:
         for _ in range(rng.choice([0, 1, 1, 1, 1, 3]) + (url in urls[-10:]))
     ]
     return _with_copies(rng, rows)
+
+
+def _resumed(rng, tables: dict[str, list[dict]]) -> list[dict]:
+    """The same damaged replies, as if to requests that resume the counts of the last two runs."""
+    recent = [count for count in tables["book_counts"] if count["run_id"] in RUNS[-2:]]
+    urls = [
+        f"{count['request_url']}&start_time={count['end_date']:%Y-%m-%dT%H%%3A%M%%3A%SZ}"
+        for count in recent
+    ]
+    return [
+        {**reply, "response_id": number, "request_url": rng.choice(urls)}
+        for number, reply in enumerate(tables["api_responses"] * 3)
+    ]

@@ -27,7 +27,14 @@ def test_a_stream_takes_its_pace(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), defined_result("stream_count_upserts", tiny_dir))
 
 
-def test_fetching_needs_a_token(capsys):
+def test_counting_through_the_service_needs_a_token(capsys):
     with pytest.raises(SystemExit):
-        build_parser().parse_args(["fetch_service_replies", "in"])
+        build_parser().parse_args(["leaderboard_via_service", "in"])
     assert "--token-file" in capsys.readouterr().err
+
+
+def test_catalog_settings_are_options():
+    options = ["--stop-words", "der", "die", "--bracket-patterns", "--shop", "https://a.example/"]
+    parsed = build_parser().parse_args(["chain_weekly_jobs", "in", *options])
+    assert (parsed.stop_words, parsed.bracket_patterns) == (["der", "die"], [])
+    assert parsed.shop == "https://a.example/"

@@ -1,15 +1,14 @@
 """Every job against its SQL definition: on realistic tables, on awkward ones and on empty ones."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mentionrank.definitions import has_definition
-from mentionrank.jobs import JOBS
+from mentionrank.jobs import JOBS, needs_only_input
 from tests.helpers import AS_IF_LARGE, assert_same_rows, defined_result, session_with
 
-OFFLINE = [name for name in JOBS if "transport" not in inspect.signature(JOBS[name]).parameters]
+OFFLINE = [name for name in JOBS if needs_only_input(name)]
 
 # The fixture that gives each case its input folder, and the settings it runs with.
 CASES = {

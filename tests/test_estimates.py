@@ -1,6 +1,7 @@
 """Estimates against exact answers, within the error that each one promises."""
 
 from bisect import bisect_left, bisect_right
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 from math import sqrt
@@ -45,16 +46,22 @@ def test_isbn_estimates_beyond_the_sketch_size_ignore_repeats(spark):
     assert_same_rows(estimate_isbns(isbn_sketches(index.union(index).repartition(5))), once)
 
 
-def test_a_sketched_crawl_is_read_again_only_on_request(spark, tmp_path, lake_dir):
+def test_a_crawl_that_grew_is_estimated_from_its_new_files_alone(spark, tmp_path, lake_dir):
     def capture(crawl, number):
         return {"crawl": crawl, "url": f"{SHOP_URL}s/dp/{number:010d}/"}
 
     folder = write_tables(tmp_path / "in", crawl_index=[capture("A", 1)])
     approx_distinct_isbns(spark, folder, lake_dir)
     add_file(folder, "crawl_index", [capture("A", 2), capture("B", 3)])
+    # The first file is made unreadable on purpose, while it keeps its size and time.
+    first = tmp_path / "in/crawl_index.parquet/part-0.parquet"
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    for _ in range(2):
+        assert_same_rows(approx_distinct_isbns(spark, folder, lake_dir), [("A", 2, 2), ("B", 1, 3)])
+    first.unlink()
     assert_same_rows(approx_distinct_isbns(spark, folder, lake_dir), [("A", 1, 1), ("B", 1, 2)])
-    refreshed = approx_distinct_isbns(spark, folder, lake_dir, refresh=["A"])
-    assert_same_rows(refreshed, [("A", 2, 2), ("B", 1, 3)])
 
 
 def test_book_reach(spark, input_dir):

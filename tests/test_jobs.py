@@ -1,20 +1,19 @@
 """What the batch jobs leave in the lake, also when they are rerun or stopped halfway."""
 
-from contextlib import contextmanager
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
 from mentionrank.jobs import JOBS
 from mentionrank.plans.counting.mentions import LATEST_COUNTS_TABLE
 from mentionrank.plans.discovery.jobs import PRODUCT_PAGES_TABLE
-from mentionrank.sources.datasets import Dataset
+from mentionrank.plans.leaderboard.jobs import LATEST_FACTS_TABLE
 from mentionrank.sources.lake import Lake
 from tests.helpers import (
     add_file,
     assert_same_rows,
     defined_result,
+    failing_writes_to,
     query_duckdb,
     rows_of,
     write_tables,
@@ -31,19 +30,6 @@ def run(spark, tiny_dir, lake_dir):
     return lambda name, *options: JOBS[name](spark, tiny_dir, lake_dir, *options)
 
 
-@contextmanager
-def failing_writes_to(dataset):
-    save = Dataset._save
-
-    def save_or_fail(self, writer, folder):
-        if self.path == dataset.path:
-            raise OSError("made-up failure")
-        save(self, writer, folder)
-
-    with mock.patch.object(Dataset, "_save", save_or_fail):
-        yield
-
-
 def test_discovery_replaces_its_table_and_export(spark, run, lake):
     first = run("discover_isbns", "1").toArrow()
     pages = spark.table(PRODUCT_PAGES_TABLE).toArrow()
@@ -153,8 +139,9 @@ def test_leaderboard_job_warns_publishes_and_duplicates_nothing(spark, run, lake
 
     facts = rows_of(defined_result("join_counts_to_books", tiny_dir))
     assert_same_rows(lake.latest_facts.read(), facts)
+    assert_same_rows(spark.table(LATEST_FACTS_TABLE), facts)
     assert_same_rows(lake.facts.read_all(), [(*fact, stamp) for fact in facts for stamp in "12"])
-    assert_same_rows(lake.latest_board.read().drop("isbn"), board)
+    assert_same_rows(lake.latest_board.read().select(board.column_names), board)
     assert lake.boards.read_all().count() == 2 * len(board)
     assert_same_rows(lake.served_catalog.read(), defined_result("build_catalog", tiny_dir))
     counts = spark.sql(f"SELECT * FROM {LATEST_COUNTS_TABLE}")
@@ -176,7 +163,8 @@ def test_the_batch_layer_resumes_at_the_unfinished_stage(spark, run, lake, tiny_
         run("crawl_to_leaderboard", "1")
     with failing_writes_to(lake.boards), pytest.raises(OSError):
         JOBS["crawl_to_leaderboard"](spark, empty_dir, lake.root, "2")
-    assert_same_rows(lake.latest_board.read(), defined_result("crawl_to_leaderboard", tiny_dir))
+    expected = defined_result("crawl_to_leaderboard", tiny_dir)
+    assert_same_rows(lake.latest_board.read().select(expected.column_names), expected)
 
 
 def test_the_dashboard_also_serves_a_board_counted_from_posts(run):

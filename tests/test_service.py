@@ -14,7 +14,14 @@ from mentionrank.plans.service.fetch import fetch_service_replies, leaderboard_v
 from mentionrank.sources.lake import Lake
 from mentionrank.sources.schemas import INPUTS
 from mentionrank.sources.service import RateLimit, fetch_replies, http_transport
-from tests.helpers import assert_same_rows, defined_result, query_duckdb, rows_of, write_tables
+from tests.helpers import (
+    add_file,
+    assert_same_rows,
+    defined_result,
+    query_duckdb,
+    rows_of,
+    write_tables,
+)
 
 FAST = RateLimit(per_second=10_000, lanes=2, attempts=2, pause=timedelta(0))
 
@@ -53,6 +60,23 @@ def test_messages_are_acknowledged_once_their_outcome_is_final(spark, tmp_path,
     assert dict(rows_of(totals, "request_url", "total_count")) == {"ok": 7, "flaky": 7, "busy": 7}
 
 
+def test_without_a_transport_the_recorded_replies_settle_the_queue(spark, tmp_path, lake_dir):
+    folder = queue(tmp_path / "in", ["ok", "refused", "busy", "new", "unsent"])
+    statuses = [("ok", 429), ("ok", 200), ("refused", 400), ("busy", 429), ("never queued", 200)]
+    replies = [
+        {"response_id": at, "run_id": "1", "request_url": url, "status": status}
+        for at, (url, status) in enumerate(statuses)
+    ]
+    add_file(folder, "api_responses", replies)
+    two_at_a_time = RateLimit(per_second=2, wave=timedelta(seconds=1))
+    for _ in range(2):
+        receipts = fetch_service_replies(spark, folder, None, lake_dir, limit=two_at_a_time)
+    settled = [("ok", 2, True, None), ("refused", 1, True, None)]
+    due = [("busy", 1, False, 0), ("new", 0, False, 0), ("unsent", 0, False, 1)]
+    assert_same_rows(receipts["request_url", "attempts", "acknowledged", "wave"], settled + due)
+    assert Lake(spark, lake_dir).fetched_replies.read().count() == 4
+
+
 def test_a_restart_keeps_the_waves_that_had_landed(spark, tmp_path, lake_dir):
     urls, calls = [f"u{number}" for number in range(30)], tmp_path / "calls"
     folder = queue(tmp_path / "in", urls)

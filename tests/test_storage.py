@@ -47,8 +47,24 @@ def test_a_failed_replacement_leaves_the_previous_version(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_a_run_that_publishes_again_and_again_keeps_two_copies(spark, tmp_path):
+    table = Published(spark, str(tmp_path), IDS)
+    for number in range(10):
+        table.publish(table.read_or_empty().union(spark.range(number, number + 1, 1, 1)), "1")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.publish(spark.range(1).where("raise_error('made-up failure') IS NULL"), "1")
+    assert len(list(tmp_path.iterdir())) == 2
+    assert_same_rows(spark.read.parquet(table.require().folder), spark.range(10))
+
+
+def test_csv_keeps_text_that_all_looks_like_numbers(spark, tmp_path):
+    table = PublishedCsv(spark, str(tmp_path), {"text": "string", "n": "bigint"})
+    table.publish(spark.sql("SELECT '007' AS text, 7L AS n"), "1")
+    assert rows_of(table.register("csv_of_digits")) == [("007", 7)]
+
+
 def test_csv_returns_text_and_times_unchanged(spark, tmp_path):
-    texts = ["", None, " a ", '"', 'a,"b"', "\\", "a\r\nb\rc\n", "#x", "é𝒳", "null", "007"]
+    texts = ["", None, " a ", '"', 'a,"b"', "\\", "a\r\nb\rc\n", "#x", "é𝒳", "null", "007", r"\N"]
     rows = [(text, utc("2024-03-10T02:30:00.000001"), 2**40) for text in texts]
     table = PublishedCsv(spark, str(tmp_path), {"text": "string", "at": "timestamp", "n": "bigint"})
     frame = spark.createDataFrame(rows, "text string, at timestamp, n bigint")

@@ -1,5 +1,6 @@
 """Streams must end in the same tables however they are cut, stopped and restarted."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mentionrank.defaults import COUNTS_URL
+from mentionrank.definitions import has_definition
 from mentionrank.jobs import JOBS
 from mentionrank.operators.containment import BROADCAST_BYTES
 from mentionrank.sources.lake import Lake
@@ -35,6 +37,7 @@ STREAMED = {
     "stream_hourly_mentions": ["posts"],
     "stream_mention_deltas": ["posts"],
     "stream_rolling_top_books": ["posts"],
+    "stream_classified_mentions": ["posts"],
     "stream_count_upserts": ["book_counts"],
     "stream_count_responses": ["api_responses"],
     "stream_request_answers": ["count_requests", "api_responses"],
@@ -65,7 +68,7 @@ def stopping_after_each_write():
     return mock.patch.object(StreamRun, "start", start_and_fail)
 
 
-def assert_survives_stops(session, name, folder, lake_dir):
+def assert_survives_stops(session, name, folder, lake_dir, last_session=None):
     tables, job = awkward_tables(seed=2), JOBS[name]
     streamed = {table: tables.pop(table) for table in STREAMED[name]}
     input_dir = write_tables(folder, **tables)
@@ -80,7 +83,13 @@ def assert_survives_stops(session, name, folder, lake_dir):
     with stopping_after_each_write(), pytest.raises(StreamingQueryException, match="made-up"):
         job(session, input_dir, lake_dir)
     land(2)
-    assert_same_rows(job(session, input_dir, lake_dir), defined_result(name, input_dir))
+    result = job(last_session or session, input_dir, lake_dir)
+    if has_definition(name):
+        assert_same_rows(result, defined_result(name, input_dir))
+    else:
+        # An unbroken run, on a lake that has the same model and nothing else.
+        shutil.copytree(f"{lake_dir}/main", f"{lake_dir}-unbroken/main")
+        assert_same_rows(result, job(session, input_dir, f"{lake_dir}-unbroken"))
 
 
 @pytest.mark.parametrize("name", STREAMED)
@@ -88,9 +97,33 @@ def test_restarts_and_replays_change_nothing(session, name, tmp_path, lake_dir):
     assert_survives_stops(session, name, tmp_path / "in", lake_dir)
 
 
-def test_restarts_with_an_index_too_large_to_broadcast(session, tmp_path, lake_dir):
-    session.conf.set(BROADCAST_BYTES, "0")
-    assert_survives_stops(session, "stream_hourly_mentions", tmp_path / "in", lake_dir)
+@pytest.mark.parametrize("limits", [(0, 1 << 30), (1 << 30, 0)])
+def test_a_pending_batch_survives_a_change_of_the_broadcast_limit(spark, tmp_path, limits):
+    first, last = (
+        session_with(spark, {"spark.sql.shuffle.partitions": "2", BROADCAST_BYTES: str(limit)})
+        for limit in limits
+    )
+    assert_survives_stops(first, "stream_hourly_mentions", tmp_path, f"{tmp_path}/lake", last)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_mentions", "stream_mention_deltas", "stream_rolling_top_books"]
+)
+def test_a_restart_counts_keys_that_have_landed_since(session, name, tmp_path, lake_dir):
+    both = {**owl_post(1, "2024-01-02"), "text": "owl fox"}
+    folder = write_tables(tmp_path / "in", book_counts=[OWL_COUNT], posts=[both])
+    JOBS[name](session, folder, lake_dir)
+    add_file(folder, "book_counts", [{**OWL_COUNT, "request_url": COUNTS_URL + "(fox)"}])
+    add_file(folder, "posts", [{**owl_post(2, "2024-01-03"), "text": "fox"}])
+    result = JOBS[name](session, folder, lake_dir).toArrow()
+    assert_same_rows(result, defined_result(name, folder))
+    if name == "stream_hourly_mentions":
+        assert_same_rows(SpeedZone(Lake(session, lake_dir)).hourly_buckets().read(), result)
+
+
+def test_ingestion_refuses_to_drop_late_posts(session, empty_dir):
+    with pytest.raises(ValueError, match="however late"):
+        JOBS["stream_ingest_posts"](session, empty_dir, pace=Pace(lateness="1 day"))
 
 
 def test_a_new_leaderboard_starts_from_fresh_state(session, tiny_dir, tmp_path, lake_dir):
