@@ -1,25 +1,28 @@
 """Suggest books to accounts by what accounts of the same taste mention.
 
-Scoring every book for every account would be a cross join. Instead the most widely mentioned
-books are sorted onto a few *shelves* of books that the same accounts mention (spectral
-clustering). An account belongs to the shelf that holds most of its books, each shelf ranks all
-books by how many of its accounts mention them, and an account reads down its shelf's list.
+Scoring every book for every account would be a cross join. Instead, implicit matrix factorization
+of all mentions (Hu, Koren and Volinsky, ICDM 2008) gives each account a taste, and k-means sorts
+the accounts onto a few *shelves* by it. Each shelf ranks all books by how many of its accounts
+mention them, and an account reads down its shelf's list.
 """
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.joins import lookup
-from mentionrank.operators.ordering import running, top_per_key
+from mentionrank.operators.ordering import number_rows, running, top_per_key
 from mentionrank.session import materialize
 
 SHELVES = 24
-# How many books the shelves are learned from. Any book can be recommended.
-LANDMARKS = 1024
 
 # The shelf that every account also belongs to, and falls back on.
 _EVERYONE = -1
+# An account's taste counts for more the more books it rests on, up to this many.
+_TELLING_BOOKS = 10
 
 
 def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) -> DataFrame:
@@ -28,12 +31,9 @@ def recommend(pairs: DataFrame, per_account: int = 10, best_known: int = 100) ->
     The ``best_known`` books need no recommendation and are left out.
     """
     pairs = materialize(pairs)
-    by_reach = pairs.groupBy("query").count().orderBy(F.desc("count"), "query")
-    widest = [row.query for row in by_reach.take(max(LANDMARKS, best_known))]
-    shelved = cluster_items(pairs, "author_id", "query", widest[:LANDMARKS], SHELVES)
-    readers = materialize(_shelve_accounts(pairs, shelved.withColumnRenamed("cluster", "shelf")))
-
-    candidates = pairs.where(~F.col("query").isin(widest[:best_known]))
+    readers = materialize(_shelve_accounts(pairs))
+    famous = pairs.groupBy("query").count().orderBy(F.desc("count"), "query").limit(best_known)
+    candidates = pairs.join(F.broadcast(famous), "query", "left_anti")
     votes = lookup(candidates, readers, ["author_id"]).groupBy("shelf", "query").count()
     lists = running(
         votes.withColumn("place", F.lit(1)), ["shelf"], [F.desc("count"), "query"], "place", F.sum
@@ -62,14 +62,28 @@ def _with_places(rows: DataFrame, last: Column, step: int = 4096) -> DataFrame:
     )
 
 
-def _shelve_accounts(pairs: DataFrame, shelved: DataFrame) -> DataFrame:
+def _shelve_accounts(pairs: DataFrame) -> DataFrame:
     """Each account with its number of ``books``, on its own ``shelf`` and on everyone's."""
-    fullest = F.max(F.when(F.isnotnull("shelf"), F.struct("count", "shelf")))["shelf"]
-    return (
-        pairs.join(shelved, "query", "left")
-        .groupBy("author_id", "shelf")
-        .count()
-        .groupBy("author_id")
-        .agg(F.sum("count").alias("books"), fullest.alias("shelf"))
-        .withColumn("shelf", F.explode(F.array_compact(F.array("shelf", F.lit(_EVERYONE)))))
+    accounts = pairs.groupBy("author_id").agg(F.count("*").alias("books"))
+    if pairs.isEmpty():
+        return accounts.withColumn("shelf", F.lit(_EVERYONE))
+    accounts = number_rows(accounts, ["author_id"], "id")
+    books = number_rows(pairs.select("query").distinct(), ["query"], "item")
+    # A mention says less if the account mentions everything.
+    ratings = lookup(lookup(pairs, accounts, ["author_id"]), books, ["query"]).select(
+        F.col("id").alias("user"), "item", (1 / F.sqrt("books")).alias("rating")
+    )
+    als = ALS(rank=SHELVES, maxIter=6, regParam=3.0, alpha=100.0, implicitPrefs=True, seed=0)
+    blocks = pairs.sparkSession.sparkContext.defaultParallelism
+    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
+
+    tastes = accounts.join(factors, "id").select(
+        "author_id",
+        "books",
+        array_to_vector(F.col("features")).alias("taste"),
+        F.least("books", F.lit(_TELLING_BOOKS)).alias("weight"),
     )
+    directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(tastes))
+    shelves = KMeans(k=SHELVES, maxIter=10, weightCol="weight", seed=0).fit(directions)
+    both = F.explode(F.array("prediction", F.lit(_EVERYONE))).alias("shelf")
+    return shelves.transform(directions).select("author_id", "books", both)

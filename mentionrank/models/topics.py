@@ -1,99 +1,169 @@
-"""The themes in which books are talked about.
+"""The themes in which books are talked about, by latent Dirichlet allocation.
 
-A book's *context* is what posts say around its mentions, without the words that name it. A theme
-is a cluster of words that stand in the contexts of the same books, and a book's mix is the share
-of each theme in its context.
+Posts that mention the same set of books make up one *conversation*, whose words are what those
+posts say besides naming the books. Spark ML fits the themes on the hashed words of all
+conversations. A book's mix is that of its conversations, with each post shared among its books, so
+a long reading list costs no more than its length.
 """
 
-from statistics import median
-
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mentionrank.functions.keys import query_words
 from mentionrank.functions.text import word_set
-from mentionrank.models.co_occurrence import cluster_items
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import match_posts
+from mentionrank.operators.ordering import top_per_key
 from mentionrank.session import materialize
 
+_WORD_BUCKETS = 1 << 15
 _WORDS_SHOWN = 6
 _LINK_OR_HANDLE = r"https?://\S+|@\w+"
+# Conversations are scaled down to this length and weight, lest a bestseller get themes of its own.
+_FULL_LENGTH, _FULL_WEIGHT = 1000.0, 100.0
+# A word counts in full from this cling on. Its evidence is weighed against so many chance repeats.
+_FULL_CLING, _CHANCE_REPEATS = 8, 10
+_MEAN_WEIGHT = 0.3
+# Each step of the fit learns from another random quarter of the conversations, or from this many.
+_LEAST_BATCH = 2000
 
 
-def context_words(posts: DataFrame, index: WordIndex, records: DataFrame) -> DataFrame:
-    """``(query, word, uses)``: in how many posts about this book alone each other word stands.
+def conversations(
+    posts: DataFrame, index: WordIndex, records: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``(conversation, query, posts)`` with each book's share of the posts, and
+    ``(conversation, word, uses)`` with the number of posts that each word stands in.
 
-    A post that names several books does not tell which one its words are about. Links, handles and
-    the words in the title and authors of any of the book's ``records`` say nothing about it either.
+    Links and handles are left out, and so are the words in the titles and authors of the mentioned
+    books' ``records``.
     """
-    about_one_book = (
-        match_posts(posts, index)
-        .groupBy("post_id")
-        .agg(F.min("query").alias("query"), F.max("query").alias("last"))
-        .where("query = last")
-        .join(posts.select("post_id", "text").dropDuplicates(["post_id"]), "post_id")
+    named = match_posts(posts, index).groupBy("post_id")
+    named = named.agg(F.sort_array(F.collect_set("query")).alias("queries"))
+    text = F.regexp_replace("text", _LINK_OR_HANDLE, " ")
+    said = F.array_except(word_set(text), query_words(F.concat_ws(" ", "queries")))
+    talk = materialize(
+        named.join(posts.select("post_id", "text").dropDuplicates(["post_id"]), "post_id").select(
+            F.xxhash64("queries").alias("conversation"), "queries", said.alias("words")
+        )
     )
-    key = query_words("query")
-    said = F.array_except(word_set(F.regexp_replace("text", _LINK_OR_HANDLE, " ")), key)
-    naming = F.array_except(word_set(F.concat_ws(" ", "title", "author_text")), key)
-    return (
-        about_one_book.select("query", F.explode(said).alias("word"), F.lit(False).alias("naming"))
-        .union(records.select("query", F.explode(naming), F.lit(True)))
-        .groupBy("query", "word")
+    share = (F.col("count") / F.size("queries")).alias("posts")
+    books = talk.groupBy("conversation", "queries").count()
+    books = materialize(books.select("conversation", F.explode("queries").alias("query"), share))
+
+    name = F.explode(word_set(F.concat_ws(" ", "title", "author_text"))).alias("word")
+    names = lookup(books, records.select("query", name).distinct(), ["query"])
+    words = (
+        talk.select("conversation", F.explode("words").alias("word"), F.lit(False).alias("naming"))
+        .union(names.select("conversation", "word", F.lit(True)))
+        .groupBy("conversation", "word")
         .agg(F.count("*").alias("uses"), F.bool_or("naming").alias("naming"))
-        .where("NOT naming")
-        .drop("naming")
     )
+    return books, words.where("NOT naming").drop("naming")
 
 
-def telling_words(contexts: DataFrame, size: int, cling: float, min_books: int) -> list[str]:
-    """The ``size`` most widespread words among those that ``cling`` to particular books.
+def topic_mixes(
+    books: DataFrame, words: DataFrame, topics: int = 16, steps: int = 10, starts: int = 3
+) -> DataFrame:
+    """From ``conversations``, each book's ``share`` in every ``topic``, with its ``top_words``.
 
-    A word's cling is its rate in the books it is used for, over its rate in the average book. It
-    is near 1 for filler in any language, and near k for a word that belongs to one of k themes.
-    Where themes are faint, the clingier half of the words is taken all the same.
+    A book's shares add up to 1, and ``posts`` divides its posts in the same way. They are equal if
+    nothing is said about it but its name.
     """
-    uses, rate = F.col("uses"), F.col("uses") / F.col("length")
-    lengths = materialize(contexts.groupBy("query").agg(F.sum(uses).alias("length")))
-    in_own_books = F.sum(rate * (uses - 1)) / F.sum(uses)
-    in_average_book = F.sum(rate) / max(lengths.count(), 1)
-    widespread = (
-        lookup(contexts, lengths, ["query"])
-        .groupBy("word")
-        .agg(F.count_if(uses > 1).alias("books"), (in_own_books / in_average_book).alias("cling"))
-        .where(F.col("books") >= min_books)
-        .orderBy(F.desc("books"), "word")
-        .take(4 * size)
+    words = materialize(_weighed(materialize(words)))
+    bags = materialize(_bags(words))
+    mixes = bags.select("conversation", F.lit(None).cast("array<double>").alias("mix"))
+    if not bags.isEmpty():
+        model = _fit(bags, topics, steps, starts)
+        mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+        mixes = materialize(model.transform(bags).select("conversation", mix))
+
+    def by_topic(rows: DataFrame, key: str, amount: str) -> DataFrame:
+        parts = [F.coalesce(F.col("mix")[topic], F.lit(1 / topics)) for topic in range(topics)]
+        sums = F.array(*[F.sum(part * F.col(amount)) for part in parts]).alias("sums")
+        summed = lookup(rows, mixes, ["conversation"], "left").groupBy(key).agg(sums)
+        return summed.select(key, F.posexplode("sums").alias("topic", amount))
+
+    heaviest = [F.desc("weight"), "word"]
+    shown = top_per_key(by_topic(words, "word", "weight"), ["topic"], heaviest, _WORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    descriptions = shown.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+    share = F.col("posts") / F.sum("posts").over(Window.partitionBy("query"))
+    return (
+        by_topic(books, "query", "posts")
+        .join(F.broadcast(descriptions), "topic", "left")
+        .select("query", "topic", "posts", share.alias("share"), "top_words")
     )
-    enough = min(cling, median([row.cling for row in widespread] or [cling]))
-    return [row.word for row in widespread if row.cling >= enough][:size]
 
 
-def topic_mixes(
-    contexts: DataFrame, topics: int = 16, vocabulary_size: int = 1024, min_books: int = 3
-) -> DataFrame:
-    """Each book's ``share`` in the topics it has any part in, with the topic's ``top_words``.
+def _fit(bags: DataFrame, topics: int, steps: int, starts: int) -> LDAModel:
+    """The likeliest of several fits, since an unlucky start merges two themes for good."""
+    batch_share = min(1.0, max(0.25, _LEAST_BATCH / bags.count()))
+
+    def from_start(seed: int) -> tuple[float, LDAModel]:
+        model = LDA(
+            k=topics,
+            maxIter=steps,
+            subsamplingRate=batch_share,
+            learningOffset=0.1,
+            # Summed over all word buckets, the default prior would outweigh a small corpus.
+            topicConcentration=0.02,
+            optimizeDocConcentration=False,
+            seed=seed,
+        ).fit(bags)
+        return model.logLikelihood(bags), model
+
+    return max(map(from_start, range(starts)), key=lambda fit: fit[0])[1]
+
+
+def _weighed(words: DataFrame) -> DataFrame:
+    """Turn ``uses`` into a ``weight`` that is low for filler, in any language.
 
-    Books without a telling word in their context have no rows.
+    A word's *cling* is how often it recurs within conversations, over how often it would by chance.
+    That is near 1 for filler, and near k for a word that belongs to one of k themes.
     """
-    contexts = materialize(contexts)
-    vocabulary = telling_words(contexts, vocabulary_size, topics / 2, min_books)
-    themes = cluster_items(contexts, "query", "word", vocabulary, topics)
-    themed = contexts.join(themes.withColumnRenamed("cluster", "topic"), "word")
-
-    commonest = F.sort_array(F.collect_list(F.struct(-F.col("count"), "word")))["word"]
-    descriptions = (
-        themed.groupBy("topic", "word")
-        .count()
-        .groupBy("topic")
-        .agg(F.array_join(F.slice(commonest, 1, _WORDS_SHOWN), " ").alias("top_words"))
+    uses, length = F.col("uses"), F.col("length")
+    words = words.withColumn("length", F.sum(uses).over(Window.partitionBy("conversation")))
+    scale = F.least(F.lit(1.0), _FULL_LENGTH / length)
+    vocabulary = materialize(
+        words.groupBy("word").agg(
+            F.sum(uses * scale).alias("count"),
+            F.sum(uses * (uses - 1) * scale**2).alias("repeats"),
+            F.sum(uses * (length - 1) * scale**2).alias("chances"),
+        )
     )
-    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("query"))
+    total = vocabulary.agg(F.sum("count")).first()[0] or 1
+    by_chance = F.col("chances") * F.col("count") / total
+    cling = (F.col("repeats") + _CHANCE_REPEATS) / (by_chance + _CHANCE_REPEATS)
+    telling = F.least(F.greatest((cling - 1) / (_FULL_CLING - 1), F.lit(0.05)), F.lit(1.0)) ** 2
+    mean = vocabulary.agg(F.sum(telling * F.col("count")) / total).first()[0] or 1
+    per_use = vocabulary.select("word", (telling * _MEAN_WEIGHT / mean).alias("per_use"))
+    weight = (uses * scale * F.col("per_use")).alias("weight")
+    return lookup(words, per_use, ["word"]).select("conversation", "word", weight)
+
+
+def _bags(words: DataFrame) -> DataFrame:
+    """Each conversation's hashed words as the sparse vector ``features``."""
+    bucket = F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
+    cells = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("cells")
+    scale = F.least(F.lit(1.0), _FULL_WEIGHT / F.sum("weight")).alias("scale")
+    values = F.transform("cells.weight", lambda weight: weight * F.col("scale"))
     return (
-        themed.groupBy("query", "topic")
-        .agg(F.sum("uses").alias("uses"))
-        .join(F.broadcast(descriptions), "topic")
-        .select("query", "topic", "uses", share.alias("share"), "top_words")
+        words.repartition(words.sparkSession.sparkContext.defaultParallelism, "conversation")
+        .groupBy("conversation", bucket)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("conversation")
+        .agg(cells, scale)
+        .select("conversation", _sparse(F.col("cells.bucket"), values).alias("features"))
     )
+
+
+def _sparse(indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but the JSON reader knows its layout."""
+    kind, size = F.lit(0).alias("type"), F.lit(_WORD_BUCKETS).alias("size")
+    vector = F.struct(kind, size, indices.alias("indices"), values.alias("values")).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector

@@ -67,4 +67,5 @@ def reception_topics(spark: SparkSession, input_dir: str, themes: int = 16) -> D
     inputs = Inputs(spark, input_dir)
     records = views.keyed_records(inputs)
     index = index_keys(select_catalog(records).select("query"))
-    return topics.topic_mixes(topics.context_words(inputs.spread("posts"), index, records), themes)
+    books, words = topics.conversations(inputs.spread("posts"), index, records)
+    return topics.topic_mixes(books, words, themes)

@@ -121,8 +121,17 @@ def test_recommendations_for_accounts_that_know_almost_everything(large):
     assert (offers[0], offers[1], offers[2]) == (0, 4, 10)
 
 
-def test_topics_recover_planted_themes(spark, tmp_path):
-    # Made-up posts: each book draws on the words of one theme, and all books on the same filler.
+def test_recommendations_follow_tastes_among_thousands_of_books(spark):
+    rng = random.Random(0)
+    pairs = {(n, f"{n % 3}-{rng.randrange(900)}") for n in range(900) for _ in range(30)}
+    frame = spark.createDataFrame(sorted(pairs), "author_id long, query string")
+    rows = rows_of(recommend(frame), "author_id", "query")
+    assert len({key for _, key in pairs}) > 2048 and len(rows) == 9000
+    assert sum(key.startswith(f"{account % 3}-") for account, key in rows) >= 0.95 * len(rows)
+
+
+def test_topics_recover_planted_themes_and_leave_no_book_out(spark, tmp_path):
+    # Made-up posts: 40 books draw on the words of one theme each, and all on the same filler.
     rng = random.Random(0)
     themes = [[f"{theme}{i}" for i in range(6)] for theme in ("crime", "space", "food", "love")]
     filler = [f"filler{i}" for i in range(10)]
@@ -130,15 +139,23 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         " ".join([f"Title{i} by Ann Lee", *rng.sample(themes[i % 4], 2), *rng.sample(filler, 3)])
         for i in [*range(40)] * 15 + [0] * 300
     ]
+    # The other books are named only on one long list, or always together with a shorter title.
+    titles = [*(f"Title{i}" for i in range(2100)), "Title1 Again"]
+    texts += ["Ann Lee " + " ".join(f"Title{i} remark{i}" for i in range(40, 2100))]
+    texts += ["Title1 Again by Ann Lee"] * 3
     folder = write_tables(
         tmp_path,
         posts=[{"post_id": at, "text": text} for at, text in enumerate([*texts, None, ""])],
         raw_books=[
-            dict(src_ord=i, title=f"Title{i}", authors=["Ann Lee"], pages=1, date_published="2000")
-            for i in range(41)
+            dict(src_ord=at, title=title, authors=["Ann Lee"], pages=1, date_published="2000")
+            for at, title in enumerate([*titles, "Never Mentioned"])
         ],
     )
-    mixes = rows_of(jobs.reception_topics(spark, folder, themes=4), "query", "share", "top_words")
-    assert {key: (share, sorted(words.split())) for key, share, words in mixes} == {
-        f"(ann%20lee%20title{book})": (1.0, themes[book % 4]) for book in range(40)
-    }
+    result, mixes = jobs.reception_topics(spark, folder).toArrow(), defaultdict(list)
+    for key, share, words in rows_of(result, "query", "share", "top_words"):
+        mixes[key].append((share, sorted(words.split())))
+    assert [sum(share for share, _ in mix) for mix in mixes.values()] == pytest.approx([1] * 2101)
+    assert sum(result["posts"].to_pylist()) == pytest.approx(len(texts))
+    for book in range(40):
+        mix = mixes[f"(ann%20lee%20title{book})"]
+        assert sum(share for share, words in mix if words == themes[book % 4]) > 0.6
