@@ -13,7 +13,7 @@ COPY, QUOTING, NEAR_COPY, LEAKING = 300, 301, 302, 303
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory):
-    rng, folder = random.Random(9), tmp_path_factory.mktemp("planted")
+    rng, folder = random.Random(9_000), tmp_path_factory.mktemp("planted")
     question = prose(rng, 30)
     texts = {n: f"{prose(rng, 40)}\n{prose(rng, 40)}" for n in CLEAN}
     # "grubsnog" is a made-up insult.
