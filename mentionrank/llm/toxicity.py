@@ -43,7 +43,7 @@ class FitSettings:
     steps: int = 400
     learning_rate: float = 0.1
     lasso: float = 0.3
-    ridge: float = 1.0
+    ridge: float = 10.0
     seed: int = 0
 
 

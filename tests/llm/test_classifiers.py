@@ -36,7 +36,7 @@ def test_pairs_are_learned_that_no_sum_of_weights_can_express(spark):
 
 def test_toxicity_on_held_out_documents(spark, medium_dir):
     clean, toxic = held_out_hits(spark, toxicity_scores(spark, medium_dir), medium_dir, "toxic")
-    assert clean >= 0.99 and toxic >= 0.7
+    assert clean >= 0.99 and toxic >= 0.8
 
 
 def test_held_out_labels_and_other_columns_do_not_move_a_toxicity_score(spark, tiny_dir, tmp_path):
