@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import once
 from mentionrank.operators.bloom import probably_in
-from mentionrank.operators.joins import lookup
+from mentionrank.operators.joins import lookup, salted_join
 from mentionrank.session import materialize
 
 # Session settings: the largest index that is broadcast, and the number of keys under one anchor
@@ -93,7 +93,7 @@ class WordIndex:
         else:
             likely = materialize(self._shuffled_candidates(texts, text_id, words))
             wanted = probably_in(texts, likely, text_id, likely.count())
-            # The merge hints keep a poor size estimate from having the index broadcast after all.
+            # The merge hint keeps a poor size estimate from having the index broadcast after all.
             candidates = wanted.withColumn("text_words", once(words))
             candidates = lookup(candidates, likely.hint("merge"), [text_id])
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
@@ -133,25 +133,15 @@ class WordIndex:
         """Each text id with the entries that are worth a full check, found by a shuffle join.
 
         Probes that no key is filed under are dropped during the scan. Of the others, only ids and
-        64-bit word signatures travel. A probe with more than one partition's share of the rows is
-        salted over as many as it needs; there cannot be more such probes than partitions.
+        64-bit word signatures travel, and the common words are salted.
         """
         filed = self._filed().withColumn("_needed", once(_signature("key_words")))
         worded = texts.withColumn("text_words", words)
         probes = self._probes(worded.withColumn("_held", once(_signature("text_words"))))
         probes = probably_in(probes, self._filed(), "_probe", self.key_count)
         probes = materialize(probes.select(text_id, "_probe", "_held").distinct())
-
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.ceil(F.count("*") * partitions / max(probes.count(), 1))
-        busy = F.broadcast(probes.groupBy("_probe").agg(shares.alias("_ways")).where("_ways > 1"))
-        ways = F.coalesce("_ways", F.lit(1))
-        one_salt, every_salt = F.pmod(F.xxhash64(text_id), ways), F.sequence(F.lit(0), ways - 1)
-        salted = filed.join(busy, "_probe", "left").withColumn("_salt", F.explode(every_salt))
         return (
-            probes.join(busy, "_probe", "left")
-            .withColumn("_salt", one_salt)
-            .join(salted.hint("merge"), ["_probe", "_salt"])
+            salted_join(probes, filed, "_probe")
             .where(F.col("_held").bitwiseAND(F.col("_needed")) == F.col("_needed"))
             .select(text_id, *self.entries.columns)
         )
