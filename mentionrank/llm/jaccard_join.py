@@ -35,7 +35,6 @@ from mentionrank.llm.texts import (
     scramble,
 )
 from mentionrank.operators.components import connected_components
-from mentionrank.operators.joins import lookup
 from mentionrank.operators.ordering import first_per_key
 from mentionrank.session import materialize
 
@@ -122,7 +121,8 @@ def similar_pairs(
         return pa.table({"first_id": ends[0], "second_id": ends[1], "jaccard": links.jaccard})
 
     schema = "first_id long, second_id long, jaccard double"
-    return SimilarTexts(*_join(documents, settings, id_column, text_column, as_pairs, schema))
+    pairs, texts, holders = _join(documents, settings, id_column, text_column, as_pairs, schema)
+    return SimilarTexts(pairs, join_counted(holders, texts, "digest", "copies").drop("digest"))
 
 
 def similarity_classes(
@@ -137,13 +137,17 @@ def similarity_classes(
     A document without words is alone in its class, and rows without an id are left out.
     """
     schema = "text_id long, hub long, links long"
-    linked, members = _join(documents, settings, id_column, text_column, _summarise, schema)
+    linked, texts, holders = _join(documents, settings, id_column, text_column, _summarise, schema)
     edges = linked.select(F.col("hub").alias("a"), F.col("text_id").alias("b"))
     components = materialize(connected_components(edges.where(F.col("a") != F.col("b"))))
-    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    classes = lookup(components, names, ["component"]).withColumnRenamed("node", "text_id")
-    facts = classes.join(linked.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id")
-    known = lookup(members, facts, ["text_id"], "left")
+    names = components.groupBy("component").agg(
+        F.min("node").alias("class_id"), F.count("*").alias("texts")
+    )
+    classes = join_counted(components, materialize(names), "component", "texts")
+    links = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
+    facts = classes.withColumnRenamed("node", "text_id").join(links, "text_id")
+    texts = materialize(texts.join(facts, "text_id", "left"))
+    known = join_counted(holders, texts, "digest", "copies")
     everyone = identified(documents, id_column).distinct().join(known, "id", "left")
     return everyone.fillna({"copies": 1, "links": 0}).select(
         F.col("id").alias(id_column),
@@ -179,8 +183,9 @@ def _join(
     text_column: str,
     report: Callable[[_Links], pa.Table],
     schema: str,
-) -> tuple[DataFrame, DataFrame]:
-    """What ``report`` makes of every tile's links, and the ``members`` of ``SimilarTexts``."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``report`` makes of every tile's links, the texts ``(digest, text_id, copies)``, and
+    the documents ``(id, digest)``."""
     worded = documents.where(text_of(text_column).rlike(WORD))
     text = bytes_of(text_column)
     rows = identified(worded, id_column, text=text, digest=F.unhex(F.md5(text)))
@@ -216,8 +221,7 @@ def _join(
 
     tiles = seats.join(sketched.select("id", "copies", "of.*"), "id").groupBy("low", "high")
     names = texts.select("digest", F.col("id").alias("text_id"), "copies")
-    members = lookup(banded.select("id", "digest"), names, ["digest"]).drop("digest")
-    return settle(tiles.applyInArrow(join_tile, schema)), members
+    return settle(tiles.applyInArrow(join_tile, schema)), names, banded.select("id", "digest")
 
 
 def _tile_seats(texts: DataFrame, block_size: int) -> DataFrame:
@@ -233,14 +237,19 @@ def _tile_seats(texts: DataFrame, block_size: int) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     holders = settle(join_counted(postings, shared, "band", "holders"))
-    followers = holders.groupBy("id", "places").agg(F.min("leader").alias("leader"))
-    parts = followers.groupBy("leader").agg(F.ceil(F.sum("places") / block_size).alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "parts")).alias("block")
-    blocks = lookup(followers, parts, ["leader"]).select("id", block)
+    followers = materialize(holders.groupBy("id", "places").agg(F.min("leader").alias("leader")))
+    families = followers.groupBy("leader").agg(F.sum("places").alias("family"))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("family") / block_size))
+    blocks = join_counted(followers, families, "leader", "family")
+    blocks = blocks.select("id", F.xxhash64("leader", part).alias("block"))
 
-    groups = holders.join(blocks, "id").groupBy("band", "block")
+    groups = holders.join(blocks, "id").groupBy("band", "holders", "block")
     groups = materialize(groups.agg(F.collect_list("id").alias("ids")))
-    meetings = groups.join(groups.select("band", F.col("block").alias("other")), "band")
+    # The blocks of a crowded band meet in several tasks, about 16 of them in each.
+    ways = F.ceil(F.col("holders") / (16 * block_size))
+    every_way = F.explode(F.sequence(F.lit(0), ways - 1)).alias("way")
+    others = groups.select("band", every_way, F.col("block").alias("other"))
+    meetings = groups.withColumn("way", F.pmod("block", ways)).join(others, ["band", "way"])
     return (
         meetings.where((F.col("block") != F.col("other")) | (F.size("ids") > 1))
         .groupBy("block", "other")
