@@ -4,7 +4,8 @@
    sorts them in runs of bounded size. Repeats within a run are settled on the spot, so a passage
    with a billion copies leaves each run once.
 2. Runs are cut into buckets, front-coded and shuffled. A suffix's bucket is a hash of its first
-   bytes, which keeps possible matches together and needs no sampled splitters.
+   bytes, which keeps possible matches together and needs no sampled splitters. With more buckets
+   than a run can fill, the exchange takes several levels, from broad ranges to single buckets.
 3. A loser tree merges each bucket's runs into its part of the suffix array and the LCP array
    (``suffix_runs``), from which the repeated windows are read.
 
@@ -13,42 +14,41 @@ Hashes only choose and place suffixes; whether two windows are equal is decided
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mentionrank.functions.arrays import let
+from mentionrank.functions.numbers import quotient
 from mentionrank.llm.frames import bytes_of, identified, settle, with_facts
 from mentionrank.llm.sparse_suffixes import SuffixScheme
-from mentionrank.llm.suffix_runs import common_prefixes, front_code, front_decode, merge_runs
-from mentionrank.llm.texts import chunks, run_starts, scramble
+from mentionrank.llm.suffix_exchange import CROWDED, ROW, SIGN, SPAN, Exchange
+from mentionrank.llm.texts import chunks
 from mentionrank.session import materialize
 
 _SLICE_BYTES = 1 << 16
-_RUN_BYTES = 40 << 20
-_BUCKET_RECORDS = 120_000
+_TASK_SUFFIXES = 2_000_000
 _MOST_CROWDED_ANCHORS = 1_000_000
-_CROWDED = 0xFFFFFFFF
-# Flipping the sign bit makes ids sort as unsigned numbers.
-_SIGN = np.uint64(1 << 63)
-
-_HEADER = np.dtype(
-    [
-        ("lcp", "<i2"),
-        ("size", "<i2"),
-        ("lead_size", "<i2"),
-        ("document", "<u8"),
-        ("position", "<i4"),
-    ]
-)
-_SPAN = "id long, start int, end int"
-_PIECE = "bucket long, headers binary, tails binary, leads binary"
+
+
+@dataclass(frozen=True)
+class SortSettings:
+    """Sizes within the sort, none of which changes a result.
+
+    A task sorts ``run_bytes`` at a time, cuts a run into at most ``fan_out`` pieces, and merges
+    about ``bucket_suffixes`` at once. An anchor that is met in more than about ``crowd`` different
+    surroundings would overfill its bucket, so its windows are spread over all buckets one by one.
+    """
+
+    run_bytes: int = 40 << 20
+    fan_out: int = 16_384
+    bucket_suffixes: int = 100_000
+    crowd: int = 65_536
 
 
 class _Chunk(NamedTuple):
@@ -65,7 +65,7 @@ def remove_repeats(
     window: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    crowd: int = 65_536,
+    settings: SortSettings = SortSettings(),
 ) -> DataFrame:
     """Cut from every text the bytes that ``repeated_spans`` finds.
 
@@ -74,7 +74,7 @@ def remove_repeats(
     those names. Every row comes back, and a null text counts as empty. A row without an id loses
     nothing. Rows that share an id are one document, and all lose the same spans.
     """
-    spans = repeated_spans(documents, window, id_column, text_column, crowd)
+    spans = repeated_spans(documents, window, id_column, text_column, settings)
 
     def cut(fact: Column) -> dict[str, Column]:
         removed = F.coalesce(fact["spans"], F.array().cast(spans.schema["spans"].dataType))
@@ -89,40 +89,54 @@ def repeated_spans(
     window: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
-    crowd: int = 65_536,
+    settings: SortSettings = SortSettings(),
 ) -> DataFrame:
     """``(id, spans)``: the maximal runs of UTF-8 bytes covered by windows that also start earlier.
 
     Earlier means in a document of smaller id, or further up in the same one. Documents without such
     a window of ``window`` bytes, and rows without an id, get no row.
-
-    An anchor that is met in more than about ``crowd`` different surroundings would overfill its
-    bucket, so its windows are sorted one by one, spread over all buckets. The result is the same.
     """
     if not 2 <= window <= 10_000:
         raise ValueError("window must be between 2 and 10,000 bytes")
     scheme = SuffixScheme(window)
     texts = identified(documents, id_column, text=bytes_of(text_column))
-    buckets, crowded = _plan_buckets(texts, scheme, crowd)
+    found = _sort(texts, scheme, settings)
+    edges = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
+    spans = _union(F.col("start"), F.col("end"))
+    return settle(found.groupBy("id").agg(*edges).select("id", spans.alias("spans")))
+
+
+def _sort(texts: DataFrame, scheme: SuffixScheme, settings: SortSettings) -> DataFrame:
+    """Run the merge sort, and return the repeats as spans that may overlap."""
+    suffixes, crowded = _estimate(texts, scheme, settings.crowd)
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(suffixes / _TASK_SUFFIXES))
+    per_task = suffixes // (tasks * settings.bucket_suffixes) + 1
+    buckets = tasks * per_task
+    depth = max(1, math.ceil(math.log(buckets, settings.fan_out)))
+    ways = math.ceil(buckets ** (1 / depth))
+    levels = [Exchange(scheme, buckets, ways**n, settings.run_bytes) for n in range(depth)][::-1]
 
     def sort_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (_records(chunk, scheme, buckets, crowded) for chunk in _chunks(batches, window))
-        return _sorted_runs(records, scheme, buckets)
+        slices = _chunks(batches, scheme.window)
+        return levels[0].send(_records(chunk, scheme, buckets, crowded) for chunk in slices)
 
-    def merge_bucket(rows: pa.Table) -> pa.Table:
-        settled = rows.select(["id", "start", "end"]).drop_null()
-        pieces = rows.select(["headers", "tails", "leads"]).drop_null()
-        return pa.concat_tables([settled, _merge(pieces, scheme)]) if len(pieces) else settled
+    def dealt(rows: DataFrame) -> DataFrame:
+        task = quotient(F.col("bucket"), per_task).cast("int")
+        return rows.withColumn("task", task).repartitionById(tasks, "task")
 
-    runs = texts.mapInArrow(sort_locally, f"{_PIECE}, {_SPAN}")
-    found = runs.groupBy("bucket").applyInArrow(merge_bucket, _SPAN)
-    edges = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
-    spans = _union(F.col("start"), F.col("end"))
-    return settle(found.groupBy("id").agg(*edges).select("id", spans.alias("spans")))
+    row, span = from_arrow_schema(ROW), from_arrow_schema(SPAN)
+    # Input comes in a fixed order, so that a task that is run again cuts the very same runs.
+    rows = texts.sortWithinPartitions("id", "text").mapInArrow(sort_locally, row)
+    for level in levels[1:]:
+        gathered = dealt(rows).sortWithinPartitions(*ROW.names).drop("task")
+        rows = gathered.mapInArrow(level.forward, row)
+    by_bucket = dealt(rows).groupBy("task", "bucket")
+    return by_bucket.applyInArrow(lambda bucket: levels[-1].merge(bucket), span)
 
 
-def _plan_buckets(texts: DataFrame, scheme: SuffixScheme, crowd: int) -> tuple[int, np.ndarray]:
-    """The number of buckets and the crowded anchors, estimated from one stretch in ``rate``."""
+def _estimate(texts: DataFrame, scheme: SuffixScheme, crowd: int) -> tuple[int, np.ndarray]:
+    """The number of suffixes and the crowded anchors, estimated from one stretch in ``rate``."""
     rate = max(1, crowd // 256)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +150,8 @@ def _plan_buckets(texts: DataFrame, scheme: SuffixScheme, crowd: int) -> tuple[i
     total = noted.count()
     least = max(crowd / rate, total / _MOST_CROWDED_ANCHORS)
     crowded = noted.distinct().groupBy("anchor").count().where(F.col("count") > least).collect()
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, math.ceil(total * rate / _BUCKET_RECORDS))
-    return buckets, np.sort(np.array([row.anchor for row in crowded], np.int64).view(np.uint64))
+    anchors = np.array([row.anchor for row in crowded], np.int64)
+    return total * rate, np.sort(anchors.view(np.uint64))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[_Chunk]:
@@ -154,7 +167,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[_Chunk]:
         yield _Chunk(
             np.frombuffer(b"".join(texts), np.uint8),
             np.cumsum([0, *map(len, texts)]),
-            np.array(documents, np.int64).view(np.uint64) ^ _SIGN,
+            np.array(documents, np.int64).view(np.uint64) ^ SIGN,
             np.array(origins),
         )
 
@@ -164,122 +177,12 @@ def _records(chunk: _Chunk, scheme: SuffixScheme, buckets: int, crowded: np.ndar
     owner = np.searchsorted(chunk.offsets, anchors.position, "right") - 1
     below, above = (np.searchsorted(crowded, anchors.anchor_hash, x) for x in ("left", "right"))
     records = scheme.records(chunk.data, anchors)
-    records["bucket"] = np.where(below < above, _CROWDED, anchors.anchor_hash % buckets)
+    records["bucket"] = np.where(below < above, CROWDED, anchors.anchor_hash % buckets)
     records["document"] = chunk.documents[owner]
     records["position"] = anchors.position - chunk.offsets[owner] + chunk.origins[owner]
     return records
 
 
-def _sorted_runs(
-    records: Iterable[np.ndarray], scheme: SuffixScheme, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Rows that hold either one bucket's piece of a run, or a span that the run itself settles."""
-    width, content_width = scheme.record.itemsize, scheme.record.fields["document"][1]
-    for parts in chunks(records, _RUN_BYTES // width):
-        flat = np.concatenate([part.view(f"S{width}") for part in parts])
-        parts.clear()
-        flat.sort()
-        run = flat.view(scheme.record)
-        is_first = run_starts(flat.getfield(f"S{content_width}"))
-        copies = run[~is_first & run_starts(flat)]
-        if len(copies):
-            yield _settled_spans(copies, buckets)
-
-        firsts = np.flatnonzero(is_first)
-        cuts = np.flatnonzero(run_starts(run["bucket"][firsts]))
-        pieces = []
-        for start, end in pairwise([*cuts, len(firsts)]):
-            piece = run[firsts[start:end]]
-            if piece["bucket"][0] == _CROWDED:
-                lots = np.array_split(piece, math.ceil(len(piece) * scheme.window / _SLICE_BYTES))
-                singles = (scheme.single_windows(lot, buckets) for lot in lots)
-                yield from _sorted_runs(singles, scheme, buckets)
-            else:
-                pieces.append(_encode(piece, scheme))
-        if pieces:
-            yield _exchange_rows(dict(zip(("bucket", "headers", "tails", "leads"), zip(*pieces))))
-
-
-def _settled_spans(copies: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The stretches of records that equal an earlier one, joined where they touch."""
-    documents, number = np.unique(copies["document"].astype(np.uint64), return_inverse=True)
-    anchor = (number << 32) + copies["position"]
-    starts, ends = np.sort(anchor - copies["lead_size"]), np.sort(anchor + copies["size"])
-    gap = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, gap)], ends[np.append(gap, True)]
-    owners = documents[starts >> 32]
-    return _exchange_rows(
-        {
-            "bucket": scramble(owners) % buckets,
-            "id": (owners ^ _SIGN).view(np.int64),
-            "start": starts & 0xFFFFFFFF,
-            "end": ends & 0xFFFFFFFF,
-        }
-    )
-
-
-def _exchange_rows(columns: dict) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    nulls = [None] * len(columns["bucket"])
-    fields = (field.split() for field in f"{_PIECE}, {_SPAN}".split(","))
-    return pa.record_batch(
-        {name: pa.array(columns.get(name, nulls), types[kind]) for name, kind in fields}
-    )
-
-
-def _encode(piece: np.ndarray, scheme: SuffixScheme) -> tuple[int, bytes, bytes, bytes]:
-    """Headers are stored byte plane by byte plane, as most planes are nearly constant."""
-    headers = np.empty(len(piece), _HEADER)
-    for field in _HEADER.names[1:]:
-        headers[field] = piece[field]
-    headers["lcp"] = common_prefixes(piece["suffix"], headers["size"])
-    planes = headers.view(np.uint8).reshape(len(piece), -1).T.tobytes()
-    tails = front_code(piece["suffix"], headers["size"], headers["lcp"])
-    leads = piece["lead"][_in_lead(headers["lead_size"], scheme)].tobytes()
-    return int(piece["bucket"][0]), *(zstandard.compress(x, 1) for x in (planes, tails, leads))
-
-
-def _in_lead(lead_size: np.ndarray, scheme: SuffixScheme) -> np.ndarray:
-    return np.arange(scheme.reach, 0, -1, dtype=np.int16) <= lead_size[:, None]
-
-
-def _merge(pieces: pa.Table, scheme: SuffixScheme) -> pa.Table:
-    """Merge one bucket's pieces, and return the spans that repeat within it."""
-    planes, tails, leads = (
-        [zstandard.decompress(value.as_py()) for value in column] for column in pieces.columns
-    )
-    headers = [
-        np.frombuffer(x, np.uint8).reshape(_HEADER.itemsize, -1).T.ravel().view(_HEADER)
-        for x in planes
-    ]
-    runs = [front_decode(x, header["size"], header["lcp"]) for x, header in zip(tails, headers)]
-    origins, lcps = map(np.array, merge_runs(runs))
-    suffix_array = np.empty(len(origins), np.int64)
-    suffix_array[np.argsort(origins, kind="stable")] = np.arange(len(origins))
-
-    shares_anchor = np.maximum(lcps, np.append(lcps[1:], 0)) >= scheme.anchor
-    chosen, headers = suffix_array[shares_anchor], np.concatenate(headers)
-    lead_bytes = np.frombuffer(b"".join([bytes(scheme.reach), *leads]), np.uint8)
-    lead_ends, headers = np.cumsum(headers["lead_size"])[chosen], headers[chosen]
-    leads = sliding_window_view(lead_bytes, scheme.reach)[lead_ends]
-    leads *= _in_lead(headers["lead_size"], scheme)
-
-    document, position = headers["document"], headers["position"]
-    by_age = np.lexsort((position, document))
-    age = np.empty(len(by_age), np.int64)
-    age[by_age] = np.cumsum(run_starts(document[by_age]) | run_starts(position[by_age]))
-    found, start, end = scheme.repeated_windows(
-        lcps[shares_anchor], leads, headers["lead_size"], age
-    )
-    return pa.table(
-        {
-            "id": (document[found] ^ _SIGN).view(np.int64),
-            "start": (position[found] + start).astype(np.int32),
-            "end": (position[found] + end).astype(np.int32),
-        }
-    )
-
-
 def _union(starts: Column, ends: Column) -> Column:
     """The union of spans, given their starts and their ends, each sorted on its own."""
     opening = F.filter(starts, lambda x, i: F.coalesce(x > F.get(ends, i - 1), F.lit(True)))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from mentionrank.llm import suffix_dedup
 from mentionrank.llm.queries import deduplicated_bytes, read_table
-from mentionrank.llm.suffix_dedup import remove_repeats
+from mentionrank.llm.suffix_dedup import SortSettings, remove_repeats
 from mentionrank.llm.suffix_runs import common_prefixes, front_code, front_decode, merge_runs
 from tests.llm.samples import (
     ODD_ROWS,
@@ -106,15 +106,18 @@ def test_front_coding_stores_only_what_is_new():
 )
 def test_equals_brute_force(spark, window, alphabet, crowd):
     rows = patchwork(window, alphabet, 3 * window)
-    result = remove_repeats(frame(spark, rows, partitions=5), window, crowd=crowd)
+    documents = frame(spark, rows, partitions=5)
+    result = remove_repeats(documents, window, settings=SortSettings(crowd=crowd))
     assert outcome(result.collect()) == brute_force(rows, window)
 
 
-def test_short_runs_and_slices_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "_RUN_BYTES", 20_000)
+@pytest.mark.parametrize("crowd", [3, 512])
+def test_short_slices_and_runs_and_several_levels_change_nothing(spark, monkeypatch, crowd):
     monkeypatch.setattr(suffix_dedup, "_SLICE_BYTES", 700)
-    rows = patchwork(3, "abc ", 4_000)
-    assert outcome(remove_repeats(frame(spark, rows)).collect()) == brute_force(rows, 100)
+    rows = patchwork(3, "abc \0", 2_000)
+    settings = SortSettings(run_bytes=20_000, fan_out=4, bucket_suffixes=300, crowd=crowd)
+    result = remove_repeats(frame(spark, rows), settings=settings)
+    assert outcome(result.collect()) == brute_force(rows, 100)
 
 
 def test_a_repeat_needs_a_whole_window_within_one_document(spark):
