@@ -44,33 +44,43 @@ def with_facts(
     on: dict[str, Column],
     columns: Callable[[Column], dict[str, Column]],
     how: str = "left",
+    count: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a caller's rows, whatever their columns are called.
 
     ``on`` maps each key of ``facts`` to its value in ``rows``. ``columns`` gets the matching fact
-    as a struct and returns the columns to add; they replace any of the same name. Both sides come
-    straight from a shuffle, so adaptive execution can split a hot key.
+    as a struct and returns the columns to add; they replace any of the same name. If a key may be
+    hot, ``count`` names the column of ``facts`` with its number of rows, as for ``join_counted``.
     """
     name = spare_name(rows)
     fact = F.col(name)
-    packed = facts.select(F.struct(*facts.columns).alias(name))
-    joined = rows.join(packed, [value == fact[key] for key, value in on.items()], how)
+    same_key = [value == fact[key] for key, value in on.items()]
+    packed = F.struct(*facts.columns).alias(name)
+    if count:
+        hot = F.broadcast(facts.where(_is_hot(facts, count)).select(packed))
+        cold = rows.join(hot, same_key, "left_anti").join(facts.select(packed), same_key, how)
+        joined = rows.join(hot, same_key).union(cold)
+    else:
+        joined = rows.join(facts.select(packed), same_key, how)
     return joined.withColumns(columns(fact)).drop(name)
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
     """Inner-join ``rows`` to a narrow ``table`` that says in ``count`` how many rows each key has.
 
-    Keys with over 1/50,000 of all rows are joined by broadcast; there cannot be 50,000 of them.
-    Only the rows of the other keys are shuffled, so no task receives a hot key.
+    Hot keys are joined by broadcast. Only the rows of the others are shuffled.
     """
-    total = table.agg(F.sum(count)).first()[0] or 0
-    is_hot = F.col(count) > total / _HOT_KEYS
+    is_hot = _is_hot(table, count)
     hot = F.broadcast(table.where(is_hot))
     cold = lookup(rows.join(hot, key, "left_anti"), table.where(~is_hot), [key])
     return rows.join(hot, key).unionByName(cold)
 
 
+def _is_hot(table: DataFrame, count: str) -> Column:
+    """Whether a key has over 1/50,000 of all rows. There cannot be 50,000 such keys."""
+    return F.col(count) > (table.agg(F.sum(count)).first()[0] or 0) / _HOT_KEYS
+
+
 def draw(rows: DataFrame, flags: Sequence[str], size: int, seed: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``id``, with equal room for each class.
 

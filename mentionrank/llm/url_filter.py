@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import let
 from mentionrank.llm.frames import join_counted, text_of, with_facts
 from mentionrank.llm.logistic import calibrate, probability
-from mentionrank.operators.joins import lookup
 from mentionrank.session import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
@@ -87,22 +86,22 @@ def filter_urls(
             "accept_probability": score["accept_probability"],
         }
 
-    return with_facts(pages, scores, {"url_md5": F.unhex(F.md5(url))}, judge)
+    return with_facts(pages, scores, {"url_md5": F.unhex(F.md5(url))}, judge, count="copies")
 
 
 def score_urls(urls: DataFrame, order: int = 5, min_context_count: int = 2) -> DataFrame:
-    """``(url_md5, log_ratio, accept_probability)`` for each distinct ``url``.
+    """``(url_md5, copies, log_ratio, accept_probability)`` for each distinct ``url``.
 
     ``label`` is true for accepted URLs, false for rejected ones and null for the others. A fifth of
     the labelled ones calibrates the score. Contexts have up to ``order`` characters.
     """
     key = F.unhex(F.md5("url"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = urls.groupBy("url").agg(F.min("label").alias("label"))
+    labelled = urls.groupBy("url").agg(F.min("label").alias("label"), F.count("*").alias("copies"))
     unique = materialize(labelled.withColumns({"url_md5": key, "held_out": held_out}))
     if unique.agg(F.count_distinct("label")).first()[0] < 2:
         undecided = {"log_ratio": F.lit(0.0), "accept_probability": F.lit(0.5)}
-        return unique.select("url_md5").withColumns(undecided)
+        return unique.select("url_md5", "copies").withColumns(undecided)
 
     grams = unique.withColumn("gram", F.explode(_grams(F.col("url"), order))).drop("url")
     counts = materialize(
@@ -115,11 +114,11 @@ def score_urls(urls: DataFrame, order: int = 5, min_context_count: int = 2) -> D
     ratios = materialize(_log_ratios(counts, order, min_context_count))
     scores = materialize(
         join_counted(grams, ratios, "gram", "uses")
-        .groupBy("url_md5", "label", "held_out")
+        .groupBy("url_md5", "copies", "label", "held_out")
         .agg((F.sum("units") * _UNIT / F.count("*")).alias("log_ratio"))
     )
     logit = _calibrated(scores.where(F.col("held_out") & F.col("label").isNotNull()))
-    return scores.select("url_md5", "log_ratio", probability(logit).alias("accept_probability"))
+    return scores.drop("label", "held_out").withColumn("accept_probability", probability(logit))
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
@@ -154,20 +153,19 @@ def _log_ratios(counts: DataFrame, order: int, min_context_count: int) -> DataFr
     """``(gram, uses, units)``: how much likelier each gram's last character is if accepted."""
     endings = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order + 1))))
     endings = endings.withColumn("ending", F.right("gram", "length"))
-    seen = (
-        endings.where(F.col("accepted") + F.col("rejected") > 0)
-        .groupBy("ending")
-        .agg(*[F.sum(name).alias(name) for name in _CLASSES])
+    context = F.left("ending", F.col("length") - 1).alias("context")
+    seen = endings.groupBy("ending", context).agg(
+        F.count("*").alias("grams"), *[F.sum(name).alias(name) for name in _CLASSES]
     )
-    context = F.left("ending", F.length("ending") - 1).alias("context")
-    contexts = seen.groupBy(context).agg(
-        *[F.sum(name).alias(f"{name}_total") for name in _CLASSES],
-        *[F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in _CLASSES],
-    )
-    levels = endings.select("gram", "uses", "length", "ending", context)
-    levels = lookup(lookup(levels, seen, ["ending"], "left"), contexts, ["context"], "left")
-    figures = F.struct("length", *_CLASSES, *contexts.columns[1:])
-    stacked = levels.fillna(0).groupBy("gram", "uses")
+    # A context has at most one row for each character of the alphabet.
+    followers = Window.partitionBy("context")
+    totals = {f"{name}_total": F.sum(name).over(followers) for name in _CLASSES}
+    kinds = {f"{name}_kinds": F.count_if(F.col(name) > 0).over(followers) for name in _CLASSES}
+    seen = materialize(seen.withColumns(totals | kinds))
+
+    levels = join_counted(endings.drop(*_CLASSES), seen, "ending", "grams")
+    figures = F.struct("length", *_CLASSES, *totals, *kinds)
+    stacked = levels.groupBy("gram", "uses")
     stacked = stacked.agg(F.sort_array(F.collect_list(figures)).alias("levels"))
 
     def likelihood(name: str) -> Column:
