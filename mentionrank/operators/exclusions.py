@@ -36,7 +36,10 @@ def _as_regex(pattern: str) -> Column:
 
 
 def _blocked_names(books: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Test each name only against the patterns of which it holds a literal piece."""
+    """Test each name only against the patterns of which it holds a literal piece.
+
+    Of the patterns that are nothing but full stops, the shortest matches whatever the others do.
+    """
     pieces = F.transform(
         F.split("pattern", r"\."),
         lambda piece: F.struct(F.length(piece), F.right(piece, F.lit(_PIECE_LENGTH)).alias("end")),
@@ -45,12 +48,9 @@ def _blocked_names(books: DataFrame, blocked: DataFrame) -> DataFrame:
         F.array_max(pieces)["end"].alias("piece"), _as_regex("pattern").alias("regex")
     )
     grams = [character_grams(F.col("author"), size) for size in range(1, _PIECE_LENGTH + 1)]
-    return (
-        books.select("author")
-        .distinct()
-        .withColumn("piece", F.explode(F.concat(F.array(F.lit("")), *grams)))
-        .join(patterns, "piece")
-        .where(F.regexp_like("author", "regex"))
-        .select("author", F.lit(True).alias("is_blocked"))
-        .distinct()
-    )
+    names = books.select("author").distinct()
+    by_piece = names.withColumn("piece", F.explode(F.concat(*grams))).join(patterns, "piece")
+    by_piece = by_piece.where(F.regexp_like("author", "regex")).select("author")
+    shortest = patterns.where("piece = ''").agg(F.min("regex")).scalar()
+    by_length = names.where(F.regexp_like("author", shortest))
+    return by_piece.union(by_length).distinct().withColumn("is_blocked", F.lit(True))
