@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.operators.joins import lookup
-from mentionrank.session import materialize
+from mentionrank.session import compact, materialize
 
 
 def star_edges(members: DataFrame, link: list[str], node: str) -> DataFrame:
@@ -35,13 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        stars = materialize(_local_stars(edges.distinct(), seed))
+        stars = compact(materialize(_local_stars(edges, seed)))
         spokes = stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
         lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "a"), "a"))["a"]
-        merged = materialize(spokes.groupBy("node").agg(lowest.alias("component")))
+        merged = compact(materialize(spokes.groupBy("node").agg(lowest.alias("component"))))
         merges.append(merged)
         edges = _relabel(_relabel(stars, "a", merged), "b", merged)
-        edges = materialize(edges.where(F.col("a") != F.col("b")))
+        edges = compact(materialize(edges.where(F.col("a") != F.col("b")).distinct()))
         if edges.isEmpty():
             break
 

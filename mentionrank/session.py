@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_TASK = 20_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -70,6 +72,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def compact(materialized: DataFrame) -> DataFrame:
+    """A materialised table of short rows, read by no more tasks than its size is worth.
+
+    A table that has shrunk keeps the partitions of the shuffle that made it. Each of them would
+    write a block for every partition of the next shuffle.
+    """
+    cores = materialized.sparkSession.sparkContext.defaultParallelism
+    if materialized.rdd.getNumPartitions() <= 2 * cores:
+        return materialized
+    return materialized.coalesce(materialized.count() // _ROWS_PER_TASK + 1)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 
