@@ -11,13 +11,14 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import let
 from mentionrank.llm.frames import identified, join_counted, settle, text_of, with_facts
-from mentionrank.operators.joins import lookup
+from mentionrank.operators.joins import salted_join
 from mentionrank.operators.ordering import first_per_key
 from mentionrank.session import materialize
 
@@ -57,10 +58,10 @@ def remove_shared_blocks(
     earlier = outlines.select(F.col("id").alias("earlier"), F.col("hashes").alias("model"))
     # The earlier side comes last: it may have very many partners, and is then not shuffled again.
     pairs = _overlapping(outlines, rare_limit, min_block_chars).join(later, "id")
-    pairs = lookup(pairs, earlier, ["earlier"])
+    pairs = salted_join(materialize(pairs), earlier, "earlier")
 
     def align(models: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
-        outlined = ([value.as_py() for value in row] for row in zip(models, hashes, sizes))
+        outlined = ([cell.values.to_numpy() for cell in row] for row in zip(models, hashes, sizes))
         doomed = [list(_block_lines(*row, min_block_chars)) for row in outlined]
         return pa.array(doomed, pa.list_(pa.int32()))
 
@@ -137,14 +138,25 @@ def _occurrences(items: Sequence[int]) -> dict[tuple[int, int], int]:
 
 
 def _block_lines(
-    model: list[int], hashes: list[int], sizes: list[int], least: int
+    model: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, least: int
 ) -> Iterator[int]:
     """The lines of ``hashes`` in blocks of ``least`` characters that align with ``model``."""
-    numbered = enumerate(patience_matches(model, hashes))
-    for _, block in groupby(numbered, lambda x: (x[1][0] - x[0], x[1][1] - x[0])):
-        lines = [line for _, (_, line) in block]
-        if sum(sizes[line] for line in lines) >= least:
-            yield from lines
+    places = _comparable(hashes, model)
+    matches = patience_matches(model[_comparable(model, hashes)].tolist(), hashes[places].tolist())
+    offsets = ((i - n, j - n, j) for n, (i, j) in enumerate(matches))
+    for _, block in groupby(offsets, lambda match: match[:2]):
+        lines = places[[j for *_, j in block]]
+        if sizes[lines].sum() >= least:
+            yield from lines.tolist()
+
+
+def _comparable(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The places of the lines that ``other`` has too, and of one line of each run between them.
+
+    These align just as all lines would, and a very long text has few of them for each partner.
+    """
+    shared = np.isin(own, other)
+    return np.flatnonzero(shared | np.append(True, shared[:-1]))
 
 
 def _overlapping(outlines: DataFrame, rare_limit: int, min_block_chars: int) -> DataFrame:

@@ -72,6 +72,13 @@ def test_a_passage_with_very_many_holders_stays_only_in_the_first(large):
     assert texts_after(large, rows) == {**dict(rows), **expected}
 
 
+def test_an_anthology_of_many_earlier_texts_keeps_only_its_own_lines(spark):
+    rows = [(n, "\n".join(f"line {k} of text {n}" for k in range(9))) for n in range(500)]
+    anthology = "\n".join(f"chapter {n}\n{text}" for n, text in rows)
+    chapters = "\n".join(f"chapter {n}" for n in range(500))
+    assert texts_after(spark, [*rows, (500, anthology)]) == {**dict(rows), 500: chapters}
+
+
 def test_odd_rows(spark):
     rows = remove_shared_blocks(odd_documents(spark)).collect()
     expected = [(6, "") if row[0] == 6 else row for row in ODD_ROWS]
