@@ -36,7 +36,7 @@ from mentionrank.llm.texts import (
 )
 from mentionrank.operators.components import connected_components
 from mentionrank.operators.ordering import first_per_key
-from mentionrank.session import materialize
+from mentionrank.session import compact
 
 _SKETCH = "struct<bands: array<long>, minhashes: array<short>, shingles: array<long>>"
 # In a block, a text takes one place for each of these many bytes.
@@ -139,14 +139,14 @@ def similarity_classes(
     schema = "text_id long, hub long, links long"
     linked, texts, holders = _join(documents, settings, id_column, text_column, _summarise, schema)
     edges = linked.select(F.col("hub").alias("a"), F.col("text_id").alias("b"))
-    components = materialize(connected_components(edges.where(F.col("a") != F.col("b"))))
+    components = _stored(connected_components(edges.where(F.col("a") != F.col("b"))))
     names = components.groupBy("component").agg(
         F.min("node").alias("class_id"), F.count("*").alias("texts")
     )
-    classes = join_counted(components, materialize(names), "component", "texts")
+    classes = join_counted(components, _stored(names), "component", "texts")
     links = linked.groupBy("text_id").agg(F.sum("links").alias("links"))
     facts = classes.withColumnRenamed("node", "text_id").join(links, "text_id")
-    texts = materialize(texts.join(facts, "text_id", "left"))
+    texts = _stored(texts.join(facts, "text_id", "left"))
     known = join_counted(holders, texts, "digest", "copies")
     everyone = identified(documents, id_column).distinct().join(known, "id", "left")
     return everyone.fillna({"copies": 1, "links": 0}).select(
@@ -199,8 +199,8 @@ def _join(
         F.ceil(F.length("text") / _PLACE_BYTES).alias("places"),
         map_texts(band_keys, "array<long>", F.col("text")).alias("bands"),
     )
-    banded = settle(first_per_key(banded, ["id"], ["digest"]))
-    texts = settle(
+    banded = _stored(first_per_key(banded, ["id"], ["digest"]))
+    texts = _stored(
         banded.groupBy("digest").agg(
             F.min("id").alias("id"),
             F.count("*").alias("copies"),
@@ -208,7 +208,7 @@ def _join(
             F.first("bands").alias("bands"),
         )
     )
-    seats = settle(_tile_seats(texts, settings.block_size))
+    seats = _stored(_tile_seats(texts, settings.block_size))
 
     needed = texts.select("id", "digest", "copies").join(seats, "id", "left_semi")
     sketch = map_texts(lambda chunk: _sketches(chunk, settings), _SKETCH, F.col("text"))
@@ -221,7 +221,12 @@ def _join(
 
     tiles = seats.join(sketched.select("id", "copies", "of.*"), "id").groupBy("low", "high")
     names = texts.select("digest", F.col("id").alias("text_id"), "copies")
-    return settle(tiles.applyInArrow(join_tile, schema)), names, banded.select("id", "digest")
+    return _stored(tiles.applyInArrow(join_tile, schema)), names, banded.select("id", "digest")
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    """The join's tables have short rows, and most are far smaller than the corpus."""
+    return compact(settle(frame))
 
 
 def _tile_seats(texts: DataFrame, block_size: int) -> DataFrame:
@@ -231,20 +236,20 @@ def _tile_seats(texts: DataFrame, block_size: int) -> DataFrame:
     id they share a band with, are put together because that makes few tiles.
     """
     postings = texts.select("id", "places", F.explode("bands").alias("band"))
-    shared = settle(
+    shared = _stored(
         postings.groupBy("band")
         .agg(F.count("*").alias("holders"), F.min("id").alias("leader"))
         .where(F.col("holders") > 1)
     )
-    holders = settle(join_counted(postings, shared, "band", "holders"))
-    followers = materialize(holders.groupBy("id", "places").agg(F.min("leader").alias("leader")))
-    families = followers.groupBy("leader").agg(F.sum("places").alias("family"))
+    holders = _stored(join_counted(postings, shared, "band", "holders"))
+    followers = _stored(holders.groupBy("id", "places").agg(F.min("leader").alias("leader")))
+    families = _stored(followers.groupBy("leader").agg(F.sum("places").alias("family")))
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("family") / block_size))
     blocks = join_counted(followers, families, "leader", "family")
     blocks = blocks.select("id", F.xxhash64("leader", part).alias("block"))
 
     groups = holders.join(blocks, "id").groupBy("band", "holders", "block")
-    groups = materialize(groups.agg(F.collect_list("id").alias("ids")))
+    groups = _stored(groups.agg(F.collect_list("id").alias("ids")))
     # The blocks of a crowded band meet in several tasks, about 16 of them in each.
     ways = F.ceil(F.col("holders") / (16 * block_size))
     every_way = F.explode(F.sequence(F.lit(0), ways - 1)).alias("way")
