@@ -34,8 +34,17 @@ URL_RULES = (
 # Given to the sources in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """Read a corpus table, and ready the session for its long rows.
+
+    Unless the session has a limit of its own, it will pass them to Python 8 MB at a time. Spark's
+    default takes several hundred MB of an executor's memory outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(8 << 20))
     return spark.read.parquet(Inputs(spark, input_dir).path(table))
 
 
