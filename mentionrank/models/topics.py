@@ -6,6 +6,8 @@ conversations. A book's mix is that of its conversations, with each post shared
 a long reading list costs no more than its length.
 """
 
+from functools import partial
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -19,7 +21,7 @@ from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import match_posts
 from mentionrank.operators.ordering import top_per_key
-from mentionrank.session import materialize
+from mentionrank.session import materialize, together
 
 _WORD_BUCKETS = 1 << 15
 _WORDS_SHOWN = 6
@@ -117,7 +119,8 @@ def _fit(bags: DataFrame, topics: int, steps: int, starts: int) -> LDAModel:
         ).fit(bags)
         return model.logLikelihood(bags), model
 
-    return max(map(from_start, range(starts)), key=lambda fit: fit[0])[1]
+    fits = together(bags.sparkSession, *[partial(from_start, seed) for seed in range(starts)])
+    return max(fits, key=lambda fit: fit[0])[1]
 
 
 def _weighed(words: DataFrame) -> DataFrame:
@@ -147,23 +150,30 @@ def _weighed(words: DataFrame) -> DataFrame:
 
 
 def _bags(words: DataFrame) -> DataFrame:
-    """Each conversation's hashed words as the sparse vector ``features``."""
-    bucket = F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
-    cells = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("cells")
+    """Each conversation's hashed words as the sparse vector ``features``.
+
+    Only buckets that hold a word get a place, as every step of the fit pays for all places.
+    """
+    hashed = words.withColumn("bucket", F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS)))
+    place = F.row_number().over(Window.orderBy("bucket")) - 1
+    places = materialize(hashed.select("bucket").distinct().withColumn("place", place))
+    cells = F.sort_array(F.collect_list(F.struct("place", "weight"))).alias("cells")
     scale = F.least(F.lit(1.0), _FULL_WEIGHT / F.sum("weight")).alias("scale")
     values = F.transform("cells.weight", lambda weight: weight * F.col("scale"))
+    features = _sparse(places.count(), F.col("cells.place"), values).alias("features")
     return (
-        words.repartition(words.sparkSession.sparkContext.defaultParallelism, "conversation")
-        .groupBy("conversation", bucket)
+        hashed.join(F.broadcast(places), "bucket")
+        .repartition(words.sparkSession.sparkContext.defaultParallelism, "conversation")
+        .groupBy("conversation", "place")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("conversation")
         .agg(cells, scale)
-        .select("conversation", _sparse(F.col("cells.bucket"), values).alias("features"))
+        .select("conversation", features)
     )
 
 
-def _sparse(indices: Column, values: Column) -> Column:
+def _sparse(size: int, indices: Column, values: Column) -> Column:
     """No built-in function makes a sparse vector, but the JSON reader knows its layout."""
-    kind, size = F.lit(0).alias("type"), F.lit(_WORD_BUCKETS).alias("size")
-    vector = F.struct(kind, size, indices.alias("indices"), values.alias("values")).alias("vector")
+    header = F.lit(0).alias("type"), F.lit(size).alias("size")
+    vector = F.struct(*header, indices.alias("indices"), values.alias("values")).alias("vector")
     return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
