@@ -1,7 +1,8 @@
 """Finding the documents that hold a benchmark item, verbatim or with a few edits.
 
 The benchmark is indexed in blocks of bounded size (``edit_search``), and each task looks up the
-windows of its documents while it scans them. The corpus is read once and never shuffled.
+windows of its documents while it scans them. There is one scan per block, so no task ever holds
+more than one index. With a single block the corpus is never shuffled.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import once
 from mentionrank.llm.edit_search import ItemIndex
-from mentionrank.llm.frames import bytes_of, spare_name
+from mentionrank.llm.frames import bytes_of, settle, spare_name, with_facts
 from mentionrank.llm.texts import Texts, lists, map_texts
 from mentionrank.operators.ordering import running
 from mentionrank.session import materialize
@@ -33,6 +34,7 @@ def find_contamination(
     output_column: str = "matches",
     block_bytes: int = 4_000_000,
     seed: int = 0,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Add or replace ``matches``: the ``(item_id, distance)`` of each benchmark item in the text.
 
@@ -41,22 +43,35 @@ def find_contamination(
     passage is within ``edit_rate`` edits per character of it. Every match is verified, and verbatim
     ones that start at a word are never missed; at the full number of edits, ``recall`` are found.
 
-    Every row comes back, judged by its text alone, and a null or empty text has no matches. Items
-    that are null or shorter than ``min_item_chars`` prove nothing and are ignored, and a repeated
-    item counts once. An index holds about ``block_bytes`` of items; there are as many as needed.
+    Every row comes back, judged by its text alone, and a null or empty text has no matches. Ids
+    only keep copies of a text apart in a join, and may be null or repeated. Items that are null or
+    shorter than ``min_item_chars`` prove nothing and are ignored, and a repeated item counts once.
+    An index holds about ``block_bytes`` of items; there are as many as needed, one after another.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     result_type = f"array<struct<item_id: {item_type}, distance: int>>"
-    found = [F.array().cast(result_type)]
+    nothing, text = F.array().cast(result_type), bytes_of(text_column)
+    key = F.unhex(F.concat(F.hex(F.xxhash64(id_column)), F.md5(text)))
+
+    # A block's matches are stored once another block follows. The last is left to the final scan.
+    stored = pending = None
     for block in _blocks(benchmark, block_bytes):
-        folded = Texts.folded([x.decode(errors="replace") for x in block["text"].to_pylist()])
-        usable = np.flatnonzero(np.diff(folded.offsets) > max(min_item_chars, 1))
-        if len(usable):
-            items = [folded.string(folded.offsets[n], folded.offsets[n + 1] - 1) for n in usable]
-            index = ItemIndex(items, edit_rate, recall, seed)
-            ids = block["item_id"].take(usable).combine_chunks()
-            found.append(_matches(index, ids, bytes_of(text_column), result_type))
-    return documents.withColumn(output_column, once(F.concat(*found)))
+        ids, items = _usable_items(block, min_item_chars)
+        if not items:
+            continue
+        if pending is not None:
+            searched = documents.select(key.alias("key"), once(pending).alias("matches"))
+            stored = _store_matches(stored, searched, nothing)
+        pending = _matches(ItemIndex(items, edit_rate, recall, seed), ids, text, result_type)
+
+    last = nothing if pending is None else pending
+    if stored is None:
+        return documents.withColumn(output_column, once(last))
+
+    def all_matches(earlier: Column) -> dict[str, Column]:
+        return {output_column: once(F.concat(F.coalesce(earlier["matches"], nothing), last))}
+
+    return with_facts(documents, stored, {"key": key}, all_matches)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -77,6 +92,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield rows.toArrow().sort_by("end")
 
 
+def _usable_items(block: pa.Table, min_item_chars: int) -> tuple[pa.Array, list[str]]:
+    """The ids and folded texts of the items that are long enough."""
+    folded = Texts.folded([x.decode(errors="replace") for x in block["text"].to_pylist()])
+    usable = np.flatnonzero(np.diff(folded.offsets) > max(min_item_chars, 1))
+    items = [folded.string(folded.offsets[n], folded.offsets[n + 1] - 1) for n in usable]
+    return block["item_id"].take(usable).combine_chunks(), items
+
+
+def _store_matches(stored: DataFrame | None, searched: DataFrame, nothing: Column) -> DataFrame:
+    """One ``(key, matches)`` for each row with a match: the ``stored`` ones, then the new ones."""
+    found = searched.where(F.size("matches") > 0).dropDuplicates(["key"])
+    if stored is not None:
+        both = stored.withColumnRenamed("matches", "earlier").join(found, "key", "full")
+        parts = [F.coalesce(name, nothing) for name in ("earlier", "matches")]
+        found = both.select("key", F.concat(*parts).alias("matches"))
+    return settle(found)
+
+
 def _matches(index: ItemIndex, ids: pa.Array, utf8: Column, result_type: str) -> Column:
     def search(texts: list[str]) -> pa.Array:
         found = np.array(list(index.search(Texts.folded(texts))), np.int32).reshape(-1, 3)

@@ -12,6 +12,7 @@ from mentionrank.llm.texts import Texts
 from tests.llm.samples import (
     LONG_TEXT,
     ODD_ROWS,
+    SHORT_TEXT,
     frame,
     keeps_clashing_columns,
     odd_documents,
@@ -72,6 +73,19 @@ def test_what_counts_as_a_match(spark, block_bytes):
     assert found == {10: [(1, 0)], 11: [(1, 0)], 12: [(1, 10)], 14: [(1, 0), (2, 0)], 15: [(3, 0)]}
 
 
+def test_a_plan_holds_one_index_however_many_blocks_there_are(spark):
+    long_words, short_words = LONG_TEXT.split(), SHORT_TEXT.split()
+    passages = [short_words[:30], long_words[:30], ["ka"], short_words[30:], long_words[-30:]]
+    benchmark = frame(spark, enumerate(map(" ".join, passages)), ITEMS)
+    searched = find_contamination(odd_documents(spark), benchmark, block_bytes=1 << 7)
+    assert searched._jdf.queryExecution().optimizedPlan().toString().count("over_batch(") == 1
+
+    rows = searched.collect()
+    wanted = {SHORT_TEXT: [0, 3], LONG_TEXT: [1, 4]}
+    assert len(rows) == len(ODD_ROWS) and keeps_clashing_columns(rows)
+    assert all([match.item_id for match in row.matches] == wanted.get(row.text, []) for row in rows)
+
+
 def test_odd_rows(spark):
     benchmark = frame(spark, [(None, " ".join(LONG_TEXT.split()[-30:]))], ITEMS)
     assert matches_of(odd_documents(spark), benchmark) == {4: [(None, 0)]}
