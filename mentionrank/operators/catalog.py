@@ -92,10 +92,10 @@ def clean_catalog(books: DataFrame, order: Order = ARRIVAL, per: Sequence[str] =
     return select_catalog(with_search_keys(books), order, per)
 
 
-def with_verdicts(books: DataFrame) -> DataFrame:
+def with_verdicts(books: DataFrame, settings: CatalogSettings = CatalogSettings()) -> DataFrame:
     """Every record with its ``query`` and a ``verdict``: ``kept``, or why it was dropped."""
     checked = materialize(
-        with_search_keys(books).select(
+        with_search_keys(books, settings).select(
             *books.columns,
             F.when(is_named(), F.col("query")).alias("query"),
             F.coalesce(metadata_fault(), key_fault()).alias("fault"),

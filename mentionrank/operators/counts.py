@@ -67,7 +67,11 @@ def reconcile(counts: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def sudden_rises(
-    counts: DataFrame, at_least: int = 10, factor: int = 3, history: int = 2
+    counts: DataFrame,
+    at_least: int = 10,
+    factor: int = 3,
+    history: int = 2,
+    endpoint: str = COUNTS_URL,
 ) -> DataFrame:
     """Readings of ``at_least`` that are ``factor`` times the mean of the key's earlier ones.
 
@@ -79,7 +83,7 @@ def sudden_rises(
     mentions = F.col("mentions").cast("decimal(20, 0)")
     runs, total = F.col("earlier_runs"), F.col("earlier_total")
     return (
-        readings(counts)
+        readings(counts, endpoint)
         .select("run_id", "query", F.col("total_count").alias("mentions"))
         .dropna()
         .withColumns(

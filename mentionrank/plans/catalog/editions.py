@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.operators import editions
 from mentionrank.operators.catalog import select_catalog
 from mentionrank.operators.similarity import similar_keys
@@ -10,31 +11,44 @@ from mentionrank.session import materialize
 from mentionrank.sources.inputs import Inputs
 
 
-def correct_publication_years(spark: SparkSession, input_dir: str) -> DataFrame:
+def correct_publication_years(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Give each catalog book its display author and the year of its first edition."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     dated = editions.correct_years(views.catalog(inputs), inputs.read("first_editions"))
     return dated.select("query", "author", "edition_year", "listed_year", "year")
 
 
-def earliest_edition_years(spark: SparkSession, input_dir: str) -> DataFrame:
+def earliest_edition_years(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Date each catalog book by all its known editions, not only the one the catalog kept."""
-    records = views.keyed_records(Inputs(spark, input_dir))
+    records = views.keyed_records(Inputs(spark, input_dir, settings))
     return editions.edition_spans(records, select_catalog(records))
 
 
-def overlapping_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+def overlapping_keys(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Find keys that also count another book's mentions, because that key has all their words."""
-    return editions.nested_keys(views.catalog_index(Inputs(spark, input_dir)))
+    return editions.nested_keys(views.catalog_index(Inputs(spark, input_dir, settings)))
 
 
-def near_duplicate_keys(spark: SparkSession, input_dir: str, threshold: float = 0.7) -> DataFrame:
+def near_duplicate_keys(
+    spark: SparkSession,
+    input_dir: str,
+    threshold: float = 0.7,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Find keys that nearly match, such as accent, initial or spelling variants of a book."""
-    return similar_keys(views.catalog(Inputs(spark, input_dir)), threshold)
+    return similar_keys(views.catalog(Inputs(spark, input_dir, settings)), threshold)
 
 
-def edition_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def edition_clusters(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Group catalog keys into works along chains of shared titles, name parts and ISBNs."""
-    records = views.keyed_records(Inputs(spark, input_dir))
+    records = views.keyed_records(Inputs(spark, input_dir, settings))
     catalog = materialize(select_catalog(records).select("query", "title_short", "author_text"))
     return editions.cluster_works(catalog, records.select("isbn", "query"))

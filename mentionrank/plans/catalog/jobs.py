@@ -21,11 +21,13 @@ from mentionrank.sources.lake import Lake
 log = logging.getLogger(__name__)
 
 
-def normalize_search_text(spark: SparkSession, input_dir: str) -> DataFrame:
+def normalize_search_text(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Turn each record's title and authors into normalised search text and a search key."""
     named = Inputs(spark, input_dir).spread("raw_books").where(catalog.is_named())
     columns = ("src_ord", "title_short", "author_text", "search_text", "query")
-    return catalog.with_search_keys(named).select(*columns)
+    return catalog.with_search_keys(named, settings).select(*columns)
 
 
 def build_catalog(
@@ -36,15 +38,19 @@ def build_catalog(
     settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Clean all metadata into one record per usable search key, stored under the run stamp."""
-    books = views.catalog(Inputs(spark, input_dir), settings)
+    books = views.catalog(Inputs(spark, input_dir, settings))
     return Lake(spark, lake_dir).catalog.write(books, checked_stamp(run_stamp))
 
 
 def validate_book_records(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Say for every metadata record why it is or is not in the catalog, and quarantine the rest."""
-    records = catalog.with_verdicts(Inputs(spark, input_dir).spread("raw_books"))
+    records = catalog.with_verdicts(Inputs(spark, input_dir).spread("raw_books"), settings)
     rejected = records.where("verdict != 'kept'")
     Lake(spark, lake_dir).rejected_books.publish(rejected, checked_stamp(run_stamp))
     return records.select("src_ord", "query", "verdict")

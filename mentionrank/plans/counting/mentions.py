@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionrank.defaults import AS_OF, WEEK_END
+from mentionrank.defaults import AS_OF, WEEK_END, CatalogSettings
 from mentionrank.operators import counts, mentions
 from mentionrank.operators.catalog import untracked_keys
 from mentionrank.operators.editions import own_mentions
@@ -16,25 +16,32 @@ from mentionrank.sources.lake import Lake
 LATEST_COUNTS_TABLE = "mentionrank_latest_counts"
 
 
-def match_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
+def match_mentions(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Pair every post with each catalog book whose search words it holds in full."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     return mentions.find_mentions(inputs.spread("posts"), views.catalog_index(inputs), "created_at")
 
 
-def hourly_mention_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def hourly_mention_counts(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Count every catalog book's mentions per UTC hour, as the service's time buckets would."""
-    return mentions.bucket_mentions(match_mentions(spark, input_dir))
+    return mentions.bucket_mentions(match_mentions(spark, input_dir, settings))
 
 
 def own_mention_counts(
-    spark: SparkSession, input_dir: str, week_end: datetime = WEEK_END
+    spark: SparkSession,
+    input_dir: str,
+    week_end: datetime = WEEK_END,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Show how many of a book's weekly mentions are its own, and not those of a longer title.
 
     Every post about Dune Messiah also holds all the words of Dune, and so inflates its count.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     posts = mentions.posts_of_week(inputs.spread("posts"), week_end)
     return own_mentions(posts, views.catalog_index(inputs))
 
@@ -45,22 +52,27 @@ def weekly_mention_counts(
     lake_dir: str | None = None,
     run_stamp: str | None = None,
     week_end: datetime = WEEK_END,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Count the week's mentions of every catalog book, and make them the latest counts."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     keys = views.catalog(inputs).select("query")
-    weekly = mentions.weekly_counts(inputs.spread("posts"), keys, week_end)
+    weekly = mentions.weekly_counts(inputs.spread("posts"), keys, week_end, settings.endpoint)
     return Lake(spark, lake_dir).latest_book_counts.publish(weekly, checked_stamp(run_stamp))
 
 
 def publish_latest_counts(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Publish each request's newest count as CSV behind a SQL table, and read that table back.
 
     A row's ``end_date`` is the book's watermark, from which the speed layer counts on.
     """
-    latest = views.latest_counts(Inputs(spark, input_dir))
+    latest = views.latest_counts(Inputs(spark, input_dir, settings))
     return export_counts(Lake(spark, lake_dir), latest, checked_stamp(run_stamp))
 
 
@@ -70,18 +82,23 @@ def export_counts(lake: Lake, latest: DataFrame, run_stamp: str) -> DataFrame:
     return lake.watermarks.register(LATEST_COUNTS_TABLE)
 
 
-def untracked_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def untracked_counts(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """List the newest counts that match no catalog book, and why: requests that were wasted."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     counted = views.latest_counts(inputs).dropna(subset="query").select("query", "total_count")
     return untracked_keys(counted, views.keyed_records(inputs))
 
 
 def mentions_since_watermark(
-    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Count each counted book's mentions from where its own batch count ended up to ``as_of``."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     keys = counts.watermarks(views.latest_counts(inputs))
     return mentions.count_since_watermark(inputs.spread("posts"), keys, as_of)
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionrank.defaults import AS_OF
+from mentionrank.defaults import AS_OF, CatalogSettings
 from mentionrank.operators import dashboard
 from mentionrank.plans import views
 from mentionrank.plans.leaderboard.jobs import weekly_leaderboard
@@ -18,7 +18,8 @@ from mentionrank.sources.schemas import BOARD
 def served_version(inputs: Inputs, lake: Lake, published_at: datetime | None = None) -> Version:
     """The published leaderboard's version. A lake without one first gets it from the inputs."""
     if not lake.latest_board.current():
-        weekly_leaderboard(inputs.spark, inputs.folder, lake.root, published_at=published_at)
+        options = {"published_at": published_at, "settings": inputs.settings}
+        weekly_leaderboard(inputs.spark, inputs.folder, lake.root, **options)
     return lake.latest_board.require()
 
 
@@ -42,26 +43,33 @@ def publish_panels(inputs: Inputs, lake: Lake, version: Version, as_of: datetime
 
 
 def dashboard_refresh(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """The dashboard job: replace all panels, from the published leaderboard and newer posts.
 
     The leaderboard's version is chosen once, and the catalog and watermarks are those of the same
     run, so a leaderboard job that publishes meanwhile cannot mix two weeks on one page.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, settings), Lake(spark, lake_dir)
     return publish_panels(inputs, lake, served_version(inputs, lake), as_of)
 
 
 def live_counts_from_replies(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Re-rank the published leaderboard by the service's landed replies to its resume requests.
 
     The result replaces the served live board. It always starts from the batch counts, which stay as
     they are, so refreshing twice adds nothing twice.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, settings), Lake(spark, lake_dir)
     version = served_version(inputs, lake)
     replies = inputs.read("resume_responses")
     live = materialize(dashboard.refreshed_board(served_board(lake, version), replies))
@@ -72,9 +80,14 @@ def live_counts_from_replies(
     )
 
 
-def merge_live_counts(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def merge_live_counts(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Refresh the leaderboard: add mentions since the batch, re-rank, and flag changes."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     board = views.ranked(inputs, views.counted_books(inputs))
     board = board.select(*BOARD, board.end_date.alias("watermark"))
     return dashboard.live_board(board, inputs.read("posts"), as_of).select(
@@ -83,25 +96,37 @@ def merge_live_counts(spark: SparkSession, input_dir: str, as_of: datetime = AS_
     )
 
 
-def mentions_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+def mentions_by_year(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Total the leaderboard's batch mentions by year of publication."""
-    return dashboard.year_totals(views.board(Inputs(spark, input_dir)))
+    return dashboard.year_totals(views.board(Inputs(spark, input_dir, settings)))
 
 
 def mentions_by_year_band(
-    spark: SparkSession, input_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Total the leaderboard's batch mentions in 25-year bands, up to the year of ``as_of``."""
-    board = views.board(Inputs(spark, input_dir))
+    board = views.board(Inputs(spark, input_dir, settings))
     return dashboard.year_band_totals(board, as_of.astimezone(UTC).year)
 
 
-def mentions_by_author(spark: SparkSession, input_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def mentions_by_author(
+    spark: SparkSession,
+    input_dir: str,
+    as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Rank the leaderboard's authors by live mentions, and split them into chart pages."""
-    return dashboard.author_totals(merge_live_counts(spark, input_dir, as_of))
+    return dashboard.author_totals(merge_live_counts(spark, input_dir, as_of, settings))
 
 
-def reporting_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def reporting_period(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Say how many books are tracked, and which seven days the newest stored file stands for."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     return dashboard.describe_period(views.catalog(inputs), inputs.read("snapshot_files"))

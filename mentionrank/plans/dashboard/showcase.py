@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import AS_OF, PUBLISHED_AT
+from mentionrank.defaults import AS_OF, PUBLISHED_AT, CatalogSettings
 from mentionrank.operators import dashboard
 from mentionrank.operators.joins import union_batches
 from mentionrank.plans import views
@@ -23,15 +23,25 @@ def original_posts(spark: SparkSession, input_dir: str, lang: str = "en") -> Dat
     return dashboard.attach_usernames(posts, inputs.read("accounts"))
 
 
-def sample_search_requests(spark: SparkSession, input_dir: str, seed: str = SEED) -> DataFrame:
+def sample_search_requests(
+    spark: SparkSession,
+    input_dir: str,
+    seed: str = SEED,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Draw 25 leaderboard books, repeatably for a seed, and build their post searches."""
-    return dashboard.sample_searches(views.board(Inputs(spark, input_dir)), seed)
+    return dashboard.sample_searches(views.board(Inputs(spark, input_dir, settings)), seed)
 
 
-def recent_posts(spark: SparkSession, input_dir: str, seed: str = SEED) -> DataFrame:
+def recent_posts(
+    spark: SparkSession,
+    input_dir: str,
+    seed: str = SEED,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Pick the newest original post about each of up to 13 sampled leaderboard books."""
     inputs = Inputs(spark, input_dir)
-    sample = sample_search_requests(spark, input_dir, seed)
+    sample = sample_search_requests(spark, input_dir, seed, settings)
     return dashboard.showcase_posts(sample, inputs.spread("posts"), inputs.read("accounts"))
 
 
@@ -42,6 +52,7 @@ def serve_published_page(
     seed: str = SEED,
     published_at: datetime = PUBLISHED_AT,
     as_of: datetime = AS_OF,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Replace the page's caption and sample posts by those of the published leaderboard.
 
@@ -49,7 +60,7 @@ def serve_published_page(
     landed since change nothing. Only a lake without a leaderboard first gets one, dated
     ``published_at``. Panels that show another leaderboard are replaced too, as of ``as_of``.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, settings), Lake(spark, lake_dir)
     version = figures.served_version(inputs, lake, published_at)
     if not lake.panels.is_current(version.label, made_with=(version.name,)):
         figures.publish_panels(inputs, lake, version, as_of)

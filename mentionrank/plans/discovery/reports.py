@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import SHOP_URL
+from mentionrank.defaults import SHOP_URL, CatalogSettings
 from mentionrank.operators import discovery
 from mentionrank.operators.catalog import select_catalog
 from mentionrank.operators.mentions import index_keys, match_posts
@@ -13,18 +13,21 @@ from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
 
 
-def crawl_isbn_churn(spark: SparkSession, input_dir: str) -> DataFrame:
+def crawl_isbn_churn(spark: SparkSession, input_dir: str, shop: str = SHOP_URL) -> DataFrame:
     """Show how many ISBNs each crawl finds first, and how many of the previous one's it lacks."""
-    return discovery.isbn_churn(Inputs(spark, input_dir).read("crawl_index"))
+    return discovery.isbn_churn(Inputs(spark, input_dir).read("crawl_index"), shop)
 
 
-def discovery_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def discovery_funnel(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Show per crawl how many of its ISBNs have metadata, are tracked, and were ever mentioned."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     records = views.keyed_records(inputs)
     index = index_keys(select_catalog(records).select("query"))
     found = match_posts(inputs.spread("posts"), index)
-    return discovery.isbn_funnel(inputs.read("crawl_index"), records, index.keys, found)
+    captures = inputs.read("crawl_index")
+    return discovery.isbn_funnel(captures, records, index.keys, found, settings.shop)
 
 
 def approx_distinct_isbns(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.operators import leaderboard
 from mentionrank.operators.counts import sudden_rises
 from mentionrank.operators.editions import correct_years
@@ -14,13 +15,17 @@ from mentionrank.sources.lake import Lake
 
 
 def backfill_leaderboards(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_id: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Rebuild the leaderboards of past counting runs with today's catalog and exclusions.
 
     Each run gets its own snapshot. With ``run_id``, only that run's is replaced.
     """
-    inputs, snapshots = Inputs(spark, input_dir), Lake(spark, lake_dir).backfilled_boards
+    inputs, snapshots = Inputs(spark, input_dir, settings), Lake(spark, lake_dir).backfilled_boards
     book_counts = inputs.read("book_counts")
     if run_id is None:
         boards = materialize(views.boards_by_run(inputs, book_counts))
@@ -30,23 +35,30 @@ def backfill_leaderboards(
     return snapshots.write(board, run_id).select(F.lit(run_id).alias("run_id"), "*")
 
 
-def leaderboard_movers(spark: SparkSession, input_dir: str) -> DataFrame:
+def leaderboard_movers(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Show which books entered, climbed, fell or left the leaderboard from one run to the next."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     book_counts = inputs.read("book_counts")
     runs = book_counts.select("run_id").distinct()
     return leaderboard.board_movements(views.boards_by_run(inputs, book_counts), runs)
 
 
 def upsert_board_state(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Bring the served board's stored state up to the newest run, in both of its modes.
 
     Mode ``refresh`` adds absent books and leaves the stored ones alone, so a page in use stays
     steady. Mode ``rebuild`` starts over. A lake without state begins from the previous run's board.
     """
-    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    inputs = Inputs(spark, input_dir, settings)
+    lake, stamp = Lake(spark, lake_dir), checked_stamp(run_stamp)
     book_counts, run_id = inputs.read("book_counts"), F.col("run_id")
     runs = [row.run_id for row in book_counts.select(run_id).distinct().sort(run_id.desc()).take(2)]
     boards = materialize(views.boards_by_run(inputs, book_counts.where(run_id.isin(runs))))
@@ -62,10 +74,15 @@ def upsert_board_state(
     return refreshed.union(rebuilt)
 
 
-def resurfacing_books(spark: SparkSession, input_dir: str, published_by: int = 2000) -> DataFrame:
+def resurfacing_books(
+    spark: SparkSession,
+    input_dir: str,
+    published_by: int = 2000,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Find old books whose weekly count jumps far above their own history."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     dated = correct_years(views.catalog(inputs), inputs.read("first_editions"))
     old = dated.where(F.col("year") <= published_by).select("query", "year")
-    rises = sudden_rises(inputs.read("book_counts")).join(old, "query")
+    rises = sudden_rises(inputs.read("book_counts"), endpoint=settings.endpoint).join(old, "query")
     return rises.select("run_id", "query", "year", "mentions", "earlier_runs", "earlier_mean")

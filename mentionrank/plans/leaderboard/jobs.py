@@ -43,12 +43,13 @@ def weekly_leaderboard(
     It also publishes what the dashboard and the speed layer need: the watermarks, the catalog and
     the joined facts. The leaderboard comes last, so whoever sees it finds the rest under its stamp.
     """
-    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    inputs = Inputs(spark, input_dir, settings)
+    lake, stamp = Lake(spark, lake_dir), checked_stamp(run_stamp)
     _, counts, catalog = together(
         spark,
         lambda: warn_of_backlog(inputs.read("count_requests"), inputs.read("api_responses")),
-        lambda: materialize(views.latest_counts(inputs, settings.endpoint)),
-        lambda: lake.served_catalog.publish(views.catalog(inputs, settings), stamp),
+        lambda: materialize(views.latest_counts(inputs)),
+        lambda: lake.served_catalog.publish(views.catalog(inputs), stamp),
     )
     books = materialize(leaderboard.counted_books(counts, catalog))
     *_, board = together(
@@ -161,42 +162,55 @@ def rank_and_publish(
 
 
 def leaderboard_from_posts(
-    spark: SparkSession, input_dir: str, week_end: datetime = WEEK_END
+    spark: SparkSession,
+    input_dir: str,
+    week_end: datetime = WEEK_END,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Rank the week's books by counting the whole catalog in the posts, so that none is missed."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     keys = views.catalog(inputs).select("query", "title_short", "author_text", "date_published")
     books = weekly_counts(inputs.spread("posts"), keys, week_end).where("total_count > 0")
     return views.ranked(inputs, books).select(*BOARD)
 
 
-def leaderboard_from_replies(spark: SparkSession, input_dir: str) -> DataFrame:
+def leaderboard_from_replies(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Rank books by the newest run's single-book replies, even while that run is still landing."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     messages = newest_run(inputs.read("count_requests"))
     totals = request_queue.landed_totals(messages, inputs.spread("api_responses"), "book")
-    counts = totals.withColumn("query", query_from_url("request_url"))
+    counts = totals.withColumn("query", query_from_url("request_url", settings.endpoint))
     books = leaderboard.counted_books(counts, views.catalog(inputs))
     return views.ranked(inputs, books).select(*BOARD)
 
 
 def join_counts_to_books(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Join the newest counts to their books, sort them, and keep them as latest and history."""
-    books = views.counted_books(Inputs(spark, input_dir))
+    books = views.counted_books(Inputs(spark, input_dir, settings))
     return _store_facts(Lake(spark, lake_dir), books, checked_stamp(run_stamp))
 
 
-def screen_board_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+def screen_board_candidates(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Drop books whose mentions are likely about a brand, a public figure or a common word."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     return views.candidates(inputs, views.counted_books(inputs)).select(*_CANDIDATE)
 
 
-def merge_editions(spark: SparkSession, input_dir: str) -> DataFrame:
+def merge_editions(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Keep the most-mentioned edition of each book whose author is spelled in several ways."""
-    return leaderboard.dedup_editions(screen_board_candidates(spark, input_dir))
+    return leaderboard.dedup_editions(screen_board_candidates(spark, input_dir, settings))
 
 
 def warn_of_backlog(messages: DataFrame, replies: DataFrame) -> None:

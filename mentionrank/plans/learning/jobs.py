@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import WEEK, WEEK_END
+from mentionrank.defaults import WEEK, WEEK_END, CatalogSettings
 from mentionrank.models import book_talk, forecast, recommender, topics
 from mentionrank.operators.catalog import select_catalog
 from mentionrank.operators.mentions import index_keys, match_posts
@@ -62,9 +62,14 @@ def recommend_books(
     return recommender.recommend(found.select("author_id", "query").distinct())
 
 
-def reception_topics(spark: SparkSession, input_dir: str, themes: int = 16) -> DataFrame:
+def reception_topics(
+    spark: SparkSession,
+    input_dir: str,
+    themes: int = 16,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Learn the themes in which people talk about books, and each mentioned book's mix of them."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     records = views.keyed_records(inputs)
     index = index_keys(select_catalog(records).select("query"))
     books, words = topics.conversations(inputs.spread("posts"), index, records)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentionrank.defaults import WEEK_END
+from mentionrank.defaults import WEEK_END, CatalogSettings
 from mentionrank.operators import reception
 from mentionrank.operators.companions import related_books
 from mentionrank.operators.exclusions import flag_blocked_authors
@@ -16,9 +16,11 @@ from mentionrank.plans.leaderboard.jobs import merge_editions
 from mentionrank.sources.inputs import Inputs
 
 
-def reception_by_decade(spark: SparkSession, input_dir: str) -> DataFrame:
+def reception_by_decade(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Show how the week's mentions of all counted books spread over decades of publication."""
-    return reception.decade_totals(merge_editions(spark, input_dir))
+    return reception.decade_totals(merge_editions(spark, input_dir, settings))
 
 
 def mention_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -36,9 +38,14 @@ def books_mentioned_together(
     return related_books(sets, companions)
 
 
-def public_figure_candidates(spark: SparkSession, input_dir: str, min_posts: int = 20) -> DataFrame:
+def public_figure_candidates(
+    spark: SparkSession,
+    input_dir: str,
+    min_posts: int = 20,
+    settings: CatalogSettings = CatalogSettings(),
+) -> DataFrame:
     """Suggest authors for the exclusion list: those mostly named without any of their books."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     attention = reception.author_attention(views.catalog(inputs), inputs.spread("posts"))
     named = F.col("name_posts")
     figures = attention.where((named >= min_posts) & (2 * F.col("book_posts") < named))
@@ -46,8 +53,11 @@ def public_figure_candidates(spark: SparkSession, input_dir: str, min_posts: int
 
 
 def work_mention_totals(
-    spark: SparkSession, input_dir: str, week_end: datetime = WEEK_END
+    spark: SparkSession,
+    input_dir: str,
+    week_end: datetime = WEEK_END,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Count the week's mentions per work, over all its spellings and each post once."""
     posts = posts_of_week(Inputs(spark, input_dir).spread("posts"), week_end)
-    return reception.work_totals(edition_clusters(spark, input_dir), posts)
+    return reception.work_totals(edition_clusters(spark, input_dir, settings), posts)

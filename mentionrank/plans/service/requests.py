@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionrank.defaults import PACKS_KEPT
+from mentionrank.defaults import PACKS_KEPT, CatalogSettings
 from mentionrank.operators import packing, request_queue
 from mentionrank.operators.catalog import ARRIVAL
 from mentionrank.operators.group_testing import best_packs
@@ -16,14 +16,18 @@ from mentionrank.sources.schemas import BOOK_REQUEST, UNANSWERED_REQUEST
 
 
 def plan_count_requests(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, run_stamp: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    run_stamp: str | None = None,
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Pack the catalog's keys into as few count requests as fit the service's length limit.
 
     The requests replace the work table of the pack stage, so a rerun queues nothing twice.
     """
-    keys = views.catalog(Inputs(spark, input_dir)).select("query", *ARRIVAL)
-    requests = packing.pack_requests(packing.pack_queries(keys, ARRIVAL))
+    keys = views.catalog(Inputs(spark, input_dir, settings)).select("query", *ARRIVAL)
+    requests = packing.pack_requests(packing.pack_queries(keys, ARRIVAL), settings.endpoint)
     return Lake(spark, lake_dir).pack_requests.publish(requests, checked_stamp(run_stamp))
 
 
@@ -74,8 +78,10 @@ def retry_requests(
     return plan
 
 
-def resume_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+def resume_requests(
+    spark: SparkSession, input_dir: str, settings: CatalogSettings = CatalogSettings()
+) -> DataFrame:
     """Continue each single-book request of the newest run from where its count ended."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, settings)
     requests = newest_run(inputs.read("count_requests")).where("stage = 'book'")
     return request_queue.resume_from_watermarks(requests, views.latest_counts(inputs))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from mentionrank.defaults import COUNTS_URL, SHOP_URL, CatalogSettings
+from mentionrank.defaults import SHOP_URL
 from mentionrank.operators import counts, discovery, leaderboard
 from mentionrank.operators.catalog import select_catalog, with_search_keys
 from mentionrank.operators.containment import WordIndex
@@ -28,9 +28,10 @@ def discovered_isbns(inputs: Inputs, shop: str = SHOP_URL) -> DataFrame:
     return discovery.distinct_isbns(product_pages(inputs, shop), shop)
 
 
-def catalog(inputs: Inputs, settings: CatalogSettings = CatalogSettings()) -> DataFrame:
+def catalog(inputs: Inputs) -> DataFrame:
     """The catalog of all metadata records."""
-    return select_catalog(with_search_keys(inputs.spread("raw_books"), settings)).select(*CATALOG)
+    keyed = with_search_keys(inputs.spread("raw_books"), inputs.settings)
+    return select_catalog(keyed).select(*CATALOG)
 
 
 def catalog_index(inputs: Inputs) -> WordIndex:
@@ -40,14 +41,14 @@ def catalog_index(inputs: Inputs) -> WordIndex:
 
 def keyed_records(inputs: Inputs) -> DataFrame:
     """All records with their search key, normalised once for jobs that also need the catalog."""
-    keyed = with_search_keys(inputs.spread("raw_books"))
+    keyed = with_search_keys(inputs.spread("raw_books"), inputs.settings)
     unused = ("publisher", "authors", "image", "binding", "lang", "synopsis", "search_text")
     return materialize(keyed.drop(*unused))
 
 
-def latest_counts(inputs: Inputs, endpoint: str = COUNTS_URL) -> DataFrame:
+def latest_counts(inputs: Inputs) -> DataFrame:
     """The count that stands for each request in the newest counting run."""
-    return counts.latest_counts(inputs.read("book_counts"), endpoint)
+    return counts.latest_counts(inputs.read("book_counts"), inputs.settings.endpoint)
 
 
 def counted_index(inputs: Inputs) -> WordIndex:
@@ -84,5 +85,6 @@ def board(inputs: Inputs) -> DataFrame:
 
 def boards_by_run(inputs: Inputs, book_counts: DataFrame) -> DataFrame:
     """One leaderboard for each run in ``book_counts``, by today's catalog and exclusions."""
-    books = leaderboard.counted_books(counts.readings(book_counts), catalog(inputs))
+    readings = counts.readings(book_counts, inputs.settings.endpoint)
+    books = leaderboard.counted_books(readings, catalog(inputs))
     return ranked(inputs, books, per=["run_id"]).select("run_id", *BOARD)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.sources import files
 from mentionrank.sources.schemas import INPUT_FILE, INPUTS, ddl
 
@@ -20,10 +21,16 @@ class SchemaError(ValueError):
 
 
 class Inputs:
-    """Reads the tables of one input folder with their declared schemas."""
+    """Reads the tables of one input folder with their declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``settings`` say which shop and service the tables are about, and how their books are keyed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: CatalogSettings = CatalogSettings()
+    ):
         self.spark = spark
+        self.settings = settings
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentionrank.defaults import CatalogSettings
 from mentionrank.models import book_talk
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.counts import watermarks
@@ -31,14 +32,18 @@ from mentionrank.streaming.zone import SpeedZone
 
 
 def live_leaderboard(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Keep the published top 100 re-ranked as posts come in. No book enters or leaves.
 
     The state belongs to one version of the leaderboard: started after a new one was published, the
     job counts afresh from that one's watermarks.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, settings), Lake(spark, lake_dir)
     version = served_version(inputs, lake)
     index = index_keys(served_board(lake, version))
 
@@ -60,10 +65,14 @@ def live_leaderboard(
 
 
 def stream_mention_deltas(
-    spark: SparkSession, input_dir: str, lake_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: CatalogSettings = CatalogSettings(),
 ) -> DataFrame:
     """Keep a running count since its watermark for every counted book, not only the top 100."""
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
+    inputs, lake = Inputs(spark, input_dir, settings), Lake(spark, lake_dir)
     index = index_keys(watermarks(views.latest_counts(inputs)))
     zone, edition = SpeedZone(lake), content_hash(index.keys)
     table = zone.deltas(edition)
