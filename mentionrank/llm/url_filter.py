@@ -1,9 +1,9 @@
 """URL filtering by rules and, where no rule fits, by a ratio of character language models.
 
-The URLs that the rules accept and reject train one Markov model each. A model interpolates all
-context lengths with Witten-Bell smoothing and skips contexts it has seen too rarely, so its order
-varies from character to character. A URL's score is the difference of its two log-likelihoods per
-character, which Platt scaling on held-out URLs turns into a probability.
+The URLs that the rules or a list of examples accept and reject train one Markov model each. A model
+interpolates all context lengths with Witten-Bell smoothing and skips contexts it has seen too
+rarely, so its order varies from character to character. A URL's score is the difference of its two
+log-likelihoods per character, which Platt scaling on held-out URLs turns into a probability.
 
 Counting, smoothing and scoring are DataFrame operations over all URLs; the models stay tables.
 """
@@ -60,20 +60,26 @@ def filter_urls(
     order: int = 5,
     min_context_count: int = 2,
     min_probability: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Judge every row's URL by the longest rule that fits it, or else by the language models.
 
     Adds ``host``, ``path``, ``rule`` (or null), ``verdict`` (``allow`` or ``block``), ``log_ratio``
     and ``accept_probability``, replacing columns of those names. Every row comes back, and equal
     URLs are judged alike and learned once. A null URL counts as empty; without ``://``, host and
-    path are empty. Of equally long rules the first wins. Unless the rules both accept and reject
-    some URL there is nothing to compare, and every probability is one half.
+    path are empty. Of equally long rules the first wins.
+
+    ``examples (url, label)`` are further URLs to learn from, any number of them, with true for
+    accepted. They overrule no rule. Null labels teach nothing, and of conflicting ones rejected
+    wins. Without both accepted and rejected URLs, every probability is one half.
     """
     url = text_of(url_column)
     host, path = url_host(url), url_path(url)
     rule = _longest_rule(host, path, rules)
-    examples = pages.select(url.alias("url"), rule["allow"].alias("label"))
-    scores = score_urls(examples, order, min_context_count)
+    urls = pages.select(url.alias("url"), rule["allow"].alias("label"))
+    if examples is not None:
+        urls = urls.union(examples.select(text_of("url"), F.col("label").cast("boolean")))
+    scores = score_urls(urls, order, min_context_count)
 
     def judge(score: Column) -> dict[str, Column]:
         allowed = F.coalesce(rule["allow"], score["accept_probability"] >= min_probability)

@@ -57,6 +57,20 @@ def test_scores_equal_a_plain_model_and_carry_over_to_unlisted_hosts(large):
         assert rows[url].log_ratio == pytest.approx(sum(ratios) / len(ratios), abs=1e-6)
 
 
+def test_a_list_of_examples_teaches_the_models_but_overrules_no_rule(spark):
+    rng = random.Random(2)
+    calm, loud = "library essay history garden".split(), "casino jackpot pills bonus".split()
+    listed = [(url, True) for url in made_up_urls(rng, "old.example", calm, 150)]
+    listed += [(url, False) for url in made_up_urls(rng, "old.example", loud, 150)]
+    ruled = "https://good.example/casino-bonus"
+    odd = [(ruled, False), (None, True), ("https://old.example/", None)]
+    examples = frame(spark, listed + odd, "url string, label boolean")
+    urls = [*(made_up_urls(rng, "new.example", words, 1)[0] for words in (calm, loud)), ruled]
+    judged = filter_urls(frame(spark, enumerate(urls), PAGES), RULES, examples=examples)
+    verdicts = sorted(judged.select("page_id", "verdict").collect())
+    assert verdicts == [(0, "allow"), (1, "block"), (2, "allow")]
+
+
 def test_rules_and_odd_rows(spark):
     long_path = "/" + "x" * 100_000
     expected = {
