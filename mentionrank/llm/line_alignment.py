@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import let
 from mentionrank.llm.frames import identified, join_counted, settle, text_of, with_facts
+from mentionrank.llm.texts import SpanHashes, lists
 from mentionrank.operators.joins import salted_join
 from mentionrank.operators.ordering import first_per_key
 from mentionrank.session import materialize
@@ -33,8 +34,8 @@ def remove_shared_blocks(
     """Delete from each text the blocks of lines that align with a document of smaller id.
 
     A line that at most ``rare_limit`` documents hold is rare, and pairs each of them with all
-    earlier ones. Copies do not escape by being many: a document is also paired with the first
-    holder of its other lines, if these are enough for a block. A block is a run of lines that are
+    earlier ones. Copies do not escape by being many: a block without any rare line pairs its
+    document with the first one that holds the same block. A block is a run of lines that are
     consecutive and equal in both texts, with at least ``min_block_chars`` characters once each line
     is trimmed. Lines are split at line feeds and compared by 64-bit hashes, always in the input.
 
@@ -50,7 +51,6 @@ def remove_shared_blocks(
         "version",
         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
         F.transform("lines", _characters).alias("sizes"),
-        F.transform(F.array_distinct("lines"), _posting).alias("postings"),
     )
     outlines = materialize(first_per_key(rows, ["id"], ["version"]))
 
@@ -160,31 +160,51 @@ def _comparable(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _overlapping(outlines: DataFrame, rare_limit: int, min_block_chars: int) -> DataFrame:
-    """The pairs ``(id, earlier)`` to align: fewer than ``rare_limit`` for each line of a text."""
-    postings = outlines.select("id", F.inline("postings")).where(F.col("size") > 0)
-    shared = materialize(
-        postings.groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("earlier"))
-        .where(F.col("holders") > 1)
-    )
-    holders = materialize(join_counted(postings, shared, "line", "holders"))
+    """The pairs ``(id, earlier)`` to align: under ``rare_limit`` for a rare line, else two."""
+    written = F.array_distinct(F.filter("hashes", lambda _, number: F.col("sizes")[number] > 0))
+    holders = materialize(_shared(outlines.select("id", F.explode(written).alias("line")), "line"))
     rare = holders.where(F.col("holders") <= rare_limit).select("line", "id")
     by_rare_line = rare.join(rare.withColumnRenamed("id", "earlier"), "line")
-    by_first_holder = (
-        holders.groupBy("id", "earlier")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") >= min_block_chars)
-    )
-    pairs = by_rare_line.select("id", "earlier").union(by_first_holder.select("id", "earlier"))
+
+    def blocks_of(hashes: pa.Array, sizes: pa.Array, common: pa.Array) -> pa.Array:
+        return _shortest_blocks(hashes, sizes, common, max(min_block_chars, 1))
+
+    common = holders.where(F.col("holders") > rare_limit).groupBy("id")
+    crowded = outlines.join(common.agg(F.collect_list("line").alias("common")), "id")
+    blocks = F.array_distinct(F.arrow_udf(blocks_of, "array<long>")("hashes", "sizes", "common"))
+    by_block = _shared(settle(crowded.select("id", F.explode(blocks).alias("block"))), "block")
+    pairs = by_rare_line.select("id", "earlier").union(by_block.select("id", "earlier"))
     return pairs.where(F.col("earlier") < F.col("id")).distinct()
 
 
-def _characters(line: Column) -> Column:
-    return F.length(F.btrim(line, F.lit(" \t\r")))
+def _shared(postings: DataFrame, key: str) -> DataFrame:
+    """The postings whose key has several ``holders``, with the first of them as ``earlier``."""
+    counts = postings.groupBy(key).agg(F.count("*").alias("holders"), F.min("id").alias("earlier"))
+    return join_counted(postings, materialize(counts.where("holders > 1")), key, "holders")
+
 
+def _shortest_blocks(hashes: pa.Array, sizes: pa.Array, common: pa.Array, least: int) -> pa.Array:
+    """For each text, hashes of the shortest blocks that start or end at each of its lines.
 
-def _posting(line: Column) -> Column:
-    return F.struct(F.xxhash64(line).alias("line"), _characters(line).alias("size"))
+    Only those made of ``common`` and blank lines count. Together they cover every longer one.
+    """
+    lines, widths = hashes.flatten().to_numpy(), sizes.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
+    uncommon = (widths > 0) & ~np.isin(lines, common.flatten().to_numpy())
+    chars_before, uncommon_before = (np.append(0, np.cumsum(x)) for x in (widths, uncommon))
+
+    here = np.arange(len(lines))
+    ahead = np.searchsorted(chars_before, chars_before[:-1] + least)
+    behind = np.searchsorted(chars_before, chars_before[1:] - least, "right") - 1
+    spans = np.stack([here, ahead, behind, here + 1], axis=1).reshape(-1, 2)
+    starts, ends = spans[(spans[:, 0] >= 0) & (spans[:, 1] <= len(lines))].T
+    fits = (owners[starts] == owners[ends - 1]) & (uncommon_before[starts] == uncommon_before[ends])
+    blocks = SpanHashes(lines).between(starts[fits], ends[fits])
+    return lists(owners[starts[fits]], blocks.view(np.int64), len(hashes))
+
+
+def _characters(line: Column) -> Column:
+    return F.length(F.btrim(line, F.lit(" \t\r")))
 
 
 def _without(lines: Column, removed: Column) -> Column:

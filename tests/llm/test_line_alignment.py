@@ -91,3 +91,15 @@ def test_the_job_equals_brute_force(spark, tiny_dir):
     rows = read_table(spark, tiny_dir, "documents").select("doc_id", "text").collect()
     result = deduplicated_lines(spark, tiny_dir).select("doc_id", "text").collect()
     assert dict(result) == brute_force(rows, 100)
+
+
+def test_a_block_of_common_lines_goes_though_each_line_first_stood_elsewhere(spark):
+    short, long = [letter * 40 for letter in "abc"], ["d" * 100, "", "e" * 10]
+    alone = [*short, long[0], long[2]]
+    blocks = [short] * 5 + [long] * 5
+    texts = [*alone, *("\n".join([f"own {n}", *block]) for n, block in enumerate(blocks))]
+    documents = frame(spark, enumerate(texts))
+    expected = {n: [1, 2, 3] for n in [*range(6, 10), *range(11, 15)]} | {10: [1]}
+    for rare_limit in (2, 100):
+        rows = remove_shared_blocks(documents, rare_limit).collect()
+        assert {row.doc_id: row.removed_lines for row in rows if row.removed_lines} == expected
