@@ -4,11 +4,14 @@ Documents that share a rare line probably overlap. Each such pair is aligned on
 the blocks they have in common are deleted from the later one. Unlike counting lines one by one,
 this removes a copied passage with its blank and commonplace lines, and leaves such lines alone
 where they stand by themselves. Texts are shuffled only once, to meet their deletions.
+
+An alignment keeps one order, so the blocks that it passes over, moved or repeated ones, are looked
+up by their hashes. So are blocks without a rare line, which have too many holders to pair them all.
 """
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
@@ -31,13 +34,14 @@ def remove_shared_blocks(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Delete from each text the blocks of lines that align with a document of smaller id.
+    """Delete from each text every block of lines that a document of smaller id holds.
 
+    A block is a run of lines that are consecutive and equal in both texts, wherever and however
+    often it stands in them, with at least ``min_block_chars`` characters once each line is trimmed.
     A line that at most ``rare_limit`` documents hold is rare, and pairs each of them with all
-    earlier ones. Copies do not escape by being many: a block without any rare line pairs its
-    document with the first one that holds the same block. A block is a run of lines that are
-    consecutive and equal in both texts, with at least ``min_block_chars`` characters once each line
-    is trimmed. Lines are split at line feeds and compared by 64-bit hashes, always in the input.
+    earlier ones. Copies do not escape by being many: a block without any rare line goes from all
+    but its first holder. Lines are split at line feeds and compared by 64-bit hashes, always in the
+    input.
 
     Every row comes back, with its text rewritten and ``removed_lines`` (their numbers, from 0)
     added or replaced. A text that loses all lines becomes empty. Null and empty texts and rows
@@ -54,20 +58,25 @@ def remove_shared_blocks(
     )
     outlines = materialize(first_per_key(rows, ["id"], ["version"]))
 
+    least = max(min_block_chars, 1)
+    written = F.array_distinct(F.filter("hashes", lambda _, number: F.col("sizes")[number] > 0))
+    holders = materialize(_shared(outlines.select("id", F.explode(written).alias("line")), "line"))
+    is_rare = F.col("holders") <= rare_limit
+
     later = outlines.select("id", "version", "hashes", "sizes")
     earlier = outlines.select(F.col("id").alias("earlier"), F.col("hashes").alias("model"))
     # The earlier side comes last: it may have very many partners, and is then not shuffled again.
-    pairs = _overlapping(outlines, rare_limit, min_block_chars).join(later, "id")
+    pairs = _overlapping(holders.where(is_rare)).join(later, "id")
     pairs = salted_join(materialize(pairs), earlier, "earlier")
 
     def align(models: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         outlined = ([cell.values.to_numpy() for cell in row] for row in zip(models, hashes, sizes))
-        doomed = [list(_block_lines(*row, min_block_chars)) for row in outlined]
-        return pa.array(doomed, pa.list_(pa.int32()))
+        return pa.array([_block_lines(*row, least) for row in outlined], pa.list_(pa.int32()))
 
     aligned = F.explode(F.arrow_udf(align, "array<int>")("model", "hashes", "sizes"))
     deletions = settle(
         pairs.select("id", "version", aligned.alias("line"))
+        .union(_common_block_lines(outlines, holders.where(~is_rare), least))
         .groupBy("id", "version")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
@@ -137,17 +146,32 @@ def _occurrences(items: Sequence[int]) -> dict[tuple[int, int], int]:
     return places
 
 
-def _block_lines(
-    model: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, least: int
-) -> Iterator[int]:
-    """The lines of ``hashes`` in blocks of ``least`` characters that align with ``model``."""
+def _block_lines(model: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, least: int) -> list[int]:
+    """The lines of ``hashes`` in blocks of ``least`` characters that ``model`` holds."""
     places = _comparable(hashes, model)
-    matches = patience_matches(model[_comparable(model, hashes)].tolist(), hashes[places].tolist())
+    model, hashes, sizes = model[_comparable(model, hashes)], hashes[places], sizes[places]
+    doomed = np.zeros(len(places), bool)
+    matches = patience_matches(model.tolist(), hashes.tolist())
     offsets = ((i - n, j - n, j) for n, (i, j) in enumerate(matches))
     for _, block in groupby(offsets, lambda match: match[:2]):
-        lines = places[[j for *_, j in block]]
-        if sizes[lines].sum() >= least:
-            yield from lines.tolist()
+        lines = [j for *_, j in block]
+        doomed[lines] = sizes[lines].sum() >= least
+    if not set(model.tolist()).isdisjoint(hashes[~doomed].tolist()):
+        doomed |= _held_anywhere(model, hashes, sizes, least)
+    return places[doomed].tolist()
+
+
+def _held_anywhere(
+    model: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, least: int
+) -> np.ndarray:
+    """Whether each line is in a block that ``model`` holds, in whatever order the blocks come."""
+    size_of = dict(zip(hashes.tolist(), sizes.tolist()))
+    model_sizes = np.array([size_of.get(line, 0) for line in model.tolist()])
+    known = SpanHashes(model).between(*_shortest_spans(model_sizes, least))
+    starts, ends = _shortest_spans(sizes, least)
+    held = np.isin(SpanHashes(hashes).between(starts, ends), known)
+    opened, closed = (np.bincount(x[held], minlength=len(hashes) + 1) for x in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def _comparable(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -159,22 +183,24 @@ def _comparable(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.flatnonzero(shared | np.append(True, shared[:-1]))
 
 
-def _overlapping(outlines: DataFrame, rare_limit: int, min_block_chars: int) -> DataFrame:
-    """The pairs ``(id, earlier)`` to align: under ``rare_limit`` for a rare line, else two."""
-    written = F.array_distinct(F.filter("hashes", lambda _, number: F.col("sizes")[number] > 0))
-    holders = materialize(_shared(outlines.select("id", F.explode(written).alias("line")), "line"))
-    rare = holders.where(F.col("holders") <= rare_limit).select("line", "id")
-    by_rare_line = rare.join(rare.withColumnRenamed("id", "earlier"), "line")
+def _overlapping(rare: DataFrame) -> DataFrame:
+    """The pairs ``(id, earlier)`` to align: all that share one of the ``rare`` lines."""
+    rare = rare.select("line", "id")
+    pairs = rare.join(rare.withColumnRenamed("id", "earlier"), "line")
+    return pairs.where(F.col("earlier") < F.col("id")).select("id", "earlier").distinct()
+
+
+def _common_block_lines(outlines: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """Each ``(id, version, line)`` in a block of ``common`` lines that an earlier text holds."""
 
     def blocks_of(hashes: pa.Array, sizes: pa.Array, common: pa.Array) -> pa.Array:
-        return _shortest_blocks(hashes, sizes, common, max(min_block_chars, 1))
+        return _shortest_blocks(hashes, sizes, common, least)
 
-    common = holders.where(F.col("holders") > rare_limit).groupBy("id")
-    crowded = outlines.join(common.agg(F.collect_list("line").alias("common")), "id")
-    blocks = F.array_distinct(F.arrow_udf(blocks_of, "array<long>")("hashes", "sizes", "common"))
-    by_block = _shared(settle(crowded.select("id", F.explode(blocks).alias("block"))), "block")
-    pairs = by_rare_line.select("id", "earlier").union(by_block.select("id", "earlier"))
-    return pairs.where(F.col("earlier") < F.col("id")).distinct()
+    crowded = outlines.join(common.groupBy("id").agg(F.collect_list("line").alias("common")), "id")
+    blocks = F.arrow_udf(blocks_of, "array<struct<block: long, first: int, last: int>>")
+    placed = settle(crowded.select("id", "version", F.inline(blocks("hashes", "sizes", "common"))))
+    copies = _shared(placed, "block").where(F.col("earlier") < F.col("id"))
+    return copies.select("id", "version", F.explode(F.sequence("first", "last")).alias("line"))
 
 
 def _shared(postings: DataFrame, key: str) -> DataFrame:
@@ -184,23 +210,37 @@ def _shared(postings: DataFrame, key: str) -> DataFrame:
 
 
 def _shortest_blocks(hashes: pa.Array, sizes: pa.Array, common: pa.Array, least: int) -> pa.Array:
-    """For each text, hashes of the shortest blocks that start or end at each of its lines.
+    """For each text, the hash and the first and last line of each of its ``_shortest_spans``.
 
-    Only those made of ``common`` and blank lines count. Together they cover every longer one.
+    Only those made of ``common`` and blank lines count.
     """
     lines, widths = hashes.flatten().to_numpy(), sizes.flatten().to_numpy()
-    owners = np.repeat(np.arange(len(hashes)), hashes.value_lengths().to_numpy())
+    offsets = np.append(0, np.cumsum(hashes.value_lengths().to_numpy()))
+    owners = np.repeat(np.arange(len(hashes)), np.diff(offsets))
     uncommon = (widths > 0) & ~np.isin(lines, common.flatten().to_numpy())
-    chars_before, uncommon_before = (np.append(0, np.cumsum(x)) for x in (widths, uncommon))
+    uncommon_before = np.append(0, np.cumsum(uncommon))
 
-    here = np.arange(len(lines))
-    ahead = np.searchsorted(chars_before, chars_before[:-1] + least)
-    behind = np.searchsorted(chars_before, chars_before[1:] - least, "right") - 1
-    spans = np.stack([here, ahead, behind, here + 1], axis=1).reshape(-1, 2)
-    starts, ends = spans[(spans[:, 0] >= 0) & (spans[:, 1] <= len(lines))].T
+    starts, ends = _shortest_spans(widths, least)
     fits = (owners[starts] == owners[ends - 1]) & (uncommon_before[starts] == uncommon_before[ends])
-    blocks = SpanHashes(lines).between(starts[fits], ends[fits])
-    return lists(owners[starts[fits]], blocks.view(np.int64), len(hashes))
+    starts, ends = starts[fits], ends[fits]
+    blocks = SpanHashes(lines).between(starts, ends).view(np.int64)
+    first, last = ((x - offsets[owners[starts]]).astype(np.int32) for x in (starts, ends - 1))
+    placed = pa.StructArray.from_arrays([blocks, first, last], ["block", "first", "last"])
+    return lists(owners[starts], placed, len(hashes))
+
+
+def _shortest_spans(sizes: np.ndarray, least: int) -> np.ndarray:
+    """Starts and ends of the shortest runs of ``least`` characters that start or end at each line.
+
+    Together they cover every longer run, and each is such a run in every text that holds it.
+    """
+    before, here = np.append(0, np.cumsum(sizes)), np.arange(len(sizes))
+    ahead = np.searchsorted(before, before[:-1] + least)
+    behind = np.searchsorted(before, before[1:] - least, "right") - 1
+    forward = np.stack([here, ahead])[:, ahead <= len(sizes)]
+    backward = np.stack([behind, here + 1])[:, (behind >= 0) & (ahead[behind] != here + 1)]
+    spans = np.hstack([forward, backward])
+    return spans[:, np.argsort(spans[0], kind="stable")]
 
 
 def _characters(line: Column) -> Column:

@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,17 +10,22 @@ from mentionrank.llm.queries import deduplicated_lines, read_table
 from tests.llm.samples import ODD_ROWS, frame, keeps_clashing_columns, odd_documents, prose
 
 
+def shared_runs(model, lines):
+    """Every run of ``lines`` that stands anywhere in ``model`` and cannot be extended there."""
+    matches = {(i, j) for i, a in enumerate(model) for j, b in enumerate(lines) if a == b}
+    for i, j in (x for x in matches if (x[0] - 1, x[1] - 1) not in matches):
+        yield range(j, j + next(n for n in range(len(lines) + 1) if (i + n, j + n) not in matches))
+
+
 def brute_force(rows, least):
-    """Align each text with every earlier one."""
+    """Compare each text with every earlier one, at every pair of places."""
     texts, result = [(n, text.split("\n")) for n, text in sorted(rows)], {}
     for place, (doc_id, lines) in enumerate(texts):
-        removed = set()
+        removed, sizes = set(), [len(line.strip(" \t\r")) for line in lines]
         for _, model in texts[:place]:
-            matches = set(patience_matches(model, lines))
-            for i, j in (x for x in matches if (x[0] - 1, x[1] - 1) not in matches):
-                size = next(n for n in range(len(lines) + 1) if (i + n, j + n) not in matches)
-                if sum(len(line.strip(" \t\r")) for line in lines[j : j + size]) >= least:
-                    removed.update(range(j, j + size))
+            for run in shared_runs(model, lines):
+                if sum(sizes[n] for n in run) >= least:
+                    removed.update(run)
         result[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return result
 
@@ -103,3 +109,24 @@ def test_a_block_of_common_lines_goes_though_each_line_first_stood_elsewhere(spa
     for rare_limit in (2, 100):
         rows = remove_shared_blocks(documents, rare_limit).collect()
         assert {row.doc_id: row.removed_lines for row in rows if row.removed_lines} == expected
+
+
+@pytest.mark.parametrize("rare_limit", [2, 100])
+def test_reordered_and_twice_held_passages_stay_only_in_the_first(spark, rare_limit):
+    moved, a, b, twice = (letter * 120 for letter in "pabt")
+    rows = {0: f"own\n{moved}\nmenu", 100: f"{a}\n{b}", 200: f"{twice}\nend"}
+    expected = dict(rows)
+    for n in range(1, 21):
+        rows[n], expected[n] = f"menu\nown {n}\n{moved}\nend {n}", f"menu\nown {n}\nend {n}"
+        rows[100 + n], expected[100 + n] = f"{b}\n{a}", ""
+        rows[200 + n], expected[200 + n] = f"{twice}\nbetween {n}\n{twice}", f"between {n}"
+    assert texts_after(spark, rows.items(), rare_limit=rare_limit) == expected
+
+
+@pytest.mark.parametrize("rare_limit", [2, 16, 100])
+def test_shuffled_lines_equal_brute_force_whatever_is_rare(large, rare_limit):
+    rng = random.Random(7)
+    pool = ["", "", " ", *(prose(rng, 9)[: rng.randint(3, 28)] for _ in range(25))]
+    rows = [(n, "\n".join([f"own {n}", *rng.choices(pool, k=9)])) for n in range(60)]
+    cleaned = texts_after(large, rows, rare_limit=rare_limit, min_block_chars=25)
+    assert cleaned == brute_force(rows, 25)
