@@ -33,6 +33,7 @@ def remove_shared_blocks(
     min_block_chars: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
+    min_line_chars: int = 30,
 ) -> DataFrame:
     """Delete from each text every block of lines that a document of smaller id holds.
 
@@ -43,6 +44,10 @@ def remove_shared_blocks(
     but its first holder. Lines are split at line feeds and compared by 64-bit hashes, always in the
     input.
 
+    A shorter block goes too if it is no stock phrase: if it has a rare line of ``min_line_chars``
+    characters, or has any rare line and is all that the text says. An exact copy of an earlier text
+    that is not blank goes however short and common it is.
+
     Every row comes back, with its text rewritten and ``removed_lines`` (their numbers, from 0)
     added or replaced. A text that loses all lines becomes empty. Null and empty texts and rows
     without an id stay as they are. Repeated rows are one document and are rewritten alike; of
@@ -69,11 +74,16 @@ def remove_shared_blocks(
     pairs = _overlapping(holders.where(is_rare)).join(later, "id")
     pairs = salted_join(materialize(pairs), earlier, "earlier")
 
-    def align(models: pa.Array, hashes: pa.Array, sizes: pa.Array) -> pa.Array:
-        outlined = ([cell.values.to_numpy() for cell in row] for row in zip(models, hashes, sizes))
-        return pa.array([_block_lines(*row, least) for row in outlined], pa.list_(pa.int32()))
+    def copied(model: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, rare: np.ndarray) -> list:
+        # A telling line weighs as much as a whole block, so any block that has it is long enough.
+        telling = (sizes >= min_line_chars) & np.isin(hashes, rare)
+        return _block_lines(model, hashes, np.where(telling, least, sizes), min(least, sizes.sum()))
+
+    def align(*columns: pa.Array) -> pa.Array:
+        outlined = ([cell.values.to_numpy() for cell in row] for row in zip(*columns))
+        return pa.array([copied(*row) for row in outlined], pa.list_(pa.int32()))
 
-    aligned = F.explode(F.arrow_udf(align, "array<int>")("model", "hashes", "sizes"))
+    aligned = F.explode(F.arrow_udf(align, "array<int>")("model", "hashes", "sizes", "rare"))
     deletions = settle(
         pairs.select("id", "version", aligned.alias("line"))
         .union(_common_block_lines(outlines, holders.where(~is_rare), least))
@@ -184,10 +194,10 @@ def _comparable(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _overlapping(rare: DataFrame) -> DataFrame:
-    """The pairs ``(id, earlier)`` to align: all that share one of the ``rare`` lines."""
+    """The pairs ``(id, earlier)`` to align, each with the ``rare`` lines that it shares."""
     rare = rare.select("line", "id")
-    pairs = rare.join(rare.withColumnRenamed("id", "earlier"), "line")
-    return pairs.where(F.col("earlier") < F.col("id")).select("id", "earlier").distinct()
+    pairs = rare.join(rare.withColumnRenamed("id", "earlier"), "line").where("earlier < id")
+    return pairs.groupBy("id", "earlier").agg(F.collect_list("line").alias("rare"))
 
 
 def _common_block_lines(outlines: DataFrame, common: DataFrame, least: int) -> DataFrame:
@@ -212,7 +222,7 @@ def _shared(postings: DataFrame, key: str) -> DataFrame:
 def _shortest_blocks(hashes: pa.Array, sizes: pa.Array, common: pa.Array, least: int) -> pa.Array:
     """For each text, the hash and the first and last line of each of its ``_shortest_spans``.
 
-    Only those made of ``common`` and blank lines count.
+    A text too short for any is one block. Only blocks of ``common`` and blank lines count.
     """
     lines, widths = hashes.flatten().to_numpy(), sizes.flatten().to_numpy()
     offsets = np.append(0, np.cumsum(hashes.value_lengths().to_numpy()))
@@ -220,7 +230,10 @@ def _shortest_blocks(hashes: pa.Array, sizes: pa.Array, common: pa.Array, least:
     uncommon = (widths > 0) & ~np.isin(lines, common.flatten().to_numpy())
     uncommon_before = np.append(0, np.cumsum(uncommon))
 
-    starts, ends = _shortest_spans(widths, least)
+    totals = np.add.reduceat(widths, offsets[:-1])
+    short_texts = np.stack([offsets[:-1], offsets[1:]])[:, (totals > 0) & (totals < least)]
+    spans = np.hstack([_shortest_spans(widths, least), short_texts])
+    starts, ends = spans[:, np.argsort(spans[0], kind="stable")]
     fits = (owners[starts] == owners[ends - 1]) & (uncommon_before[starts] == uncommon_before[ends])
     starts, ends = starts[fits], ends[fits]
     blocks = SpanHashes(lines).between(starts, ends).view(np.int64)
@@ -239,8 +252,7 @@ def _shortest_spans(sizes: np.ndarray, least: int) -> np.ndarray:
     behind = np.searchsorted(before, before[1:] - least, "right") - 1
     forward = np.stack([here, ahead])[:, ahead <= len(sizes)]
     backward = np.stack([behind, here + 1])[:, (behind >= 0) & (ahead[behind] != here + 1)]
-    spans = np.hstack([forward, backward])
-    return spans[:, np.argsort(spans[0], kind="stable")]
+    return np.hstack([forward, backward])
 
 
 def _characters(line: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -17,14 +18,18 @@ def shared_runs(model, lines):
         yield range(j, j + next(n for n in range(len(lines) + 1) if (i + n, j + n) not in matches))
 
 
-def brute_force(rows, least):
+def brute_force(rows, least, rare_limit=16):
     """Compare each text with every earlier one, at every pair of places."""
     texts, result = [(n, text.split("\n")) for n, text in sorted(rows)], {}
+    holders = Counter(line for _, lines in texts for line in set(lines))
     for place, (doc_id, lines) in enumerate(texts):
         removed, sizes = set(), [len(line.strip(" \t\r")) for line in lines]
         for _, model in texts[:place]:
             for run in shared_runs(model, lines):
-                if sum(sizes[n] for n in run) >= least:
+                size = sum(sizes[n] for n in run)
+                rare = max(sizes[n] if holders[lines[n]] <= rare_limit else 0 for n in run)
+                whole = size == sum(sizes) > 0 and (rare or lines == model)
+                if size >= least or rare >= 30 or whole:
                     removed.update(run)
         result[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in removed)
     return result
@@ -55,7 +60,8 @@ def test_a_block_takes_its_blank_and_common_lines_along(spark):
         (2, f"start of the second\n{one}\n\n{footer}\n{two}\nits own\n{footer}"),
         (3, f"{one}\ntoo little in common\n{footer}"),
     ]
-    assert texts_after(spark, rows) == {**dict(rows), 2: f"start of the second\nits own\n{footer}"}
+    expected = {2: f"start of the second\nits own\n{footer}", 3: f"too little in common\n{footer}"}
+    assert texts_after(spark, rows) == {**dict(rows), **expected}
 
 
 def test_equals_aligning_all_pairs_while_lines_are_rare(large):
@@ -68,7 +74,8 @@ def test_equals_aligning_all_pairs_while_lines_are_rare(large):
             lines += rng.choice([donor[start : start + 4], [prose(rng, rng.randint(1, 6))], [""]])
         texts.append(lines)
     rows = list(zip(rng.sample(range(500), len(texts)), map("\n".join, texts)))
-    assert texts_after(large, rows, rare_limit=100, min_block_chars=25) == brute_force(rows, 25)
+    cleaned = texts_after(large, rows, rare_limit=100, min_block_chars=25)
+    assert cleaned == brute_force(rows, 25, rare_limit=100)
 
 
 def test_a_passage_with_very_many_holders_stays_only_in_the_first(large):
@@ -106,9 +113,11 @@ def test_a_block_of_common_lines_goes_though_each_line_first_stood_elsewhere(spa
     texts = [*alone, *("\n".join([f"own {n}", *block]) for n, block in enumerate(blocks))]
     documents = frame(spark, enumerate(texts))
     expected = {n: [1, 2, 3] for n in [*range(6, 10), *range(11, 15)]} | {10: [1]}
-    for rare_limit in (2, 100):
+    # Where the 40-character lines count as rare, each of them also goes by itself.
+    for rare_limit, singly in ((2, {}), (100, {5: [1, 2, 3]})):
         rows = remove_shared_blocks(documents, rare_limit).collect()
-        assert {row.doc_id: row.removed_lines for row in rows if row.removed_lines} == expected
+        removed = {row.doc_id: row.removed_lines for row in rows if row.removed_lines}
+        assert removed == expected | singly
 
 
 @pytest.mark.parametrize("rare_limit", [2, 100])
@@ -130,3 +139,17 @@ def test_shuffled_lines_equal_brute_force_whatever_is_rare(large, rare_limit):
     rows = [(n, "\n".join([f"own {n}", *rng.choices(pool, k=9)])) for n in range(60)]
     cleaned = texts_after(large, rows, rare_limit=rare_limit, min_block_chars=25)
     assert cleaned == brute_force(rows, 25)
+
+
+def test_a_short_block_goes_with_a_rare_line_but_not_with_boilerplate_alone(spark):
+    quote, banner = "q" * 30, "b" * 60
+    rows = {n: f"own {n}\n{banner}" for n in range(20)}
+    rows |= {20: f"first\n{quote}\n\nso be it", 21: f"{quote}\n\nso be it\nsecond\n{banner}"}
+    assert texts_after(spark, rows.items()) == rows | {21: f"second\n{banner}"}
+
+
+@pytest.mark.parametrize("rare_limit", [2, 100])
+def test_a_short_text_goes_if_all_of_it_is_copied(spark, rare_limit):
+    rows = {n: "hi\n\nthere" for n in range(20)} | {20: "one\ntwo\nthree", 21: "two\nthree"}
+    emptied = dict.fromkeys([*range(1, 20), 21], "")
+    assert texts_after(spark, rows.items(), rare_limit=rare_limit) == rows | emptied
