@@ -12,7 +12,7 @@ from mentionrank.llm.decontamination import decontaminate
 from mentionrank.llm.frames import WORD
 from mentionrank.llm.jaccard_join import drop_near_duplicates
 from mentionrank.llm.line_alignment import remove_shared_blocks
-from mentionrank.llm.queries import read_table, source_mix
+from mentionrank.llm.queries import CHANGED_WORDS, read_table, source_mix
 from mentionrank.llm.toxicity import drop_toxic, fit_toxicity
 from mentionrank.session import new_folder
 
@@ -51,11 +51,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item.
+    """Drop the documents that hold a benchmark item, even with a few words changed.
 
     Only the text counts, so repeated rows share their fate, and null and empty texts stay.
     """
-    return decontaminate(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontaminate(docs.select(*COLUMNS), benchmark, word_edits=CHANGED_WORDS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

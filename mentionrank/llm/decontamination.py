@@ -1,12 +1,13 @@
 """Finding the documents that hold a benchmark item, verbatim or with a few edits.
 
-The benchmark is indexed in blocks of bounded size (``edit_search``), and each task looks up the
-windows of its documents while it scans them. There is one scan per block, so no task ever holds
-more than one index. With a single block the corpus is never shuffled.
+The benchmark is indexed in blocks of bounded size (``edit_search``, ``word_search``), and each task
+looks up the windows of its documents while it scans them. There is one scan per block, so no task
+ever holds more than one block. With a single block the corpus is never shuffled.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from mentionrank.functions.arrays import once
 from mentionrank.llm.edit_search import ItemIndex
 from mentionrank.llm.frames import bytes_of, settle, spare_name, with_facts
 from mentionrank.llm.texts import Texts, lists, map_texts
+from mentionrank.llm.word_search import WordIndex
 from mentionrank.operators.ordering import running
 from mentionrank.session import materialize
 
@@ -35,6 +37,7 @@ def find_contamination(
     block_bytes: int = 4_000_000,
     seed: int = 0,
     id_column: str = "doc_id",
+    word_edits: int = 0,
 ) -> DataFrame:
     """Add or replace ``matches``: the ``(item_id, distance)`` of each benchmark item in the text.
 
@@ -43,6 +46,10 @@ def find_contamination(
     passage is within ``edit_rate`` edits per character of it. Every match is verified, and verbatim
     ones that start at a word are never missed; at the full number of edits, ``recall`` are found.
 
+    An item also matches, and is then never missed, if a passage lacks, adds or changes at most
+    ``word_edits`` whole words, as long as that is at most one in five and leaves eight. Distances
+    always count characters.
+
     Every row comes back, judged by its text alone, and a null or empty text has no matches. Ids
     only keep copies of a text apart in a join, and may be null or repeated. Items that are null or
     shorter than ``min_item_chars`` prove nothing and are ignored, and a repeated item counts once.
@@ -62,7 +69,8 @@ def find_contamination(
         if pending is not None:
             searched = documents.select(key.alias("key"), once(pending).alias("matches"))
             stored = _store_matches(stored, searched, nothing)
-        pending = _matches(ItemIndex(items, edit_rate, recall, seed), ids, text, result_type)
+        indexes = ItemIndex(items, edit_rate, recall, seed), WordIndex(items, word_edits)
+        pending = _matches(indexes, ids, text, result_type)
 
     last = nothing if pending is None else pending
     if stored is None:
@@ -110,10 +118,14 @@ def _store_matches(stored: DataFrame | None, searched: DataFrame, nothing: Colum
     return settle(found)
 
 
-def _matches(index: ItemIndex, ids: pa.Array, utf8: Column, result_type: str) -> Column:
+def _matches(
+    indexes: tuple[ItemIndex, WordIndex], ids: pa.Array, utf8: Column, result_type: str
+) -> Column:
     def search(texts: list[str]) -> pa.Array:
-        found = np.array(list(index.search(Texts.folded(texts))), np.int32).reshape(-1, 3)
-        text, item, distance = found.T
+        folded = Texts.folded(texts)
+        found = sorted(match for index in indexes for match in index.search(folded))
+        closest = [next(same) for _, same in groupby(found, lambda match: match[:2])]
+        text, item, distance = np.array(closest, np.int32).reshape(-1, 3).T
         pairs = pa.StructArray.from_arrays([ids.take(item), distance], ["item_id", "distance"])
         return lists(text, pairs, len(texts))
 

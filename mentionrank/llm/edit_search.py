@@ -92,8 +92,8 @@ class ItemIndex:
         owners = np.concatenate([np.tile(windows, len(keys)) for keys, windows in filed])
         order = np.argsort(keys)
         self._keys, self._key_sections = keys[order], owners[order].astype(np.int32)
-        self._known_keys = _HashFlags(keys)
-        self._known_grams = _HashFlags(SpanHashes(texts.points).sliding(self._gram))
+        self._known_keys = HashFlags(keys)
+        self._known_grams = HashFlags(SpanHashes(texts.points).sliding(self._gram))
 
     @property
     def walks(self) -> int:
@@ -200,7 +200,7 @@ class ItemIndex:
         raise ValueError(f"{_MOST_WALKS} walks do not reach this recall at this edit rate")
 
 
-class _HashFlags:
+class HashFlags:
     """A set of hashes that may wrongly admit about one in 50 others, but never denies its own."""
 
     def __init__(self, hashes: np.ndarray):
@@ -228,9 +228,9 @@ def walk(symbols: np.ndarray, starts: np.ndarray, coins: np.ndarray) -> tuple[np
     return embedding, progress
 
 
-def least_edits(pattern: str, text: str) -> int:
+def least_edits(pattern: Sequence[str], text: Sequence[str]) -> int:
     """The least edit distance of ``pattern`` to any substring of ``text`` (Myers, JACM 1999)."""
-    if pattern in text:
+    if isinstance(text, str) and pattern in text:
         return 0
     places: dict[str, int] = {}
     for place, character in enumerate(pattern):

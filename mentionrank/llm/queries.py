@@ -34,6 +34,9 @@ URL_RULES = (
 # Given to the sources in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# A benchmark item has leaked even if this many of its words are missing, added or changed.
+CHANGED_WORDS = 3
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -105,7 +108,7 @@ def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say for every document which benchmark items it holds, and with how many edits."""
     documents, items = (read_table(spark, input_dir, x) for x in ("documents", "benchmark"))
-    found = find_contamination(documents, items)
+    found = find_contamination(documents, items, word_edits=CHANGED_WORDS)
     return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 

@@ -1,14 +1,17 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from corpus_pipeline import remove_contaminated
 from mentionrank.llm.decontamination import decontaminate, find_contamination
 from mentionrank.llm.edit_search import ItemIndex, least_edits, with_random_edits
 from mentionrank.llm.queries import benchmark_contamination, read_table
 from mentionrank.llm.texts import Texts
+from mentionrank.llm.word_search import WordIndex
 from tests.llm.samples import (
     LONG_TEXT,
     ODD_ROWS,
@@ -103,3 +106,37 @@ def test_the_job_finds_every_verbatim_item_and_nothing_far_off(spark, small_dir)
     found = {(row.doc_id, match.item_id) for row in rows for match in row.matches}
     assert len(rows) == len(texts) and verbatim and verbatim <= found
     assert all(least_edits(items[m], texts[n]) <= 0.1 * len(items[m]) for n, m in found)
+
+
+def test_job_and_pipeline_find_copies_with_up_to_three_changed_words(spark, tmp_path):
+    rng = random.Random(3)
+    items = [prose(rng, words) for words in (15, 16, 24, 38, 59)]
+    # The damaged copies are made up for the test.
+    texts, planted = [], {}
+    for item, edits, kind in product(range(len(items)), (1, 2, 3), ("drop", "change", "add")):
+        words = items[item].split()
+        for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
+            words[at : at + (kind != "add")] = [] if kind == "drop" else ["q" * 12]
+        planted[len(texts)] = [item]
+        texts.append(" ".join([prose(rng, 9), *words, prose(rng, 9)]))
+    texts += [item[: len(item) // 2] for item in items]
+    documents = frame(spark, enumerate(texts)).selectExpr("*", "'' lang", "'' source", "0 n_chars")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, enumerate(items), ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    rows = benchmark_contamination(spark, str(tmp_path)).where("contaminated").collect()
+    assert {row.doc_id: [match.item_id for match in row.matches] for row in rows} == planted
+    kept = remove_contaminated(spark, documents, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(planted), len(texts)))
+
+
+def test_the_word_search_equals_comparing_every_text_with_every_item():
+    rng = random.Random(4)
+    items = [rng.choices(["a", "bb"], k=words) for words in range(1, 36)]
+    texts = [rng.choices(["a", "bb"], k=words) for words in range(80)]
+    index = WordIndex([" ".join(item) for item in items], word_edits=3)
+    found = index.search(Texts.folded([" ".join(text) for text in texts]))
+    pairs = product(range(len(texts)), (m for m, edits in enumerate(index.allowed) if edits > 0))
+    near = {(n, m) for n, m in pairs if least_edits(items[m], texts[n]) <= index.allowed[m]}
+    assert near and {match[:2] for match in found} == near
+    assert all(not list(index.search(Texts.folded([text]))) for text in ("", "a", "a bb a bb"))
