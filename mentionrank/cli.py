@@ -8,21 +8,20 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentionrank.defaults import COUNTS_URL, CatalogSettings
+from mentionrank.defaults import CatalogSettings
 from mentionrank.jobs import JOBS
 from mentionrank.session import build_session
-from mentionrank.sources.service import RateLimit, http_transport
+from mentionrank.sources.service import RateLimit
 from mentionrank.streaming.runner import Pace
 
 # Arguments that bundle several options, with the type of each.
 _BUNDLES = {
     CatalogSettings: {"shop": str, "endpoint": str, "stop_words": str, "bracket_patterns": str},
     Pace: {"interval": str, "files_per_batch": int, "lateness": str},
-    RateLimit: {"per_second": float, "lanes": int, "attempts": int},
+    RateLimit: {"per_second": float},
 }
 
 
@@ -46,9 +45,6 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
             default = getattr(option.default, name)
             count = "*" if isinstance(default, tuple) else None
             command.add_argument(_flag(name), type=parse, nargs=count, default=default)
-    elif option.name == "transport":
-        about = "a file that holds the service's bearer token"
-        command.add_argument("--token-file", required=option.default is option.empty, help=about)
     elif option.default is option.empty:
         command.add_argument(_flag(option.name), required=True)
     else:
@@ -78,10 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen job with the parsed options."""
-    job, given = JOBS[arguments.job], {**vars(arguments), "transport": None}
-    if given.get("token_file"):
-        token = Path(arguments.token_file).read_text(encoding="utf-8").strip()
-        given["transport"] = http_transport(token, given.get("endpoint", COUNTS_URL))
+    job, given = JOBS[arguments.job], vars(arguments)
     options = {
         option.name: (
             option.annotation(**{name: given[name] for name in _BUNDLES[option.annotation]})

@@ -71,27 +71,32 @@ def backlog(messages: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
-def _outcome() -> Column:
+def _outcome(attempts: int = 1) -> Column:
     """What follows from a request's state: ``answered``, ``retry`` or ``dead_letter``.
 
-    A request that was never tried or was last rate-limited is worth sending. One that failed in
-    any other way would fail again.
+    A request that was never tried or was last rate-limited is worth sending. So is one that timed
+    out or met a server error, until it has had ``attempts``. Any other would fail again.
     """
-    retry = (F.col("attempts") == 0) | (F.col("last_status") == TOO_MANY_REQUESTS)
+    status = F.col("last_status")
+    may_recover = (status.isNull() | (status >= 500)) & (F.col("attempts") < attempts)
+    retry = (F.col("attempts") == 0) | (status == TOO_MANY_REQUESTS) | may_recover
     return F.when(F.col("answered"), "answered").when(retry, "retry").otherwise("dead_letter")
 
 
-def due_requests(messages: DataFrame, replies: DataFrame, per_wave: int) -> DataFrame:
+def due_requests(
+    messages: DataFrame, replies: DataFrame, per_wave: int, attempts: int = 1
+) -> DataFrame:
     """Each ``(run_id, request_url)`` still worth sending, with its ``wave``; the oldest first."""
-    due = request_states(messages, replies).where(_outcome() == "retry")
+    due = request_states(messages, replies).where(_outcome(attempts) == "retry")
     oldest = due.groupBy(*_REPLY_KEY).agg(F.min("sent_at").alias("sent_at"))
     placed = number_rows(oldest, ["sent_at", *_REPLY_KEY], "place")
     return placed.select(*_REPLY_KEY, quotient(F.col("place"), per_wave).alias("wave"))
 
 
-def acknowledge(messages: DataFrame, replies: DataFrame) -> DataFrame:
+def acknowledge(messages: DataFrame, replies: DataFrame, attempts: int = 1) -> DataFrame:
     """Each message once, with its request's ``outcome``; ``acknowledged`` if that is final."""
-    states = request_states(messages, replies).drop("sent_at").withColumn("outcome", _outcome())
+    states = request_states(messages, replies).drop("sent_at")
+    states = states.withColumn("outcome", _outcome(attempts))
     settled = lookup(messages.distinct(), states, ["stage", *_REPLY_KEY])
     return settled.withColumn("acknowledged", F.col("outcome") != "retry")
 

@@ -1,6 +1,6 @@
-"""Work off the queue of count requests against the remote service."""
+"""Settle count requests against their replies, and publish what an outside client is to send."""
 
-from math import ceil
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from mentionrank.operators.group_testing import best_packs
 from mentionrank.operators.joins import lookup
 from mentionrank.plans.catalog.jobs import catalog_job
 from mentionrank.plans.leaderboard.jobs import rank_and_publish, warn_of_backlog
-from mentionrank.session import materialize, new_folder
 from mentionrank.sources.datasets import checked_stamp
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
-from mentionrank.sources.service import RateLimit, Transport, fetch_replies
+from mentionrank.sources.schemas import BOARD
+from mentionrank.sources.service import RateLimit
+
+log = logging.getLogger(__name__)
 
 _REQUEST = ["run_id", "request_url"]
 
@@ -24,72 +26,78 @@ _REQUEST = ["run_id", "request_url"]
 def fetch_service_replies(
     spark: SparkSession,
     input_dir: str,
-    transport: Transport | None = None,
     lake_dir: str | None = None,
     run_stamp: str | None = None,
     limit: RateLimit = RateLimit(),
+    attempts: int = 1,
 ) -> DataFrame:
     """Land the replies to the queued count requests, and acknowledge the finished messages.
 
-    The replies that ``api_responses`` holds are landed first, each once. With a ``transport``, the
-    requests that are still due are then sent, each once however many messages carry it. At the
-    service's pace that can take a day, so replies are landed in waves, and a restart sends only
-    what has no final reply yet. A message is acknowledged only after its reply is stored; the
-    others come with the ``wave`` in which the rate limit will let them go out.
+    The replies that ``api_responses`` holds are landed first, each once. A message is acknowledged
+    only after its reply is stored; the others come with the ``wave`` in which the rate limit will
+    let them go out. Their requests are published as ``work/due_requests``, each once however many
+    messages carry it. A timeout or server error is final once a request has had ``attempts``.
     """
-    inputs, lake = Inputs(spark, input_dir), Lake(spark, lake_dir)
-    messages, landed = inputs.read("count_requests"), lake.fetched_replies
-    recorded = lookup(inputs.read("api_responses"), messages.distinct(), _REQUEST, "left_semi")
-    landed.append(recorded.join(landed.read(), "response_id", "left_anti"))
-    replies = _work_off(messages, lake, transport, limit) if transport else landed.read()
-    due = request_queue.due_requests(messages, replies, limit.per_wave)
-    receipts = lookup(request_queue.acknowledge(messages, replies), due, _REQUEST, "left")
-    return lake.acknowledgements.publish(receipts, checked_stamp(run_stamp))
+    inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
+    messages = inputs.read("count_requests")
+    replies, due = _settle(inputs, lake, messages, stamp, limit, attempts)
+    receipts = lookup(request_queue.acknowledge(messages, replies, attempts), due, _REQUEST, "left")
+    return lake.acknowledgements.publish(receipts, stamp)
 
 
 def leaderboard_via_service(
     spark: SparkSession,
     input_dir: str,
-    transport: Transport,
-    lake_dir: str | None = None,
-    run_stamp: str | None = None,
+    lake_dir: str,
+    run_stamp: str,
     limit: RateLimit = RateLimit(),
     keep: int = PACKS_KEPT,
     settings: CatalogSettings = CatalogSettings(),
+    attempts: int = 3,
 ) -> DataFrame:
     """The whole batch layer without posts of one's own: the remote service does the counting.
 
-    After the catalog job, all packs are sent, then the single books of the ``keep`` busiest, and
-    their totals are ranked and published. Started again with the same stamp, the job sends only
-    the requests that have no final reply yet.
+    After the catalog job, all packs fall due, then the single books of the ``keep`` busiest, and
+    their totals are ranked and published. An outside client sends ``work/due_requests`` and adds
+    the replies to ``api_responses``. Started again with the same stamp, the job goes as far as
+    those allow. While any request is due, it publishes no leaderboard and returns no rows.
     """
     inputs, lake, stamp = Inputs(spark, input_dir), Lake(spark, lake_dir), checked_stamp(run_stamp)
     if not lake.pack_requests.is_current(stamp, made_with=(inputs.folder, settings)):
         catalog_job(spark, input_dir, lake.root, stamp, settings)
 
-    def count(requests: DataFrame, stage: str) -> DataFrame:
+    def count(requests: DataFrame, stage: str) -> DataFrame | None:
         queued = {"run_id": F.lit(stamp), "stage": F.lit(stage), "sent_at": F.current_timestamp()}
         messages = requests.withColumns(queued)
-        replies = _work_off(messages, lake, transport, limit).where(F.col("run_id") == stamp)
+        replies, due = _settle(inputs, lake, messages, stamp, limit, attempts)
+        if waiting := due.count():
+            log.warning("Run %s waits for the replies to %d %s requests", stamp, waiting, stage)
+            return None
+        replies = replies.where(F.col("run_id") == stamp)
         warn_of_backlog(messages, replies)
         return request_queue.landed_totals(messages, replies, stage)
 
+    unfinished = lake.latest_board.empty().select(*BOARD, "isbn")
     packs = count(lake.pack_requests.read(lake.pack_requests.require(stamp)), "pack")
+    if packs is None:
+        return unfinished
     kept = best_packs(packs.withColumnRenamed("total_count", "pack_count"), keep, "request_url")
     books = count(lake.book_requests.publish(request_queue.explode_packs(kept), stamp), "book")
+    if books is None:
+        return unfinished
     counts = books.withColumn("query", query_from_url("request_url", settings.endpoint))
     counts = lake.latest_book_counts.publish(counts, stamp)
     catalog = lake.tracked_books.read(stamp)
     return rank_and_publish(inputs, lake, counts, catalog, stamp)
 
 
-def _work_off(messages: DataFrame, lake: Lake, transport: Transport, limit: RateLimit) -> DataFrame:
-    """Send every due request, wave by wave, and return all replies that have landed by then."""
+def _settle(
+    inputs: Inputs, lake: Lake, messages: DataFrame, stamp: str, limit: RateLimit, attempts: int
+) -> tuple[DataFrame, DataFrame]:
+    """Land the new replies to ``messages``. Return all replies, and the published due requests."""
     landed = lake.fetched_replies
-    due = materialize(request_queue.due_requests(messages, landed.read(), limit.per_wave))
-    waves = new_folder(lake.spark, "waves")
-    due.write.partitionBy("wave").parquet(waves)
-    for wave in range(ceil(due.count() / limit.per_wave)):
-        requests = lake.spark.read.parquet(f"{waves}/wave={wave}")
-        landed.append(fetch_replies(requests, transport, limit))
-    return landed.read()
+    recorded = lookup(inputs.read("api_responses"), messages.distinct(), _REQUEST, "left_semi")
+    landed.append(recorded.join(landed.read(), "response_id", "left_anti"))
+    replies = landed.read()
+    due = request_queue.due_requests(messages, replies, limit.per_wave, attempts)
+    return replies, lake.due_requests.publish(due, stamp)

@@ -67,6 +67,7 @@ class Lake:
 
         self.pack_requests = at(Published, "work/pack_requests", schemas.PACK_REQUEST)
         self.book_requests = at(Published, "work/book_requests", schemas.BOOK_REQUEST)
+        self.due_requests = at(Published, "work/due_requests", schemas.DUE_REQUEST)
         self.acknowledgements = at(Published, "work/acknowledgements", schemas.ACKNOWLEDGEMENT)
         self.retries = at(Published, "work/retries", schemas.UNANSWERED_REQUEST)
 

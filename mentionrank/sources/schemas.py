@@ -139,6 +139,7 @@ UNANSWERED_REQUEST = {
     "batch_no": "bigint",
     "batch_pos": "int",
 }
+DUE_REQUEST = {"run_id": "string", "request_url": "string", "wave": "bigint"}
 ACKNOWLEDGEMENT = {
     "message_id": "bigint",
     "run_id": "string",

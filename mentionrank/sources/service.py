@@ -1,20 +1,14 @@
-"""Calling the counting service from the executors, within its rate limit."""
+"""The counting service's rate limit, and a single call to it for an outside client to use."""
 
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from http.client import HTTPException
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from mentionrank.defaults import COUNTS_URL, RATE_LIMIT_PAUSE
-from mentionrank.sources.schemas import REPLY
+from mentionrank.defaults import COUNTS_URL
 
 # Sends one URL and returns the HTTP status and body; both are None after a timeout.
 Transport = Callable[[str], tuple[int | None, str | None]]
@@ -22,16 +16,9 @@ Transport = Callable[[str], tuple[int | None, str | None]]
 
 @dataclass(frozen=True)
 class RateLimit:
-    """At most ``per_second`` calls, shared evenly by ``lanes`` tasks.
-
-    A request is tried up to ``attempts`` times. After a 429 its lane rests for ``pause``. Replies
-    are stored about once per ``wave``, which is the most work that a stop can lose.
-    """
+    """The service takes ``per_second`` calls. Due requests are dealt out one ``wave`` at a time."""
 
     per_second: float = 1 / 3
-    lanes: int = 4
-    attempts: int = 3
-    pause: timedelta = RATE_LIMIT_PAUSE
     wave: timedelta = timedelta(minutes=15)
 
     @property
@@ -60,51 +47,3 @@ def http_transport(token: str, endpoint: str = COUNTS_URL, timeout: float = 30)
             return None, None
 
     return send
-
-
-def fetch_replies(requests: DataFrame, transport: Transport, limit: RateLimit) -> DataFrame:
-    """One landed reply for every attempt at each ``(run_id, request_url)``.
-
-    Rate-limited calls, server errors and timeouts are tried again. The calls are made when the
-    result is computed, so write it once. They only read, so a task that Spark repeats does no harm.
-    """
-    gap = limit.lanes / limit.per_second
-    pause, attempts = limit.pause.total_seconds(), limit.attempts
-    landed = pa.schema(
-        {
-            "run_id": pa.string(),
-            "request_url": pa.string(),
-            "attempt": pa.int32(),
-            "status": pa.int32(),
-            "received_at": pa.timestamp("us", "UTC"),
-            "body": pa.string(),
-        }
-    )
-
-    def work_off_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_at = time.monotonic() + gap
-        for batch in batches:
-            replies = []
-            for request in batch.to_pylist():
-                for attempt in range(attempts):
-                    if (wait := free_at - time.monotonic()) > 0:
-                        time.sleep(wait)
-                    free_at = time.monotonic() + gap
-                    status, body = transport(request["request_url"])
-                    reply = {"status": status, "received_at": datetime.now(UTC), "body": body}
-                    replies.append({**request, "attempt": attempt, **reply})
-                    if status == 429:
-                        free_at = max(free_at, time.monotonic() + pause)
-                    elif status is not None and status < 500:
-                        break
-            yield pa.RecordBatch.from_pylist(replies, landed)
-
-    columns = "run_id string, request_url string, attempt int, status int, received_at timestamp"
-    response_id = F.xxhash64("run_id", "request_url", "received_at", "attempt")
-    return (
-        requests.select("run_id", "request_url")
-        .repartition(limit.lanes, "run_id", "request_url")
-        .mapInArrow(work_off_lane, f"{columns}, body string")
-        .withColumns({"response_id": response_id, "kind": F.lit("counts")})
-        .select(*REPLY)
-    )

@@ -27,10 +27,10 @@ def test_a_stream_takes_its_pace(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(output), defined_result("stream_count_upserts", tiny_dir))
 
 
-def test_counting_through_the_service_needs_a_token(capsys):
+def test_counting_through_the_service_needs_a_lake_and_a_stamp_to_resume(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["leaderboard_via_service", "in"])
-    assert "--token-file" in capsys.readouterr().err
+    assert "required: --lake-dir, --run-stamp" in capsys.readouterr().err
 
 
 def test_catalog_settings_are_options():

@@ -1,19 +1,18 @@
-"""Sending requests. No network is used: the transports and the token are made up for the tests."""
+"""Queued requests. No network is used: the transports and the token are made up for the tests."""
 
 import io
 import json
 import urllib.error
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from itertools import count
 from unittest import mock
 
-import pytest
-
 from mentionrank.defaults import COUNTS_URL
 from mentionrank.operators.replies import request_totals
 from mentionrank.plans.service.fetch import fetch_service_replies, leaderboard_via_service
 from mentionrank.sources.lake import Lake
 from mentionrank.sources.schemas import INPUTS
-from mentionrank.sources.service import RateLimit, fetch_replies, http_transport
+from mentionrank.sources.service import RateLimit, http_transport
 from tests.helpers import (
     add_file,
     assert_same_rows,
@@ -23,7 +22,7 @@ from tests.helpers import (
     write_tables,
 )
 
-FAST = RateLimit(per_second=10_000, lanes=2, attempts=2, pause=timedelta(0))
+RESPONSE_IDS = count(10**12)
 
 
 def scripted(statuses):
@@ -31,6 +30,18 @@ def scripted(statuses):
     return lambda url: (statuses[url].pop(0), '{"data": [{"tweet_count": 7}]}')
 
 
+def send_due(spark, folder, lake_dir, transport, waves="true"):
+    """Act as the outside client: send due requests once, record the replies, return the URLs."""
+    replies = []
+    for run_id, url, _ in Lake(spark, lake_dir).due_requests.read().where(waves).collect():
+        status, body = transport(url)
+        request = {"run_id": run_id, "kind": "counts", "request_url": url}
+        reply = {"status": status, "received_at": datetime.now(UTC), "body": body}
+        replies.append({"response_id": next(RESPONSE_IDS), **request, **reply})
+    add_file(folder, "api_responses", replies)
+    return [reply["request_url"] for reply in replies]
+
+
 def queue(folder, urls):
     messages = [
         {"message_id": at, "run_id": "1", "stage": "book", "request_url": url}
@@ -42,7 +53,10 @@ def queue(folder, urls):
 def test_messages_are_acknowledged_once_their_outcome_is_final(spark, tmp_path, lake_dir):
     first = {"ok": [200], "flaky": [None, 200], "refused": [400], "busy": [429, 429]}
     folder = queue(tmp_path / "in", [*first, "ok"])
-    receipts = fetch_service_replies(spark, folder, scripted(first), lake_dir, limit=FAST)
+    for _ in range(2):
+        fetch_service_replies(spark, folder, lake_dir, attempts=2)
+        send_due(spark, folder, lake_dir, scripted(first))
+    receipts = fetch_service_replies(spark, folder, lake_dir, attempts=2)
     assert_same_rows(
         receipts.select("message_id", "attempts", "outcome", "acknowledged"),
         [
@@ -54,13 +68,14 @@ def test_messages_are_acknowledged_once_their_outcome_is_final(spark, tmp_path,
         ],
     )
 
-    receipts = fetch_service_replies(spark, folder, scripted({"busy": [200]}), lake_dir, limit=FAST)
+    assert send_due(spark, folder, lake_dir, scripted({"busy": [200]})) == ["busy"]
+    receipts = fetch_service_replies(spark, folder, lake_dir, attempts=2)
     assert receipts.where("NOT acknowledged").isEmpty()
     totals = request_totals(Lake(spark, lake_dir).fetched_replies.read())
     assert dict(rows_of(totals, "request_url", "total_count")) == {"ok": 7, "flaky": 7, "busy": 7}
 
 
-def test_without_a_transport_the_recorded_replies_settle_the_queue(spark, tmp_path, lake_dir):
+def test_the_recorded_replies_settle_the_queue(spark, tmp_path, lake_dir):
     folder = queue(tmp_path / "in", ["ok", "refused", "busy", "new", "unsent"])
     statuses = [("ok", 429), ("ok", 200), ("refused", 400), ("busy", 429), ("never queued", 200)]
     replies = [
@@ -70,7 +85,7 @@ def test_without_a_transport_the_recorded_replies_settle_the_queue(spark, tmp_pa
     add_file(folder, "api_responses", replies)
     two_at_a_time = RateLimit(per_second=2, wave=timedelta(seconds=1))
     for _ in range(2):
-        receipts = fetch_service_replies(spark, folder, None, lake_dir, limit=two_at_a_time)
+        receipts = fetch_service_replies(spark, folder, lake_dir, limit=two_at_a_time)
     settled = [("ok", 2, True, None), ("refused", 1, True, None)]
     due = [("busy", 1, False, 0), ("new", 0, False, 0), ("unsent", 0, False, 1)]
     assert_same_rows(receipts["request_url", "attempts", "acknowledged", "wave"], settled + due)
@@ -78,23 +93,15 @@ def test_without_a_transport_the_recorded_replies_settle_the_queue(spark, tmp_pa
 
 
 def test_a_restart_keeps_the_waves_that_had_landed(spark, tmp_path, lake_dir):
-    urls, calls = [f"u{number}" for number in range(30)], tmp_path / "calls"
+    urls, sent = [f"u{number}" for number in range(30)], []
     folder = queue(tmp_path / "in", urls)
-
-    def dies_at_the_last_call(url):
-        with calls.open("a") as log:
-            log.write(".")
-        if calls.stat().st_size == len(urls):
-            raise OSError("made-up failure")
-        return 200, url
-
-    ten_at_a_time = RateLimit(per_second=10_000, lanes=1, wave=timedelta(milliseconds=1))
-    with pytest.raises(Exception, match="made-up failure"):
-        fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, limit=ten_at_a_time)
-    fetch_service_replies(spark, folder, dies_at_the_last_call, lake_dir, limit=ten_at_a_time)
+    ten_at_a_time = RateLimit(per_second=10, wave=timedelta(seconds=1))
+    for _ in range(4):
+        fetch_service_replies(spark, folder, lake_dir, limit=ten_at_a_time)
+        sent.append(len(send_due(spark, folder, lake_dir, lambda url: (200, url), "wave = 0")))
     landed = Lake(spark, lake_dir).fetched_replies.read()
     assert_same_rows(landed.select("body"), [(url,) for url in urls])
-    assert calls.stat().st_size < 2 * len(urls)
+    assert sent == [10, 10, 10, 0]
 
 
 def test_the_whole_batch_layer_through_the_service(spark, tiny_dir, tmp_path, lake_dir):
@@ -108,25 +115,15 @@ def test_the_whole_batch_layer_through_the_service(spark, tiny_dir, tmp_path, la
         total = sum(counts[key] for key in url.partition("=")[2].split("%20OR%20"))
         return 200, json.dumps({"data": [{**week, "tweet_count": total}]})
 
-    for transport in (counts_the_same_posts, scripted({})):
-        board = leaderboard_via_service(spark, folder, transport, lake_dir, "1", FAST)
+    # The packs time out once and are then answered; after them, the single books are.
+    for transport in (lambda url: (None, None), counts_the_same_posts, counts_the_same_posts):
+        assert leaderboard_via_service(spark, folder, lake_dir, "1").isEmpty()
+        assert Lake(spark, lake_dir).latest_board.current() is None
+        assert send_due(spark, folder, lake_dir, transport)
+    for _ in range(2):
+        board = leaderboard_via_service(spark, folder, lake_dir, "1")
         assert_same_rows(board, defined_result("crawl_to_leaderboard", folder))
-
-
-def test_all_lanes_together_stay_within_the_rate(spark):
-    requests = spark.range(40).selectExpr("'1' AS run_id", "string(id) AS request_url")
-    replies = fetch_replies(requests, lambda url: (200, ""), RateLimit(per_second=40, lanes=4))
-    times = sorted(at.timestamp() for (at,) in rows_of(replies, "received_at"))
-    assert len(times) == 40
-    assert all(later - earlier >= 0.45 for earlier, later in zip(times, times[20:]))
-
-
-def test_a_lane_rests_after_being_rate_limited(spark):
-    requests = spark.range(1).selectExpr("'1' AS run_id", "'u' AS request_url")
-    limit = RateLimit(per_second=10_000, pause=timedelta(seconds=0.3))
-    replies = fetch_replies(requests, scripted({"u": [429, 200]}), limit)
-    times = dict(rows_of(replies, "status", "received_at"))
-    assert times[200] - times[429] >= limit.pause
+        assert Lake(spark, lake_dir).due_requests.read().isEmpty()
 
 
 def test_http_transport():
