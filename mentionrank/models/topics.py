@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from mentionrank.functions.keys import query_words
 from mentionrank.functions.text import word_set
+from mentionrank.models.likelihood import log_likelihood
 from mentionrank.operators.containment import WordIndex
 from mentionrank.operators.joins import lookup
 from mentionrank.operators.mentions import match_posts
@@ -117,7 +118,7 @@ def _fit(bags: DataFrame, topics: int, steps: int, starts: int) -> LDAModel:
             optimizeDocConcentration=False,
             seed=seed,
         ).fit(bags)
-        return model.logLikelihood(bags), model
+        return log_likelihood(model, bags), model
 
     fits = together(bags.sparkSession, *[partial(from_start, seed) for seed in range(starts)])
     return max(fits, key=lambda fit: fit[0])[1]

@@ -6,10 +6,14 @@ from collections import Counter, defaultdict
 from math import isfinite, log1p
 
 import pytest
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from mentionrank.models.forecast import backtest
+from mentionrank.models.likelihood import log_likelihood
 from mentionrank.models.recommender import recommend
+from mentionrank.models.topics import topic_mixes
 from mentionrank.plans.learning import jobs
 from mentionrank.sources.inputs import Inputs
 from mentionrank.sources.lake import Lake
@@ -159,3 +163,37 @@ def test_topics_recover_planted_themes_and_leave_no_book_out(spark, tmp_path):
     for book in range(40):
         mix = mixes[f"(ann%20lee%20title{book})"]
         assert sum(share for share, words in mix if words == themes[book % 4]) > 0.6
+
+
+def test_likelihood_is_that_of_spark_ml(spark):
+    rng = random.Random(0)
+    cells = [
+        {n % 3 * 20 + word: rng.uniform(0.01, 9) for word in rng.sample(range(20), 8)}
+        for n in range(200)
+    ]
+    bags = spark.createDataFrame([(Vectors.sparse(60, bag),) for bag in [*cells, {}]], ["features"])
+    model = LDA(
+        k=3,
+        maxIter=3,
+        subsamplingRate=1.0,
+        learningOffset=0.1,
+        topicConcentration=0.02,
+        optimizeDocConcentration=False,
+        seed=0,
+    ).fit(bags)
+    assert log_likelihood(model, bags) == pytest.approx(model.logLikelihood(bags), rel=1e-6)
+
+
+def test_topic_fits_are_compared_without_the_whole_vocabulary_per_conversation(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("this costs conversations times vocabulary")
+
+    monkeypatch.setattr(LDAModel, "logLikelihood", refuse)
+    monkeypatch.setattr(LDAModel, "logPerplexity", refuse)
+    books = spark.range(20).selectExpr("id AS conversation", "'k' || id AS query", "1D AS posts")
+    words = spark.range(60).selectExpr(
+        "id DIV 3 AS conversation", "'w' || id % 6 AS word", "5L AS uses"
+    )
+    mixes = topic_mixes(books, words, topics=2, starts=2).where("share > 0.5")
+    found = {key: sorted(top.split()[:3]) for key, top in rows_of(mixes, "query", "top_words")}
+    assert found == {f"k{n}": [f"w{n % 2 * 3 + at}" for at in range(3)] for n in range(20)}
