@@ -1,23 +1,65 @@
-"""A Bloom filter in DataFrame operations, to drop rows during their scan, before a shuffle."""
+"""A Bloom filter in DataFrame operations, to slim rows during their scan, before a shuffle."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter is a table of 64-bit words, which is broadcast: 2^22 of them at most. With four members
-# to a word, one stranger in 150 gets through; beyond 16 million members, gradually more do.
-_MOST_WORDS = 1 << 22
-_MEMBERS_PER_WORD = 4
+from mentionrank.session import materialize
+
+# The filter is a table of blocks, which is broadcast: 2^22 of them at most. With four members to a
+# block, one stranger in 150 gets through; beyond 16 million members, gradually more do.
+_MOST_BLOCKS = 1 << 22
+_MEMBERS_PER_BLOCK = 4
+# The 64-bit fields of a block, each with the parts of a hash that choose bits in it.
+_MEMBER_BITS = {"_bloom_members": (0, 6, 12, 18)}
+_WORD_BITS = {"_bloom_words": (0, 6), "_bloom_more_words": (12, 18)}
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """Knows roughly which values a column has, and which words go with each of them."""
+
+    blocks: DataFrame
+    column: str
+    size: int
+
+    @classmethod
+    def build(cls, members: DataFrame, column: str, words: str, expected: int) -> "BloomFilter":
+        """Remember the ``column`` and the array of ``words`` of about ``expected`` ``members``."""
+        size = min(_MOST_BLOCKS, expected // _MEMBERS_PER_BLOCK + 1)
+        fields = {field: _bits(column, parts) for field, parts in _MEMBER_BITS.items()} | {
+            field: f"aggregate(`{words}`, 0L, (bits, word) -> bits | {_bits('word', parts)})"
+            for field, parts in _WORD_BITS.items()
+        }
+        blocks = members.groupBy(_block(column, size).alias("_bloom_block")).agg(
+            *[F.bit_or(F.expr(bits)).alias(field) for field, bits in fields.items()]
+        )
+        return cls(materialize(blocks), column, size)
+
+    def sift(self, rows: DataFrame, words: str) -> DataFrame:
+        """All ``rows`` whose column is that of a member, with all their ``words`` that go with it.
+
+        A few other rows and words get through as well.
+        """
+        in_block = _block(self.column, self.size) == F.col("_bloom_block")
+        passes = in_block & F.expr(_all_set(self.column, _MEMBER_BITS))
+        kept = F.expr(f"filter(`{words}`, word -> {_all_set('word', _WORD_BITS)})")
+        passed = rows.join(F.broadcast(self.blocks), passes)
+        return passed.withColumn(words, kept).select(*rows.columns)
+
+
+def _block(column: str, size: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(size))
 
 
-def probably_in(rows: DataFrame, members: DataFrame, column: str, expected: int) -> DataFrame:
-    """All ``rows`` whose ``column`` is among about ``expected`` ``members``, and a few others."""
-    words = min(_MOST_WORDS, expected // _MEMBERS_PER_WORD + 1)
-    word, bits = F.pmod(F.xxhash64(column), F.lit(words)), _bits(column)
-    table = members.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
-    passes = (word == F.col("_bloom_word")) & (bits.bitwiseAND(F.col("_bloom_bits")) == bits)
-    return rows.join(F.broadcast(table), passes, "left_semi")
+def _bits(value: str, parts: tuple[int, ...]) -> str:
+    """Some of a field's bits, chosen by a second hash."""
+    return " | ".join(f"(1L << (hash(`{value}`) >> {at}))" for at in parts)
 
 
-def _bits(column: str) -> Column:
-    """Four of a word's bits, chosen by a second hash."""
-    return F.expr(" | ".join(f"(1L << (hash(`{column}`) >> {at}))" for at in (0, 6, 12, 18)))
+def _all_set(value: str, fields: dict[str, tuple[int, ...]]) -> str:
+    """Tests bit by bit, so that most strangers are hashed only once."""
+    return " AND ".join(
+        f"({field} & {_bits(value, (at,))}) != 0" for field, parts in fields.items() for at in parts
+    )

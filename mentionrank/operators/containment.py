@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mentionrank.functions.arrays import once
-from mentionrank.operators.bloom import probably_in
+from mentionrank.operators.bloom import BloomFilter
 from mentionrank.operators.joins import lookup, salted_join
 from mentionrank.session import materialize
 
@@ -28,6 +28,9 @@ _MOST_CROWDED_ANCHORS = 200_000
 
 _ROW_OVERHEAD_BYTES = 128
 
+# One text in so many is read ahead of a shuffle join, to tell which words need salting.
+_PREVIEW_ONE_IN = 64
+
 
 @dataclass(frozen=True)
 class WordIndex:
@@ -40,7 +43,7 @@ class WordIndex:
 
     @classmethod
     def build(cls, keys: DataFrame, words: Column) -> "WordIndex":
-        """Index the distinct rows of ``keys`` by ``words``, an array without repeats.
+        """Index the distinct rows of ``keys`` by ``words``, an array without repeats or spaces.
 
         The longest word is a good anchor and costs nothing to find. Only if that leaves too many
         keys under one anchor are the words counted and the rarest taken instead.
@@ -82,8 +85,8 @@ class WordIndex:
 
         Rows with the same ``text_id`` must be copies, and each copy is paired. Keys without words
         match nothing. An index that fits a broadcast is probed during the scan, so the texts are
-        never shuffled, and they may be a stream. With a larger one, only those texts are shuffled
-        that a Bloom filter takes for having a candidate.
+        never shuffled, and they may be a stream. With a larger one, only those words of a text are
+        shuffled that a Bloom filter takes for belonging to a candidate.
         """
         if clashing := set(texts.columns) & set(self.entries.columns):
             raise ValueError(f"texts and keys must not share column names: {sorted(clashing)}")
@@ -91,11 +94,7 @@ class WordIndex:
             probes = self._probes(texts.withColumn("text_words", words))
             candidates = probes.join(F.broadcast(self._filed()), "_probe")
         else:
-            likely = materialize(self._shuffled_candidates(texts, text_id, words))
-            wanted = probably_in(texts, likely, text_id, likely.count())
-            # The merge hint keeps a poor size estimate from having the index broadcast after all.
-            candidates = wanted.withColumn("text_words", once(words))
-            candidates = lookup(candidates, likely.hint("merge"), [text_id])
+            candidates = self._shuffled_candidates(texts, text_id, words)
         return candidates.where(_holds_all_words()).select(*texts.columns, *self.keys.columns)
 
     def _filed(self) -> DataFrame:
@@ -130,20 +129,26 @@ class WordIndex:
         )
 
     def _shuffled_candidates(self, texts: DataFrame, text_id: str, words: Column) -> DataFrame:
-        """Each text id with the entries that are worth a full check, found by a shuffle join.
+        """Each text with the entries that are worth a full check, found by one shuffle join.
 
-        Probes that no key is filed under are dropped during the scan. Of the others, only ids and
-        64-bit word signatures travel, and the common words are salted.
+        Probes that no key is filed under are dropped during the scan. The others take along only
+        the words that their keys may need, which suffice for the check. Common probes are salted.
         """
-        filed = self._filed().withColumn("_needed", once(_signature("key_words")))
-        worded = texts.withColumn("text_words", words)
-        probes = self._probes(worded.withColumn("_held", once(_signature("text_words"))))
-        probes = probably_in(probes, self._filed(), "_probe", self.key_count)
-        probes = materialize(probes.select(text_id, "_probe", "_held").distinct())
+        filed = self._filed()
+        needed = BloomFilter.build(filed, "_probe", "key_words", self.key_count)
+
+        def probes_of(rows: DataFrame) -> DataFrame:
+            return needed.sift(self._probes(rows.withColumn("text_words", words)), "text_words")
+
+        preview = texts.where(F.pmod(F.xxhash64(text_id), F.lit(_PREVIEW_ONE_IN)) == 0)
+        sample = materialize(probes_of(preview).select(text_id, "_probe"))
+        # As one string, words take half the room, and most keys are ruled out before it is split.
+        probes = probes_of(texts).withColumn("text_words", F.array_join("text_words", " "))
+        tests = [f"contains(text_words, get(key_words, {at})) IS NOT FALSE" for at in range(1, 4)]
         return (
-            salted_join(probes, filed, "_probe")
-            .where(F.col("_held").bitwiseAND(F.col("_needed")) == F.col("_needed"))
-            .select(text_id, *self.entries.columns)
+            salted_join(probes, filed, "_probe", sample)
+            .where(" AND ".join(tests))
+            .withColumn("text_words", once(F.split("text_words", " ")))
         )
 
 
@@ -163,11 +168,6 @@ def _holds_all_words() -> Column:
     )
 
 
-def _signature(words: str) -> Column:
-    """One bit per word, out of 64. A subset's bits are all among those of its superset."""
-    return F.expr(f"aggregate({words}, 0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63))")
-
-
 def _longest_first(words: Column) -> Column:
     sized = F.transform(words, lambda word: F.struct(-F.length(word), word.alias("word")))
     return F.sort_array(sized)["word"]

@@ -20,22 +20,26 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, sample: DataFrame | None = None
+) -> DataFrame:
     """Inner-join ``rows`` to ``table`` with hot keys split, whatever the session's settings.
 
     A key with more than one partition's share of the rows is spread over as many as it needs, and
     its rows of ``table`` go to each. There cannot be more such keys than partitions. ``rows`` is
-    read three times, so it should be materialised.
+    read three times, so it should be materialised. It is read only once if hot keys can be told
+    from a materialised ``sample`` of it, which has the key and the columns to spread rows by.
     """
+    sample = rows if sample is None else sample
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.ceil(F.count("*") * partitions / max(rows.count(), 1))
-    hot = F.broadcast(rows.groupBy(key).agg(shares.alias("_ways")).where("_ways > 1"))
+    shares = F.ceil(F.count("*") * partitions / max(sample.count(), 1))
+    hot = F.broadcast(sample.groupBy(key).agg(shares.alias("_ways")).where("_ways > 1"))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key, "left").withColumn("_salt", salt).drop("_ways")
 
-    in_one_part = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+    in_one_part = salted(rows, F.pmod(F.xxhash64(*sample.columns), ways))
     everywhere = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     # The hint keeps a poor size estimate from having the table broadcast.
     return in_one_part.join(everywhere.hint("merge"), [key, "_salt"]).drop("_salt")

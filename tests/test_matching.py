@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -80,6 +82,32 @@ def test_with_a_large_index_only_posts_with_a_candidate_are_shuffled(large):
     assert 100 <= most_rows_shuffled(adaptive.executedPlan()) < 400
 
 
+def test_with_a_large_index_words_that_no_key_needs_are_not_shuffled_or_stored(large):
+    def bytes_shuffled(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return bytes_shuffled(plan.plan())
+        written = plan.metrics().get("shuffleBytesWritten")
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(map(bytes_shuffled, children))
+
+    # Made-up posts: each names one book among 40 words of noise.
+    noise = "array_join(transform(sequence(1, 40), n -> hex(hash(id, n))), ' ')"
+    text = f"'author' || id % 500 || ' title' || id % 500 || ' ' || {noise} AS text"
+    posts = large.range(10_000).selectExpr("id AS post_id", text)
+    keys = large.range(500).selectExpr("'(author' || id || '%20title' || id || ')' AS query")
+    index = index_keys(keys)
+    checkpoints = Path(urlparse(large.sparkContext.getCheckpointDir()).path)
+    earlier = set(checkpoints.iterdir())
+
+    found = match_posts(posts, index).select("post_id", "query")
+    expected = [(post, f"(author{post % 500}%20title{post % 500})") for post in range(10_000)]
+    assert sorted(found.collect()) == expected
+    stored = [file for folder in set(checkpoints.iterdir()) - earlier for file in folder.iterdir()]
+    shuffled = bytes_shuffled(found._jdf.queryExecution().executedPlan().executedPlan())
+    assert 0 < shuffled + sum(file.stat().st_size for file in stored) < 80 * len(expected)
+
+
 @pytest.mark.parametrize("most_inline", [0, 100])
 @pytest.mark.parametrize(
     ("patterns", "blocked"),
