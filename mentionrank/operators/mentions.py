@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mentionrank.defaults import COUNTS_URL, WEEK
 from mentionrank.functions.keys import query_words, request_url
 from mentionrank.functions.text import word_set
-from mentionrank.functions.times import HOUR, in_period
+from mentionrank.functions.times import HOUR, in_period, shifted
 from mentionrank.operators.containment import WordIndex
 
 
@@ -94,6 +94,30 @@ def bucket_mentions(mentions: DataFrame, width: timedelta = HOUR) -> DataFrame:
     )
 
 
+def rolling_mentions(mentions: DataFrame) -> DataFrame:
+    """Count distinct mentions, batch or stream, per key in the week before each UTC midnight.
+
+    A window that slides by the day would copy every mention seven times ahead of the shuffle.
+    Seven such windows lie within 13 days, so they are counted as the columns of one row and parted
+    afterwards. A mention falls into two of these spans at most.
+    """
+    span = F.window("created_at", f"{2 * WEEK.days - 1} days", f"{WEEK.days} days")
+    written = F.col("created_at")
+    counts, windows = [], []
+    for day in range(WEEK.days):
+        start = shifted("window.start", timedelta(days=day))
+        end = shifted(start, WEEK)
+        counts.append(F.count_if((written >= start) & (written < end)).alias(f"from_day_{day}"))
+        windows += [end, f"from_day_{day}"]
+    return (
+        mentions.select(span, "query", "created_at")
+        .groupBy("window", "query")
+        .agg(*counts)
+        .select("query", F.stack(F.lit(WEEK.days), *windows).alias("window_end", "mentions"))
+        .where(F.col("mentions") > 0)
+    )
+
+
 def mention_sets(posts: DataFrame, index: WordIndex) -> DataFrame:
     """Posts rolled up by which keys they mention: ``set_id``, sorted ``queries`` and ``posts``.
 

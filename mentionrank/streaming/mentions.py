@@ -18,7 +18,7 @@ from mentionrank.operators.counts import watermarks
 from mentionrank.operators.dashboard import add_deltas
 from mentionrank.operators.joins import union_batches
 from mentionrank.operators.leaderboard import top_books
-from mentionrank.operators.mentions import bucket_mentions, index_keys
+from mentionrank.operators.mentions import bucket_mentions, index_keys, rolling_mentions
 from mentionrank.plans import views
 from mentionrank.plans.dashboard.figures import served_board, served_version
 from mentionrank.plans.learning.jobs import train_book_talk
@@ -120,13 +120,9 @@ def stream_rolling_top_books(
 
     with StreamRun(inputs, lake, zone.begin("rolling_rankings", edition), pace) as run:
         posts = run.source("posts").dropna(subset="created_at")
-        counts = (
-            mention_stream(run, posts, index)
-            .groupBy(F.window("created_at", "7 days", "1 day"), "query")
-            .agg(F.count("*").alias("mentions"))
-            .select(F.col("window.end").alias("window_end"), "query", "mentions")
-        )
-        run.start("rankings", counts, rerank, "update")
+        counts = rolling_mentions(mention_stream(run, posts, index))
+        # The checkpoint is named for the layout of its state, as Spark cannot resume another.
+        run.start("rankings_by_span", counts, rerank, "update")
     return rankings.read_or_empty()
 
 

@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
@@ -121,6 +122,41 @@ def test_a_restart_counts_keys_that_have_landed_since(session, name, tmp_path, l
         assert_same_rows(SpeedZone(Lake(session, lake_dir)).hourly_buckets().read(), result)
 
 
+def test_a_mention_reaches_its_seven_windows_through_two_rows(session, tmp_path):
+    start, updated = StreamRun.start, {}
+
+    def start_and_look(run, *arguments):
+        start(run, *arguments)
+        for state in run._queries[-1].lastProgress.stateOperators:
+            updated[state.operatorName] = state.numRowsUpdated
+
+    folder = write_tables(tmp_path, book_counts=[OWL_COUNT], posts=[owl_post(1, "2024-01-02")])
+    with mock.patch.object(StreamRun, "start", start_and_look):
+        ranks = JOBS["stream_rolling_top_books"](session, folder)
+    assert_same_rows(ranks, [(utc(f"2024-01-0{day}"), "(owl)", 1, 1) for day in range(3, 10)])
+    assert updated["stateStoreSave"] == 2
+
+
+def test_rolling_windows_hold_at_every_midnight_and_on_odd_posts(session, tmp_path):
+    times = [f"2024-01-{day:02}T{at}" for day in range(1, 16) for at in ("00", "23:59:59.999999")]
+    times += ["1969-12-24T12", "1969-12-31T23:59:59.999999", "1970-01-01", "2024-03-10T06"]
+    posts = [owl_post(post, at) for post, at in enumerate(times)]
+    posts += [{**posts[0], "post_id": -1, "text": None}, {**posts[0], "post_id": -2, "text": ""}]
+    posts += [{**posts[0], "post_id": -3, "created_at": None}]
+    folder = write_tables(tmp_path, book_counts=[OWL_COUNT], posts=posts * 2)
+    name = "stream_rolling_top_books"
+    assert_same_rows(JOBS[name](session, folder), defined_result(name, folder))
+
+
+def test_rolling_windows_ignore_only_posts_beyond_the_lateness(session, tmp_path, lake_dir):
+    folder, pace = write_tables(tmp_path / "in", book_counts=[OWL_COUNT]), Pace(lateness="4 days")
+    for posts in ([(1, "01"), (2, "20")], [(3, "15"), (4, "18"), (2, "20")]):
+        add_file(folder, "posts", [owl_post(post, f"2024-01-{day}") for post, day in posts])
+        ranks = JOBS["stream_rolling_top_books"](session, folder, lake_dir, pace)
+    counts = {end.day: count for end, count in rows_of(ranks, "window_end", "mentions")}
+    assert counts == Counter(day + later for day in (1, 18, 20) for later in range(1, 8))
+
+
 def test_ingestion_refuses_to_drop_late_posts(session, empty_dir):
     with pytest.raises(ValueError, match="however late"):
         JOBS["stream_ingest_posts"](session, empty_dir, pace=Pace(lateness="1 day"))
