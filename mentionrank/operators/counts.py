@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mentionrank.defaults import COUNTS_URL
 from mentionrank.functions.keys import query_from_url, url_argument
 from mentionrank.operators.mentions import find_mentions, index_keys
-from mentionrank.operators.ordering import first_per_key, newest_run, running
+from mentionrank.operators.ordering import first_per_key, newest_run, running, split_hot_keys
 
 
 def newest_first() -> list[Column]:
@@ -41,7 +41,8 @@ def reconcile(counts: DataFrame, posts: DataFrame) -> DataFrame:
     """Each reported period's count next to a recount from the posts.
 
     Joining mentions to periods would multiply a bestseller's posts by its reports. Instead both
-    ends of each period join the key's timeline, and read off its running total there.
+    ends of each period join the key's timeline, and read off its running total there. Only the
+    timelines of hot keys are cut into slices; the others are summed in a single shuffle.
     """
     period = ["request_url", "start_date", "end_date", "service_count"]
     ends = F.expr("stack(2, start_date, -1, end_date, 1) AS (at, sign)")
@@ -54,11 +55,15 @@ def reconcile(counts: DataFrame, posts: DataFrame) -> DataFrame:
         posts.dropna(subset="created_at"), index_keys(counted_keys(counts)), "created_at"
     ).select("query", F.col("created_at").alias("at"), "post_id", F.lit(1).alias("posts"))
 
-    # A boundary has no post_id and sorts first, so it sees only posts strictly before it.
+    # A boundary counts no posts and sorts first, so it sees only posts strictly before it.
     timeline = boundaries.unionByName(mentions, allowMissingColumns=True)
-    order = ["at", "post_id", "start_date", "end_date"]
+    order = ["at", "posts"]
+    hot, others = split_hot_keys(timeline, ["query"])
+    # Only slices need the ties broken, so that they can part the rows of one instant.
+    sliced = running(hot, ["query"], [*order, "post_id", "start_date", "end_date"], "posts", F.sum)
+    whole = running(others.drop("post_id"), ["query"], order, "posts", F.sum, hot_keys=False)
     return (
-        running(timeline, ["query"], order, "posts", F.sum)
+        whole.unionByName(sliced.drop("post_id"))
         .dropna(subset="sign")
         .groupBy(*period)
         .agg(F.greatest(F.sum(F.col("sign") * F.col("posts")), F.lit(0)).alias("post_count"))

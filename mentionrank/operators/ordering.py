@@ -10,6 +10,9 @@ from mentionrank.session import materialize
 
 Order = Sequence[Column | str]
 
+# Spark's search for frequent items takes no smaller share of the rows.
+_LEAST_SHARE = 1e-4
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
@@ -57,18 +60,38 @@ def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Da
     return placed.withColumn(name, F.col(name) + offset).drop("_slice")
 
 
+def split_hot_keys(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys with more than one partition's share of ``frame``, and the others.
+
+    The keys are found in one pass that shuffles no rows. It may take a few smaller ones for hot,
+    but names no more keys than there are partitions.
+    """
+    rows, key = materialize(frame), F.xxhash64(*keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1 / partitions, _LEAST_SHARE)
+    (hot,) = rows.select(key.alias("key")).freqItems(["key"], share).first()
+    return rows.where(key.isin(hot)), rows.where(~key.isin(hot))
+
+
 def running(
     frame: DataFrame,
     keys: Sequence[str],
     order: Order,
     column: str,
     aggregate: Callable[[str], Column],
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Replace ``column`` by its running ``sum``, ``min`` or ``max`` within each key.
 
     A window would give each key to one task. Here a range sort cuts large keys into slices, and
-    every slice starts from one extra row that sums up the key's earlier slices.
+    every slice starts from one extra row that sums up the key's earlier slices. A table known to
+    have no ``hot_keys`` is spared that sort.
     """
+    if not hot_keys:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return frame.withColumn(column, aggregate(column).over(so_far))
+
     sliced = materialize(
         frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )

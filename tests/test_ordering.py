@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentionrank.operators.joins import lookup
-from mentionrank.operators.ordering import number_rows, running, top_per_key
+from mentionrank.operators.ordering import number_rows, running, split_hot_keys, top_per_key
 from tests.helpers import assert_same_rows, final_plan, rows_of, session_with
 
 
@@ -30,6 +30,24 @@ def test_running_aggregate_carries_over_the_slices_of_a_hot_key(large, aggregate
     )
 
 
+def test_running_aggregate_without_hot_keys_takes_one_shuffle(large):
+    frame = large.range(30).selectExpr("nullif(id % 3, 0) AS key", "id AS at", "1L AS value")
+    totals = running(frame, ["key"], ["at"], "value", F.sum, hot_keys=False)
+    assert_same_rows(totals, [(at % 3 or None, at, at // 3 + 1) for at in range(30)])
+    plan = final_plan(totals)
+    assert plan.count("Exchange") == 1 and "ExistingRDD" not in plan
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_hot_keys_are_split_off_whole(large, hot_key):
+    rows = [(hot_key if at % 5 < 3 else f"key{at % 200}", at) for at in range(1000)]
+    frame = large.createDataFrame(rows, "key string, at int")
+    hot, others = map(rows_of, split_hot_keys(frame, ["key"]))
+    assert sorted(hot + others, key=lambda row: row[1]) == rows
+    named = {key for key, _ in hot}
+    assert hot_key in named and len(named) <= 3 and named.isdisjoint(key for key, _ in others)
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     frame = spark.range(1000).selectExpr("id", "id % 2 AS key")
     top = top_per_key(frame, ["key"], [F.desc("id")], 2)

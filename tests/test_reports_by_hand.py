@@ -1,12 +1,13 @@
 """Reports on a few made-up rows with ties, nulls and boundaries, worked out by hand."""
 
 from itertools import count
+from unittest import mock
 
 import pytest
 
 from mentionrank.defaults import COUNTS_URL, SHOP_URL
 from mentionrank.jobs import JOBS
-from tests.helpers import assert_same_rows, utc, write_tables
+from tests.helpers import assert_same_rows, rows_of, utc, write_tables
 
 IDS = count()
 
@@ -133,6 +134,26 @@ def test_reconcile_counts(report):
     )
 
 
+def test_reconciling_slices_only_the_timelines_of_hot_keys(large, tmp_path):
+    sizes = {"owl": 400} | {f"fox{n}": 1 for n in range(30)}
+    # Days of January and the posts per size: overlapping, empty and backward periods.
+    periods = {(1, 8): 2, (5, 12): 2, (2, 5): 0, (5, 5): 0, (8, 1): 0}
+    counts, talk, expected = [], posts(None) + posts("") + posts("owl fox0", at=None), []
+    for word, size in sizes.items():
+        talk += [post for day in (1, 5, 8) for post in posts(word, size, f"2024-01-0{day}")]
+        for days, held in periods.items():
+            ends = [f"2024-01-{day:02}" for day in days]
+            counts += [reported(word, run, total, *ends) for run, total in enumerate([7, None])]
+            expected += [(COUNTS_URL + word, *map(utc, ends), 7, held * size, 7 - held * size)]
+
+    folder, frame = write_tables(tmp_path, book_counts=counts, posts=talk), type(large.range(0))
+    by_range = mock.create_autospec(frame.repartitionByRange, side_effect=frame.repartitionByRange)
+    with mock.patch.object(frame, "repartitionByRange", by_range):
+        assert_same_rows(JOBS["reconcile_counts"](large, folder), expected)
+    sliced = set(rows_of(by_range.call_args.args[0], "query"))
+    assert ("owl",) in sliced and len(sliced) <= 3
+
+
 def test_resurfacing_books(report):
     books = [*map(book, ("Owl", "Fox", "Yak", "Elk")), book("Bee", date_published="2001")]
     counts = history("Owl", 3, 3, 4, 10) + history("Fox", 0, None, 50) + history("Yak", 0, 0, 9, 10)
