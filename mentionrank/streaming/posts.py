Write large batches of stream_ingest_posts without a second shuffle

Symptom: stream_ingest_posts scanned each cached batch three times and shuffled every whole post twice, 274 MB for 0.06 GB of input.
Evidence: Dividing the valid posts into day ranges took one scan to draw the ranges and another to shuffle 147 MB, though dropping copies had already spread the posts evenly.
Fix: Each task writes the posts it holds. Posts and would-be files are counted while the cache fills, and only a batch that would average under 2,000 posts a file still takes the range shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 764 s, shuffle 2.80 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.97 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2863 -> 2747 s, shuffle 16.72 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 25.97 -> 15.76 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 151 -> 117 MB; with hot keys, at 1 GB of input CPU 768 -> 934 s, shuffle 2.79 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mentionrank.functions.numbers import quotient
@@ -19,6 +19,9 @@ from mentionrank.sources.lake import Lake
 from mentionrank.streaming.runner import Pace, StreamRun
 from mentionrank.streaming.zone import SpeedZone
 
+# Files with fewer posts than this, on average, are worth a shuffle that merges them.
+_LEAST_POSTS_PER_FILE = 2000
+
 
 def drop_copies(stream: DataFrame, keys: Sequence[str], lateness: str | None = None) -> DataFrame:
     """Pass each value of ``keys`` once, across batches and restarts.
@@ -86,6 +89,9 @@ def stream_ingest_posts(
     """Land each post once: valid ones under the day they were written, the others in a quarantine.
 
     Every batch writes to folders of its own, which a replay overwrites, so no row is doubled.
+
+    Dropping copies spreads the posts evenly by their id, so each task writes those it holds, to one
+    file per day. Only a batch that would make small files that way is shuffled again.
     """
     if pace.lateness:
         raise ValueError("every post is landed, however late, so this job takes no lateness")
@@ -93,11 +99,20 @@ def stream_ingest_posts(
     zone = SpeedZone(lake)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        checked = check_posts(batch).withColumn("batch", F.lit(batch_id)).persist()
+        is_valid, sizes = F.col("verdict") == "ok", Observation()
+        files = F.approx_count_distinct(F.when(is_valid, F.xxhash64("task", "post_day")))
+        checked = (
+            check_posts(batch)
+            .withColumns({"batch": F.lit(batch_id), "task": F.spark_partition_id()})
+            .observe(sizes, F.count_if(is_valid).alias("posts"), files.alias("files"))
+            .persist()
+        )
         try:
-            zone.rejected_posts.write(checked.where("verdict != 'ok'"), str(batch_id))
-            # Ranges give a busy day several tasks and a quiet day a single file.
-            valid = checked.where("verdict = 'ok'").repartitionByRange("post_day", "post_id")
+            zone.rejected_posts.write(checked.where(~is_valid), str(batch_id))
+            valid = checked.where(is_valid)
+            if sizes.get["posts"] < _LEAST_POSTS_PER_FILE * sizes.get["files"]:
+                # Ranges give a busy day several tasks and a quiet day a single file.
+                valid = valid.repartitionByRange("post_day", "post_id")
             zone.posts.write_runs(valid, "batch", under=["post_day"])
         finally:
             checked.unpersist()

@@ -15,6 +15,7 @@ from mentionrank.defaults import COUNTS_URL
 from mentionrank.definitions import has_definition
 from mentionrank.jobs import JOBS
 from mentionrank.operators.containment import BROADCAST_BYTES
+from mentionrank.sources.datasets import Snapshots
 from mentionrank.sources.lake import Lake
 from mentionrank.streaming.runner import Pace, StreamRun
 from mentionrank.streaming.tables import UpsertTable
@@ -24,6 +25,7 @@ from tests.helpers import (
     add_file,
     assert_same_rows,
     defined_result,
+    final_plan,
     query_duckdb,
     rows_of,
     session_with,
@@ -215,6 +217,29 @@ def test_valid_posts_are_divided_by_the_day_they_were_written(session, tmp_path,
     assert rows_of(zone.rejected_posts.read_all(), "post_id", "verdict") == [(2, "no_text")]
 
 
+@pytest.mark.parametrize(("days", "is_shuffled", "most_files"), [(1, False, 2), (20, True, 21)])
+def test_posts_are_shuffled_again_only_to_avoid_small_files(
+    session, tmp_path, lake_dir, days, is_shuffled, most_files
+):
+    write_runs, plans = Snapshots.write_runs, []
+
+    def look_and_write(table, frame, *arguments, **options):
+        plans.append(final_plan(frame))
+        write_runs(table, frame, *arguments, **options)
+
+    posts = [owl_post(post, f"2024-01-{post % days + 1:02}") for post in range(10_000)]
+    odd = [{"text": None}, {"text": ""}, {"created_at": None}]
+    posts += [{**posts[0], "post_id": -post, **fault} for post, fault in enumerate(odd, 1)]
+    folder = write_tables(tmp_path / "in", posts=posts)
+    add_file(folder, "posts", posts)
+    with mock.patch.object(Snapshots, "write_runs", look_and_write):
+        landed = JOBS["stream_ingest_posts"](session, folder, lake_dir)
+    assert_same_rows(landed, defined_result("stream_ingest_posts", folder))
+    assert ["rangepartitioning" in plan for plan in plans] == [is_shuffled]
+    stored = Path(SpeedZone(Lake(session, lake_dir)).posts.path).rglob("*.parquet")
+    assert 2 <= len(list(stored)) <= most_files
+
+
 def test_failed_count_replies_are_set_aside_once(session, awkward_dir, lake_dir):
     with stopping_after_each_write(), pytest.raises(StreamingQueryException, match="made-up"):
         JOBS["stream_count_responses"](session, awkward_dir, lake_dir)
